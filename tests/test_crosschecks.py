@@ -3,34 +3,17 @@
 import pytest
 
 from tests.support import assert_matches_sql
-from wardledger.plans import charges, dimensions, encounters, report
+from wardledger.catalog import all_queries
+from wardledger.crosscheck import has_statement
 
-QUERIES = [
-    dimensions.appointment_statuses,
-    dimensions.service_departments,
-    dimensions.places_of_service,
-    dimensions.current_providers,
-    charges.charge_detail,
-    charges.ranked_accounts,
-    charges.charge_summary,
-    charges.encounter_charge_category,
-    encounters.eligible_visits,
-    encounters.non_visit_encounters,
-    encounters.closure_counters,
-    report.visit_appointment_rows,
-    report.visit_charge_rows,
-    report.non_visit_appointment_rows,
-    report.non_visit_charge_rows,
-    report.report_rows,
-]
-every_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+every_query = pytest.mark.parametrize("name", [n for n in all_queries() if has_statement(n)])
 
 
 @every_query
-def test_realistic_warehouse(spark, sample, query):
-    assert assert_matches_sql(query(spark, sample), sample, query.__name__) > 0
+def test_realistic_warehouse(spark, sample, name):
+    assert assert_matches_sql(all_queries()[name](spark, sample), sample, name) > 0
 
 
 @every_query
-def test_messy_warehouse_on_the_paths_for_large_data(spark, messy, at_scale, query):
-    assert assert_matches_sql(query(spark, messy), messy, query.__name__) > 0
+def test_messy_warehouse_on_the_paths_for_large_data(spark, messy, at_scale, name):
+    assert assert_matches_sql(all_queries()[name](spark, messy), messy, name) > 0

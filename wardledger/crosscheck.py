@@ -13,6 +13,11 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the named query. Estimates, samples and models have no statement."""
+    return name in _stored_texts()
+
+
 def statement(name: str, replacing: Mapping[str, str] | None = None) -> str:
     """One self-contained statement. ``replacing`` swaps the text of statements that it uses."""
     texts = {**_stored_texts(), **(replacing or {})}

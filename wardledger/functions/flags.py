@@ -20,7 +20,7 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
     return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(default)
 
 
-def first_failure(tests: Iterable[tuple[str, Column]], passed: str) -> Column:
+def first_failure(tests: Iterable[tuple[str, Column]], passed: str | None) -> Column:
     """The name of the first test that is false or null, or ``passed`` if there is none."""
     return first_match([(~test.eqNullSafe(True), name) for name, test in tests], passed)
 

@@ -144,17 +144,17 @@ class SkewProfile:
         return int(self._rows.sparkSession.conf.get(name, str(default)))
 
 
-class UniqueKeys:
-    """Stands in for a profile where the keys are unique, so that nothing is sampled."""
+class NoSkew:
+    """Stands in for a profile where each key is known to have few rows, so nothing is sampled."""
 
     def hot(self, keys: Keys) -> HotGroups:
         """No group is hot."""
         return HotGroups(key_list(keys), {}, 1)
 
 
-UNIQUE_KEYS = UniqueKeys()
+NO_SKEW = NoSkew()
 
-Skew = SkewProfile | UniqueKeys | None
+Skew = SkewProfile | NoSkew | None
 
 
 def hot_groups(rows: DataFrame, keys: Keys, skew: Skew) -> HotGroups:

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.flags import first_match
+from wardledger.functions.ordering import highest_first
 from wardledger.functions.text import display_label, short_id
+from wardledger.operators.aggregates import top_one
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope, cover
 from wardledger.rules import Rules
-from wardledger.sources.warehouse import Source, open_warehouse
+from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The status groups of the report.
 ATTENDED, LEFT_UNSEEN, NO_SHOW, SCHEDULED, OTHER_STATUS = 1, 2, 3, 4, 5
@@ -134,6 +136,12 @@ def current_providers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def latest_current_providers(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """One current version per durable key, of any id type: the one with the highest version key."""
+    versions = warehouse.current("providers").select("durable_key", "provider_key", *columns)
+    return top_one(versions, "durable_key", highest_first("provider_key")).drop("provider_key")
+
+
 def provider_in_role(providers: DataFrame, role: str, key: str | None = None) -> DataFrame:
     """``current_providers`` with its columns named for a role, ready to join on that role's key."""
     return providers.selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.flags import tri_state_yn
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import broadcast_if_small
-from wardledger.operators.skew import UNIQUE_KEYS
+from wardledger.operators.skew import NO_SKEW
 from wardledger.plans.dimensions import appointment_statuses
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope, cover
 from wardledger.rules import Rules
@@ -60,7 +60,7 @@ def covered_non_visits(coverage: Coverage) -> DataFrame:
     contacts = warehouse["encounters"].where(is_real & rules.is_contact() & is_specified)
     booked = warehouse["visits"].select("encounter_key").where(is_real)
     in_window = coverage.within_window(contacts, "date_key")
-    return lookup(in_window, booked, "encounter_key", "left_anti", UNIQUE_KEYS)
+    return lookup(in_window, booked, "encounter_key", "left_anti", NO_SKEW)
 
 
 def with_status(visits: DataFrame, statuses: DataFrame, rules: Rules) -> DataFrame:

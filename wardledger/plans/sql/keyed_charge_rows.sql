@@ -1,8 +1,10 @@
 -- uses: booked_contacts, unbooked_contacts, shown_charges, category_names
 WITH contacts AS (
-    SELECT * EXCLUDE (hb_account_id, pb_account_id), true AS is_visit FROM booked_contacts
+    SELECT * EXCLUDE (patient_durable_key, hb_account_id, pb_account_id), true AS is_visit
+    FROM booked_contacts
     UNION ALL BY NAME
-    SELECT *, 0 AS appointment_time_key, false AS is_visit FROM unbooked_contacts
+    SELECT * EXCLUDE (patient_durable_key), 0 AS appointment_time_key, false AS is_visit
+    FROM unbooked_contacts
 ), joined AS (
     SELECT *,
            bool_or(coalesce(pb_count, 0) > 0) OVER encounter AS has_pb,

@@ -1,6 +1,6 @@
 -- uses: charge_summary, current_providers, department_labels, current_patients
 -- The charge groups that pass their own lookups.
-SELECT g.* EXCLUDE (patient_durable_key), patient_mrn,
+SELECT g.*, patient_mrn,
        s.provider AS service_provider, s.provider_type AS service_provider_type,
        s.specialty AS service_provider_specialty,
        b.provider AS billing_provider, b.provider_type AS billing_provider_type,

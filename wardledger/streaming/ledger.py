@@ -1,0 +1,68 @@
+"""Streams that keep the stored ledger and the stored charge summary current."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardledger.jobs.stored_summary import StoredChargeSummary
+from wardledger.operators.joins import lookup, within_range_of
+from wardledger.operators.skew import NO_SKEW
+from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope
+from wardledger.sources.batch_tables import AppendTable
+from wardledger.sources.schemas import BILLING_TRANSACTIONS, DAY, schema_of
+from wardledger.sources.warehouse import Source
+from wardledger.streaming.job import StreamJob
+
+LANDED_SCHEMA = StructType([*BILLING_TRANSACTIONS, *schema_of(posting_date=DAY)])
+
+
+class LedgerIngest(StreamJob):
+    """Lands each transaction once, however late a copy of it arrives.
+
+    The table is its own memory of what has been seen. A batch reads only its key column, and only
+    the files whose keys overlap the batch's.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, folder: str | None = None):
+        super().__init__(spark, source, folder)
+        self.table = AppendTable(spark, f"{self.folder}/table", LANDED_SCHEMA)
+
+    def store(self, batch: int, rows: DataFrame) -> None:
+        landed = within_range_of(self.table.read().select("transaction_key"), rows, "transaction_key")
+        new = lookup(rows.distinct(), landed, "transaction_key", "left_anti", NO_SKEW)
+        self.table.append(batch, new.withColumn("posting_date", F.to_date("posted_at")))
+
+
+class LiveChargeSummary(StreamJob):
+    """Revises the charge groups that each batch of the billing feed touches."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        folder: str | None = None,
+        scope: ReportScope = DEFAULT_SCOPE,
+    ):
+        super().__init__(spark, source, folder)
+        self._summary = StoredChargeSummary(Coverage(self.warehouse, scope), self.folder)
+        self.table = self._summary.table
+
+    def store(self, batch: int, rows: DataFrame) -> None:
+        self._summary.apply(batch, rows)
+
+
+def stream_ledger_ingest(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Stream the ledger into a table with exactly one row per transaction."""
+    return LedgerIngest(spark, source, output).replay_history()
+
+
+def stream_charge_summary(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    scope: ReportScope = DEFAULT_SCOPE,
+) -> DataFrame:
+    """Stream the ledger into a stored charge summary that equals the one computed at rest."""
+    return LiveChargeSummary(spark, source, output, scope).replay_history()
