@@ -6,17 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import write_warehouse
-from wardledger.operators.skew import HOT_GROUP_ROWS_SETTING, MIN_INPUT_BYTES_SETTING
+from tests.support import AT_SCALE, write_warehouse
 from wardledger.session import session_builder, session_settings
 
-# Settings under which small tables take the paths meant for large ones.
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    HOT_GROUP_ROWS_SETTING: "40",
-    MIN_INPUT_BYTES_SETTING: "0",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,21 +1,40 @@
 """Helpers to build small warehouses and to compare results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardledger.crosscheck import statement
+from wardledger.operators.skew import HOT_GROUP_ROWS_SETTING, MIN_INPUT_BYTES_SETTING
+from wardledger.plans.scope import ReportScope
 from wardledger.sources.schemas import TABLES
 
 Tables = dict[str, list[dict]]
 
+# Settings under which small tables take the paths meant for large ones.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_GROUP_ROWS_SETTING: "40",
+    MIN_INPUT_BYTES_SETTING: "0",
+}
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares the start of Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
 
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows as a Parquet file of the named table. A column that a row omits is null."""
@@ -45,6 +64,16 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def scoped_statement(name: str, scope: ReportScope) -> str:
+    """A cross-check statement for another window and service area than the default."""
+    keys = ", ".join(
+        f"max(date_key) FILTER (date_value = DATE '{day}') AS {column}"
+        for column, day in [("first_key", scope.start), ("last_key", scope.end)]
+    )
+    area = f"SELECT * FROM departments WHERE service_area_id = '{scope.service_area}'"
+    return statement(name, {"report_scope": f"SELECT {keys} FROM dates", "area_departments": area})
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result as plain tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -72,5 +101,24 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str) -> int:
     return actual.num_rows
 
 
+@contextmanager
+def fail_on_call(
+    monkeypatch: pytest.MonkeyPatch, owner: type, method: str, call: int = 1, after: bool = False
+) -> Iterator[None]:
+    """Make a job stop just before or after one call of a method, and expect that stop."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("simulated stop")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(owner, method, stopping)
+        yield
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])

@@ -1,0 +1 @@
+"""Measures of revenue, attendance, closure and patient care."""

@@ -9,7 +9,7 @@ from wardledger.analytics.trends import LAG_QUANTILES
 from wardledger.functions.flags import first_match
 from wardledger.functions.measures import or_zero, sum_where
 from wardledger.functions.ordering import lowest_first
-from wardledger.operators.aggregates import day_quantiles, once
+from wardledger.operators.aggregates import histogram_quantiles, once
 from wardledger.operators.skew import SkewProfile
 from wardledger.operators.windows import over_ordered_groups, rank
 from wardledger.plans.encounters import closeable_visits
@@ -47,7 +47,7 @@ def provider_closure_lag(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("provider_durable_key", lag.alias("lag"))
         .agg(F.count("*").alias("visits"), F.count_if(F.col("closed") == 0).alias("still_open"))
     )
-    return day_quantiles(
+    return histogram_quantiles(
         histogram,
         "provider_durable_key",
         "lag",

@@ -1,0 +1 @@
+"""Queries that find faults in the warehouse, in the report and in billing."""

@@ -1,0 +1 @@
+"""Small everyday extracts, each built on one of the report's relational techniques."""

@@ -1,0 +1 @@
+"""Column expressions: labels, flags, measures and sort orders."""

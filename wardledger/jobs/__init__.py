@@ -1,0 +1 @@
+"""Batch jobs that store their results and can be run again or resumed."""

@@ -5,7 +5,7 @@ from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,28 +109,34 @@ class Backfill:
         areas = sorted({area for area, _ in slices})
         months = {month: self._months[month] for _, month in slices}
         wanted = self._as_table(slices)
-        written = Observation()
+        replaced = {folder: self._files(folder) for folder in self._stored_folders(slices)}
         (
             Report.of(MonthlyCoverage(self._warehouse, areas, months))
             .rows()
             .select(F.col("report_area").alias("service_area_id"), "report_month", *REPORT_COLUMNS)
             .join(F.broadcast(wanted), SLICE_SCHEMA.names, "left_semi")
             .hint("rebalance", *SLICE_SCHEMA.names)
-            .observe(written, F.collect_set(F.struct(*SLICE_SCHEMA.names)).alias("slices"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*SLICE_SCHEMA.names)
             .parquet(self._reports)
         )
-        self._blank_out(set(slices) - {ReportSlice(*row) for row in written.get["slices"]})
+        # A dynamic overwrite skips a slice that has no rows now, and so leaves its old ones.
+        for folder, old_files in replaced.items():
+            if self._files(folder) == old_files:
+                replacing(no_rows(self._spark, REPORT_SCHEMA)).parquet(folder)
         self._finished.append(self._finished.next_batch(), wanted)
 
-    def _blank_out(self, slices: set[ReportSlice]) -> None:
-        """Replace the old rows of slices that now have none, which a dynamic overwrite skips."""
-        for area, area_folder in partition_folders(self._spark, self._reports).items():
-            for month, folder in partition_folders(self._spark, area_folder).items():
-                if ReportSlice(area, date.fromisoformat(month)) in slices:
-                    replacing(no_rows(self._spark, REPORT_SCHEMA)).parquet(folder)
+    def _stored_folders(self, slices: list[ReportSlice]) -> list[str]:
+        return [
+            folder
+            for area, area_folder in partition_folders(self._spark, self._reports).items()
+            for month, folder in partition_folders(self._spark, area_folder).items()
+            if ReportSlice(area, date.fromisoformat(month)) in slices
+        ]
+
+    def _files(self, folder: str) -> set[str]:
+        return set(self._spark.read.schema(REPORT_SCHEMA).parquet(folder).inputFiles())
 
     def _as_table(self, slices: list[ReportSlice]) -> DataFrame:
         areas, months = (F.lit(list(values)) for values in zip(*slices))

@@ -1,0 +1 @@
+"""Predictions and peer groups learned from the warehouse."""

@@ -1,0 +1 @@
+"""Queries about links: between records, between providers and between procedures."""

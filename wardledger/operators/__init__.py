@@ -1,0 +1 @@
+"""DataFrame operators that know nothing of health care and stay balanced under hot keys."""

@@ -47,27 +47,27 @@ def quantile_at(value: str, through: str, total: str, fraction: Fraction) -> Col
     return F.min(F.when(reached, F.col(value)))
 
 
-def day_quantiles(
+def histogram_quantiles(
     histogram: DataFrame,
     keys: Keys,
-    days: str,
+    value: str,
     weight: str,
     fractions: Mapping[str, Fraction],
     *totals: Column,
 ) -> DataFrame:
-    """Exact quantiles of a number of days per group, with any further aggregates of the group.
+    """Exact quantiles per group, after any further aggregates of the group.
 
-    ``histogram`` has one row per group and number of days, so the calendar bounds a group's rows.
-    Rows with null days take part in ``totals`` only.
+    ``histogram`` has one row per group and value, and the values must be few by nature, as numbers
+    of days are. Rows with a null value take part in ``totals`` only.
     """
     keys = key_list(keys)
     group = Window.partitionBy(*keys)
-    counted = F.sum(F.when(F.isnotnull(days), F.col(weight)))
+    counted = F.sum(F.when(F.isnotnull(value), F.col(weight)))
     cumulated = histogram.withColumns(
-        {"_through": counted.over(group.orderBy(days)), "_all": counted.over(group)}
+        {"_through": counted.over(group.orderBy(value)), "_all": counted.over(group)}
     )
     quantiles = [
-        quantile_at(days, "_through", "_all", fraction).alias(name)
+        quantile_at(value, "_through", "_all", fraction).alias(name)
         for name, fraction in fractions.items()
     ]
     return cumulated.groupBy(keys).agg(*totals, *quantiles)

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,3 +16,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """``stack``, with a first column ``tag`` that names the frame each row came from."""
     return stack(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+
+
+def padded_to(rows: DataFrame, schema: StructType, constants: Mapping[str, object]) -> DataFrame:
+    """The rows in another table's layout. A column that they lack holds its constant, or null."""
+    present = set(rows.columns)
+    values = [F.col(name) if name in present else F.lit(constants.get(name)) for name in schema.names]
+    return rows.select([v.cast(f.dataType).alias(f.name) for v, f in zip(values, schema)])

@@ -1,0 +1 @@
+"""The encounter and charge report and its stages, as lazy plans."""

@@ -150,7 +150,7 @@ class Report:
         department = self.departments.select("department_key", *area_tags, *layout.PLACE_LABELS)
         return (
             lookup(stack(kinds), provider, "provider_durable_key", skew=self._contact_skew)
-            .join(broadcast_if_small(department), ["department_key", *area_tags])
+            .join(broadcast_if_small(department), "department_key")
             .withColumn("appointment_type", remove_token("id_type", rules.encounter_id_prefix))
         )
 

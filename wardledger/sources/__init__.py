@@ -1,0 +1 @@
+"""Reading the warehouse, and storing stages, tables and results."""

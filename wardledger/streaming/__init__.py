@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep tables current from the billing and visit feeds."""
