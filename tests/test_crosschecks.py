@@ -17,3 +17,9 @@ def test_realistic_warehouse(spark, sample, name):
 @every_query
 def test_messy_warehouse_on_the_paths_for_large_data(spark, messy, at_scale, name):
     assert assert_matches_sql(all_queries()[name](spark, messy), messy, name) > 0
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_warehouse(spark, empty, name):
+    always = {"warehouse_reference_audit": 18, "report_staged_restart": 10, "window_row_counts": 3}
+    assert len(all_queries()[name](spark, empty).collect()) == always.get(name, 0)

@@ -57,14 +57,14 @@ def ledger_rows(files: set[Path]) -> list[tuple]:
     return [row for file in files for row in tuples(pq.ParquetFile(file).read(columns))]
 
 
-def test_publishing_replaces_all_earlier_output_and_splits_by_record_type(spark, messy, tmp_path):
+def test_publishing_replaces_all_earlier_output_and_splits_by_record_type(spark, sample, tmp_path):
     leave_debris(tmp_path / "charge_detail")
     leave_debris(tmp_path / "record_type=Charges")
     scope = ReportScope(date(2019, 1, 2), date(2019, 3, 4), "20")
-    report = encounter_charge_report(spark, messy, str(tmp_path), scope.start, scope.end, "20")
+    report = encounter_charge_report(spark, sample, str(tmp_path), scope.start, scope.end, "20")
     folders = {path.name for path in tmp_path.iterdir() if path.is_dir()}
     assert folders == {"record_type=Appointments", "record_type=Charges"}
-    assert_same_rows(tuples(report), tuples(run_sql(messy, scoped_statement("report_rows", scope))))
+    assert_same_rows(tuples(report), tuples(run_sql(sample, scoped_statement("report_rows", scope))))
 
 
 def test_an_ambiguous_day_stops_publishing_and_keeps_the_earlier_output(spark, tmp_path):

@@ -7,7 +7,8 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.support import assert_same_rows, frame, read_table, tuples, write_warehouse
-from wardledger.networks.procedures import missing_procedure_suggestions, procedure_bundles
+from wardledger.models.suggestions import missing_procedure_suggestions
+from wardledger.networks.procedures import procedure_bundles
 from wardledger.networks.providers import provider_communities, provider_handoff_rank
 from wardledger.operators.graphs import linked_groups, page_rank, tree_roots
 
@@ -139,7 +140,8 @@ def basket_warehouse(folder, baskets: dict[int, list[tuple[str | None, int]]]) -
         {**shared, "transaction_key": n, "encounter_key": e, "procedure_code": c, "quantity": q}
         for n, (e, c, q) in enumerate(lines)
     ]
-    encounters = [{"encounter_key": key, "encounter_id": f"E{key}"} for key in baskets]
+    # Baskets that begin with the same code count as the same type of visit.
+    encounters = [{"encounter_key": key, "visit_type": baskets[key][0][0]} for key in baskets]
     return write_warehouse(folder, {"billing_transactions": ledger * 2, "encounters": encounters})
 
 
@@ -155,8 +157,10 @@ def test_the_missing_member_of_a_bundle_is_suggested_unless_it_was_reversed(spar
     baskets[21] = [("A", 1), ("B", 1), ("C", 1), ("C", -1)]
     baskets[22] = [("rare", 1)]
     [row] = missing_procedure_suggestions(spark, basket_warehouse(tmp_path, baskets)).collect()
-    assert (row.encounter_id, row.suggested_code, row.suggestion_rank) == ("E20", "C", 1)
-    assert (row.confidence, row.similar_encounters) == (0.9, 20)
+    assert (row.encounter_key, row.suggested_code, row.suggestion_rank) == (20, "C", 1)
+    # It shares three groups of twenty: by setting, by its one drawn code and by both its codes.
+    assert row.score == pytest.approx(3 * (18 / 21) / (3 * (19 / 21) + 0.5))
+    assert row.similar_encounters == 19
 
 
 def test_suggestions_recover_charges_that_were_held_out(spark, sample, tmp_path):

@@ -1,4 +1,4 @@
-"""Procedures that are charged together, and those that seem to be missing from their company."""
+"""Procedures that are charged together."""
 
 from math import ceil
 
@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import or_zero
-from wardledger.operators.aggregates import once, top_few, top_one
+from wardledger.operators.aggregates import once
 from wardledger.operators.itemsets import frequent_sets
-from wardledger.operators.joins import lookup
-from wardledger.operators.skew import SkewProfile
-from wardledger.operators.unions import stack
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -26,59 +23,19 @@ def procedure_bundles(spark: SparkSession, source: Source) -> DataFrame:
     bundle is in at least five baskets and at least one in a thousand.
     """
     keys = ["encounter_key", "patient_durable_key", "service_date_key"]
-    baskets = stage(_baskets(open_warehouse(spark, source), keys).select("codes"), "baskets")
+    baskets = procedure_baskets(open_warehouse(spark, source), keys)
+    baskets = stage(baskets.select("codes"), "baskets")
     total = baskets.count()
-    return _bundles(baskets, total).select(
+    min_count = max(MIN_BASKETS, ceil(total / BASKETS_PER_OCCURRENCE))
+    return frequent_sets(baskets, "codes", min_count, MAX_BUNDLE_SIZE).select(
         *(F.get("items", n).alias(f"code_{n + 1}") for n in range(MAX_BUNDLE_SIZE)),
         "basket_count",
         F.try_divide("basket_count", F.lit(total)).alias("support"),
     )
 
 
-def missing_procedure_suggestions(
-    spark: SparkSession, source: Source, min_confidence: float = 0.5, top: int = 3
-) -> DataFrame:
-    """Procedures that were probably performed but not charged, for a coder to check.
-
-    If most patients' encounters with some procedures also carry a further one, it is suggested
-    wherever it is absent. ``confidence`` is that share, ``evidence_codes`` are the procedures that
-    call for it, and ``similar_encounters`` is how often they were charged together. A procedure
-    that was charged and taken back is not suggested. Each patient's encounter gets its ``top``
-    most confident suggestions.
-    """
-    warehouse = open_warehouse(spark, source)
-    keys = ["encounter_key", "patient_durable_key"]
-    encounters = warehouse["encounters"].select("encounter_key", "encounter_id", "encounter_type")
-    skew = SkewProfile(warehouse.charges(), "encounter_key", "procedure_code")
-    baskets = lookup(_baskets(warehouse, keys), encounters, "encounter_key", skew=skew)
-    baskets = stage(baskets, "baskets")
-    rules = _rules(baskets).where(F.col("confidence") >= min_confidence)
-
-    # A rule is filed under one of its evidence codes, so a basket meets only rules that may fit.
-    filed = stage(rules.withColumn("procedure_code", F.get("evidence", 0)), "rules")
-    offered = lookup(
-        baskets.withColumn("procedure_code", F.explode("codes")), filed, "procedure_code", skew=skew
-    )
-    fitting = offered.where(
-        "NOT array_contains(concat(codes, withdrawn), suggested_code) "
-        "AND size(array_except(evidence, codes)) = 0"
-    ).select(
-        *keys,
-        "encounter_id",
-        "encounter_type",
-        "suggested_code",
-        "confidence",
-        F.array_join("evidence", ", ").alias("evidence_codes"),
-        "similar_encounters",
-    )
-    strongest = [F.negative("confidence"), F.negative("similar_encounters")]
-    best = top_one(fitting, [*keys, "suggested_code"], [*strongest, F.col("evidence_codes")])
-    ranked = top_few(best, keys, [*strongest, F.col("suggested_code")], top, "suggestion_rank")
-    return ranked.select(*fitting.columns, "suggestion_rank")
-
-
-def _baskets(warehouse: Warehouse, keys: list[str]) -> DataFrame:
-    """The ``codes`` with a positive net quantity per key, and the ``withdrawn`` ones without.
+def procedure_baskets(warehouse: Warehouse, keys: list[str]) -> DataFrame:
+    """The ``codes`` with a positive net quantity per real key, and the ``withdrawn`` ones without.
 
     A code is netted before it is collected, so the code catalogue bounds a basket.
     """
@@ -95,27 +52,3 @@ def _baskets(warehouse: Warehouse, keys: list[str]) -> DataFrame:
         )
         .where(F.size("codes") > 0)
     )
-
-
-def _bundles(baskets: DataFrame, total: int) -> DataFrame:
-    min_count = max(MIN_BASKETS, ceil(total / BASKETS_PER_OCCURRENCE))
-    return frequent_sets(baskets, "codes", min_count, MAX_BUNDLE_SIZE)
-
-
-def _rules(baskets: DataFrame) -> DataFrame:
-    """For each code of each bundle, how often it comes with the bundle's other codes."""
-    bundles = stage(_bundles(baskets, baskets.count()), "bundles")
-    singles = baskets.select(F.explode("codes").alias("code")).groupBy("code").count()
-    singles = singles.selectExpr("array(code) AS items", "count AS basket_count")
-    evidence_counts = stack([bundles, singles]).toDF("evidence", "evidence_count")
-    return (
-        bundles.withColumn("suggested_code", F.explode("items"))
-        .withColumn("evidence", F.expr("array_remove(items, suggested_code)"))
-        .join(evidence_counts, "evidence")
-        .selectExpr(
-            "evidence",
-            "suggested_code",
-            "basket_count / evidence_count AS confidence",
-            "evidence_count AS similar_encounters",
-        )
-    )
