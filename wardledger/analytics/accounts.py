@@ -7,7 +7,7 @@ from wardledger.functions.measures import MONEY, money_sum, money_total, ordered
 from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.operators.aggregates import once
 from wardledger.operators.joins import lookup
-from wardledger.operators.skew import NO_SKEW, SkewProfile
+from wardledger.operators.skew import NO_SKEW
 from wardledger.operators.windows import over_ordered_groups, rank, running_sum
 from wardledger.sources.warehouse import Source, open_warehouse
 
@@ -26,33 +26,26 @@ def account_billing_summary(spark: SparkSession, source: Source) -> DataFrame:
         "adjusted": rules.adjustment,
         "refunded": rules.refund,
     }
-    encounter = F.col("encounter_key")
-    postings = once(
-        ledger,
-        "transaction_key",
-        "account_key",
-        "encounter_key",
-        "transaction_type",
-        "procedure_code",
-        "amount",
-        "quantity",
-    )
-    sums = postings.groupBy("account_key").agg(
-        *(
-            money_sum(where=rules.is_any("transaction_type", kind)).alias(name)
-            for name, kind in kinds.items()
-        ),
-        money_total().alias("balance"),
-        F.count_distinct(F.when(encounter > 0, encounter)).alias("encounter_count"),
-    )
-    listed = ordered_list(F.col("code"), highest_first("amount"), F.col("quantity") != 0)
-    codes = (
-        postings.groupBy("account_key", F.when(rules.is_charge(), F.col("procedure_code")).alias("code"))
+    item = ["account_key", "transaction_type", "procedure_code"]
+    is_listed = rules.is_charge() & (F.col("quantity") != 0)
+    sums = (
+        once(ledger, "transaction_key", *item, "amount", "quantity")
+        .groupBy(item)
         .agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"))
         .groupBy("account_key")
-        .agg(listed.alias("codes"))
+        .agg(
+            *(
+                money_sum(where=rules.is_any("transaction_type", kind)).alias(name)
+                for name, kind in kinds.items()
+            ),
+            money_total().alias("balance"),
+            ordered_list(F.col("procedure_code"), highest_first("amount"), is_listed).alias("codes"),
+        )
+    )
+    encounters = ledger.groupBy("account_key").agg(
+        F.expr("count(DISTINCT if(encounter_key > 0, encounter_key, NULL)) AS encounter_count")
     )
-    lines = sums.join(codes, "account_key")
+    lines = sums.join(encounters, "account_key")
     return lookup(lines, warehouse["accounts"], "account_key", "left", NO_SKEW).select(
         "account_key", "account_id", *kinds, "balance", "encounter_count", "codes"
     )
@@ -62,9 +55,9 @@ def account_running_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Every account's balance after each posting, by posting time; undated postings come last."""
     ledger = open_warehouse(spark, source)["billing_transactions"].where("account_key > 0")
     return over_ordered_groups(
-        once(ledger, "transaction_key", "account_key", "posted_at", "amount"),
+        ledger.select("transaction_key", "account_key", "posted_at", "amount"),
         "account_key",
         [*lowest_first("posted_at"), F.col("transaction_key")],
         {"entry_number": rank(), "balance": running_sum(F.col("amount"))},
-        SkewProfile(ledger, "account_key"),
+        once_per="transaction_key",
     ).withColumn("balance", F.col("balance").cast(MONEY))

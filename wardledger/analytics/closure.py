@@ -10,7 +10,6 @@ from wardledger.functions.flags import first_match
 from wardledger.functions.measures import or_zero, sum_where
 from wardledger.functions.ordering import lowest_first
 from wardledger.operators.aggregates import histogram_quantiles, once
-from wardledger.operators.skew import SkewProfile
 from wardledger.operators.windows import over_ordered_groups, rank
 from wardledger.plans.encounters import closeable_visits
 from wardledger.sources.calendar import with_day
@@ -26,8 +25,7 @@ def open_encounter_worklist(
     warehouse = open_warehouse(spark, source)
     still_open = closeable_visits(warehouse["visits"].where("closed = 0"), warehouse)
     columns = ["visit_key", "encounter_id", "provider_durable_key", "department_key"]
-    visits = once(still_open, *columns, "date_key")
-    dated = with_day(visits, warehouse["dates"], "date_key", "visit_date", "left").select(
+    dated = with_day(still_open, warehouse["dates"], "date_key", "visit_date", "left").select(
         *columns, "visit_date", F.datediff(F.lit(as_of), "visit_date").alias("days_open")
     )
     return over_ordered_groups(
@@ -35,7 +33,7 @@ def open_encounter_worklist(
         "provider_durable_key",
         [*lowest_first("visit_date"), F.col("visit_key")],
         {"queue_position": rank()},
-        SkewProfile(still_open, "provider_durable_key"),
+        once_per="visit_key",
     )
 
 

@@ -59,11 +59,12 @@ def patient_activity_timeline(spark: SparkSession, source: Source) -> DataFrame:
     )
     records = stack([encounters, visits, transactions]).where(F.col(PATIENT) > 0)
     history = over_ordered_groups(
-        with_day(records.distinct(), warehouse["dates"], "date_key", "activity_date"),
+        with_day(records, warehouse["dates"], "date_key", "activity_date"),
         PATIENT,
         [F.col("activity_date"), F.col("kind"), F.col("record_key")],
         {"sequence_number": rank(), "previous_date": previous(F.col("activity_date"))},
         SkewProfile(records, PATIENT),
+        once_per=["kind", "record_key"],
     )
     return history.select(
         F.get(F.lit(list(RECORD_TYPES)), "kind").alias("record_type"),

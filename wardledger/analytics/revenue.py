@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.measures import MONEY, add_money, money_sum, money_total, or_zero, ratio
 from wardledger.functions.ordering import highest_first
-from wardledger.operators.aggregates import once, top_few, top_one
+from wardledger.operators.aggregates import top_few, top_one
 from wardledger.operators.joins import as_of_join, lookup
-from wardledger.operators.skew import NO_SKEW, SkewProfile
+from wardledger.operators.skew import NO_SKEW
 from wardledger.operators.windows import group_sum, over_ordered_groups, rank
 from wardledger.plans.dimensions import latest_current_providers
 from wardledger.sources.calendar import with_day
@@ -138,7 +138,7 @@ def charge_share_of_encounter(spark: SparkSession, source: Source) -> DataFrame:
     charges = open_warehouse(spark, source).charges()
     charges = charges.where("encounter_key > 0 AND amount IS NOT NULL")
     ranked = over_ordered_groups(
-        once(charges, "transaction_key", "encounter_key", "amount"),
+        charges.select("transaction_key", "encounter_key", "amount"),
         "encounter_key",
         [F.negative("amount")],
         {
@@ -146,7 +146,7 @@ def charge_share_of_encounter(spark: SparkSession, source: Source) -> DataFrame:
             "encounter_amount": group_sum(F.col("amount")),
             "amount_rank": rank(),
         },
-        SkewProfile(charges, "encounter_key"),
+        once_per="transaction_key",
     )
     return ranked.select(
         "transaction_key",

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wardledger.functions.flags import NEITHER_SYSTEM, first_match
 from wardledger.functions.measures import money_total, or_zero, ratio, sum_where
 from wardledger.plans.layout import APPOINTMENTS, COUNTERS
-from wardledger.plans.report import PROVIDER_ROLES, report_rows
-from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope
+from wardledger.plans.report import PROVIDER_ROLES, Report
+from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope, cover
 from wardledger.sources.warehouse import Source
 
 AMOUNTS = ("pb_amount", "hb_amount", "total_amount")
@@ -31,7 +31,7 @@ def department_scorecard(
         "department",
     )
     scorecard = (
-        report_rows(spark, source, scope)
+        _report(spark, source, scope)
         .withColumn("uncharged_encounters", F.when(is_uncharged, 1))
         .groupBy("location", "department", "patient_mrn")
         .agg(*counts, *amounts)
@@ -54,7 +54,7 @@ def provider_any_role_totals(
     labels = [f"{role}_provider" for role in PROVIDER_ROLES]
     holds = {role: F.col(f"{role}_provider") == F.col("provider") for role in PROVIDER_ROLES}
     return (
-        report_rows(spark, source, scope)
+        _report(spark, source, scope)
         .withColumn("provider", F.explode(F.array_distinct(F.array(labels))))
         .where(F.isnotnull("provider"))
         .groupBy("provider")
@@ -77,7 +77,7 @@ def app_involvement(
     """
     with_app = F.col("app_service_yn") == "Y"
     return (
-        report_rows(spark, source, scope)
+        _report(spark, source, scope)
         .groupBy("location", "appt_provider_specialty")
         .agg(
             _count_total("encounter_count").alias("encounter_count"),
@@ -94,5 +94,9 @@ def app_involvement(
     )
 
 
+def _report(spark: SparkSession, source: Source, scope: ReportScope) -> DataFrame:
+    return Report.of(cover(spark, source, scope), itemised=False).rows()
+
+
 def _count_total(column: str, where: Column | None = None) -> Column:
     return or_zero(F.sum(column) if where is None else sum_where(column, where))

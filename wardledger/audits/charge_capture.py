@@ -9,7 +9,7 @@ from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import broadcast_if_small
 from wardledger.operators.skew import SkewProfile
 from wardledger.plans.charges import account_order
-from wardledger.plans.dimensions import account_in_role
+from wardledger.plans.dimensions import real_accounts
 from wardledger.plans.encounters import attended_visits
 from wardledger.sources.warehouse import Source, open_warehouse
 
@@ -78,7 +78,7 @@ def visit_account_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     )
     primary = lookup(
         top_one(totals, keys, account_order()),
-        account_in_role(warehouse["accounts"]),
+        real_accounts(warehouse),
         "account_key",
         "left",
         SkewProfile(charges, "account_key"),

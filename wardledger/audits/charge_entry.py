@@ -15,7 +15,7 @@ from wardledger.operators.windows import (
     running_sum,
     with_group_totals,
 )
-from wardledger.sources.schemas import AMOUNT
+from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, open_warehouse
 
 TWIN_COLUMNS = (
@@ -68,15 +68,21 @@ def unit_price_outliers(
     """
     charges = open_warehouse(spark, source).charges()
     charges = charges.where("amount > 0 AND quantity > 0 AND procedure_code IS NOT NULL")
-    unit_price = F.round(F.col("amount") / F.col("quantity"), 2).cast(AMOUNT)
-    priced = once(charges, "transaction_key", "procedure_code", unit_price.alias("unit_price"))
-    skew = SkewProfile(charges, "procedure_code")
+    # Most quantities are 1, and a decimal division is costly.
+    unit_price = F.expr("if(quantity = 1, amount, CAST(amount / quantity AS DECIMAL(18, 2)))")
+    priced = charges.select("transaction_key", "procedure_code", unit_price.alias("unit_price"))
+    counts = (
+        once(charges, "transaction_key", "procedure_code", "amount", "quantity")
+        .groupBy("procedure_code", "amount", "quantity")
+        .count()
+        .groupBy("procedure_code", unit_price.alias("unit_price"))
+        .agg(F.sum("count").alias("count"))
+    )
     histogram = over_ordered_groups(
-        priced.groupBy("procedure_code", "unit_price").count(),
+        stage(counts, "price-histogram"),
         "procedure_code",
         [F.col("unit_price")],
         {"through": running_sum(F.col("count")), "code_charges": group_sum(F.col("count"))},
-        skew,
     )
     median = quantile_at("unit_price", "through", "code_charges", Fraction(1, 2))
     usual = (
@@ -89,9 +95,10 @@ def unit_price_outliers(
         [(price > usual_price * factor, "high"), (price * factor < usual_price, "low")]
     )
     return (
-        lookup(priced, usual, "procedure_code", skew=skew)
+        lookup(priced, usual, "procedure_code")
         .select(*priced.columns, "median_price", "code_charges", direction.alias("direction"))
         .where(F.isnotnull("direction"))
+        .distinct()
     )
 
 

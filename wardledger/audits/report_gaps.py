@@ -87,14 +87,17 @@ def visit_exclusion_reasons(
     return rows.select("visit_key", "encounter_key", F.coalesce("filtered", missed).alias("outcome"))
 
 
-def charge_category_conflicts(
+def reported_charge_categories(
     spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Encounters whose appointment and charge rows disagree because a lookup lost some rows."""
+    """Each reported encounter with the category and number of its appointment and charge rows.
+
+    Appointment rows are classed by all the encounter's charges, charge rows by the shown ones.
+    """
     is_appointment, is_charge = (F.col("record_type") == kind for kind in (APPOINTMENTS, CHARGES))
-    category, expected = F.col("charge_category"), F.col("appointment_category")
-    per_encounter = (
-        Report.of(cover(spark, source, scope))
+    category = F.col("charge_category")
+    return (
+        Report.of(cover(spark, source, scope), itemised=False)
         .rows()
         .groupBy("encounter_key")
         .agg(
@@ -104,6 +107,14 @@ def charge_category_conflicts(
             F.count_if(is_charge).alias("charge_rows"),
         )
     )
+
+
+def charge_category_conflicts(
+    spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Encounters whose appointment and charge rows disagree because a lookup lost some rows."""
+    per_encounter = reported_charge_categories(spark, source, scope)
+    expected = F.col("appointment_category")
     conflict = first_match(
         [
             (F.col("appointment_rows") == 0, "no_appointment_row"),

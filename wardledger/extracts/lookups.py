@@ -9,11 +9,11 @@ from wardledger.operators.sizing import broadcast_if_small
 from wardledger.operators.skew import NO_SKEW, SkewProfile
 from wardledger.plans.charges import SYSTEM_KEYS, charge_detail, rank_accounts
 from wardledger.plans.dimensions import (
-    account_in_role,
     appointment_statuses,
     current_providers,
     labelled_departments,
     provider_in_role,
+    real_accounts,
 )
 from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope, cover
 from wardledger.sources.folders import stage
@@ -91,7 +91,7 @@ def posting_account_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Each ledger row with its account's id; null for a null, placeholder or unknown account."""
     warehouse = open_warehouse(spark, source)
     postings = warehouse["billing_transactions"].select("account_key", "transaction_key", "amount")
-    return lookup(postings, account_in_role(warehouse["accounts"]), "account_key", "left")
+    return lookup(postings, real_accounts(warehouse), "account_key", "left")
 
 
 def detail_with_primary_account(

@@ -4,20 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.flags import charge_category
-from wardledger.functions.measures import (
-    MONEY,
-    add_money,
-    money_sum,
-    nonzero_count,
-    ordered_list,
-    sum_where,
-)
+from wardledger.functions.measures import MONEY, add_money, money_sum, nonzero_count, ordered_list
 from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.operators.aggregates import once, top_one
 from wardledger.operators.skew import SkewProfile
 from wardledger.operators.unions import stack, stack_tagged
 from wardledger.operators.windows import over_ordered_groups, rank, with_group_totals
-from wardledger.plans.charges import account_order, charge_detail
+from wardledger.plans.charges import account_order, charge_count, charge_detail, sum_by_system
 from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -145,12 +138,4 @@ def department_activity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _by_system(warehouse: Warehouse, key: str) -> DataFrame:
-    charges = warehouse.charges().withColumn("priced", F.expr("if(amount != 0, 1, 0)"))
-    measures = []
-    for prefix, in_system in warehouse.rules.systems().items():
-        measures += [
-            money_sum(where=in_system).alias(f"{prefix}_amount"),
-            sum_where("quantity", in_system).alias(f"{prefix}_quantity"),
-            sum_where("priced", in_system).alias(f"{prefix}_count"),
-        ]
-    return charges.groupBy(key).agg(*measures)
+    return sum_by_system(warehouse.charges().select("*", charge_count()), warehouse.rules, [key])

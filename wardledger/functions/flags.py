@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,12 +26,12 @@ def first_failure(tests: Iterable[tuple[str, Column]], passed: str | None) -> Co
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null."""
-    return reduce(and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
 def any_flag_yn(*flags: str) -> Column:
     """``Y`` if any of the 0/1 columns is set, else ``N``."""
-    return F.when(reduce(add, map(F.col, flags)) > 0, "Y").otherwise("N")
+    return F.expr(f"if({' + '.join(flags)} > 0, 'Y', 'N')")
 
 
 def tri_state_yn(flag: Column) -> Column:

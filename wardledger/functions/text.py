@@ -1,5 +1,6 @@
 """Column expressions for labels and category text."""
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 LABEL_ID_LENGTH = 24
 
 
+def quoted(text: str) -> str:
+    """A Python string as a literal of Spark SQL."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
 def join_strict(separator: str, first: Column | str, *others: Column | str) -> Column:
     """Join texts with a separator. Unlike ``concat_ws``, one null part makes the result null."""
     parts = [first]

@@ -8,7 +8,7 @@ from wardledger.functions.measures import money_sum
 from wardledger.operators.joins import flag_known, lookup
 from wardledger.operators.sizing import broadcast_if_small
 from wardledger.operators.skew import SkewProfile
-from wardledger.plans.dimensions import account_in_role, latest_current_providers
+from wardledger.plans.dimensions import latest_current_providers, real_accounts
 from wardledger.sources.calendar import with_day
 from wardledger.sources.folders import scratch_folder, store
 from wardledger.sources.sinks import store_clustered, store_split
@@ -96,7 +96,7 @@ def ledger_enriched(spark: SparkSession, source: Source, output: str | None = No
         warehouse.current("patients")
         .groupBy(F.col("durable_key").alias("patient_durable_key"))
         .agg(F.max("mrn").alias("patient_mrn")),
-        account_in_role(warehouse["accounts"]),
+        real_accounts(warehouse),
         warehouse["encounters"].select("encounter_key", "encounter_id", "patient_class"),
         *(
             providers.toDF(*(f"{role}_provider_{part}" for part in ("durable_key", "name", "type")))

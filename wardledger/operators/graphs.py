@@ -41,11 +41,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
             break
         ends = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         skew = SkewProfile(ends.withColumn("leader", F.col("node")), "node", "other", "leader")
-        own, neighbour = (
-            F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("leader"))
-            for end in ("node", "other")
-        )
-        leaders = ends.groupBy("node").agg(F.min(F.least(own, neighbour))["leader"].alias("leader"))
+        leaders = _leaders(ends, len(steps))
         steps.append((leaders, skew))
         for end in ("node", "other"):
             edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end, skew=skew)
@@ -59,6 +55,19 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return named.select(F.col("node").alias(links.columns[0]), "group_key")
 
 
+def _leaders(ends: DataFrame, step: int) -> DataFrame:
+    """The node that each node merges into in one step of the contraction.
+
+    In every second step a node with one neighbour always joins it, which folds up a star of any
+    size at once. Doing so in every step would let two such nodes swap places for ever.
+    """
+    own, neighbour = (f"struct(xxhash64({step}, {end}), {end} AS leader)" for end in ("node", "other"))
+    leader = F.expr(f"min(least({own}, {neighbour})).leader")
+    if step % 2:
+        leader = F.when(F.count("*") == 1, F.min("other")).otherwise(leader)
+    return ends.groupBy("node").agg(leader.alias("leader"))
+
+
 def tree_roots(links: DataFrame) -> DataFrame:
     """``node``, ``root`` and ``depth`` for each row of ``(node, parent)`` links without cycles.
 

@@ -4,6 +4,8 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.operators.sizing import file_count
+
 # A prefix whose baskets hold more items than this is extended by all tasks instead of by one.
 ITEMS_PER_TASK = 2_000_000
 
@@ -28,7 +30,7 @@ def frequent_sets(baskets: DataFrame, items: str, min_count: int, max_size: int)
             maxLocalProjDBSize=ITEMS_PER_TASK,
         )
         # Baskets are small on disk but costly to mine, so every core gets a share.
-        tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, len(baskets.inputFiles()))
+        tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, file_count(baskets))
         found = miner.findFrequentSequentialPatterns(sequences.repartition(tasks))
     return found.select(
         F.sort_array(F.col("sequence")[0]).alias("items"), F.col("freq").alias("basket_count")

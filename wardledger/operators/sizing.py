@@ -8,7 +8,7 @@ SMALL_TABLE_BYTES = 8 * 2**20
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of the rows. An unknown size counts as huge."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def largest_input_bytes(rows: DataFrame) -> int:
@@ -17,6 +17,11 @@ def largest_input_bytes(rows: DataFrame) -> int:
     return max(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that the rows are read from, without fetching each name."""
+    return len(rows._jdf.inputFiles())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

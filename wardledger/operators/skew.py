@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ DEFAULT_MIN_INPUT_BYTES = 8 * 2**20
 # A group beyond the largest thousand holds under 0.1% of the rows and takes the ordinary path.
 MAX_HOT_GROUPS = 1_000
 MAX_SLICES = 50_000
+SAMPLED_INPUT_BYTES = 256 * 2**30
 SAMPLED_ROWS_AT_THRESHOLD = 50
 SLICES_AT_THRESHOLD = 4
 
@@ -92,13 +94,16 @@ class HotGroups:
 class SkewProfile:
     """The hot groups of a table under several groupings, from one sampled pass on first use.
 
-    Profile the rows as they are stored, before any shuffle: that costs a scan of the key columns,
-    and what is hot later on is hot there too. Small inputs are not sampled at all.
+    Profile the rows as they are stored, before any shuffle: that costs a scan of the key columns in
+    a bounded number of files, and what is hot later on is hot there too. The exception is a key
+    that a later step sets to null for many rows; name it as ``null_prone``. Small inputs are not
+    sampled at all.
     """
 
-    def __init__(self, rows: DataFrame, *groupings: Keys):
+    def __init__(self, rows: DataFrame, *groupings: Keys, null_prone: str | None = None):
         self._rows = rows
         self._groupings = [key_list(grouping) for grouping in groupings]
+        self._null_prone = null_prone
 
     def hot(self, keys: Keys) -> HotGroups:
         """The hot groups of the first profiled grouping that lies within the given keys."""
@@ -122,22 +127,24 @@ class SkewProfile:
     def _group_sizes(self) -> list[dict[int, float]]:
         """For each grouping, the estimated number of rows of each hot fingerprint."""
         sizes: list[dict[int, float]] = [{} for _ in self._groupings]
-        minimum = self._setting(MIN_INPUT_BYTES_SETTING, DEFAULT_MIN_INPUT_BYTES)
-        if largest_input_bytes(self._rows) < minimum:
+        input_bytes = largest_input_bytes(self._rows)
+        if input_bytes < self._setting(MIN_INPUT_BYTES_SETTING, DEFAULT_MIN_INPUT_BYTES):
             return sizes
-        fraction = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / self._threshold)
-        fingerprints = F.array([F.xxhash64(*keys) for keys in self._groupings])
-        largest = (
-            self._rows.sample(fraction, seed=0)
-            .select(F.posexplode(fingerprints).alias("grouping", "fingerprint"))
-            .groupBy("grouping", "fingerprint")
+        rows, file_share = _some_files(self._rows, input_bytes // SAMPLED_INPUT_BYTES)
+        row_share = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / self._threshold)
+        fingerprints = [f"{n}, xxhash64({', '.join(keys)})" for n, keys in enumerate(self._groupings)]
+        if self._null_prone is not None:
+            fingerprints.append(f"{self._groupings.index([self._null_prone])}, xxhash64(NULL)")
+        counts = (
+            rows.sample(row_share, seed=0)
+            .selectExpr(f"stack({len(fingerprints)}, {', '.join(fingerprints)}) AS (n, fingerprint)")
+            .groupBy("n", "fingerprint")
             .count()
-            .where(F.col("count") >= self._threshold * fraction)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_GROUPS * len(self._groupings))
+            .where(f"count >= {self._threshold * row_share}")
         )
+        largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS * len(self._groupings))
         for grouping, fingerprint, sampled in largest.collect():
-            sizes[grouping][fingerprint] = sampled / fraction
+            sizes[grouping][fingerprint] = sampled / row_share / file_share
         return sizes
 
     def _setting(self, name: str, default: int) -> int:
@@ -160,3 +167,15 @@ Skew = SkewProfile | NoSkew | None
 def hot_groups(rows: DataFrame, keys: Keys, skew: Skew) -> HotGroups:
     """The hot groups by a profile that the caller has, or else by sampling the rows themselves."""
     return (skew or SkewProfile(rows, keys)).hot(keys)
+
+
+def _some_files(rows: DataFrame, stride: int) -> tuple[DataFrame, float]:
+    """The rows of one file in ``stride``, and their share. Spark does not open the other files."""
+    if stride < 2:
+        return rows, 1.0
+    try:
+        file = rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        # Rows that were joined or grouped no longer stem from one file each.
+        return rows, 1.0
+    return rows.where(F.pmod(F.xxhash64(file), stride) == 0), 1 / stride

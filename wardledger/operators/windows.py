@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.measures import or_zero
 from wardledger.functions.ordering import sort_key
 from wardledger.operators.skew import SLICE, HotGroups, Keys, Skew, hot_groups, key_list
+from wardledger.operators.unions import stack
 
 SAMPLED_ROWS_PER_CUT = 16
 
@@ -116,36 +117,41 @@ def over_ordered_groups(
     order: Sequence[Column],
     measures: Mapping[str, Measure],
     skew: Skew = None,
+    once_per: Keys = (),
 ) -> DataFrame:
     """Add ranks, running sums and the like within each group. Null is a key value.
 
     ``order`` holds plain ascending values (see ``functions.ordering``). A hot group is cut into
     ranges of that order, so it is sorted by many tasks.
+
+    If the rows can repeat as exact copies, ``once_per`` names the columns that identify one. The
+    copies are then dropped where the sort brings them together, which saves a shuffle.
     """
-    keys = key_list(keys)
+    keys, identity = key_list(keys), key_list(once_per)
     hot = hot_groups(rows, keys, skew)
     if not hot:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
+        return _measure(rows, keys, order, measures, identity)
+
+    placed = rows.withColumn(_PLACE, sort_key(order))
+    steps = (2 * max(hot.slices.values())).bit_length()
+    crowded = placed.where(hot.contains())
+    cuts = _cut_points(crowded, hot, 2**steps - 1)
+    crowded = _cut_into_ranges(crowded.distinct() if identity else crowded, hot, cuts, steps)
 
-    sliced = _cut_into_ranges(rows.withColumn(_PLACE, sort_key(order)), hot)
     slices_in_order = Window.partitionBy(*keys).orderBy(SLICE)
     carried = [
         measure.across_slices(F.col(name), slices_in_order).alias(name)
         for name, measure in measures.items()
     ]
     other_slices = (
-        sliced.where(hot.contains())
-        .groupBy(*keys, SLICE)
+        crowded.groupBy(*keys, SLICE)
         .agg(*(measure.slice_summary.alias(name) for name, measure in measures.items()))
         .withColumn(_CARRIED, F.struct(carried))
     )
     # An odd slice holds one value. Its rows all tie, so they can be divided in any way.
-    part = F.when(F.col(SLICE) % 2 == 1, hot.any_slice(rows)).otherwise(0)
-    window = Window.partitionBy(*keys, SLICE, "_part").orderBy(*order)
-    measured = sliced.drop(_PLACE).withColumn("_part", part).withColumns(
-        {name: measure.within_slice(window) for name, measure in measures.items()}
-    )
+    part = F.when(F.col(SLICE) % 2 == 1, hot.any_slice(rows))
+    sliced = stack([rows.where(~hot.contains()), crowded.drop(_PLACE).withColumn("_part", part)])
+    measured = _measure(sliced, [*keys, SLICE, "_part"], order, measures, identity)
     combined = {name: m.combine(F.col(name), F.col(_CARRIED)[name]) for name, m in measures.items()}
     return (
         _attach_carried(measured, other_slices, [*keys, SLICE])
@@ -154,19 +160,35 @@ def over_ordered_groups(
     )
 
 
-def _cut_into_ranges(rows: DataFrame, hot: HotGroups) -> DataFrame:
+def _measure(
+    rows: DataFrame,
+    keys: list[str],
+    order: Sequence[Column],
+    measures: Mapping[str, Measure],
+    identity: list[str],
+) -> DataFrame:
+    """One shuffle and one sort. The order gets column names so that both windows can share it."""
+    places = {f"_order_{position}": part for position, part in enumerate(order)}
+    rows, group = rows.withColumns(places), Window.partitionBy(*keys)
+    if identity:
+        own = F.struct(identity)
+        is_copy = F.lag(own).over(group.orderBy(*places, *identity)).eqNullSafe(own)
+        rows = rows.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+    window = group.orderBy(*places)
+    measured = rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
+    return measured.drop("_is_copy", *places)
+
+
+def _cut_into_ranges(rows: DataFrame, hot: HotGroups, cuts: DataFrame, steps: int) -> DataFrame:
     """Number the ranges of each hot group in order: odd at a cut point, even between two."""
-    steps = (2 * max(hot.slices.values())).bit_length()
-    cuts = _cut_points(rows, hot, 2**steps - 1)
     rows = rows.join(F.broadcast(cuts), hot.fingerprint() == F.col(_GROUP), "left")
-    place, below = F.col(_PLACE), F.col("_below")
     # A binary search for the number of cut points below the row, unrolled to stay in codegen.
     rows = rows.withColumn("_below", F.lit(0))
-    for step in reversed(range(steps)):
-        passed = F.get("_cuts", below + (2**step - 1)) < place
-        rows = rows.withColumn("_below", F.when(passed, below + 2**step).otherwise(below))
-    at_cut = F.get("_cuts", below).eqNullSafe(place).cast("int")
-    return rows.withColumn(SLICE, 2 * below + at_cut).drop(_GROUP, "_cuts", "_below")
+    for stride in (2**step for step in reversed(range(steps))):
+        passed = f"get(_cuts, _below + {stride - 1}) < {_PLACE}"
+        rows = rows.withColumn("_below", F.expr(f"_below + if({passed}, {stride}, 0)"))
+    number = F.expr(f"2 * _below + if(get(_cuts, _below) = {_PLACE}, 1, 0)")
+    return rows.withColumn(SLICE, number).drop(_GROUP, "_cuts", "_below")
 
 
 def _cut_points(rows: DataFrame, hot: HotGroups, most: int) -> DataFrame:
@@ -177,8 +199,7 @@ def _cut_points(rows: DataFrame, hot: HotGroups, most: int) -> DataFrame:
     sampled = F.sort_array(F.collect_list(_PLACE))
     spaced = F.filter(sampled, lambda _, n: (n + 1) % SAMPLED_ROWS_PER_CUT == 0)
     cuts = (
-        rows.where(hot.contains())
-        .sample(min(1.0, SAMPLED_ROWS_PER_CUT / hot.slice_rows), seed=0)
+        rows.sample(min(1.0, SAMPLED_ROWS_PER_CUT / hot.slice_rows), seed=0)
         .groupBy(hot.fingerprint().alias(_GROUP))
         .agg(F.slice(spaced, 1, most).alias("_cuts"))
     )

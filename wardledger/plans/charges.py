@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.flags import all_present, charge_category
 from wardledger.functions.measures import money_sum, ordered_list, sum_where
-from wardledger.functions.ordering import highest_first, lowest_first, sort_key
+from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import broadcast_if_small
 from wardledger.operators.skew import SkewProfile
@@ -78,11 +78,11 @@ def covered_charges(coverage: Coverage, ledger: DataFrame | None = None) -> Data
     warehouse, rules = coverage.warehouse, coverage.rules
     ledger = warehouse["billing_transactions"] if ledger is None else ledger
     owners = coverage.within_area(warehouse["departments"])
-    owners = broadcast_if_small(owners.select("department_key", *coverage.area_tags))
+    owners = broadcast_if_small(owners.selectExpr("department_key AS owner", *coverage.area_tags))
     charges = ledger.where(rules.is_charge() & (F.col("encounter_key") > 0))
     return (
         coverage.within_window(charges, "service_date_key")
-        .join(owners, "department_key", "inner" if coverage.area_tags else "left_semi")
+        .join(owners, F.expr("department_key = owner"), "inner" if coverage.area_tags else "left_semi")
         .select(
             *coverage.tags,
             *GROUP_KEYS,
@@ -91,11 +91,16 @@ def covered_charges(coverage: Coverage, ledger: DataFrame | None = None) -> Data
             rules.comparable("procedure_code").alias("procedure_code"),
             "amount",
             "quantity",
-            F.expr("if(amount != 0, 1L, 0L) AS charge_count"),
+            charge_count(),
         )
     )
 
 
+def charge_count() -> Column:
+    """What a ledger row adds to ``charge_count``: 1 if its amount is neither 0 nor null."""
+    return F.expr("if(amount != 0, 1L, 0L) AS charge_count")
+
+
 def of_known_encounters(rows: DataFrame, coverage: Coverage, charges: DataFrame) -> DataFrame:
     """Keep the rows, derived from ``charges``, whose encounter is in the warehouse."""
     encounters = coverage.warehouse["encounters"].select("encounter_key")
@@ -127,7 +132,7 @@ def rank_accounts(charges: DataFrame) -> DataFrame:
 
 
 def summarise(detail: DataFrame, rules: Rules, tags: Sequence[str] = ()) -> DataFrame:
-    """Fold netted detail to one row per charge group, in one shuffle.
+    """Fold netted detail to one row per charge group, with one shuffle and one sort.
 
     For each billing system the row has the primary account, the sums over all accounts and the
     procedure codes by falling amount. A group with a null key cannot be billed to anyone and gets
@@ -135,44 +140,51 @@ def summarise(detail: DataFrame, rules: Rules, tags: Sequence[str] = ()) -> Data
 
     The shuffle is on the whole group key, which spreads a hot encounter over its patients and
     days. A single group brings one row per entry of its code lists, however many charges it has.
+    The measures are windows rather than a ``groupBy``, because collecting lists in an aggregate
+    would sort the rows twice more.
     """
     group = [*tags, *GROUP_KEYS]
-    account = Window.partitionBy(*group, "billing_system", "account_key")
-    is_billable = all_present(*GROUP_KEYS)
-    account_place = sort_key(account_order())
+    by_account = Window.partitionBy(*group).orderBy("billing_system", "account_key")
+    same_account = by_account.rangeBetween(Window.currentRow, Window.currentRow)
+    whole_group = by_account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_billable, is_performed = all_present(*GROUP_KEYS), F.expr("quantity != 0")
+    candidate = F.struct(account_order())
     code, code_order = F.col("procedure_code"), highest_first("amount")
-    is_performed = F.col("quantity") != 0
 
-    columns = []
+    measures = {}
     for prefix, in_system in rules.systems().items():
         billed = in_system & is_billable
-        columns += [
-            F.min_by("account_key", F.when(billed, account_place)).alias(f"{prefix}_account_key"),
-            money_sum(where=in_system).alias(f"{prefix}_amount"),
-            sum_where("quantity", in_system).alias(f"{prefix}_quantity"),
-            sum_where("charge_count", in_system).alias(f"{prefix}_count"),
-            ordered_list(code, code_order, billed & is_performed).alias(f"{prefix}_codes"),
-        ]
+        measures |= {
+            f"{prefix}_account_key": F.min(F.when(billed, candidate)).over(whole_group).account_key,
+            f"{prefix}_amount": sum_where("amount", in_system).over(whole_group),
+            f"{prefix}_quantity": sum_where("quantity", in_system).over(whole_group),
+            f"{prefix}_count": sum_where("charge_count", in_system).over(whole_group),
+            f"{prefix}_codes": ordered_list(
+                code, code_order, billed & is_performed, over=whole_group
+            ),
+        }
     return (
-        detail.repartition(*group)
-        .withColumn("account_amount", F.sum("amount").over(account))
-        .groupBy(group)
-        .agg(*columns)
+        detail.withColumn("account_amount", F.sum("amount").over(same_account))
+        .withColumns({**measures, "line": F.row_number().over(by_account)})
+        .where("line = 1")
+        .selectExpr(*group, *measures)
     )
 
 
-def count_by_system(charges: DataFrame, rules: Rules, keys: Sequence[str]) -> DataFrame:
-    """``pb_count`` and ``hb_count`` per key, from charges or their netted detail."""
-    return charges.groupBy(*keys).agg(
-        *(
-            sum_where("charge_count", in_system).alias(f"{prefix}_count")
-            for prefix, in_system in rules.systems().items()
-        )
-    )
+def sum_by_system(charges: DataFrame, rules: Rules, keys: Sequence[str]) -> DataFrame:
+    """Each billing system's amount, quantity and count per key, from charges or netted detail."""
+    sums = []
+    for prefix, in_system in rules.systems().items():
+        sums += [
+            money_sum(where=in_system).alias(f"{prefix}_amount"),
+            sum_where("quantity", in_system).alias(f"{prefix}_quantity"),
+            sum_where("charge_count", in_system).alias(f"{prefix}_count"),
+        ]
+    return charges.groupBy(*keys).agg(*sums)
 
 
 def categorise(charges: DataFrame, rules: Rules, tags: Sequence[str] = ()) -> DataFrame:
     """Class each encounter of charges or their netted detail. A reversed charge still counts."""
-    return count_by_system(charges, rules, [*tags, "encounter_key"]).withColumn(
-        "charge_category", charge_category(F.col("pb_count"), F.col("hb_count"))
-    )
+    keys = [*tags, "encounter_key"]
+    category = charge_category(F.col("pb_count"), F.col("hb_count")).alias("charge_category")
+    return sum_by_system(charges, rules, keys).select(*keys, "pb_count", "hb_count", category)

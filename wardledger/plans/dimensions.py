@@ -153,6 +153,6 @@ def provider_in_role(providers: DataFrame, role: str, key: str | None = None) ->
     )
 
 
-def account_in_role(accounts: DataFrame, prefix: str = "") -> DataFrame:
-    """The real accounts with prefixed columns. Placeholders are left out, so they show no id."""
-    return accounts.where("account_key > 0").toDF(f"{prefix}account_key", f"{prefix}account_id")
+def real_accounts(warehouse: Warehouse) -> DataFrame:
+    """The accounts without the placeholders, so that a left join gives those no id."""
+    return warehouse["accounts"].where("account_key > 0")

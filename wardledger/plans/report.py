@@ -27,18 +27,19 @@ from wardledger.operators.unions import stack
 from wardledger.operators.windows import totals_over_slices
 from wardledger.plans import layout
 from wardledger.plans.charges import (
+    GROUP_KEYS,
     categorise,
-    count_by_system,
     covered_charges,
     net_charges,
+    sum_by_system,
     summarise,
 )
 from wardledger.plans.dimensions import (
-    account_in_role,
     appointment_statuses,
     current_providers,
     labelled_departments,
     provider_in_role,
+    real_accounts,
 )
 from wardledger.plans.encounters import covered_non_visits, covered_visits, with_status
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope, cover
@@ -73,17 +74,25 @@ class Report:
     non_visits: DataFrame | None
 
     @classmethod
-    def of(cls, coverage: Coverage) -> Report:
-        """The report as one lazy plan over the warehouse."""
+    def of(cls, coverage: Coverage, itemised: bool = True) -> Report:
+        """The report as one lazy plan over the warehouse.
+
+        Unless it is ``itemised``, its charge rows lack account ids and code lists. Those are the
+        costliest columns, and totals of the report need neither.
+        """
         warehouse, tags = coverage.warehouse, coverage.tags
         charges = covered_charges(coverage)
+        if itemised:
+            summary = summarise(net_charges(charges, tags), coverage.rules, tags)
+        else:
+            summary = sum_by_system(charges, coverage.rules, [*tags, *GROUP_KEYS])
         return cls(
             coverage,
             statuses=appointment_statuses(warehouse.spark, warehouse),
             departments=labelled_departments(coverage),
             providers=current_providers(warehouse.spark, warehouse),
             charges=charges,
-            summary=summarise(net_charges(charges, tags), coverage.rules, tags),
+            summary=summary,
             visits=covered_visits(coverage),
             non_visits=covered_non_visits(coverage),
         )
@@ -212,14 +221,18 @@ class Report:
     def _shown_counts(self, wanted: Column) -> DataFrame:
         """The counts of some encounters' shown charges, without the cost of lists and accounts."""
         keys = [*self.coverage.tags, *CHARGE_LOOKUP_KEYS, "service_department_key"]
-        counts = count_by_system(self.charges.where(wanted), self.coverage.rules, keys)
+        counts = sum_by_system(self.charges.where(wanted), self.coverage.rules, keys)
         return self._with_parties(counts)
 
     def _with_accounts(self, groups: DataFrame) -> DataFrame:
         """Add the ids of both primary accounts; null for a placeholder or unknown account."""
-        for prefix in ("pb_", "hb_"):
-            accounts = account_in_role(self.coverage.warehouse["accounts"], prefix)
-            groups = lookup(groups, accounts, f"{prefix}account_key", "left", self._charge_skew)
+        if "pb_account_key" not in groups.columns:
+            return groups
+        accounts = real_accounts(self.coverage.warehouse)
+        for prefix in ("pb", "hb"):
+            groups = groups.withColumnRenamed(f"{prefix}_account_key", "account_key")
+            groups = lookup(groups, accounts, "account_key", "left", self._charge_skew)
+            groups = groups.drop("account_key").withColumnRenamed("account_id", f"{prefix}_account_id")
         return groups
 
     def _with_parties(self, groups: DataFrame) -> DataFrame:
@@ -238,12 +251,8 @@ class Report:
 
     @cached_property
     def _charge_skew(self) -> SkewProfile:
-        # A group lacks one of its two accounts so often that null is a hot key of both lookups.
-        accounts = {
-            f"{prefix}_account_key": F.when(in_system, F.col("account_key"))
-            for prefix, in_system in self.coverage.rules.systems().items()
-        }
-        return SkewProfile(self.charges.withColumns(accounts), *CHARGE_LOOKUP_KEYS, *accounts)
+        # Most groups lack one of their two accounts, so null is a hot key of both lookups.
+        return SkewProfile(self.charges, *CHARGE_LOOKUP_KEYS, "account_key", null_prone="account_key")
 
     @cached_property
     def _contact_skew(self) -> SkewProfile:
@@ -258,7 +267,7 @@ def report_rows(
     spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The whole report in its 51 columns, as a lazy plan that stores nothing."""
-    return Report.of(cover(spark, source, scope)).rows().select(layout.REPORT_COLUMNS)
+    return Report.of(cover(spark, source, scope)).rows().selectExpr(layout.REPORT_COLUMNS)
 
 
 def report_case_blind(
@@ -276,7 +285,7 @@ def visit_appointment_rows(
 ) -> DataFrame:
     """The report's ``Appointments`` rows for booked visits."""
     report = Report.of(cover(spark, source, scope)).of_visits()
-    return report.appointment_rows().select(layout.VISIT_APPOINTMENT_COLUMNS)
+    return report.appointment_rows().selectExpr(layout.VISIT_APPOINTMENT_COLUMNS)
 
 
 def visit_charge_rows(
@@ -284,7 +293,7 @@ def visit_charge_rows(
 ) -> DataFrame:
     """The report's ``Charges`` rows for booked visits."""
     report = Report.of(cover(spark, source, scope)).of_visits()
-    return report.charge_rows().select(layout.VISIT_CHARGE_COLUMNS)
+    return report.charge_rows().selectExpr(layout.VISIT_CHARGE_COLUMNS)
 
 
 def non_visit_appointment_rows(
@@ -292,7 +301,7 @@ def non_visit_appointment_rows(
 ) -> DataFrame:
     """The report's ``Appointments`` rows for encounters without a visit."""
     report = Report.of(cover(spark, source, scope)).of_non_visits()
-    return report.appointment_rows().select(layout.NON_VISIT_APPOINTMENT_COLUMNS)
+    return report.appointment_rows().selectExpr(layout.NON_VISIT_APPOINTMENT_COLUMNS)
 
 
 def non_visit_charge_rows(
@@ -300,4 +309,4 @@ def non_visit_charge_rows(
 ) -> DataFrame:
     """The report's ``Charges`` rows for encounters without a visit."""
     report = Report.of(cover(spark, source, scope)).of_non_visits()
-    return report.charge_rows().select(layout.NON_VISIT_CHARGE_COLUMNS)
+    return report.charge_rows().selectExpr(layout.NON_VISIT_CHARGE_COLUMNS)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardledger.functions.text import fold_case
+from wardledger.functions.text import fold_case, quoted
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,11 @@ class Rules:
 
     def is_any(self, column: str, *values: str) -> Column:
         """Whether a text column equals one of the values."""
+        if not values:
+            return F.when(F.isnotnull(column), False)
         if self.case_blind:
             return fold_case(column).isin([_folded(value) for value in values])
-        return F.col(column).isin(list(values))
+        return F.expr(f"{column} IN ({', '.join(map(quoted, values))})")
 
     def is_charge(self) -> Column:
         """Whether a ledger row is a charge or the reversal of one."""
@@ -107,7 +109,7 @@ class Rules:
     def contact_tests(self) -> list[tuple[str, Column]]:
         """What a visit or encounter must pass to count, each test named for its failure."""
         return [
-            ("not_counted", F.col("row_count") == 1),
+            ("not_counted", F.expr("row_count = 1")),
             ("visit_type", ~self.is_any("visit_type", *self.excluded_visit_types)),
             ("encounter_type", ~self.is_any("encounter_type", *self.excluded_encounter_types)),
         ]

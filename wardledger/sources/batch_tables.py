@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from wardledger.functions.ordering import highest_first
-from wardledger.operators.aggregates import top_one
+from wardledger.operators.aggregates import top_few
 from wardledger.sources.folders import is_complete, no_rows, replacing, subfolders
 from wardledger.sources.schemas import LONG, schema_of
 
@@ -136,4 +135,4 @@ class KeyedTable(AppendTable):
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         # Deletions are kept, or an older version that arrives late would bring its row back.
-        return top_one(rows, self._keys, highest_first(self._version))
+        return top_few(rows, self._keys, [F.desc_nulls_last(self._version)], 1, "newest")

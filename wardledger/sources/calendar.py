@@ -24,7 +24,7 @@ class KeyWindow:
         """Whether a date key lies in the window. The bounds are literals, so scans can prune."""
         if self.first is None or self.last is None:
             return F.lit(False)
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"{column} >= {self.first} AND {column} <= {self.last}")
 
 
 def key_windows(dates: DataFrame, spans: list[tuple[date, date]]) -> list[KeyWindow]:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardledger.rules import Rules
@@ -52,7 +55,7 @@ class Warehouse:
     ) -> Warehouse:
         """Tables stored as ``NAME.parquet``, each a file or a folder of files."""
         folder = os.fspath(folder).rstrip("/")
-        return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)), rules, folder)
+        return cls(spark, partial(_read_parquet, spark, folder), rules, folder)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, rules: Rules = Rules()) -> Warehouse:
@@ -81,7 +84,7 @@ class Warehouse:
 
     def current(self, name: str) -> DataFrame:
         """The current versions of ``patients`` or ``providers``."""
-        return self[name].where(F.col("is_current") == 1)
+        return self[name].where("is_current = 1")
 
 
 Source = str | os.PathLike | Warehouse
@@ -95,3 +98,11 @@ def table_path(folder: str, name: str) -> str:
 def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
     """The warehouse that a job's ``source`` stands for: a Parquet folder or a ``Warehouse``."""
     return source if isinstance(source, Warehouse) else Warehouse.from_folder(spark, source)
+
+
+def _read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a table. A local file whose footer has the declared schema spares Spark a job."""
+    path, declared = table_path(folder, name), TABLES[name]
+    if os.path.isfile(path) and pq.read_schema(path).equals(to_arrow_schema(declared)):
+        return spark.read.schema(declared).parquet(path)
+    return spark.read.parquet(path)

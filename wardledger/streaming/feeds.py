@@ -5,6 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.operators.sizing import file_count
 from wardledger.sources.folders import is_complete, replacing
 from wardledger.sources.schemas import TABLES
 from wardledger.sources.warehouse import Warehouse, table_path
@@ -34,7 +35,7 @@ def replay(warehouse: Warehouse, table: str, folder: str, batches: int = REPLAY_
     to ``folder`` in its own row order, once.
     """
     spark, rows = warehouse.spark, warehouse[table]
-    files = len(rows.inputFiles())
+    files = file_count(rows)
     if warehouse.folder is not None and files >= batches:
         in_place = table_path(warehouse.folder, table)
         if spark.read.parquet(in_place).dtypes == rows.dtypes:
@@ -42,5 +43,5 @@ def replay(warehouse: Warehouse, table: str, folder: str, batches: int = REPLAY_
     if not is_complete(spark, folder):
         rows_per_file = min(ceil(rows.count() / batches), REPLAY_ROWS_PER_FILE)
         replacing(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files = file_count(spark.read.schema(rows.schema).parquet(folder))
     return Feed(table, folder, max(ceil(files / batches), 1))
