@@ -229,3 +229,10 @@ def test_visit_updates_may_come_in_any_order_and_more_than_once(spark, messy, tm
     for remainder in (2, 0, 1, 0):
         visits.apply(warehouse["visit_updates"].where(F.col("update_key") % 3 == remainder))
     assert_matches_sql(visits.read(), messy, "visits_merge_updates")
+
+
+@pytest.mark.parametrize("output", ["warehouse", "warehouse/visits.parquet", "warehouse/../"])
+def test_a_job_never_replaces_its_own_input(spark, tmp_path, output):
+    folder = write_warehouse(tmp_path / "warehouse", {})
+    with pytest.raises(ValueError, match="holds tables of the warehouse"):
+        ledger_clustered_write(spark, folder, f"{tmp_path}/{output}")

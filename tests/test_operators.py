@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.messy import AWKWARD_TEXTS
 from tests.support import AT_SCALE, assert_same_rows, frame, tuples
 from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.functions.text import fold_case
@@ -27,6 +28,7 @@ from wardledger.operators.windows import (
     running_sum,
     with_group_totals,
 )
+from wardledger.rules import Rules
 from wardledger.session import session_settings
 
 
@@ -194,3 +196,10 @@ def test_folding_changes_only_ascii_letters_and_trailing_spaces(spark):
     folded = {" ab  ": " AB", "straße é ": "STRAßE é", "a\t": "A\t", "  ": "", None: None}
     texts = frame(spark, "text string", [(text,) for text in folded])
     assert dict(tuples(texts.select("text", fold_case("text")))) == folded
+
+
+def test_rules_match_any_text_literally(spark):
+    wanted = [*AWKWARD_TEXTS, "it's", "') OR ('a' = 'a", "${system:user.dir}", "100%_", "\\u0041"]
+    texts = frame(spark, "text string", [(text,) for text in [*wanted, "A", "its", None]])
+    assert {row.text for row in texts.where(Rules().is_any("text", *wanted)).collect()} == {*wanted}
+    assert texts.where(~Rules().is_any("text")).count() == len(wanted) + 2

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, run_sql, scoped_statement, tuples, write_warehouse
-from wardledger.audits.report_gaps import report_ledger_reconciliation
+from wardledger.audits.report_gaps import multiplied_charge_groups, report_ledger_reconciliation
+from wardledger.audits.restatement import MEASURES, report_restatement
 from wardledger.crosscheck import statement
 from wardledger.jobs.publish import report_capped_preview
 from wardledger.plans.report import report_case_blind, report_rows
@@ -111,3 +113,32 @@ def test_the_preview_caps_each_row_set_and_invents_no_row(spark, messy, messy_re
     preview = tuples(report_capped_preview(spark, messy, rows_per_set=cap))
     assert Counter(row[0] for row in preview) == {name: min(n, cap) for name, n in sizes.items()}
     assert not Counter(row[1:] for row in preview) - Counter(messy_report)
+
+
+def test_reported_and_overstated_amounts_add_up_to_the_report(spark, messy):
+    reported = report_ledger_reconciliation(spark, messy).where("outcome = 'reported'").collect()
+    overstated = sum(row.overstated_amount for row in multiplied_charge_groups(spark, messy).collect())
+    [(total,)] = tuples(run_sql(messy, f"SELECT sum(total_amount) FROM ({statement('report_rows')})"))
+    assert overstated != 0 and sum(row.amount for row in reported) + overstated == total
+
+
+def test_a_restatement_compares_the_reports_of_two_states(spark, messy, tmp_path):
+    then, now = messy_tables(), messy_tables()
+    then["billing_transactions"] = [
+        row
+        for row in then["billing_transactions"]
+        if row["posted_at"] and row["posted_at"].date() <= date(2019, 3, 31)
+    ]
+    for update in sorted(now["visit_updates"], key=lambda row: row["update_key"]):
+        now["visits"] = [row for row in now["visits"] if row["visit_key"] != update["visit_key"]]
+        now["visits"] += [update] * (update["operation"] != "delete")
+    sums = ", ".join(f"coalesce(sum({measure}), 0)" for measure in MEASURES)
+    totals = f"SELECT location, department, {sums} FROM ({statement('report_rows')}) GROUP BY 1, 2"
+    before, after = (
+        {row[:2]: row[2:] for row in tuples(run_sql(write_warehouse(tmp_path / name, tables), totals))}
+        for name, tables in [("then", then), ("now", now)]
+    )
+    pairs = {key: (before.get(key, (0, 0, 0)), after.get(key, (0, 0, 0))) for key in before | after}
+    expected = [(*key, *chain(*zip(old, new))) for key, (old, new) in pairs.items() if old != new]
+    assert expected
+    assert_same_rows(tuples(report_restatement(spark, messy)), expected)

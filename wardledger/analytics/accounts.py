@@ -1,16 +1,23 @@
 """Statements for billing accounts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.functions.flags import first_match
 from wardledger.functions.measures import MONEY, money_sum, money_total, ordered_list
 from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.operators.aggregates import once
 from wardledger.operators.joins import lookup
 from wardledger.operators.skew import NO_SKEW
 from wardledger.operators.windows import over_ordered_groups, rank, running_sum
+from wardledger.plans.scope import DEFAULT_AS_OF
 from wardledger.sources.warehouse import Source, open_warehouse
 
+# The age bands of receivables, youngest first, each with its lowest age in days.
+AGE_BANDS = {"due_0_to_30": 0, "due_31_to_60": 31, "due_61_to_90": 61, "due_over_90": 91}
+
 
 def account_billing_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One statement line per account: its sums by type, its balance and its procedures by value.
@@ -61,3 +68,30 @@ def account_running_balance(spark: SparkSession, source: Source) -> DataFrame:
         {"entry_number": rank(), "balance": running_sum(F.col("amount"))},
         once_per="transaction_key",
     ).withColumn("balance", F.col("balance").cast(MONEY))
+
+
+def receivables_aging(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What each account owes at the end of a day, by the age of the charges that are still unpaid.
+
+    Payments, adjustments and reversals settle the oldest debts first. What remains is therefore
+    the youngest, and no posting has to be matched to another. Undated postings are left out.
+    """
+    ledger = open_warehouse(spark, source)["billing_transactions"]
+    age = F.datediff(F.lit(as_of), F.to_date("posted_at"))
+    band = first_match([(age >= days, name) for name, days in reversed(AGE_BANDS.items())])
+    is_debt = F.col("amount") > 0
+    posted = ledger.where((F.col("account_key") > 0) & (age >= 0))
+    accounts = (
+        once(posted, "transaction_key", "account_key", "amount", "posted_at")
+        .groupBy("account_key")
+        .agg(
+            money_total().alias("balance"),
+            *(money_total(where=is_debt & (band == name)).alias(name) for name in AGE_BANDS),
+        )
+        .where("balance > 0")
+    )
+    unpaid, bands = F.col("balance"), []
+    for name in AGE_BANDS:
+        bands.append(F.greatest(F.least(name, unpaid), F.lit(0)).alias(name))
+        unpaid -= F.col(name)
+    return accounts.select("account_key", "balance", *bands)

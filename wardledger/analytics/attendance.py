@@ -86,3 +86,24 @@ def no_show_follow_up(spark: SparkSession, source: Source) -> DataFrame:
         F.datediff("next_day", "day").alias("days_until_seen"),
         F.when(F.isnotnull("next_visit_key"), same).alias("same_provider"),
     )
+
+
+def double_booked_slots(spark: SparkSession, source: Source) -> DataFrame:
+    """The days and times at which a provider was booked for more than one patient.
+
+    Canceled visits do not count. ``attended_patients`` tells how many of them came.
+    """
+    warehouse = open_warehouse(spark, source)
+    slot, patient = ["provider_durable_key", "date_key", "time_key"], "patient_durable_key"
+    is_placed = " AND ".join(f"{key} > 0" for key in [*slot, patient])
+    statuses = dimensions.appointment_statuses(spark, warehouse)
+    return (
+        warehouse["visits"]
+        .where(warehouse.rules.is_contact() & F.expr(is_placed))
+        .join(broadcast_if_small(statuses), "profile_key")
+        .groupBy(*slot, patient)
+        .agg(F.max("attended").alias("attended"))
+        .groupBy(slot)
+        .agg(F.count("*").alias("booked_patients"), F.count("attended").alias("attended_patients"))
+        .where("booked_patients > 1")
+    )

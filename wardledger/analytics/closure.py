@@ -12,11 +12,10 @@ from wardledger.functions.ordering import lowest_first
 from wardledger.operators.aggregates import histogram_quantiles, once
 from wardledger.operators.windows import over_ordered_groups, rank
 from wardledger.plans.encounters import closeable_visits
+from wardledger.plans.scope import DEFAULT_AS_OF
 from wardledger.sources.calendar import with_day
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
-DEFAULT_AS_OF = date(2019, 3, 31)
-
 
 def open_encounter_worklist(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF

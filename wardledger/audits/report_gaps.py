@@ -9,6 +9,7 @@ from wardledger.operators.aggregates import once
 from wardledger.operators.joins import flag_known, lookup
 from wardledger.operators.skew import NO_SKEW, SkewProfile
 from wardledger.operators.unions import stack
+from wardledger.plans.charges import GROUP_KEYS
 from wardledger.plans.dimensions import (
     appointment_statuses,
     current_providers,
@@ -127,6 +128,27 @@ def charge_category_conflicts(
     ).where(F.isnotnull("conflict"))
 
 
+def multiplied_charge_groups(
+    spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Charge groups that the report shows more than once, and the money that this overstates.
+
+    Repeated visits, several current versions and doubled departments all multiply rows. With the
+    ``reported`` amounts of the reconciliation, the overstated ones add up to the report's total.
+    """
+    return (
+        Report.of(cover(spark, source, scope), itemised=False)
+        .charge_rows()
+        .groupBy(*GROUP_KEYS)
+        .agg(
+            F.count("*").alias("report_rows"),
+            F.max("total_amount").alias("total_amount"),
+            (F.sum("total_amount") - F.max("total_amount")).alias("overstated_amount"),
+        )
+        .where("report_rows > 1")
+    )
+
+
 def _lookup_keys(coverage: Coverage) -> dict[str, DataFrame]:
     """The keys that each of the report's lookups can find."""
     warehouse, spark = coverage.warehouse, coverage.warehouse.spark

@@ -65,7 +65,7 @@ def _run(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     result = query(warehouse.spark, warehouse, **values)
     if args.output and "output" not in accepted:
-        result = store(result, args.output)
+        result = store(result, warehouse.output_folder(args.output, args.query))
     result.show(args.show, truncate=40)
 
 

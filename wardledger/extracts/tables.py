@@ -9,7 +9,7 @@ from wardledger.operators.unions import stack_tagged
 from wardledger.plans.charges import charge_detail
 from wardledger.plans.dimensions import current_providers
 from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope, cover
-from wardledger.sources.folders import scratch_folder, stage
+from wardledger.sources.folders import stage
 from wardledger.sources.sinks import store_clustered
 from wardledger.sources.warehouse import Source, open_warehouse
 
@@ -59,8 +59,9 @@ def provider_lookup_table(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store the current providers in durable-key order, for tools that look them up by key."""
-    output = output or scratch_folder(spark, "providers")
-    return store_clustered(current_providers(spark, source), output, ["durable_key"])
+    warehouse = open_warehouse(spark, source)
+    output = warehouse.output_folder(output, "providers")
+    return store_clustered(current_providers(spark, warehouse), output, ["durable_key"])
 
 
 def published_control_totals(

@@ -17,7 +17,8 @@ def lowest_first(column: str) -> list[Column]:
 
 def highest_first(column: str) -> list[Column]:
     """Descending order of a numeric column with nulls last."""
-    return [F.isnull(column), F.negative(column)]
+    # Plain negation would overflow for the lowest bigint.
+    return [F.isnull(column), F.expr(f"-1 - {column}")]
 
 
 def sort_key(order: Sequence[Column]) -> Column:

@@ -15,7 +15,7 @@ from wardledger.plans.report import Report
 from wardledger.plans.scope import Coverage
 from wardledger.sources.batch_tables import AppendTable
 from wardledger.sources.calendar import KeyWindow, month_windows
-from wardledger.sources.folders import exists, no_rows, partition_folders, replacing, scratch_folder
+from wardledger.sources.folders import exists, no_rows, partition_folders, replacing
 from wardledger.sources.schemas import DAY, TEXT, schema_of
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -64,7 +64,10 @@ class MonthlyCoverage(Coverage):
 class Backfill:
     """A folder of monthly reports, and a log of the slices in it that are finished."""
 
-    def __init__(self, warehouse: Warehouse, folder: str, months_per_pass: int = MONTHS_PER_PASS):
+    def __init__(
+        self, warehouse: Warehouse, folder: str | None, months_per_pass: int = MONTHS_PER_PASS
+    ):
+        folder = warehouse.output_folder(folder, "backfill")
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._reports = f"{folder}/reports"
@@ -151,7 +154,6 @@ def report_monthly_backfill(
     months_per_pass: int = MONTHS_PER_PASS,
 ) -> DataFrame:
     """Store the report for every area and month that ``output`` lacks, and total what it holds."""
-    output = output or scratch_folder(spark, "backfill")
     backfill = Backfill(open_warehouse(spark, source), output, months_per_pass)
     backfill.write(backfill.missing_slices())
     return (

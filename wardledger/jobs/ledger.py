@@ -10,7 +10,7 @@ from wardledger.operators.sizing import broadcast_if_small
 from wardledger.operators.skew import SkewProfile
 from wardledger.plans.dimensions import latest_current_providers, real_accounts
 from wardledger.sources.calendar import with_day
-from wardledger.sources.folders import scratch_folder, store
+from wardledger.sources.folders import store
 from wardledger.sources.sinks import store_clustered, store_split
 from wardledger.sources.warehouse import Source, open_warehouse
 
@@ -34,7 +34,7 @@ def ledger_clustered_write(
     dated = with_day(ledger, warehouse["dates"], "service_date_key", "service_date", "left")
     stored = store_clustered(
         dated.select(*ledger.columns, F.trunc("service_date", "month").alias("service_month")),
-        output or scratch_folder(spark, "ledger-by-month"),
+        warehouse.output_folder(output, "ledger-by-month"),
         keys=["encounter_key"],
         split_by=["service_month"],
     )
@@ -80,7 +80,7 @@ def ledger_validated_load(
     judged = transactions.select(*ledger.columns, "copies", outcome.alias("outcome")).withColumn(
         "destination", F.when(F.col("outcome") == LOADED, LOADED).otherwise(QUARANTINE)
     )
-    stored = store_split(judged, output or scratch_folder(spark, "ledger-load"), "destination")
+    stored = store_split(judged, warehouse.output_folder(output, "ledger-load"), "destination")
     return stored.select("transaction_key", "copies", "outcome")
 
 
@@ -126,4 +126,4 @@ def ledger_enriched(spark: SparkSession, source: Source, output: str | None = No
         "service_department_name",
         "account_id",
     )
-    return store(readable, output or scratch_folder(spark, "ledger-enriched"))
+    return store(readable, warehouse.output_folder(output, "ledger-enriched"))

@@ -9,9 +9,8 @@ from wardledger.operators.limits import cap_row_sets
 from wardledger.plans.layout import CHARGES, REPORT_COLUMNS, REPORT_SCHEMA
 from wardledger.plans.report import Report, report_rows
 from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope, cover
-from wardledger.sources.folders import scratch_folder
 from wardledger.sources.sinks import read_text, store_split, write_text
-from wardledger.sources.warehouse import Source
+from wardledger.sources.warehouse import Source, open_warehouse
 
 PREVIEW_ROWS = 10_000
 
@@ -29,8 +28,9 @@ def encounter_charge_report(
     A rerun replaces everything in ``output``. The job is one plan and stores no stages. A missing
     column or an ambiguous day stops it before the earlier output is touched.
     """
-    rows = report_rows(spark, source, ReportScope(start, end, service_area))
-    return store_split(rows, output or scratch_folder(spark, "report"), "record_type")
+    warehouse = open_warehouse(spark, source)
+    rows = report_rows(spark, warehouse, ReportScope(start, end, service_area))
+    return store_split(rows, warehouse.output_folder(output, "report"), "record_type")
 
 
 def report_text_export(
@@ -40,8 +40,9 @@ def report_text_export(
     scope: ReportScope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """Write the report as comma-separated files for outside tools, and return what they hold."""
-    rows = report_rows(spark, source, scope)
-    output = output or scratch_folder(spark, "report-text")
+    warehouse = open_warehouse(spark, source)
+    rows = report_rows(spark, warehouse, scope)
+    output = warehouse.output_folder(output, "report-text")
     write_text(rows, output)
     return read_text(spark, output, REPORT_SCHEMA)
 

@@ -11,7 +11,7 @@ from wardledger.plans import charges, dimensions, encounters
 from wardledger.plans.layout import REPORT_COLUMNS
 from wardledger.plans.report import Report
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope, cover
-from wardledger.sources.folders import is_complete, scratch_folder, store
+from wardledger.sources.folders import is_complete, store
 from wardledger.sources.sinks import store_clustered
 from wardledger.sources.warehouse import Source
 
@@ -97,7 +97,7 @@ def report_staged_restart(
     ledger. The second starts afresh on the same folder, as it would after a failure.
     """
     coverage = cover(spark, source, scope)
-    output = output or scratch_folder(spark, "report-stages")
+    output = coverage.warehouse.output_folder(output, "report-stages")
     if pause_after is not None:
         StagedRun(coverage, output).run(stop_after=pause_after)
     tables = StagedRun(coverage, output).run()

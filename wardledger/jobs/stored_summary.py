@@ -74,7 +74,7 @@ def charge_summary_late_merge(
     ``merge_state`` tells whether a row of the final table is ``new``, ``changed`` or the ``same``.
     """
     coverage = cover(spark, source, scope)
-    summary = StoredChargeSummary(coverage, output or scratch_folder(spark, "summary"))
+    summary = StoredChargeSummary(coverage, coverage.warehouse.output_folder(output, "summary"))
     charges = coverage.within_window(coverage.warehouse.charges(), "service_date_key")
     for batch, transactions in _posting_batches(charges, scope.end).items():
         summary.apply(batch, transactions)

@@ -9,7 +9,6 @@ from wardledger.operators.aggregates import top_one
 from wardledger.operators.joins import lookup
 from wardledger.operators.skew import NO_SKEW
 from wardledger.sources.batch_tables import KeyedTable
-from wardledger.sources.folders import scratch_folder
 from wardledger.sources.schemas import LONG, VISITS, schema_of
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -57,7 +56,7 @@ def visits_merge_updates(
     ``update_key`` names the update that a row stems from, and is null for an untouched visit.
     """
     warehouse = open_warehouse(spark, source)
-    visits = StoredVisits(warehouse, output or scratch_folder(spark, "visits"))
+    visits = StoredVisits(warehouse, warehouse.output_folder(output, "visits"))
     visits.load()
     visits.apply(warehouse["visit_updates"])
     return visits.read()

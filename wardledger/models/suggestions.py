@@ -40,7 +40,7 @@ def missing_procedure_suggestions(
 
     is_new = "NOT array_contains(codes, vote.code) AND NOT array_contains(withdrawn, vote.code)"
     candidates = (
-        lookup(members, _typical_codes(members), "group")
+        lookup(members, stage(_typical_codes(members), "typical-codes"), "group")
         .groupBy(keys)
         .agg(
             F.expr("sum((size - 1) / (size + 1)) AS weight"),

@@ -21,6 +21,9 @@ class ReportScope:
 
 DEFAULT_SCOPE = ReportScope()
 
+# The day at whose end the visits table was taken, unless a caller names another.
+DEFAULT_AS_OF = date(2019, 3, 31)
+
 
 class Coverage:
     """A scope applied to a warehouse: the one place where the report's stages select rows.

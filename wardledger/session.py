@@ -11,8 +11,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression slows down building wide plans.
+    # Netted charges are small on the wire but costly per row, so small runs keep more tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Wide plans pay for recording each expression's Python call site, for formatting the plan
+    # after each stage, and for generated classes that fall out of the cache.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

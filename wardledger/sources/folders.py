@@ -59,6 +59,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def encloses(spark: SparkSession, folder: str, location: str) -> bool:
+    """Whether a location is the folder itself or lies within it."""
+    outer, inner = (
+        files.makeQualified(path).toString().rstrip("/") + "/"
+        for files, path in (_locate(spark, folder), _locate(spark, location))
+    )
+    return inner.startswith(outer)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside a folder; none if it does not exist."""
     files, path = _locate(spark, folder)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardledger.rules import Rules
+from wardledger.sources.folders import encloses, scratch_folder
 from wardledger.sources.schemas import TABLES
 
 
@@ -78,6 +79,25 @@ class Warehouse:
         """The same tables under changed rules."""
         return replace(self, rules=replace(self.rules, **changes))
 
+    def with_tables(self, **frames: DataFrame) -> Warehouse:
+        """The same warehouse with some tables swapped, for instance for an earlier state."""
+        return Warehouse(
+            self.spark, lambda name: frames[name] if name in frames else self[name], self.rules
+        )
+
+    def output_folder(self, wanted: str | os.PathLike | None, purpose: str) -> str:
+        """The folder for a job's output: the wanted one, or else one that lasts for the session.
+
+        Jobs replace their output, so a folder that holds the warehouse's own tables is refused.
+        """
+        if wanted is None:
+            return scratch_folder(self.spark, purpose)
+        wanted = os.fspath(wanted)
+        tables = [table_path(self.folder, name) for name in TABLES] if self.folder else []
+        if any(encloses(self.spark, wanted, table) for table in tables):
+            raise ValueError(f"the output folder {wanted} holds tables of the warehouse")
+        return wanted
+
     def charges(self) -> DataFrame:
         """The ledger rows that are charges or reversals of charges."""
         return self["billing_transactions"].where(self.rules.is_charge())

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.session import session_settings
 from wardledger.sources.batch_tables import AppendTable
-from wardledger.sources.folders import scratch_folder
 from wardledger.sources.warehouse import Source, open_warehouse
 from wardledger.streaming.feeds import REPLAY_BATCHES, Feed, replay
 
@@ -40,7 +39,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.warehouse = open_warehouse(spark, source)
         self.rules = self.warehouse.rules
-        self.folder = folder or scratch_folder(spark, "stream")
+        self.folder = self.warehouse.output_folder(folder, "stream")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, given one stream per feed table."""
