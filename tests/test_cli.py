@@ -3,7 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, read_table, run_sql, scoped_statement, tuples, write_table
+from tests.support import (
+    assert_same_rows,
+    read_table,
+    run_sql,
+    scoped_statement,
+    tuples,
+    write_table,
+)
 from wardledger.catalog import all_queries
 from wardledger.cli import main
 from wardledger.plans.scope import ReportScope
@@ -19,7 +26,8 @@ def test_every_query_is_listed_with_a_purpose(capsys):
 def test_the_report_is_written_for_the_given_area(spark, messy, tmp_path, capsys):
     main(["report", messy, str(tmp_path), "--service-area", "20"])
     expected = run_sql(messy, scoped_statement("report_rows", ReportScope(service_area="20")))
-    assert_same_rows(tuples(pq.read_table(tmp_path).select(expected.column_names)), tuples(expected))
+    written = pq.read_table(tmp_path).select(expected.column_names)
+    assert_same_rows(tuples(written), tuples(expected))
     assert capsys.readouterr().out.startswith(f"{expected.num_rows} rows")
 
 

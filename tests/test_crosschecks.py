@@ -1,25 +1,67 @@
-"""Every query that SQL can state returns what DuckDB computes from that statement."""
+"""Every query that SQL can state returns what DuckDB computes from that statement.
+
+On small tables a query leaves most cores idle, so the selected checks of each class run side by
+side, and each test waits for its own.
+"""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AT_SCALE, assert_matches_sql
 from wardledger.catalog import all_queries
 from wardledger.crosscheck import has_statement
+from wardledger.session import session_settings
+
+QUERIES = all_queries()
+STATED = [name for name in QUERIES if has_statement(name)]
+
+
+def side_by_side(request, check: Callable[[str], int]) -> Iterator[dict[str, Future]]:
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def against_sql(spark, folder: str) -> Callable[[str], int]:
+    return lambda name: assert_matches_sql(QUERIES[name](spark, folder), folder, name)
+
+
+class TestRealisticWarehouse:
+    @pytest.fixture(scope="class")
+    def matching_rows(self, request, spark, sample):
+        yield from side_by_side(request, against_sql(spark, sample))
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_equals_its_statement(self, matching_rows, name):
+        assert matching_rows[name].result() > 0
 
-every_query = pytest.mark.parametrize("name", [n for n in all_queries() if has_statement(n)])
 
+class TestMessyWarehouseOnThePathsForLargeData:
+    @pytest.fixture(scope="class")
+    def matching_rows(self, request, spark, messy):
+        with session_settings(spark, AT_SCALE):
+            yield from side_by_side(request, against_sql(spark, messy))
 
-@every_query
-def test_realistic_warehouse(spark, sample, name):
-    assert assert_matches_sql(all_queries()[name](spark, sample), sample, name) > 0
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_equals_its_statement(self, matching_rows, name):
+        assert matching_rows[name].result() > 0
 
 
-@every_query
-def test_messy_warehouse_on_the_paths_for_large_data(spark, messy, at_scale, name):
-    assert assert_matches_sql(all_queries()[name](spark, messy), messy, name) > 0
+class TestEmptyWarehouse:
+    FIXED_ROWS = {
+        "warehouse_reference_audit": 18,
+        "report_staged_restart": 10,
+        "window_row_counts": 3,
+    }
 
+    @pytest.fixture(scope="class")
+    def row_counts(self, request, spark, empty):
+        yield from side_by_side(request, lambda name: len(QUERIES[name](spark, empty).collect()))
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_warehouse(spark, empty, name):
-    always = {"warehouse_reference_audit": 18, "report_staged_restart": 10, "window_row_counts": 3}
-    assert len(all_queries()[name](spark, empty).collect()) == always.get(name, 0)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_runs_and_invents_no_row(self, row_counts, name):
+        assert row_counts[name].result() == self.FIXED_ROWS.get(name, 0)

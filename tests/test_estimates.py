@@ -64,7 +64,8 @@ def test_frequent_pairs_are_all_found_and_closely_counted(spark, folder):
     exact = f"""
         SELECT billing_system, billing_provider_durable_key, procedure_code, count(*),
                sum(count(*)) OVER (PARTITION BY billing_system)::BIGINT
-        FROM {REPORTED_CHARGES} AND billing_provider_durable_key NOT NULL AND procedure_code NOT NULL
+        FROM {REPORTED_CHARGES}
+         AND billing_provider_durable_key NOT NULL AND procedure_code NOT NULL
         GROUP BY 1, 2, 3"""
     counts = {row[:3]: row[3:] for row in tuples(run_sql(folder, exact))}
     found = {row[:3]: row[3:] for row in tuples(approx_frequent_procedures(spark, folder))}
@@ -100,5 +101,6 @@ def test_the_audit_sample_has_its_size_and_favours_neither_keys_nor_amounts(spar
 def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(spark, messy, tmp_path):
     backwards = {"billing_transactions": messy_tables()["billing_transactions"][::-1]}
     sample = tuples(charge_audit_sample(spark, messy))
-    assert_same_rows(tuples(charge_audit_sample(spark, write_warehouse(tmp_path, backwards))), sample)
+    reordered = write_warehouse(tmp_path, backwards)
+    assert_same_rows(tuples(charge_audit_sample(spark, reordered)), sample)
     assert set(tuples(charge_audit_sample(spark, messy, seed=1))) != set(sample)

@@ -64,7 +64,8 @@ def test_publishing_replaces_all_earlier_output_and_splits_by_record_type(spark,
     report = encounter_charge_report(spark, sample, str(tmp_path), scope.start, scope.end, "20")
     folders = {path.name for path in tmp_path.iterdir() if path.is_dir()}
     assert folders == {"record_type=Appointments", "record_type=Charges"}
-    assert_same_rows(tuples(report), tuples(run_sql(sample, scoped_statement("report_rows", scope))))
+    expected = run_sql(sample, scoped_statement("report_rows", scope))
+    assert_same_rows(tuples(report), tuples(expected))
 
 
 def test_an_ambiguous_day_stops_publishing_and_keeps_the_earlier_output(spark, tmp_path):
@@ -86,7 +87,8 @@ def test_exported_text_is_ordinary_csv_with_a_header_in_each_file(spark, messy,
             reader = csv.DictReader(lines)
             assert reader.fieldnames == REPORT_COLUMNS
             visit_types.update(row["visit_type"] for row in reader)
-    assert visit_types == Counter(run_sql(messy, statement("report_rows"))["visit_type"].to_pylist())
+    expected = run_sql(messy, statement("report_rows"))
+    assert visit_types == Counter(expected["visit_type"].to_pylist())
 
 
 def test_a_staged_run_keeps_finished_stages_and_replaces_an_unfinished_one(spark, messy, tmp_path):

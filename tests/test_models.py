@@ -49,7 +49,9 @@ def other_future(tmp_path_factory) -> str:
     """The messy warehouse with different outcomes from the cutoff on."""
     tables = messy_tables()
     later = {
-        row["encounter_key"] for row in tables["encounters"] if (row["date_key"] or 0) >= key_of(CUTOFF)
+        row["encounter_key"]
+        for row in tables["encounters"]
+        if (row["date_key"] or 0) >= key_of(CUTOFF)
     }
     swapped = {1: 3, 2: 3, 3: 1}
     tables["visits"] = [
@@ -73,7 +75,7 @@ def test_chances_rank_well_and_are_calibrated(spark, large_sample, model, least)
 
 @pytest.mark.parametrize("model", TRUE_OUTCOMES)
 def test_every_later_row_is_predicted_without_its_outcome(spark, messy, other_future, model):
-    rows, other_rows = sorted(tuples(model(spark, messy))), sorted(tuples(model(spark, other_future)))
+    rows, other_rows = (sorted(tuples(model(spark, folder))) for folder in (messy, other_future))
     assert_same_rows([row[:2] for row in rows], tuples(run_sql(messy, TRUE_OUTCOMES[model])))
     assert all(0 <= row[2] < (np.inf if model is encounter_amount_model else 1) for row in rows)
     assert [row[1] for row in rows] != [row[1] for row in other_rows]
@@ -82,8 +84,8 @@ def test_every_later_row_is_predicted_without_its_outcome(spark, messy, other_fu
 
 def test_predicted_amounts_beat_the_overall_median(spark, sample):
     predicted = encounter_amount_model(spark, sample).toPandas()
-    earlier = f"SELECT median(total::DOUBLE) FROM ({ENCOUNTER_OUTCOMES}) WHERE date_value < '{CUTOFF}'"
-    [(median,)] = tuples(run_sql(sample, earlier))
+    earlier = f"({ENCOUNTER_OUTCOMES}) WHERE date_value < '{CUTOFF}'"
+    [(median,)] = tuples(run_sql(sample, f"SELECT median(total::DOUBLE) FROM {earlier}"))
     totals = predicted.total_amount.astype(float)
     assert (totals - predicted.predicted_amount).abs().sum() < 0.8 * (totals - median).abs().sum()
 

@@ -54,12 +54,13 @@ def looped_page_rank(weights: Counter, steps: int) -> list[tuple]:
 
 
 def test_handoff_rank_equals_a_loop(spark, messy):
-    senders = {e["encounter_key"]: e["provider_durable_key"] for e in read_table(messy, "encounters")}
+    encounters = {row["encounter_key"]: row for row in read_table(messy, "encounters")}
     handoffs = {
-        (row["encounter_key"], senders.get(row["encounter_key"]), row["service_provider_durable_key"])
+        (key, encounters[key]["provider_durable_key"], row["service_provider_durable_key"])
         for row in distinct_charges(messy)
+        if (key := row["encounter_key"]) in encounters
     }
-    weights = Counter(keys[1:] for keys in handoffs if all(map(is_real, keys)) and keys[1] != keys[2])
+    weights = Counter((a, b) for key, a, b in handoffs if all(map(is_real, (key, a, b))) and a != b)
     assert_same_rows(tuples(provider_handoff_rank(spark, messy)), looped_page_rank(weights, 20))
 
 

@@ -40,7 +40,7 @@ def facts(spark):
     rows = [
         (n, draw.choice([1, None, draw.randint(2, 300)]), draw.choice(values)) for n in range(3_000)
     ]
-    rows = [(n, key, draw.randint(-500, 500) if value == "any" else value) for n, key, value in rows]
+    rows = [(n, key, draw.randint(-500, 500) if v == "any" else v) for n, key, v in rows]
     return frame(spark, "id long, key long, value long", rows).repartition(4, "id")
 
 
@@ -165,7 +165,10 @@ def test_histogram_quantiles_are_exact(spark):
 
 @pytest.mark.parametrize(
     ("look_ahead", "found"),
-    [(False, [None, "second", "second", None, "sixth"]), (True, ["second", None, None, "sixth", None])],
+    [
+        (False, [None, "second", "second", None, "sixth"]),
+        (True, ["second", None, None, "sixth", None]),
+    ],
 )
 def test_an_as_of_join_takes_the_nearest_event_even_if_its_value_is_null(spark, look_ahead, found):
     unanswered = [(1, None), (2, 3), (None, 3)]

@@ -21,7 +21,10 @@ def plan_of(spark, capsys):
     """The lines of a physical plan as it stands before adaptive execution."""
 
     def lines(rows) -> list[str]:
-        verbatim = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}
+        verbatim = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "999",
+        }
         with session_settings(spark, verbatim):
             rows.select("*").explain()
         return re.sub(r"#\d+L?", "", capsys.readouterr().out).splitlines()
@@ -51,8 +54,8 @@ def test_a_large_report_broadcasts_nothing_that_grows(spark, messy, at_scale, pl
 
 def test_the_summary_nets_before_it_shuffles_and_sorts_once(spark, messy, plan_of):
     plan = plan_of(charge_summary(spark, messy))
-    steps = [re.search(r"Exchange|Sort|partial", line)[0] for line in matching(plan, r"- Exchange|Sort \[|partial_")]
-    assert steps == ["Sort", "Exchange", "Exchange", "partial"]
+    steps = re.findall(r"- Exchange|Sort \[|\[partial_", "\n".join(plan))
+    assert steps == ["Sort [", "- Exchange", "- Exchange", "[partial_"]
 
 
 def test_running_balances_take_one_shuffle_and_one_sort(spark, messy, plan_of):

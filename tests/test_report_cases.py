@@ -50,11 +50,16 @@ CASES = {
     "null service provider": {"all": {"service_provider_durable_key": None}},
     "department zero": {"visit": {"department_key": 0}, "all": {"service_department_key": 0}},
     "hospital work elsewhere": {"hospital": {"service_department_key": 2}},
-    "two current patients": {"visit": {"patient_durable_key": 2}, "all": {"patient_durable_key": 2}},
+    "two current patients": {
+        "visit": {"patient_durable_key": 2},
+        "all": {"patient_durable_key": 2},
+    },
     "visit for a former patient": {"visit": {"patient_durable_key": 3}},
     "third system only": {"charges": CHARGES[8:]},
     "fully reversed": {"charges": CHARGES[4:6]},
-    "tied accounts": {"charges": [("Professional", 12, "B", 5, 1), ("Professional", 11, "A", 5, 1)]},
+    "tied accounts": {
+        "charges": [("Professional", 12, "B", 5, 1), ("Professional", 11, "A", 5, 1)]
+    },
 }
 
 

@@ -117,8 +117,10 @@ def test_the_preview_caps_each_row_set_and_invents_no_row(spark, messy, messy_re
 
 def test_reported_and_overstated_amounts_add_up_to_the_report(spark, messy):
     reported = report_ledger_reconciliation(spark, messy).where("outcome = 'reported'").collect()
-    overstated = sum(row.overstated_amount for row in multiplied_charge_groups(spark, messy).collect())
-    [(total,)] = tuples(run_sql(messy, f"SELECT sum(total_amount) FROM ({statement('report_rows')})"))
+    multiplied = multiplied_charge_groups(spark, messy).collect()
+    overstated = sum(row.overstated_amount for row in multiplied)
+    amounts = run_sql(messy, statement("report_rows"))["total_amount"]
+    total = sum(amounts.drop_null().to_pylist())
     assert overstated != 0 and sum(row.amount for row in reported) + overstated == total
 
 
@@ -135,7 +137,7 @@ def test_a_restatement_compares_the_reports_of_two_states(spark, messy, tmp_path
     sums = ", ".join(f"coalesce(sum({measure}), 0)" for measure in MEASURES)
     totals = f"SELECT location, department, {sums} FROM ({statement('report_rows')}) GROUP BY 1, 2"
     before, after = (
-        {row[:2]: row[2:] for row in tuples(run_sql(write_warehouse(tmp_path / name, tables), totals))}
+        {r[:2]: r[2:] for r in tuples(run_sql(write_warehouse(tmp_path / name, tables), totals))}
         for name, tables in [("then", then), ("now", now)]
     )
     pairs = {key: (before.get(key, (0, 0, 0)), after.get(key, (0, 0, 0))) for key in before | after}

@@ -35,6 +35,7 @@ def account_billing_summary(spark: SparkSession, source: Source) -> DataFrame:
     }
     item = ["account_key", "transaction_type", "procedure_code"]
     is_listed = rules.is_charge() & (F.col("quantity") != 0)
+    codes = ordered_list(F.col("procedure_code"), highest_first("amount"), is_listed)
     sums = (
         once(ledger, "transaction_key", *item, "amount", "quantity")
         .groupBy(item)
@@ -46,7 +47,7 @@ def account_billing_summary(spark: SparkSession, source: Source) -> DataFrame:
                 for name, kind in kinds.items()
             ),
             money_total().alias("balance"),
-            ordered_list(F.col("procedure_code"), highest_first("amount"), is_listed).alias("codes"),
+            codes.alias("codes"),
         )
     )
     encounters = ledger.groupBy("account_key").agg(
@@ -70,7 +71,9 @@ def account_running_balance(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumn("balance", F.col("balance").cast(MONEY))
 
 
-def receivables_aging(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def receivables_aging(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """What each account owes at the end of a day, by the age of the charges that are still unpaid.
 
     Payments, adjustments and reversals settle the oldest debts first. What remains is therefore

@@ -63,7 +63,8 @@ def no_show_follow_up(spark: SparkSession, source: Source) -> DataFrame:
         "day AS next_day",
         f"{provider} AS next_provider",
     )
-    first_of_day = top_one(attended, patient_day, [*lowest_first("time_key"), F.col("next_visit_key")])
+    order_within_day = [*lowest_first("time_key"), F.col("next_visit_key")]
+    first_of_day = top_one(attended, patient_day, order_within_day)
     next_visits = as_of_join(
         missed.select(patient_day).distinct(),
         first_of_day,

@@ -1,7 +1,7 @@
 -- uses: ledger_charges
 WITH gaps AS (
     SELECT patient_durable_key, date_value AS day,
-           (SELECT sum(amount) FROM ledger_charges t WHERE t.encounter_key = e.encounter_key) AS net,
+           (SELECT sum(amount) FROM ledger_charges WHERE encounter_key = e.encounter_key) AS net,
            date_value - lag(date_value) OVER (PARTITION BY patient_durable_key ORDER BY date_value)
                AS gap
     FROM encounters e JOIN dates USING (date_key)

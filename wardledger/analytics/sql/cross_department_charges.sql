@@ -1,6 +1,8 @@
 -- uses: ledger_charges
-SELECT *, total_amount::DOUBLE
-          / nullif(sum(total_amount) OVER (PARTITION BY encounter_department_key), 0) AS amount_share
+SELECT *,
+       total_amount::DOUBLE
+           / nullif(sum(total_amount) OVER (PARTITION BY encounter_department_key), 0)
+           AS amount_share
 FROM (SELECT e.department_key AS encounter_department_key, service_department_key,
              count(DISTINCT encounter_key) AS encounter_count,
              sum(amount) FILTER (billing_system = 'Professional') AS pb_amount,

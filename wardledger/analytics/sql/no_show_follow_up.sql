@@ -1,5 +1,6 @@
 WITH booked AS (
-    SELECT DISTINCT * FROM visits JOIN dates USING (date_key) JOIN appointment_profiles USING (profile_key)
+    SELECT DISTINCT *
+    FROM visits JOIN dates USING (date_key) JOIN appointment_profiles USING (profile_key)
     WHERE row_count = 1 AND patient_durable_key > 0
 )
 SELECT m.visit_key, m.patient_durable_key, m.date_value AS missed_date,

@@ -3,7 +3,8 @@ WITH assigned AS (
            (sum(count(*)) OVER patient)::BIGINT AS patient_encounters,
            count(*) OVER patient AS provider_count
     FROM encounters
-    WHERE row_count = 1 AND encounter_key > 0 AND patient_durable_key > 0 AND provider_durable_key > 0
+    WHERE row_count = 1 AND encounter_key > 0
+      AND patient_durable_key > 0 AND provider_durable_key > 0
     GROUP BY 1, 2
     WINDOW patient AS (PARTITION BY patient_durable_key)
     QUALIFY row_number() OVER (patient ORDER BY count(*) DESC, max(date_key) DESC NULLS LAST,

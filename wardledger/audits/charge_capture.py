@@ -87,8 +87,11 @@ def visit_account_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     recorded = F.create_map(
         F.lit(rules.professional), "pb_account_id", F.lit(rules.hospital), "hb_account_id"
     )
-    per_system = once(visits, "visit_key", "encounter_key", "pb_account_id", "hb_account_id").select(
-        "visit_key", "encounter_key", F.explode(recorded).alias("billing_system", "visit_account_id")
+    distinct = once(visits, "visit_key", "encounter_key", "pb_account_id", "hb_account_id")
+    per_system = distinct.select(
+        "visit_key",
+        "encounter_key",
+        F.explode(recorded).alias("billing_system", "visit_account_id"),
     )
     return (
         lookup(per_system, primary, keys, skew=SkewProfile(visits, "encounter_key"))

@@ -81,12 +81,14 @@ def current_version_audit(spark: SparkSession, source: Source) -> DataFrame:
             )
             .where("current_rows != 1")
         )
-        uses = warehouse["encounters"].groupBy(F.col(key_in_encounters).alias("durable_key")).count()
+        uses = warehouse["encounters"].groupBy(key_in_encounters).count()
+        uses = uses.withColumnRenamed(key_in_encounters, "durable_key")
         return faulty.join(uses, "durable_key", "left").select(
             *faulty.columns, or_zero("count").alias("encounter_rows")
         )
 
-    return stack_tagged("dimension", {name: faulty_keys(name, key) for name, key in VERSIONED.items()})
+    findings = {name: faulty_keys(name, key) for name, key in VERSIONED.items()}
+    return stack_tagged("dimension", findings)
 
 
 def _uses_per_key(warehouse: Warehouse, table: str) -> DataFrame:

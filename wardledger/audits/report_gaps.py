@@ -85,7 +85,8 @@ def visit_exclusion_reasons(
     for name, key in keys.items():
         rows = flag_known(rows, key, known[name], f"has_{name}", skew)
     missed = first_failure([(name, F.col(f"has_{name}")) for name in keys], passed=REPORTED)
-    return rows.select("visit_key", "encounter_key", F.coalesce("filtered", missed).alias("outcome"))
+    outcome = F.coalesce("filtered", missed).alias("outcome")
+    return rows.select("visit_key", "encounter_key", outcome)
 
 
 def reported_charge_categories(

@@ -56,4 +56,5 @@ def _updated_visits(warehouse: Warehouse) -> DataFrame:
     visits, updates = warehouse["visits"], warehouse["visit_updates"]
     untouched = lookup(visits, updates.select("visit_key"), "visit_key", "left_anti")
     newest = top_one(updates, "visit_key", highest_first("update_key"))
-    return untouched.unionByName(newest.where(~warehouse.rules.is_deletion()).select(visits.columns))
+    standing = newest.where(~warehouse.rules.is_deletion())
+    return untouched.unionByName(standing.select(visits.columns))

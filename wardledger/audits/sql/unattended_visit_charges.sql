@@ -5,7 +5,8 @@ WITH never_seen AS (
     FROM visits LEFT JOIN appointment_profiles p USING (profile_key)
     WHERE encounter_key > 0
     GROUP BY 1
-    HAVING bool_and((p.status IN ('Canceled', 'HH Incomplete', 'No Show', 'Left without seen')) IS TRUE)
+    HAVING count(*) = count(*)
+        FILTER (p.status IN ('Canceled', 'HH Incomplete', 'No Show', 'Left without seen'))
 )
 SELECT never_seen.*, count(nullif(amount, 0)) AS charge_count, sum(amount) AS net_amount
 FROM never_seen JOIN distinct_charges USING (encounter_key)

@@ -30,5 +30,6 @@ SELECT table_name, column_name,
        count(*) FILTER (u.key > 0 AND matches > 1) AS multiplied_rows,
        count(*) FILTER (u.key > 0 AND matches = 1) AS matched_rows
 FROM uses u
-LEFT JOIN targets t ON t.key = u.key AND kind = regexp_replace(column_name, '^(service|billing)_', '')
+LEFT JOIN targets t
+  ON t.key = u.key AND kind = regexp_replace(column_name, '^(service|billing)_', '')
 GROUP BY ALL

@@ -1,7 +1,6 @@
 """Extracts that bring facts together with dimensions or with other facts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardledger.functions.measures import money_sum, nonzero_count
 from wardledger.operators.joins import lookup
@@ -41,7 +40,11 @@ def visit_directory(
 def visits_beside_encounters(spark: SparkSession, source: Source) -> DataFrame:
     """Each visit with whether its encounter names the same patient, provider and day."""
     warehouse = open_warehouse(spark, source)
-    compared = {"patient": "patient_durable_key", "provider": "provider_durable_key", "day": "date_key"}
+    compared = {
+        "patient": "patient_durable_key",
+        "provider": "provider_durable_key",
+        "day": "date_key",
+    }
     visits = warehouse["visits"].select("visit_key", "encounter_key", *compared.values())
     encounters = warehouse["encounters"].select("encounter_key", *compared.values())
     return lookup(visits, encounters.toDF("encounter_key", *compared), "encounter_key").selectExpr(
@@ -76,7 +79,8 @@ def area_postings(
 def charge_providers(spark: SparkSession, source: Source) -> DataFrame:
     """Each charge with the provider who did the work and the one in whose name it is billed."""
     described = [f"{role}_provider{part}" for role in CHARGE_ROLES for part in ("", "_specialty")]
-    return charges_with_providers(open_warehouse(spark, source)).select("transaction_key", *described)
+    charges = charges_with_providers(open_warehouse(spark, source))
+    return charges.select("transaction_key", *described)
 
 
 def encounter_record_numbers(spark: SparkSession, source: Source) -> DataFrame:

@@ -110,7 +110,8 @@ def ledger_enriched(spark: SparkSession, source: Source, output: str | None = No
         names = warehouse["departments"].select("department_key", "name")
         names = broadcast_if_small(names.toDF(f"{role}_key", f"{role}_name"))
         rows = rows.join(names, f"{role}_key", "left")
-    readable = with_day(rows, warehouse["dates"], "service_date_key", "service_date", "left").select(
+    rows = with_day(rows, warehouse["dates"], "service_date_key", "service_date", "left")
+    readable = rows.select(
         "transaction_key",
         "transaction_type",
         "amount",

@@ -31,7 +31,8 @@ class StagedRun:
 
     def __init__(self, coverage: Coverage, folder: str):
         scope = coverage.scope
-        self.folder = f"{folder}/area-{quote(scope.service_area, safe='')}_{scope.start}_{scope.end}"
+        area = quote(scope.service_area, safe="")
+        self.folder = f"{folder}/area-{area}_{scope.start}_{scope.end}"
         self.tables: dict[str, DataFrame] = {}
         self._coverage = coverage
 

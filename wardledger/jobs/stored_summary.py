@@ -87,7 +87,8 @@ def with_merge_state(now: DataFrame, before: DataFrame) -> DataFrame:
     values = F.struct([name for name in now.columns if name not in GROUP_KEYS])
     earlier = before.select(group.alias("earlier_group"), values.alias("earlier_values"))
     state = first_match(
-        [(F.isnull("earlier_values"), "new"), (values == F.col("earlier_values"), "same")], "changed"
+        [(F.isnull("earlier_values"), "new"), (values == F.col("earlier_values"), "same")],
+        "changed",
     )
     return now.join(earlier, group == F.col("earlier_group"), "left").select(
         *now.columns, state.alias("merge_state")

@@ -87,8 +87,8 @@ def with_typical_amount(
     for level in levels:
         kinds = kinds.join(medians, level == F.col("group"), "left")
         kinds = kinds.select(*hierarchy, F.coalesce(moved, "median", estimate).alias(estimate))
-    estimates = kinds.select(levels[-1].alias("group"), estimate)
-    estimated = lookup(scoring.withColumn("group", levels[-1]), stage(estimates, "estimates"), "group")
+    estimates = stage(kinds.select(levels[-1].alias("group"), estimate), "estimates")
+    estimated = lookup(scoring.withColumn("group", levels[-1]), estimates, "group")
     return estimated.drop("group").fillna({estimate: 0.0})
 
 

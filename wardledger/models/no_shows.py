@@ -35,7 +35,8 @@ def no_show_model(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CU
     warehouse = open_warehouse(spark, source)
     rules = warehouse.rules
     is_no_show = rules.is_any("status", *rules.no_show_statuses)
-    visits = with_day(warehouse["visits"].where("row_count = 1"), warehouse["dates"], "date_key", "day")
+    counted = warehouse["visits"].where("row_count = 1")
+    visits = with_day(counted, warehouse["dates"], "date_key", "day")
     examples = stage(
         once(
             having_status(visits, warehouse, is_no_show | rules.is_attended()),

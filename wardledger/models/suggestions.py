@@ -90,5 +90,6 @@ def _typical_codes(members: DataFrame) -> DataFrame:
         )
         .where("size > 1")
         .withColumn("votes", F.expr(f"transform(counts, held -> {vote})"))
-        .selectExpr("group", "size", f"filter(votes, vote -> vote.share >= {TYPICAL_SHARE}) AS votes")
+        .withColumn("votes", F.expr(f"filter(votes, vote -> vote.share >= {TYPICAL_SHARE})"))
+        .drop("counts")
     )

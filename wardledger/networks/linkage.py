@@ -77,7 +77,9 @@ def correction_chains(spark: SparkSession, source: Source) -> DataFrame:
     which also rules out cycles. Transactions outside any chain have no row.
     """
     ledger = open_warehouse(spark, source)["billing_transactions"].selectExpr(
-        "transaction_key", "if(corrects_key < transaction_key, corrects_key, NULL) AS parent", "amount"
+        "transaction_key",
+        "if(corrects_key < transaction_key, corrects_key, NULL) AS parent",
+        "amount",
     )
     flagged = flag_known(ledger, "transaction_key", ledger.select("parent").dropna(), "is_parent")
     involved = stage(flagged.where("is_parent OR parent IS NOT NULL").distinct(), "corrections")

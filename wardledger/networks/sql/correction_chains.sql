@@ -10,6 +10,7 @@ WITH RECURSIVE links AS (
     UNION ALL
     SELECT child_key, root_key, depth + 1 FROM walked JOIN links ON parent_key = transaction_key
 )
-SELECT walked.*, count(*) OVER chain AS chain_size, sum(coalesce(amount, 0)) OVER chain AS chain_amount
+SELECT walked.*, count(*) OVER chain AS chain_size,
+       sum(coalesce(amount, 0)) OVER chain AS chain_amount
 FROM walked JOIN distinct_transactions USING (transaction_key)
 WINDOW chain AS (PARTITION BY root_key)

@@ -61,7 +61,7 @@ def _leaders(ends: DataFrame, step: int) -> DataFrame:
     In every second step a node with one neighbour always joins it, which folds up a star of any
     size at once. Doing so in every step would let two such nodes swap places for ever.
     """
-    own, neighbour = (f"struct(xxhash64({step}, {end}), {end} AS leader)" for end in ("node", "other"))
+    own, neighbour = (f"struct(xxhash64({step}, {end}), {end} AS leader)" for end in ends.columns)
     leader = F.expr(f"min(least({own}, {neighbour})).leader")
     if step % 2:
         leader = F.when(F.count("*") == 1, F.min("other")).otherwise(leader)

@@ -132,12 +132,12 @@ class SkewProfile:
             return sizes
         rows, file_share = _some_files(self._rows, input_bytes // SAMPLED_INPUT_BYTES)
         row_share = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / self._threshold)
-        fingerprints = [f"{n}, xxhash64({', '.join(keys)})" for n, keys in enumerate(self._groupings)]
+        pairs = [f"{n}, xxhash64({', '.join(keys)})" for n, keys in enumerate(self._groupings)]
         if self._null_prone is not None:
-            fingerprints.append(f"{self._groupings.index([self._null_prone])}, xxhash64(NULL)")
+            pairs.append(f"{self._groupings.index([self._null_prone])}, xxhash64(NULL)")
         counts = (
             rows.sample(row_share, seed=0)
-            .selectExpr(f"stack({len(fingerprints)}, {', '.join(fingerprints)}) AS (n, fingerprint)")
+            .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (n, fingerprint)")
             .groupBy("n", "fingerprint")
             .count()
             .where(f"count >= {self._threshold * row_share}")

@@ -20,6 +20,5 @@ def stack_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def padded_to(rows: DataFrame, schema: StructType, constants: Mapping[str, object]) -> DataFrame:
     """The rows in another table's layout. A column that they lack holds its constant, or null."""
-    present = set(rows.columns)
-    values = [F.col(name) if name in present else F.lit(constants.get(name)) for name in schema.names]
-    return rows.select([v.cast(f.dataType).alias(f.name) for v, f in zip(values, schema)])
+    missing = {name: F.lit(constants.get(name)) for name in {*schema.names} - {*rows.columns}}
+    return rows.withColumns(missing).select([F.col(f.name).cast(f.dataType) for f in schema])

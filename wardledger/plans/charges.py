@@ -79,10 +79,11 @@ def covered_charges(coverage: Coverage, ledger: DataFrame | None = None) -> Data
     ledger = warehouse["billing_transactions"] if ledger is None else ledger
     owners = coverage.within_area(warehouse["departments"])
     owners = broadcast_if_small(owners.selectExpr("department_key AS owner", *coverage.area_tags))
+    is_owner = F.expr("department_key = owner")
     charges = ledger.where(rules.is_charge() & (F.col("encounter_key") > 0))
     return (
         coverage.within_window(charges, "service_date_key")
-        .join(owners, F.expr("department_key = owner"), "inner" if coverage.area_tags else "left_semi")
+        .join(owners, is_owner, "inner" if coverage.area_tags else "left_semi")
         .select(
             *coverage.tags,
             *GROUP_KEYS,

@@ -230,9 +230,9 @@ class Report:
             return groups
         accounts = real_accounts(self.coverage.warehouse)
         for prefix in ("pb", "hb"):
-            groups = groups.withColumnRenamed(f"{prefix}_account_key", "account_key")
+            groups = groups.withColumn("account_key", F.col(f"{prefix}_account_key"))
             groups = lookup(groups, accounts, "account_key", "left", self._charge_skew)
-            groups = groups.drop("account_key").withColumnRenamed("account_id", f"{prefix}_account_id")
+            groups = groups.withColumnRenamed("account_id", f"{prefix}_account_id")
         return groups
 
     def _with_parties(self, groups: DataFrame) -> DataFrame:
@@ -252,7 +252,8 @@ class Report:
     @cached_property
     def _charge_skew(self) -> SkewProfile:
         # Most groups lack one of their two accounts, so null is a hot key of both lookups.
-        return SkewProfile(self.charges, *CHARGE_LOOKUP_KEYS, "account_key", null_prone="account_key")
+        account = "account_key"
+        return SkewProfile(self.charges, *CHARGE_LOOKUP_KEYS, account, null_prone=account)
 
     @cached_property
     def _contact_skew(self) -> SkewProfile:

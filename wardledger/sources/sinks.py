@@ -38,7 +38,8 @@ def store_clustered(
     the range key, so that the rows of one hot key can fill several files in several tasks.
     """
     order = [*split_by, *keys]
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = traced.repartitionByRange(*order, "_origin")
     return store_split(ranged.drop("_origin").sortWithinPartitions(*order), folder, *split_by)
 
 

@@ -28,8 +28,9 @@ class LedgerIngest(StreamJob):
         self.table = AppendTable(spark, f"{self.folder}/table", LANDED_SCHEMA)
 
     def store(self, batch: int, rows: DataFrame) -> None:
-        landed = within_range_of(self.table.read().select("transaction_key"), rows, "transaction_key")
-        new = lookup(rows.distinct(), landed, "transaction_key", "left_anti", NO_SKEW)
+        key = "transaction_key"
+        landed = within_range_of(self.table.read().select(key), rows, key)
+        new = lookup(rows.distinct(), landed, key, "left_anti", NO_SKEW)
         self.table.append(batch, new.withColumn("posting_date", F.to_date("posted_at")))
 
 

@@ -57,10 +57,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_once)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        with session_settings(self.spark, settings):
-            return writer.start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with session_settings(self.spark, chosen):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *feeds: Feed) -> DataFrame:
         """Process all that the feeds hold now, and return the table."""

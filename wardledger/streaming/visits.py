@@ -111,7 +111,8 @@ class ClosureChargeMatches(StreamJob):
         pairs = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
         # Every pair also withdraws its closure's row without a charge.
         no_charge = {name: F.when(~F.col("withdrawn"), F.col(name)) for name in CHARGE_COLUMNS}
-        matched = pairs.withColumn("withdrawn", F.explode(F.lit([False, True]))).withColumns(no_charge)
+        doubled = pairs.withColumn("withdrawn", F.explode(F.lit([False, True])))
+        matched = doubled.withColumns(no_charge)
         waiting = _closures(new).withColumn("withdrawn", F.lit(False))
         changes = stack([matched, waiting]).groupBy(MATCH_SCHEMA.names)
         self.table.merge(
