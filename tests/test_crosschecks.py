@@ -32,7 +32,8 @@ def against_sql(spark, folder: str) -> Callable[[str], int]:
 
 class TestRealisticWarehouse:
     @pytest.fixture(scope="class")
-    def matching_rows(self, request, spark, sample):
+    @staticmethod
+    def matching_rows(request, spark, sample):
         yield from side_by_side(request, against_sql(spark, sample))
 
     @pytest.mark.parametrize("name", STATED)
@@ -42,7 +43,8 @@ class TestRealisticWarehouse:
 
 class TestMessyWarehouseOnThePathsForLargeData:
     @pytest.fixture(scope="class")
-    def matching_rows(self, request, spark, messy):
+    @staticmethod
+    def matching_rows(request, spark, messy):
         with session_settings(spark, AT_SCALE):
             yield from side_by_side(request, against_sql(spark, messy))
 
@@ -59,7 +61,8 @@ class TestEmptyWarehouse:
     }
 
     @pytest.fixture(scope="class")
-    def row_counts(self, request, spark, empty):
+    @staticmethod
+    def row_counts(request, spark, empty):
         yield from side_by_side(request, lambda name: len(QUERIES[name](spark, empty).collect()))
 
     @pytest.mark.parametrize("name", QUERIES)

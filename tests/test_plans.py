@@ -10,6 +10,7 @@ from tests.messy import key_of
 from wardledger.analytics.accounts import account_running_balance
 from wardledger.audits.charge_entry import charge_audit_sample
 from wardledger.operators import sizing, skew
+from wardledger.operators.aggregates import once
 from wardledger.operators.skew import SkewProfile
 from wardledger.plans.charges import charge_summary
 from wardledger.plans.report import report_rows
@@ -67,6 +68,11 @@ def test_a_sample_is_cut_down_before_it_is_shuffled_by_provider(spark, messy, pl
     assert matching(plan_of(charge_audit_sample(spark, messy)), "WindowGroupLimit.*Partial")
 
 
+def test_copies_are_dropped_before_they_are_shuffled(spark, plan_of):
+    copies = spark.range(100).selectExpr("id % 2 AS key", "'text' AS value")
+    assert matching(plan_of(once(copies, "key")), "WindowGroupLimit.*Partial")
+
+
 def test_a_fixed_table_that_has_grown_is_not_broadcast(spark, at_scale, plan_of, monkeypatch):
     facts, fixed = spark.range(10_000), spark.range(1_000)
     assert matching(plan_of(facts.join(sizing.broadcast_if_small(fixed), "id")), "Broadcast")
@@ -79,8 +85,8 @@ def test_a_profile_of_a_large_table_opens_only_some_files(spark, at_scale, tmp_p
     keys.write.mode("overwrite").parquet(str(tmp_path))
     table = spark.read.parquet(str(tmp_path))
     monkeypatch.setattr(skew, "SAMPLED_INPUT_BYTES", sizing.largest_input_bytes(table) // 2)
-    names = table.select("_metadata.file_name").distinct()
-    for (name,) in names.where("pmod(xxhash64(file_name), 2) = 1").collect():
+    files = table.select("_metadata.file_name", "_metadata.file_path").distinct()
+    for name, _ in files.where("pmod(xxhash64(file_path), 2) = 1").collect():
         # Deliberately corrupted, so that opening the file would fail the test.
         (tmp_path / name).write_text("not Parquet")
     assert len(SkewProfile(table, "key").hot("key").slices) == 1

@@ -112,9 +112,10 @@ def charge_audit_sample(
     """
     provider = "billing_provider_durable_key"
     charges = open_warehouse(spark, source).charges().where(f"amount > 0 AND {provider} > 0")
-    population = once(
-        charges, "transaction_key", provider, "encounter_key", "procedure_code", "amount"
-    )
+    # A distinct keeps all its columns, so drawing and counting read the same shuffle.
+    population = charges.select(
+        "transaction_key", provider, "encounter_key", "procedure_code", "amount"
+    ).distinct()
     draw = [F.xxhash64(F.lit(seed), "transaction_key"), F.col("transaction_key")]
     sample = top_few(population, provider, draw, per_provider, "draw")
     sizes = population.groupBy(provider).agg(F.count("*").alias("provider_charges"))

@@ -7,6 +7,7 @@ from wardledger.functions.flags import NEITHER_SYSTEM, first_failure, first_matc
 from wardledger.functions.measures import money_total
 from wardledger.operators.aggregates import once
 from wardledger.operators.joins import flag_known, lookup
+from wardledger.operators.sizing import broadcast_if_small
 from wardledger.operators.skew import NO_SKEW, SkewProfile
 from wardledger.operators.unions import stack
 from wardledger.plans.charges import GROUP_KEYS
@@ -34,12 +35,13 @@ def report_ledger_reconciliation(
     coverage = cover(spark, source, scope)
     warehouse = coverage.warehouse
     known = _lookup_keys(coverage)
+    owners = coverage.within_area(warehouse["departments"]).select("department_key")
     lookups = {
         "patient_durable_key": known["patient"],
         "service_provider_durable_key": known["provider"],
         "billing_provider_durable_key": known["provider"],
         "service_department_key": known["department"],
-        "department_key": coverage.within_area(warehouse["departments"]).select("department_key"),
+        "department_key": broadcast_if_small(owners),
     }
     charges = coverage.within_window(warehouse.charges(), "service_date_key")
     skew = SkewProfile(charges, "encounter_key", *lookups)
@@ -156,8 +158,8 @@ def _lookup_keys(coverage: Coverage) -> dict[str, DataFrame]:
     return {
         "encounter": warehouse["encounters"].select("encounter_key"),
         "provider": current_providers(spark, warehouse).select("durable_key"),
-        "department": labelled_departments(coverage).select("department_key"),
-        "status": appointment_statuses(spark, warehouse).select("profile_key"),
+        "department": broadcast_if_small(labelled_departments(coverage).select("department_key")),
+        "status": broadcast_if_small(appointment_statuses(spark, warehouse).select("profile_key")),
         "patient": warehouse.current("patients").select("durable_key"),
     }
 

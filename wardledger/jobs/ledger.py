@@ -7,7 +7,7 @@ from wardledger.functions.flags import all_present, first_failure
 from wardledger.functions.measures import money_sum
 from wardledger.operators.joins import flag_known, lookup
 from wardledger.operators.sizing import broadcast_if_small
-from wardledger.operators.skew import SkewProfile
+from wardledger.operators.skew import SkewProfile, with_row_position
 from wardledger.plans.dimensions import latest_current_providers, real_accounts
 from wardledger.sources.calendar import with_day
 from wardledger.sources.folders import store
@@ -57,11 +57,12 @@ def ledger_validated_load(
     """
     warehouse = open_warehouse(spark, source)
     ledger = warehouse["billing_transactions"]
+    departments = broadcast_if_small(warehouse["departments"].select("department_key"))
     known_keys = {
         "encounter_key": warehouse["encounters"].select("encounter_key"),
-        "service_date_key": warehouse["dates"].select("date_key"),
-        "department_key": warehouse["departments"].select("department_key"),
-        "service_department_key": warehouse["departments"].select("department_key"),
+        "service_date_key": broadcast_if_small(warehouse["dates"].select("date_key")),
+        "department_key": departments,
+        "service_department_key": departments,
     }
     skew = SkewProfile(ledger, *known_keys)
     transactions = ledger.groupBy(ledger.columns).agg(F.count("*").alias("copies"))
@@ -90,7 +91,7 @@ def ledger_enriched(spark: SparkSession, source: Source, output: str | None = No
     Each dimension is first reduced to one row per key, so no lookup drops or multiplies a row.
     """
     warehouse = open_warehouse(spark, source)
-    rows = warehouse["billing_transactions"]
+    ledger = warehouse["billing_transactions"]
     providers = latest_current_providers(warehouse, "name", "provider_type")
     growing = [
         warehouse.current("patients")
@@ -103,7 +104,8 @@ def ledger_enriched(spark: SparkSession, source: Source, output: str | None = No
             for role in ("service", "billing")
         ),
     ]
-    skew = SkewProfile(rows, *(dimension.columns[0] for dimension in growing))
+    skew = SkewProfile(ledger, *(dimension.columns[0] for dimension in growing))
+    rows = with_row_position(ledger)
     for dimension in growing:
         rows = lookup(rows, dimension, dimension.columns[0], "left", skew)
     for role in ("department", "service_department"):

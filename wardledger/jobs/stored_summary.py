@@ -23,6 +23,7 @@ from wardledger.sources.warehouse import Source
 
 FIRST_BATCH = 0
 UNDATED_BATCH = 999_999_999
+NOT_SUMMARISED = ("transaction_key", "posted_at", "corrects_key")
 
 
 class StoredChargeSummary:
@@ -78,21 +79,7 @@ def charge_summary_late_merge(
     charges = coverage.within_window(coverage.warehouse.charges(), "service_date_key")
     for batch, transactions in _posting_batches(charges, scope.end).items():
         summary.apply(batch, transactions)
-    return with_merge_state(summary.table.read(), summary.table.read(through=FIRST_BATCH))
-
-
-def with_merge_state(now: DataFrame, before: DataFrame) -> DataFrame:
-    """Compare two states of the summary. Inside a struct, null equals null."""
-    group = F.struct(*GROUP_KEYS)
-    values = F.struct([name for name in now.columns if name not in GROUP_KEYS])
-    earlier = before.select(group.alias("earlier_group"), values.alias("earlier_values"))
-    state = first_match(
-        [(F.isnull("earlier_values"), "new"), (values == F.col("earlier_values"), "same")],
-        "changed",
-    )
-    return now.join(earlier, group == F.col("earlier_group"), "left").select(
-        *now.columns, state.alias("merge_state")
-    )
+    return summary.table.changes_since(FIRST_BATCH, "merge_state")
 
 
 def _posting_batches(charges: DataFrame, last_timely_day: date) -> dict[int, DataFrame]:
@@ -103,6 +90,7 @@ def _posting_batches(charges: DataFrame, last_timely_day: date) -> dict[int, Dat
         F.year(posted) * 100 + F.month(posted),
     )
     folder = scratch_folder(charges.sparkSession, "posting-batches")
-    split = store_split(charges.withColumn("posting_batch", batch), folder, "posting_batch")
+    needed = charges.withColumn("posting_batch", batch).drop(*NOT_SUMMARISED)
+    split = store_split(needed, folder, "posting_batch")
     numbers = sorted(map(int, partition_folders(charges.sparkSession, folder)))
     return {number: split.where(F.col("posting_batch") == number) for number in numbers}

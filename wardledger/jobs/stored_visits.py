@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.functions.ordering import highest_first
-from wardledger.operators.aggregates import top_one
+from wardledger.operators.aggregates import once, top_one
 from wardledger.operators.joins import lookup
 from wardledger.operators.skew import NO_SKEW
 from wardledger.sources.batch_tables import KeyedTable
@@ -30,7 +30,7 @@ class StoredVisits:
 
     def load(self) -> None:
         """Store the warehouse's visits as the starting state, unless that has been done."""
-        visits = self._warehouse["visits"].distinct()
+        visits = once(self._warehouse["visits"], "visit_key")
         self._table.merge(INITIAL_LOAD, visits.withColumn("update_key", F.lit(None)))
 
     def apply(self, updates: DataFrame, batch: int | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """How many encounters each department should expect."""
 
 from datetime import date, timedelta
-from statistics import fmean
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +54,9 @@ def department_volume_forecast(
 
 
 def _usual_volume(volumes: dict[date, int], day: date, cutoff: date) -> float:
-    """The mean volume of the last weeks on the same weekday, or on any day if there is none."""
+    """The median volume of the last weeks on the same weekday, which one holiday cannot sway."""
     first = min(volumes, default=cutoff)
     recent = [cutoff - timedelta(back) for back in range(1, 7 * LEVEL_WEEKS + 1)]
     recent = [past for past in recent if past >= first]
     alike = [past for past in recent if past.weekday() == day.weekday()] or recent
-    return fmean(volumes.get(past, 0) for past in alike) if alike else 0.0
+    return float(median(volumes.get(past, 0) for past in alike)) if alike else 0.0

@@ -11,17 +11,16 @@ from wardledger.operators.skew import Keys, key_list
 
 
 def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
-    """One row per ``key`` with the given columns, for a table whose repeats are exact copies.
+    """One row per ``key``, for a table whose repeats are exact copies; all columns unless named.
 
-    A ``distinct`` over few columns is a hash aggregate. ``dropDuplicates([key])`` would sort as
-    soon as a text column is carried along.
+    Each task drops its own copies before the shuffle, so a flood of one row does no harm. Sorting
+    by one key is cheaper here than ``distinct``, whose hash table would hold nearly every row.
     """
-    return rows.select(key, *columns).distinct()
+    narrowed = rows.select(key, *columns) if columns else rows
+    return top_few(narrowed, key, [F.col(key)], 1, "_copy").drop("_copy")
 
 
-def top_one(
-    rows: DataFrame, keys: Keys, order: Sequence[Column], *totals: Column
-) -> DataFrame:
+def top_one(rows: DataFrame, keys: Keys, order: Sequence[Column], *totals: Column) -> DataFrame:
     """The first row of each group under ``order``, with any further aggregates of the group."""
     keys = key_list(keys)
     others = F.struct([name for name in rows.columns if name not in keys])

@@ -169,13 +169,27 @@ def hot_groups(rows: DataFrame, keys: Keys, skew: Skew) -> HotGroups:
     return (skew or SkewProfile(rows, keys)).hot(keys)
 
 
+def with_row_position(rows: DataFrame) -> DataFrame:
+    """Tell exact copies apart by their place in the file, so that slices spread them evenly.
+
+    Without it, copies that once share a partition stay together through a chain of lookups.
+    """
+    file = _file_metadata(rows)
+    return rows if file is None else rows.withColumn("row_position", file["row_index"])
+
+
 def _some_files(rows: DataFrame, stride: int) -> tuple[DataFrame, float]:
     """The rows of one file in ``stride``, and their share. Spark does not open the other files."""
-    if stride < 2:
+    file = _file_metadata(rows) if stride > 1 else None
+    if file is None:
         return rows, 1.0
+    return rows.where(F.pmod(F.xxhash64(file["file_path"]), stride) == 0), 1 / stride
+
+
+def _file_metadata(rows: DataFrame) -> Column | None:
+    """What Spark knows of each row's Parquet file; none for rows that were joined or grouped."""
     try:
-        file = rows.metadataColumn("_metadata")["file_name"]
+        file = rows.metadataColumn("_metadata")
     except AnalysisException:
-        # Rows that were joined or grouped no longer stem from one file each.
-        return rows, 1.0
-    return rows.where(F.pmod(F.xxhash64(file), stride) == 0), 1 / stride
+        return None
+    return file if "row_index" in rows.select(file).schema[0].dataType.names else None

@@ -7,10 +7,11 @@ and a batch costs what it changes rather than what the table holds. One writer a
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from wardledger.functions.flags import first_match
 from wardledger.operators.aggregates import top_few
 from wardledger.sources.folders import is_complete, no_rows, replacing, subfolders
 from wardledger.sources.schemas import LONG, schema_of
@@ -133,6 +134,22 @@ class KeyedTable(AppendTable):
         newest = self._fold(versions) if len(parts) > 1 else versions
         return newest.where(~F.col(_DELETED)).select(self._columns)
 
+    def changes_since(self, batch: int, state: str) -> DataFrame:
+        """The table's rows, each with a ``state`` of ``new``, ``changed`` or ``same``."""
+        by_age = Window.partitionBy(*self._keys).orderBy(F.desc_nulls_last(self._version))
+        all_versions = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        content = F.struct(*(name for name in self._columns if name not in self._keys), _DELETED)
+        then = F.first(F.when(F.col(_WRITTEN_IN) <= batch, content), ignorenulls=True)
+        # Inside a struct, null equals null.
+        is_new, is_same = F.expr(f"earlier.{_DELETED} IS NOT FALSE"), F.col("earlier") == content
+        return (
+            self._read_parts(self._live_parts())
+            .withColumns({"earlier": then.over(all_versions), "age": F.row_number().over(by_age)})
+            .where(f"age = 1 AND NOT {_DELETED}")
+            .withColumn(state, first_match([(is_new, "new"), (is_same, "same")], "changed"))
+            .select(*self._columns, state)
+        )
+
     def _fold(self, rows: DataFrame) -> DataFrame:
         # Deletions are kept, or an older version that arrives late would bring its row back.
         return top_few(rows, self._keys, [F.desc_nulls_last(self._version)], 1, "newest")

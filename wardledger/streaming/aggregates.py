@@ -14,6 +14,9 @@ from wardledger.sources.schemas import BILLING_TRANSACTIONS
 from wardledger.sources.warehouse import Source
 from wardledger.streaming.job import StreamJob
 
+# Enough for a state of one row per department and day, however large the ledger is.
+DAILY_STATE_PARTITIONS = 4
+
 ALERT_PERIOD = "7 days"
 ALERT_MIN_REVERSALS = 3
 ALERT_PERCENT = 5
@@ -43,6 +46,7 @@ class DailyChargeTotals(RunningAggregate):
     """Charge totals per posting day, service area and location. Late rows revise their day."""
 
     keys = ("posting_date", "service_area_id", "location_id")
+    max_partitions = DAILY_STATE_PARTITIONS
 
     def transform(self, ledger: DataFrame) -> DataFrame:
         places = self.warehouse["departments"].select("department_key", *self.keys[1:])
@@ -84,6 +88,7 @@ class ReversalAlerts(RunningAggregate):
     """The sliding weeks in which a department reversed a high share of its charges."""
 
     keys = ("department_key", "period_start")
+    max_partitions = DAILY_STATE_PARTITIONS
 
     def transform(self, ledger: DataFrame) -> DataFrame:
         is_reversal = F.col("amount") < 0

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.jobs.stored_summary import StoredChargeSummary
+from wardledger.operators.aggregates import once
 from wardledger.operators.joins import lookup, within_range_of
 from wardledger.operators.skew import NO_SKEW
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope
@@ -30,7 +31,7 @@ class LedgerIngest(StreamJob):
     def store(self, batch: int, rows: DataFrame) -> None:
         key = "transaction_key"
         landed = within_range_of(self.table.read().select(key), rows, key)
-        new = lookup(rows.distinct(), landed, key, "left_anti", NO_SKEW)
+        new = lookup(once(rows, key), landed, key, "left_anti", NO_SKEW)
         self.table.append(batch, new.withColumn("posting_date", F.to_date("posted_at")))
 
 

@@ -9,11 +9,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardledger.operators.sizing import largest_input_bytes
 from wardledger.session import session_settings
 from wardledger.sources.batch_tables import AppendTable
 from wardledger.sources.warehouse import Source, open_warehouse
 from wardledger.streaming.feeds import REPLAY_BATCHES, Feed, replay
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+REPLAY_BYTES_PER_PARTITION = 16 * 2**20
+
 # Used unless the session chooses otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,10 +33,14 @@ class StreamJob(ABC):
     The folder holds the table and the stream's checkpoint. A job that is made again on the same
     folder resumes: Spark repeats an unfinished batch under its old number, and the table takes
     each number once.
+
+    Spark gives a stream one state store per shuffle partition and never merges small ones.
+    ``max_partitions`` lowers the session's number for a job whose state is known to be small.
     """
 
     feed_tables: tuple[str, ...] = ("billing_transactions",)
     output_mode = "append"
+    max_partitions: int | None = None
     table: AppendTable
 
     def __init__(self, spark: SparkSession, source: Source, folder: str | None = None):
@@ -59,6 +67,9 @@ class StreamJob(ABC):
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if self.max_partitions is not None:
+            partitions = min(self.max_partitions, int(self.spark.conf.get(PARTITIONS_SETTING)))
+            chosen[PARTITIONS_SETTING] = str(partitions)
         with session_settings(self.spark, chosen):
             return writer.trigger(**trigger).start()
 
@@ -69,6 +80,9 @@ class StreamJob(ABC):
 
     def replay_history(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Stream the warehouse's own tables through the job, and return the table."""
+        size = sum(largest_input_bytes(self.warehouse[table]) for table in self.feed_tables)
+        needed = max(size // REPLAY_BYTES_PER_PARTITION, self.spark.sparkContext.defaultParallelism)
+        self.max_partitions = self.max_partitions or needed
         return self.catch_up(
             *(
                 replay(self.warehouse, table, f"{self.folder}/replay/{table}", batches)
