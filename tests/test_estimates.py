@@ -21,7 +21,9 @@ REPORTED_CHARGES = f"{CHARGES} AND billing_system IN ('Professional', 'Hospital'
 
 
 @pytest.fixture(params=["large_sample", "messy"])
-def folder(request) -> str:
+def folder(request, monkeypatch) -> str:
+    """Each warehouse in turn, with the sketches of every input partition merged separately."""
+    monkeypatch.setattr("wardledger.analytics.estimates.INPUT_BYTES_PER_SHARD", 2**20)
     return request.getfixturevalue(request.param)
 
 

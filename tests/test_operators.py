@@ -16,9 +16,10 @@ from tests.messy import AWKWARD_TEXTS
 from tests.support import AT_SCALE, assert_same_rows, frame, tuples
 from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.functions.text import fold_case
-from wardledger.operators.aggregates import histogram_quantiles, top_one
+from wardledger.operators.aggregates import top_one
 from wardledger.operators.joins import as_of_join, flag_known, lookup
 from wardledger.operators.limits import cap_row_sets
+from wardledger.operators.quantiles import histogram_quantiles
 from wardledger.operators.skew import HOT_GROUP_ROWS_SETTING, SLICE, SkewProfile
 from wardledger.operators.windows import (
     group_sum,

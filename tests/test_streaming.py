@@ -17,7 +17,7 @@ from tests.support import (
     write_table,
     write_warehouse,
 )
-from wardledger.sources.warehouse import open_warehouse
+from wardledger.sources.warehouse import MissingColumnError, open_warehouse
 from wardledger.streaming.aggregates import DailyChargeTotals, EncounterCategories, ReversalAlerts
 from wardledger.streaming.billing import LedgerIngest, LiveChargeSummary
 from wardledger.streaming.feeds import Feed, replay
@@ -128,3 +128,10 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, messy, tmp_path)
     open_warehouse(spark, messy)["visit_updates"].repartition(6).write.parquet(str(table))
     feed = replay(open_warehouse(spark, tmp_path), "visit_updates", str(tmp_path / "copy"))
     assert feed == Feed("visit_updates", str(table), files_per_batch=2)
+
+
+def test_a_feed_whose_files_lack_a_column_does_not_start(spark, messy, tmp_path):
+    feed = Feed("visit_updates", str(tmp_path / "feed"))
+    open_warehouse(spark, messy)[feed.table].drop("closed").write.parquet(feed.folder)
+    with pytest.raises(MissingColumnError, match="closed"):
+        feed.read(spark)

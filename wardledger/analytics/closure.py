@@ -9,7 +9,8 @@ from wardledger.analytics.trends import LAG_QUANTILES
 from wardledger.functions.flags import first_match
 from wardledger.functions.measures import or_zero, sum_where
 from wardledger.functions.ordering import lowest_first
-from wardledger.operators.aggregates import histogram_quantiles, once
+from wardledger.operators.aggregates import once
+from wardledger.operators.quantiles import histogram_quantiles
 from wardledger.operators.windows import over_ordered_groups, rank
 from wardledger.plans.encounters import closeable_visits
 from wardledger.plans.scope import DEFAULT_AS_OF

@@ -1,21 +1,27 @@
-"""Dashboard figures from mergeable sketches, which spare the shuffle that exact ones need."""
+"""Dashboard figures from small mergeable summaries, so that the ledger itself is never shuffled."""
+
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.operators.quantiles import histogram_quantiles
+from wardledger.operators.sizing import largest_input_bytes
+from wardledger.operators.skew import SkewProfile
 from wardledger.sources.calendar import with_day
+from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, open_warehouse
 
 # 2^13 registers give distinct counts a standard error of about 1%.
 DISTINCT_SKETCH_BITS = 13
-# A quantile's position is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 2_000
 # A frequency is off by at most 3.5 times the number of rows divided by this.
 FREQUENT_ITEMS_TRACKED = 10_000
+# One task merges the sketches of about this much input.
+INPUT_BYTES_PER_SHARD = 128 * 2**30
 
 # The grains of a cube over department and month, by grouping id.
 GRAINS = ("department_month", "department", "month", "total")
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+QUANTILES = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
 
 
 def approx_distinct_patients(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,7 +40,7 @@ def approx_distinct_patients(spark: SparkSession, source: Source) -> DataFrame:
     return (
         with_day(charges, warehouse["dates"], "service_date_key", "service_date")
         .withColumn("service_month", F.trunc("service_date", "month"))
-        .groupBy(cell)
+        .groupBy(*cell, _shard(charges))
         .agg(F.count("*").alias("rows"), *(sketch(key).alias(key) for key in counted.values()))
         .cube(*cell)
         .agg(
@@ -50,18 +56,18 @@ def approx_distinct_patients(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_charge_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The estimated median and upper percentiles of positive charges per department and system."""
+    """The median and upper percentiles of positive charges per department and billing system.
+
+    Amounts come from price lists, so their histogram is as small as a quantile sketch and cheaper
+    to build. The figures are therefore exact and repeatable.
+    """
     warehouse = open_warehouse(spark, source)
     group = ["service_department_key", "billing_system"]
-    quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        warehouse.charges()
-        .where(warehouse.rules.is_reported_system() & (F.col("amount") > 0))
-        .groupBy(group)
-        .agg(
-            F.count("*").alias("charge_rows"),
-            *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
-        )
+    charges = warehouse.charges().where(warehouse.rules.is_reported_system()).where("amount > 0")
+    histogram = stage(charges.groupBy(*group, "amount").count(), "amount-histogram")
+    rows = F.sum("count").alias("charge_rows")
+    return histogram_quantiles(
+        histogram, group, "amount", "count", QUANTILES, rows, skew=SkewProfile(histogram, group)
     )
 
 
@@ -76,14 +82,18 @@ def approx_frequent_procedures(
     provider = "billing_provider_durable_key"
     most = min(int(2 / min_share), FREQUENT_ITEMS_TRACKED)
     pair = f"concat({provider}, ':', procedure_code)"
+    charges = warehouse.charges().where(warehouse.rules.is_reported_system())
     return (
-        warehouse.charges()
-        .where(warehouse.rules.is_reported_system())
-        .dropna(subset=[provider, "procedure_code"])
+        charges.dropna(subset=[provider, "procedure_code"])
+        .groupBy("billing_system", _shard(charges))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate({pair}, {FREQUENT_ITEMS_TRACKED}) AS sketch"),
+        )
         .groupBy("billing_system")
         .agg(
-            F.count("*").alias("system_rows"),
-            F.expr(f"approx_top_k({pair}, {most}, {FREQUENT_ITEMS_TRACKED}) AS frequent"),
+            F.sum("rows").alias("system_rows"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most}) AS frequent"),
         )
         .select("billing_system", "system_rows", F.inline("frequent").alias("pair", "row_estimate"))
         .where(F.col("row_estimate") >= F.col("system_rows") * min_share)
@@ -95,3 +105,9 @@ def approx_frequent_procedures(
             "row_estimate",
         )
     )
+
+
+def _shard(rows: DataFrame) -> Column:
+    """A further grouping key that spreads the first merge of a huge scan's sketches over tasks."""
+    shards = largest_input_bytes(rows) // INPUT_BYTES_PER_SHARD + 1
+    return (F.spark_partition_id() % shards).alias("shard")

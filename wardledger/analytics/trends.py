@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import money_total, nonzero_count
-from wardledger.operators.aggregates import histogram_quantiles
+from wardledger.operators.quantiles import histogram_quantiles
 from wardledger.sources.calendar import with_day
 from wardledger.sources.warehouse import Source, open_warehouse
 

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.flags import all_present, first_match
-from wardledger.operators.aggregates import once, quantile_at, top_few
+from wardledger.operators.aggregates import once, top_few
 from wardledger.operators.joins import lookup
+from wardledger.operators.quantiles import histogram_quantiles
 from wardledger.operators.skew import NO_SKEW, SkewProfile
-from wardledger.operators.windows import (
-    group_sum,
-    over_ordered_groups,
-    running_sum,
-    with_group_totals,
-)
+from wardledger.operators.windows import with_group_totals
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, open_warehouse
 
@@ -71,25 +67,17 @@ def unit_price_outliers(
     # Most quantities are 1, and a decimal division is costly.
     unit_price = F.expr("if(quantity = 1, amount, CAST(amount / quantity AS DECIMAL(18, 2)))")
     priced = charges.select("transaction_key", "procedure_code", unit_price.alias("unit_price"))
-    counts = (
-        once(charges, "transaction_key", "procedure_code", "amount", "quantity")
-        .groupBy("procedure_code", "amount", "quantity")
-        .count()
-        .groupBy("procedure_code", unit_price.alias("unit_price"))
-        .agg(F.sum("count").alias("count"))
-    )
-    histogram = over_ordered_groups(
-        stage(counts, "price-histogram"),
+    counts = once(priced, "transaction_key").groupBy("procedure_code", "unit_price").count()
+    histogram = stage(counts, "price-histogram")
+    usual = histogram_quantiles(
+        histogram,
         "procedure_code",
-        [F.col("unit_price")],
-        {"through": running_sum(F.col("count")), "code_charges": group_sum(F.col("count"))},
-    )
-    median = quantile_at("unit_price", "through", "code_charges", Fraction(1, 2))
-    usual = (
-        histogram.where(F.col("code_charges") >= min_charges)
-        .groupBy("procedure_code")
-        .agg(median.alias("median_price"), F.max("code_charges").alias("code_charges"))
-    )
+        "unit_price",
+        "count",
+        {"median_price": Fraction(1, 2)},
+        F.sum("count").alias("code_charges"),
+        skew=SkewProfile(histogram, "procedure_code"),
+    ).where(F.col("code_charges") >= min_charges)
     price, usual_price = F.col("unit_price"), F.col("median_price")
     direction = first_match(
         [(price > usual_price * factor, "high"), (price * factor < usual_price, "low")]

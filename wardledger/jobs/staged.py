@@ -1,7 +1,6 @@
 """The report as a restartable batch that stores every stage as a table."""
 
 from collections.abc import Callable
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +24,12 @@ LOOKUP_KEYS = {
 class StagedRun:
     """One run of the batch over one load of the warehouse.
 
-    A finished stage is kept, and an unfinished one is replaced without being read. Each scope has
-    its own subfolder, so stages are never mixed up; for a newer load, take a new folder.
+    A finished stage is kept, and an unfinished one is replaced without being read. For a newer
+    load, take a new folder.
     """
 
     def __init__(self, coverage: Coverage, folder: str):
-        scope = coverage.scope
-        area = quote(scope.service_area, safe="")
-        self.folder = f"{folder}/area-{area}_{scope.start}_{scope.end}"
+        self.folder = coverage.scope.subfolder(folder)
         self.tables: dict[str, DataFrame] = {}
         self._coverage = coverage
 

@@ -73,9 +73,11 @@ def charge_summary_late_merge(
 
     Later rows come in one batch per month of posting, and those without a posting time last.
     ``merge_state`` tells whether a row of the final table is ``new``, ``changed`` or the ``same``.
+    On the same ``output`` the job resumes; for a newer load of the ledger, take a new folder.
     """
     coverage = cover(spark, source, scope)
-    summary = StoredChargeSummary(coverage, coverage.warehouse.output_folder(output, "summary"))
+    output = coverage.warehouse.output_folder(output, "summary")
+    summary = StoredChargeSummary(coverage, scope.subfolder(output))
     charges = coverage.within_window(coverage.warehouse.charges(), "service_date_key")
     for batch, transactions in _posting_batches(charges, scope.end).items():
         summary.apply(batch, transactions)

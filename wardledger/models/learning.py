@@ -10,8 +10,8 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.aggregates import histogram_quantiles
 from wardledger.operators.joins import lookup
+from wardledger.operators.quantiles import histogram_quantiles
 from wardledger.operators.unions import stack
 from wardledger.sources.folders import stage
 

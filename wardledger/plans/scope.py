@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,10 @@ class ReportScope:
     end: date = date(2019, 2, 1)
     service_area: str = "10"
 
+    def subfolder(self, folder: str) -> str:
+        """The scope's own place in a folder, so that a resumed job never meets another's tables."""
+        return f"{folder}/area-{quote(self.service_area, safe='')}_{self.start}_{self.end}"
+
 
 DEFAULT_SCOPE = ReportScope()
 

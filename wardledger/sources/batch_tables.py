@@ -5,6 +5,7 @@ again. So a stop leaves the last complete table readable, applying a batch twice
 and a batch costs what it changes rather than what the table holds. One writer at a time.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from wardledger.sources.schemas import LONG, schema_of
 BATCHES_PER_SNAPSHOT = 50
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
+_PART_NAME = re.compile(rf"({_BATCH}|{_SNAPSHOT})-(\d+)")
 _WRITTEN_IN, _DELETED = "written_in_batch", "is_deleted"
 
 
@@ -71,9 +73,9 @@ class AppendTable:
 
     def _live_parts(self, through: int | None = None) -> list[tuple[str, int]]:
         """The kind and number of the newest snapshot and of the batches after it, in order."""
-        named = (name.split("-") for name in subfolders(self._spark, self._folder))
+        names = map(_PART_NAME.fullmatch, subfolders(self._spark, self._folder))
         live = []
-        for number, kind in sorted(((int(number), kind) for kind, number in named), reverse=True):
+        for number, kind in sorted(((int(n[2]), n[1]) for n in names if n), reverse=True):
             wanted = through is None or number <= through
             if wanted and is_complete(self._spark, self._path(kind, number)):
                 live.append((kind, number))

@@ -46,6 +46,7 @@ class LiveChargeSummary(StreamJob):
         scope: ReportScope = DEFAULT_SCOPE,
     ):
         super().__init__(spark, source, folder)
+        self.folder = scope.subfolder(self.folder)
         self._summary = StoredChargeSummary(Coverage(self.warehouse, scope), self.folder)
         self.table = self._summary.table
 

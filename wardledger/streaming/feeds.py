@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.operators.sizing import file_count
 from wardledger.sources.folders import is_complete, replacing
 from wardledger.sources.schemas import TABLES
-from wardledger.sources.warehouse import Warehouse, table_path
+from wardledger.sources.warehouse import Warehouse, conform, table_path
 
 REPLAY_BATCHES = 3
 REPLAY_ROWS_PER_FILE = 250_000
@@ -23,8 +23,14 @@ class Feed:
     files_per_batch: int = 1_000
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The feed as a stream with the table's declared schema."""
-        reader = spark.readStream.schema(TABLES[self.table])
+        """The feed as a stream with the table's declared schema.
+
+        Files that are there already are checked for missing columns, which would read as nulls.
+        """
+        schema = TABLES[self.table]
+        if file_count(spark.read.schema(schema).parquet(self.folder)):
+            conform(spark.read.parquet(self.folder), schema, self.table)
+        reader = spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 

@@ -75,7 +75,11 @@ class StreamJob(ABC):
 
     def catch_up(self, *feeds: Feed) -> DataFrame:
         """Process all that the feeds hold now, and return the table."""
-        self.start(*feeds).awaitTermination()
+        query = self.start(*feeds)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.table.read()
 
     def replay_history(self, batches: int = REPLAY_BATCHES) -> DataFrame:
