@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Broadcast nothing that grows, and slice every group of more than a few dozen rows."""
+    """Broadcast nothing that grows, and slice hot groups from a few dozen rows on."""
     with session_settings(spark, AT_SCALE):
         yield
 

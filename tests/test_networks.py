@@ -26,8 +26,8 @@ def test_groups_span_long_chains_stars_and_cycles(spark, at_scale):
     chain = random.Random(0).sample(range(1_000, 1_200), 200)
     star = [(leaf, 5_000) for leaf in range(2_000, 2_300)]
     links = [*pairwise(chain), *star, (-3, 0), (0, 7), (7, -3), (7, -3), (9, 9)]
-    expected = [(node, 1_000) for node in chain] + [(leaf, 2_000) for leaf, _ in star]
-    expected += [(5_000, 2_000), (-3, -3), (0, -3), (7, -3)]
+    expected = [(node, 1_000, 200) for node in chain] + [(leaf, 2_000, 301) for leaf, _ in star]
+    expected += [(5_000, 2_000, 301), (-3, -3, 3), (0, -3, 3), (7, -3, 3)]
     assert_same_rows(tuples(linked_groups(frame(spark, "a long, b long", links))), expected)
 
 

@@ -64,6 +64,13 @@ def test_a_profile_finds_the_hot_groups_and_no_others(facts, at_scale):
     assert not SkewProfile(facts, "id", "key").hot("id")
 
 
+def test_a_large_group_is_not_hot_if_it_is_small_beside_a_partition(spark, at_scale):
+    even = spark.range(10_000).selectExpr("id % 100 AS key")
+    assert not SkewProfile(even, "key").hot("key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert len(SkewProfile(even, "key").hot("key").slices) == 100
+
+
 def test_a_small_input_is_not_sampled(spark, facts):
     with session_settings(spark, {HOT_GROUP_ROWS_SETTING: "40"}):
         assert not SkewProfile(facts, "key").hot("key")
@@ -85,6 +92,18 @@ def test_a_sliced_lookup_equals_the_join(spark, facts, many_tasks, how):
     assert largest_share(looked_up) < 0.2
 
 
+def test_rows_reach_the_same_tasks_again_after_their_shuffle_output_is_lost(
+    spark, facts, many_tasks
+):
+    other = frame(spark, "key long, name string", [(1, "a"), (2, "b")])
+    chained = with_group_totals(lookup(facts, other, "key", "left"), "value", {"n": F.count("*")})
+    placed = chained.withColumn("task", F.spark_partition_id())
+    before = placed.collect()
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert_same_rows(placed.collect(), before)
+
+
 def test_a_lookup_refuses_keys_whose_hashes_could_differ(spark, facts, at_scale):
     with pytest.raises(TypeError, match="same types"):
         lookup(facts, frame(spark, "key int", [(1,)]), "key")

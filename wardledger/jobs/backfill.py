@@ -5,15 +5,17 @@ from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.functions.measures import money_total, or_zero
+from wardledger.operators.sizing import broadcast_if_small
 from wardledger.plans.layout import REPORT_COLUMNS, REPORT_SCHEMA
 from wardledger.plans.report import Report
 from wardledger.plans.scope import Coverage
-from wardledger.sources.batch_tables import AppendTable
+from wardledger.sources.batch_tables import KeyedTable
 from wardledger.sources.calendar import KeyWindow, month_windows
 from wardledger.sources.folders import exists, no_rows, partition_folders, replacing
 from wardledger.sources.schemas import DAY, TEXT, schema_of
@@ -22,6 +24,7 @@ from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 MONTHS_PER_PASS = 24
 
 SLICE_SCHEMA = schema_of(service_area_id=TEXT, report_month=DAY)
+SLICE_KEYS = SLICE_SCHEMA.names
 STORED_SCHEMA = StructType([*REPORT_SCHEMA, *SLICE_SCHEMA])
 
 
@@ -71,7 +74,7 @@ class Backfill:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._reports = f"{folder}/reports"
-        self._finished = AppendTable(self._spark, f"{folder}/finished", SLICE_SCHEMA)
+        self._finished = KeyedTable(self._spark, f"{folder}/finished", SLICE_SCHEMA, SLICE_KEYS)
         self._months_per_pass = months_per_pass
 
     def missing_slices(self) -> list[ReportSlice]:
@@ -85,13 +88,15 @@ class Backfill:
             .distinct()
         )
         every = {ReportSlice(area, month) for (area,) in areas.collect() for month in self._months}
-        finished = {ReportSlice(*row) for row in self._finished.read().distinct().collect()}
+        finished = {ReportSlice(*row) for row in self._finished.read().collect()}
         return sorted(every - finished)
 
     def write(self, slices: Iterable[ReportSlice]) -> None:
         """Write or replace these slices and no others. A stop loses only the pass under way."""
         slices = set(slices)
         months = sorted({month for _, month in slices})
+        if unknown := set(months) - set(self._months):
+            raise ValueError(f"no month of the calendar begins on {min(unknown)}")
         for first in range(0, len(months), self._months_per_pass):
             chosen = months[first : first + self._months_per_pass]
             self._write_pass(sorted(one for one in slices if one.report_month in chosen))
@@ -111,24 +116,28 @@ class Backfill:
     def _write_pass(self, slices: list[ReportSlice]) -> None:
         areas = sorted({area for area, _ in slices})
         months = {month: self._months[month] for _, month in slices}
-        wanted = self._as_table(slices)
+        listed = pa.Table.from_pylist([one._asdict() for one in slices])
+        wanted = self._spark.createDataFrame(listed, SLICE_SCHEMA).coalesce(1)
         replaced = {folder: self._files(folder) for folder in self._stored_folders(slices)}
+        if replaced:
+            # Replacing is not atomic, so these slices count as missing until the pass has ended.
+            self._finished.merge(self._finished.next_batch(), wanted, delete=F.lit(True))
         (
             Report.of(MonthlyCoverage(self._warehouse, areas, months))
             .rows()
             .select(F.col("report_area").alias("service_area_id"), "report_month", *REPORT_COLUMNS)
-            .join(F.broadcast(wanted), SLICE_SCHEMA.names, "left_semi")
-            .hint("rebalance", *SLICE_SCHEMA.names)
+            .join(broadcast_if_small(wanted), SLICE_KEYS, "left_semi")
+            .hint("rebalance", *SLICE_KEYS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*SLICE_SCHEMA.names)
+            .partitionBy(*SLICE_KEYS)
             .parquet(self._reports)
         )
         # A dynamic overwrite skips a slice that has no rows now, and so leaves its old ones.
         for folder, old_files in replaced.items():
             if self._files(folder) == old_files:
                 replacing(no_rows(self._spark, REPORT_SCHEMA)).parquet(folder)
-        self._finished.append(self._finished.next_batch(), wanted)
+        self._finished.merge(self._finished.next_batch(), wanted)
 
     def _stored_folders(self, slices: list[ReportSlice]) -> list[str]:
         return [
@@ -141,11 +150,6 @@ class Backfill:
     def _files(self, folder: str) -> set[str]:
         return set(self._spark.read.schema(REPORT_SCHEMA).parquet(folder).inputFiles())
 
-    def _as_table(self, slices: list[ReportSlice]) -> DataFrame:
-        areas, months = (F.lit(list(values)) for values in zip(*slices))
-        pairs = self._spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(areas, months)))
-        return pairs.toDF(*SLICE_SCHEMA.names)
-
 
 def report_monthly_backfill(
     spark: SparkSession,
@@ -158,7 +162,7 @@ def report_monthly_backfill(
     backfill.write(backfill.missing_slices())
     return (
         backfill.read()
-        .groupBy(*SLICE_SCHEMA.names, "record_type")
+        .groupBy(*SLICE_KEYS, "record_type")
         .agg(
             F.count("*").alias("report_rows"),
             or_zero(F.sum("encounter_count")).alias("encounter_count"),

@@ -22,11 +22,11 @@ def patient_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     patients = warehouse["patients"].where("durable_key > 0")
     mrn = F.col("mrn")
     numbered = patients.where((mrn != "") & ~mrn.startswith(warehouse.rules.placeholder_prefix))
+    # A number links its holders to the first of them, not all of them to each other.
     links = with_group_totals(numbered, "mrn", {"first_holder": F.min("durable_key")})
     groups = linked_groups(links.select("durable_key", "first_holder"))
-    sized = with_group_totals(groups, "group_key", {"group_size": F.count("*")})
     everyone = patients.select("durable_key").distinct()
-    return lookup(everyone, sized, "durable_key", "left", NO_SKEW).selectExpr(
+    return lookup(everyone, groups, "durable_key", "left", NO_SKEW).selectExpr(
         "durable_key",
         "coalesce(group_key, durable_key) AS group_key",
         "coalesce(group_size, 1) AS group_size",

@@ -24,8 +24,8 @@ _SINKS = 0
 def linked_groups(links: DataFrame) -> DataFrame:
     """Group the nodes of a two-column table of links that are connected over any number of them.
 
-    Returns the table's first column and ``group_key``, the lowest node of its group, for the nodes
-    that are linked to another.
+    Returns each node that is linked to another, under the name of the first column, with the
+    lowest node of its group as ``group_key`` and the number of nodes as ``group_size``.
 
     The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): every node
     merges into the neighbour with the lowest hash, in a logarithmic number of ever smaller steps.
@@ -40,7 +40,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         ends = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        skew = SkewProfile(ends.withColumn("leader", F.col("node")), "node", "other", "leader")
+        skew = SkewProfile(ends, "node").hot("node")
         leaders = _leaders(ends, len(steps))
         steps.append((leaders, skew))
         for end in ("node", "other"):
@@ -51,8 +51,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
     for leaders, skew in reversed(steps):
         merged = lookup(leaders, final.toDF("leader", "later_leader"), "leader", "left", skew)
         final = merged.select("node", F.coalesce("later_leader", "leader").alias("leader"))
-    named = with_group_totals(stage(final, "group-leaders"), "leader", {"group_key": F.min("node")})
-    return named.select(F.col("node").alias(links.columns[0]), "group_key")
+    totals = {"group_key": F.min("node"), "group_size": F.count("*")}
+    named = with_group_totals(stage(final, "group-leaders"), "leader", totals)
+    return named.select(F.col("node").alias(links.columns[0]), *totals)
 
 
 def _leaders(ends: DataFrame, step: int) -> DataFrame:

@@ -9,7 +9,7 @@ row is processed exactly, whether its group was recognised or not.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from math import ceil
 
@@ -24,6 +24,7 @@ MIN_INPUT_BYTES_SETTING = "spark.wardledger.skew.minInputBytes"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 DEFAULT_MIN_INPUT_BYTES = 8 * 2**20
 
+HOT_SHARE_OF_PARTITION = 0.25
 # A group beyond the largest thousand holds under 0.1% of the rows and takes the ordinary path.
 MAX_HOT_GROUPS = 1_000
 MAX_SLICES = 50_000
@@ -32,6 +33,7 @@ SAMPLED_ROWS_AT_THRESHOLD = 50
 SLICES_AT_THRESHOLD = 4
 
 SLICE = "_slice"
+_WHOLE_TABLE = -1
 
 Keys = str | Sequence[str]
 
@@ -61,7 +63,8 @@ class HotGroups:
 
     def contains(self) -> Column:
         """Whether the row belongs to a hot group."""
-        return self.fingerprint().isin(list(self.slices))
+        groups = ", ".join(f"{group}L" for group in self.slices)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({groups})" if self else "false")
 
     def slice_count(self) -> Column:
         """Into how many slices the row's group is cut."""
@@ -91,13 +94,19 @@ class HotGroups:
         return rows.withColumn(column, F.explode(F.sequence(F.lit(0), self.slice_count() - 1)))
 
 
+# For keys that are known to have few rows each, so that nothing is sampled.
+NO_SKEW = HotGroups(keys=(), slices={}, slice_rows=1)
+
+
 class SkewProfile:
     """The hot groups of a table under several groupings, from one sampled pass on first use.
 
+    A group is hot if it has the configured number of rows and would also fill a good part of a
+    shuffle partition. Small inputs are not sampled at all.
+
     Profile the rows as they are stored, before any shuffle: that costs a scan of the key columns in
     a bounded number of files, and what is hot later on is hot there too. The exception is a key
-    that a later step sets to null for many rows; name it as ``null_prone``. Small inputs are not
-    sampled at all.
+    that a later step sets to null for many rows; name it as ``null_prone``.
     """
 
     def __init__(self, rows: DataFrame, *groupings: Keys, null_prone: str | None = None):
@@ -130,42 +139,47 @@ class SkewProfile:
         input_bytes = largest_input_bytes(self._rows)
         if input_bytes < self._setting(MIN_INPUT_BYTES_SETTING, DEFAULT_MIN_INPUT_BYTES):
             return sizes
+        largest = self._largest_groups(input_bytes)
+        all_rows = max((rows for _, _, rows in largest), default=0)
+        partition_rows = all_rows / self._setting("spark.sql.shuffle.partitions", 200)
+        for grouping, fingerprint, rows in largest:
+            if grouping != _WHOLE_TABLE and rows >= partition_rows * HOT_SHARE_OF_PARTITION:
+                sizes[grouping][fingerprint] = rows
+        return sizes
+
+    def _largest_groups(self, input_bytes: int) -> list[tuple[int, int, float]]:
+        """Grouping, fingerprint and estimated rows of the largest groups and of the whole table."""
         rows, file_share = _some_files(self._rows, input_bytes // SAMPLED_INPUT_BYTES)
         row_share = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / self._threshold)
-        pairs = [f"{n}, xxhash64({', '.join(keys)})" for n, keys in enumerate(self._groupings)]
+        pairs = [f"{_WHOLE_TABLE}, 0L"]
+        pairs += [f"{n}, xxhash64({', '.join(keys)})" for n, keys in enumerate(self._groupings)]
         if self._null_prone is not None:
             pairs.append(f"{self._groupings.index([self._null_prone])}, xxhash64(NULL)")
-        counts = (
+        largest = (
             rows.sample(row_share, seed=0)
             .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (n, fingerprint)")
             .groupBy("n", "fingerprint")
             .count()
             .where(f"count >= {self._threshold * row_share}")
+            .orderBy(F.desc("count"))
+            .limit(MAX_HOT_GROUPS * len(self._groupings))
         )
-        largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS * len(self._groupings))
-        for grouping, fingerprint, sampled in largest.collect():
-            sizes[grouping][fingerprint] = sampled / row_share / file_share
-        return sizes
+        return [(n, group, count / row_share / file_share) for n, group, count in largest.collect()]
 
     def _setting(self, name: str, default: int) -> int:
         return int(self._rows.sparkSession.conf.get(name, str(default)))
 
 
-class NoSkew:
-    """Stands in for a profile where each key is known to have few rows, so nothing is sampled."""
-
-    def hot(self, keys: Keys) -> HotGroups:
-        """No group is hot."""
-        return HotGroups(key_list(keys), {}, 1)
-
-
-NO_SKEW = NoSkew()
-
-Skew = SkewProfile | NoSkew | None
+Skew = SkewProfile | HotGroups | None
 
 
 def hot_groups(rows: DataFrame, keys: Keys, skew: Skew) -> HotGroups:
-    """The hot groups by a profile that the caller has, or else by sampling the rows themselves."""
+    """The hot groups of the keys, by what the caller knows or else by sampling the rows.
+
+    Hot groups that were found under other column names apply to the keys as they are.
+    """
+    if isinstance(skew, HotGroups):
+        return replace(skew, keys=key_list(keys))
     return (skew or SkewProfile(rows, keys)).hot(keys)
 
 

@@ -41,7 +41,7 @@ def totals_over_slices(
 
     An ordinary group is one slice and takes its totals from a window. Those of the hot groups are
     aggregated from ``hot_source``, which may be any cheaper table that gives the same totals, and
-    broadcast: there is one row for each of the at most ``MAX_HOT_GROUPS`` groups.
+    broadcast: they are one row per group, and ``MAX_HOT_GROUPS`` bounds the groups.
     """
     keys = key_list(keys)
     own_slice = Window.partitionBy(*keys, SLICE)

@@ -30,8 +30,11 @@ class KeyWindow:
 def key_windows(dates: DataFrame, spans: list[tuple[date, date]]) -> list[KeyWindow]:
     """The key window of each pair of first and last day, from one read of the calendar."""
     days = sorted({day for span in spans for day in span})
+    if not days:
+        return []
+    wanted = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     # One row more than there are days is enough to prove that a day has several keys.
-    found = dates.where(F.col("date_value").isin(days)).limit(len(days) + 1).collect()
+    found = dates.where(f"date_value IN ({wanted})").limit(len(days) + 1).collect()
     keys: dict[date, int] = {}
     for row in found:
         if row.date_value in keys:
