@@ -49,3 +49,8 @@ def test_a_stream_catches_up_with_its_feed(spark, messy, tmp_path):
     main(["follow", "ledger-ingest", messy, str(tmp_path / "landed"), str(feed)])
     landed = pq.read_table(tmp_path / "landed" / "table")
     assert landed.num_rows == len({row["transaction_key"] for row in rows})
+
+
+def test_a_backfill_refuses_a_month_outside_the_calendar(spark, messy, tmp_path):
+    with pytest.raises(ValueError, match="2030-02-01"):
+        main(["backfill", messy, str(tmp_path), "--again", "10", "2030-02"])

@@ -106,7 +106,8 @@ def test_a_keyed_table_inserts_replaces_and_deletes_with_null_as_a_key(spark, tm
     assert_same_rows(tuples(table.read(through=0)), [(1, "a"), (2, "b"), (None, "c")])
 
 
-def test_changes_are_judged_against_the_state_after_a_batch(spark, tmp_path):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_changes_are_judged_against_the_state_after_a_batch(spark, tmp_path, compacted):
     table, gone = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), F.col("value") == "gone"
     batches = [
         [(1, None), (2, "b"), (3, "c"), (4, "gone"), (None, "e")],
@@ -115,6 +116,8 @@ def test_changes_are_judged_against_the_state_after_a_batch(spark, tmp_path):
     ]
     for batch, rows in enumerate(batches):
         table.merge(batch, frame(spark, PAIRS, rows), delete=gone)
+    if compacted:
+        table.compact()
     states = dict(tuples(table.changes_since(0, "state").drop("value")))
     assert states == {1: "same", 3: "same", 4: "new", 5: "new", None: "changed"}
 

@@ -135,3 +135,19 @@ def test_a_feed_whose_files_lack_a_column_does_not_start(spark, messy, tmp_path)
     open_warehouse(spark, messy)[feed.table].drop("closed").write.parquet(feed.folder)
     with pytest.raises(MissingColumnError, match="closed"):
         feed.read(spark)
+
+
+def test_a_running_stream_picks_up_files_that_arrive_in_an_empty_feed(spark, empty, tmp_path):
+    (tmp_path / "billing_transactions").mkdir()
+    feed = Feed("billing_transactions", str(tmp_path / "billing_transactions"))
+    job = LedgerIngest(spark, empty, str(tmp_path / "output"))
+    query = job.start(feed, every="200 milliseconds")
+    try:
+        write_table(tmp_path / "sent.parquet", feed.table, [charge(1, 5, NOON)] * 2)
+        (tmp_path / "sent.parquet").rename(Path(feed.folder, "arrived.parquet"))
+        # The first wait may end with a trigger that listed the folder before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.table.read().select("transaction_key", "posting_date")) == [(1, NOON.date())]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.sizing import file_count
 
-# A prefix whose baskets hold more items than this is extended by all tasks instead of by one.
-ITEMS_PER_TASK = 2_000_000
+MIN_ITEMS_PER_TASK, MAX_ITEMS_PER_TASK = 100_000, 8_000_000
 
 
 def frequent_sets(baskets: DataFrame, items: str, min_count: int, max_size: int) -> DataFrame:
@@ -20,17 +19,18 @@ def frequent_sets(baskets: DataFrame, items: str, min_count: int, max_size: int)
     FP-growth would list every subset of a large set that a few baskets share.
     """
     sequences = baskets.where(F.size(items) > 1).select(F.array(items).alias("sequence"))
-    total = sequences.count()
+    total, all_items = sequences.selectExpr("count(*)", "sum(size(sequence[0]))").first()
     if total < min_count:
         found = sequences.where("false").withColumn("freq", F.lit(0).cast("long"))
     else:
+        # Baskets are small on disk but costly to mine, so every core gets a share.
+        tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, file_count(baskets))
         miner = PrefixSpan(
             minSupport=(min_count - 0.5) / total,
             maxPatternLength=max_size,
-            maxLocalProjDBSize=ITEMS_PER_TASK,
+            # A prefix whose baskets exceed one task's share is extended by all tasks together.
+            maxLocalProjDBSize=min(max(all_items // tasks, MIN_ITEMS_PER_TASK), MAX_ITEMS_PER_TASK),
         )
-        # Baskets are small on disk but costly to mine, so every core gets a share.
-        tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, file_count(baskets))
         found = miner.findFrequentSequentialPatterns(sequences.repartition(tasks))
     return found.select(
         F.sort_array(F.col("sequence")[0]).alias("items"), F.col("freq").alias("basket_count")

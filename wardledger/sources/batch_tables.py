@@ -145,7 +145,7 @@ class KeyedTable(AppendTable):
         # Inside a struct, null equals null.
         is_new, is_same = F.expr(f"earlier.{_DELETED} IS NOT FALSE"), F.col("earlier") == content
         return (
-            self._read_parts(self._live_parts())
+            self._read_parts(sorted({*self._live_parts(batch), *self._live_parts()}))
             .withColumns({"earlier": then.over(all_versions), "age": F.row_number().over(by_age)})
             .where(f"age = 1 AND NOT {_DELETED}")
             .withColumn(state, first_match([(is_new, "new"), (is_same, "same")], "changed"))

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardledger.operators.sizing import largest_input_bytes
 from wardledger.sources.folders import replacing
 
+MIN_BYTES_PER_RANGE = 2**19
+
 # A file with line breaks inside values cannot be split for reading, so files are kept small.
 TEXT_ROWS_PER_FILE = 250_000
 
@@ -39,7 +42,10 @@ def store_clustered(
     """
     order = [*split_by, *keys]
     traced = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = traced.repartitionByRange(*order, "_origin")
+    # A stated number keeps adaptive execution from merging ranges that compress well.
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(largest_input_bytes(rows) // MIN_BYTES_PER_RANGE + 1, most)
+    ranged = traced.repartitionByRange(ranges, *order, "_origin")
     return store_split(ranged.drop("_origin").sortWithinPartitions(*order), folder, *split_by)
 
 
