@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from wardledger.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 COMPLETION_MARKER = "_SUCCESS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -59,12 +63,38 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for a job's files, or take an empty one, and return its full location."""
+    files, path = _locate(spark, folder)
+    if files.exists(path) and len(files.listStatus(path)):
+        raise FileExistsError(f"{folder} is not empty")
+    files.mkdirs(path)
+    return qualified(spark, folder)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelled out, so that it means the same everywhere."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path)) as sink:
+        sink.write(content)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of one small UTF-8 file."""
+    files, path = _locate(spark, location)
+    with closing(files.open(path)) as source:
+        return bytes(source.readAllBytes()).decode()
+
+
 def encloses(spark: SparkSession, folder: str, location: str) -> bool:
     """Whether a location is the folder itself or lies within it."""
-    outer, inner = (
-        files.makeQualified(path).toString().rstrip("/") + "/"
-        for files, path in (_locate(spark, folder), _locate(spark, location))
-    )
+    outer, inner = (qualified(spark, path).rstrip("/") + "/" for path in (folder, location))
     return inner.startswith(outer)
 
 
@@ -99,9 +129,12 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a stored copy.
 
     The copy cuts the lineage, survives lost executors and, unlike a checkpoint, lets later steps
-    prune columns and know its true size.
+    prune columns and know its true size. Spark is told that it can let go of the shuffle output
+    that led to the copy, which would otherwise fill the executors' disks in a job of many steps.
     """
-    return store(rows, scratch_folder(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return store(rows, scratch_folder(spark, purpose))
 
 
 def _locate(spark: SparkSession, location: str):
