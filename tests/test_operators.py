@@ -16,6 +16,7 @@ from tests.messy import AWKWARD_TEXTS
 from tests.support import AT_SCALE, assert_same_rows, frame, tuples
 from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.functions.text import fold_case
+from wardledger.operators import joins
 from wardledger.operators.aggregates import top_one
 from wardledger.operators.joins import as_of_join, flag_known, lookup
 from wardledger.operators.limits import cap_row_sets
@@ -85,9 +86,10 @@ def test_exact_copies_are_scattered_and_the_same_way_each_time(spark, at_scale):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_sliced_lookup_equals_the_join(spark, facts, many_tasks, how):
+@pytest.mark.parametrize("join", [lookup, joins.sparse_lookup])
+def test_a_sliced_lookup_equals_the_join(spark, facts, many_tasks, join, how):
     other = frame(spark, "key long, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
-    looked_up = lookup(facts, other, "key", how)
+    looked_up = join(facts, other, "key", how)
     assert_same_rows(tuples(looked_up), tuples(facts.join(other, "key", how)))
     assert largest_share(looked_up) < 0.2
 
@@ -104,7 +106,17 @@ def test_rows_reach_the_same_tasks_again_after_their_shuffle_output_is_lost(
     assert_same_rows(placed.collect(), before)
 
 
-def test_a_lookup_refuses_keys_whose_hashes_could_differ(spark, facts, at_scale):
+@pytest.mark.parametrize("words, most_let_through", [(2**20, 510), (4, 20_001)])
+def test_sifting_loses_no_match_however_full_its_filter(spark, monkeypatch, words, most_let_through):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(-1, 20_000).selectExpr("nullif(id, -1) AS key")
+    wanted = spark.range(0, 20_000, 40).toDF("key")
+    possible, unmatched = map(tuples, joins.sift(rows, wanted, "key"))
+    assert set(tuples(wanted)) <= set(possible) and len(possible) <= most_let_through
+    assert_same_rows([*possible, *unmatched], tuples(rows))
+
+
+def test_a_lookup_of_any_size_refuses_keys_whose_hashes_could_differ(spark, facts):
     with pytest.raises(TypeError, match="same types"):
         lookup(facts, frame(spark, "key int", [(1,)]), "key")
 

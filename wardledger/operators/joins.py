@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.operators.sizing import fits_broadcast
-from wardledger.operators.skew import SLICE, Keys, Skew, hot_groups, key_list
+from wardledger.operators.skew import SLICE, Keys, Skew, SkewProfile, hot_groups, key_list
+from wardledger.operators.unions import stack
+
+# The rows of a Bloom filter, each one word of 64 bits. It is sharp up to some ten million keys.
+FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -20,11 +24,13 @@ def lookup(
 
     The result is that of ``facts.join(other, on, how)`` for ``inner``, ``left``, ``left_semi``
     and ``left_anti``. ``other`` is broadcast while its checked size allows. Beyond that both sides
-    are shuffled, with the facts of each hot key scattered and its partner rows replicated.
+    are shuffled, with the facts of each hot key scattered and its partner rows replicated. Hot keys
+    are known by their hash, so at any size the keys must have the same types on both sides.
     """
     keys = key_list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    _require_same_types(facts, other, keys)
     if fits_broadcast(other):
         return facts.join(F.broadcast(other), keys, how)
     if how in ("left_semi", "left_anti"):
@@ -32,11 +38,36 @@ def lookup(
     hot = hot_groups(facts, keys, skew)
     if not hot:
         return facts.join(other, keys, how)
-    if facts.select(keys).dtypes != other.select(keys).dtypes:
-        raise TypeError(f"the keys {keys} must have the same types on both sides of a lookup")
     return hot.scatter(facts).join(hot.replicate(other), [*keys, SLICE], how).drop(SLICE)
 
 
+def sparse_lookup(facts: DataFrame, other: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """``lookup`` for wide facts of which few have a match. The others bypass the shuffle."""
+    if fits_broadcast(other):
+        return lookup(facts, other, on, how)
+    possible, unmatched = sift(facts, other, on)
+    matched = lookup(possible, other, on, how, SkewProfile(facts, on))
+    return stack([matched, unmatched]) if how in ("left", "left_anti") else matched
+
+
+def sift(facts: DataFrame, other: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
+    """Split facts, without a shuffle, into those that may have a match and those that have none.
+
+    This spares wide rows the shuffle of a join that few of them take part in. The keys of ``other``
+    are broadcast as a Bloom filter of at most ``FILTER_WORDS`` rows. However many keys there are,
+    it does not grow; it only lets more facts through. The keys must have the same types.
+    """
+    keys = key_list(on)
+    _require_same_types(facts, other, keys)
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"1L << int({hashed} >>> {at} & 63)" for at in (40, 46, 52, 58)))
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = facts.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(marked.where(test).drop("_word", "_bits") for test in (may_match, ~may_match))
+
+
 def flag_known(
     facts: DataFrame, key: str, known: DataFrame, flag: str, skew: Skew = None
 ) -> DataFrame:
@@ -82,3 +113,11 @@ def as_of_join(
         .where(is_request)
         .select(*days.columns, "_found.*")
     )
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            kinds = f"{left_types[key]} and {right_types[key]}"
+            raise TypeError(f"keys must have the same types on both sides, but {key} is {kinds}")
