@@ -33,13 +33,15 @@ from wardledger.llm.text import (
     sorted_set,
     text_or_empty,
 )
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, sparse_lookup
 from wardledger.operators.unions import stack
 from wardledger.sources.folders import stage
 
 SHARD_WORDS = 500_000
 WINDOWS_PER_STEP = 2**15
 LONGEST_STRIDE = 16
+# The windows of an edited copy may be nearest to the item's a few words off the true alignment.
+ALIGNMENT_SLACK = 3
 
 _LEAK_COLUMNS = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
@@ -97,7 +99,8 @@ def drop_contaminated(
     """The rows, with all their columns, that have an id and in which no item is found."""
     leaks = find_leaks(documents, benchmark, leakage).select("doc_id")
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    return lookup(rows.where(F.isnotnull("doc_id")), leaks, "doc_id", "left_anti").select("row.*")
+    clean = sparse_lookup(rows.where(F.isnotnull("doc_id")), leaks, "doc_id", "left_anti")
+    return clean.select("row.*")
 
 
 def window_shape(features: int) -> tuple[int, int]:
@@ -176,7 +179,9 @@ class BenchmarkIndex:
             windows = windows - starts[texts]
             inside = windows + size < counts[texts]
             found.append(np.column_stack([texts, numbers, windows - shifts])[inside])
-        return np.unique(np.concatenate(found), axis=0).tolist()
+        slack = [(0, 0, shift) for shift in range(-ALIGNMENT_SLACK, ALIGNMENT_SLACK + 1)]
+        around = np.unique(np.concatenate(found), axis=0)[:, None] + slack
+        return np.unique(around.reshape(-1, 3), axis=0).tolist()
 
     def _near_windows(self, features: np.ndarray) -> Iterator[tuple]:
         for first in range(0, len(features), WINDOWS_PER_STEP):

@@ -13,7 +13,7 @@ from wardledger.llm.text import bounds_of, cut_bytes, ids_and_texts, runs
 from wardledger.llm.tokens import ID_TYPE, SharedTokenizer
 
 SEQUENCE_LENGTH = 2048
-# A shard ends with some 600 windows partly filled, which at this size is under 1% of padding.
+# A shard ends with several hundred windows partly filled: about 1% of padding for web text.
 SHARD_DOCUMENTS = 16_384
 
 _SHARD_SHIFT = 32

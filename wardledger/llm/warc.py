@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from wardledger.llm.tasks import Batches, create_file, map_batches, open_file
 from wardledger.llm.text import chunks
 from wardledger.operators.aggregates import once
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, sparse_lookup
 from wardledger.sources.folders import COMPLETION_MARKER, new_folder, stage, write_bytes
 
 MIN_REVISIT_BYTES = 1000
@@ -192,7 +192,7 @@ def _with_responses(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("lowest_id < response_id")
         .drop("lowest_id")
     )
-    return lookup(keyed, stage(shared, "warc-shared"), "content", "left").drop("content")
+    return sparse_lookup(keyed, stage(shared, "warc-shared"), "content", "left").drop("content")
 
 
 def _train_dictionary(captures: DataFrame, date: str, sample_records: int) -> bytes:
