@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,34 @@ COMPLETION_MARKER = "_SUCCESS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class OwnFolders:
+    """The folders that a running job has made itself, and which alone it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._made)
+
+    def claim(self, folder: str) -> str:
+        """Note a folder that is about to be written, unless it exists already, and return it."""
+        if not exists(self._spark, folder):
+            self._made.add(folder)
+        return folder
+
+    def remove(self, folders: Iterable[str]) -> None:
+        """Remove those of the folders that were claimed."""
+        for folder in self._made & set(folders):
+            files, path = _locate(self._spark, folder)
+            files.cancelDeleteOnExit(path)
+            files.delete(path, True)
+            self._made.remove(folder)
+
+
+_scoped_folders: ContextVar[OwnFolders | None] = ContextVar("scoped_folders", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the session names it.
 
@@ -36,12 +66,26 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
     folder = f"{shared_folder(spark)}/wardledger-{purpose}-{uuid.uuid4().hex}"
+    if (scope := _scoped_folders.get()) is not None:
+        scope.claim(folder)
     files, path = _locate(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a ``with`` block makes as soon as it ends."""
+    made = OwnFolders(spark)
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        made.remove(made)
+
+
 def replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its whole target and marks it complete, whatever the session says."""
     return (
