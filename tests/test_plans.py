@@ -1,6 +1,7 @@
 """The physical plans have the shape that lets them scale."""
 
 import re
+import time
 from datetime import date
 
 import pytest
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 from tests.messy import key_of
 from wardledger.analytics.accounts import account_running_balance
 from wardledger.audits.charge_entry import charge_audit_sample
+from wardledger.extracts.totals import largest_charges
 from wardledger.operators import sizing, skew
 from wardledger.operators.aggregates import once
 from wardledger.operators.skew import SkewProfile
-from wardledger.plans.charges import charge_summary
+from wardledger.plans import report
+from wardledger.plans.charges import GROUP_KEYS, charge_summary, summarise
 from wardledger.plans.report import report_rows
+from wardledger.rules import Rules
 from wardledger.session import session_settings
+from wardledger.sources.folders import stage
 
 
 @pytest.fixture
@@ -33,6 +38,24 @@ def plan_of(spark, capsys):
     return lines
 
 
+@pytest.fixture
+def all_plans_of(plan_of, monkeypatch):
+    """The lines of the plans of the stages that a report stores, and then of its own."""
+
+    def lines(build) -> list[str]:
+        stored = []
+
+        def recording_stage(rows, purpose):
+            stored.extend(plan_of(rows))
+            return stage(rows, purpose)
+
+        monkeypatch.setattr(report, "stage", recording_stage)
+        final = plan_of(build())
+        return stored + final
+
+    return lines
+
+
 def matching(lines: list[str], pattern: str) -> list[str]:
     return [line for line in lines if re.search(pattern, line)]
 
@@ -45,18 +68,56 @@ def test_the_window_reaches_every_scan_of_the_ledger(spark, messy, plan_of):
         assert "EqualTo(transaction_type,Charge)" in scan and "posted_at" not in scan
 
 
-def test_a_large_report_broadcasts_nothing_that_grows(spark, messy, at_scale, plan_of):
-    plan = plan_of(report_rows(spark, messy))
+def test_a_large_report_broadcasts_nothing_that_grows(spark, messy, at_scale, all_plans_of):
+    plan = all_plans_of(lambda: report_rows(spark, messy))
     assert not matching(plan, "Cartesian|NestedLoop|Python|SinglePartition")
     assert not matching(plan, r"BroadcastHashJoin \[\w*(durable|account|encounter)_key")
     # The window over an encounter and the join to its contacts share one shuffle of each side.
     assert len(matching(plan, r"- Exchange hashpartitioning\(encounter_key, _slice")) == 2
 
 
-def test_the_summary_nets_before_it_shuffles_and_sorts_once(spark, messy, plan_of):
+def test_a_large_report_reads_the_ledger_once(spark, messy, at_scale, all_plans_of):
+    plans = all_plans_of(lambda: report_rows(spark, messy))
+    assert len(matching(plans, "FileScan.*billing_transactions")) == 1
+    assert len(matching(plans, r"FileScan parquet \[.*time_key.*visits")) == 1
+
+
+@pytest.mark.parametrize("query", [report.visit_charge_rows, report.non_visit_charge_rows])
+def test_one_kind_of_charge_row_is_selected_before_it_is_summarised(
+    spark, messy, at_scale, all_plans_of, query
+):
+    plans = "\n".join(all_plans_of(lambda: query(spark, messy)))
+    steps = re.findall(r"collect_list|Join \[encounter_key.*LeftSemi|billing_transactions", plans)
+    assert steps[0] == "collect_list" and steps[-2].endswith("LeftSemi")
+
+
+def test_the_summary_nets_before_it_shuffles_and_lists_codes_once(spark, messy, plan_of):
     plan = plan_of(charge_summary(spark, messy))
-    steps = re.findall(r"- Exchange|Sort \[|\[partial_", "\n".join(plan))
-    assert steps == ["Sort [", "- Exchange", "- Exchange", "[partial_"]
+    steps = re.findall(r"- Exchange|Sort \[|\[partial_sum", "\n".join(plan))
+    assert steps == ["Sort [", "- Exchange", "- Exchange", "[partial_sum"]
+    assert not matching(plan, "Window.*collect_list")
+
+
+def test_one_huge_charge_group_is_summarised_in_linear_time(spark):
+    detail = spark.range(200_000).selectExpr(
+        *(f"1L AS {key}" for key in GROUP_KEYS),
+        "'Hospital' AS billing_system",
+        "id % 1000 AS account_key",
+        "string(id) AS procedure_code",
+        "CAST(id AS DECIMAL(38, 2)) AS amount",
+        "1L AS quantity",
+        "1L AS charge_count",
+    )
+    started = time.monotonic()
+    [row] = summarise(detail, Rules()).collect()
+    assert time.monotonic() - started < 60
+    assert (row.hb_account_key, row.hb_count) == (999, 200_000)
+    assert row.hb_codes == ", ".join(map(str, reversed(range(200_000))))
+
+
+def test_the_largest_charges_are_found_before_any_shuffle(spark, messy, plan_of):
+    plan = "\n".join(plan_of(largest_charges(spark, messy)))
+    assert re.findall("- Exchange|100, Partial", plan)[-1] == "100, Partial"
 
 
 def test_running_balances_take_one_shuffle_and_one_sort(spark, messy, plan_of):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wardledger.functions.flags import charge_category
 from wardledger.functions.measures import MONEY, add_money, money_sum, nonzero_count, ordered_list
 from wardledger.functions.ordering import highest_first, lowest_first
-from wardledger.operators.aggregates import once, top_one
+from wardledger.operators.aggregates import top_one
+from wardledger.operators.limits import first_distinct
 from wardledger.operators.skew import SkewProfile
 from wardledger.operators.unions import stack, stack_tagged
 from wardledger.operators.windows import over_ordered_groups, rank, with_group_totals
@@ -102,8 +103,8 @@ def postings_with_encounter_balance(spark: SparkSession, source: Source) -> Data
 def largest_charges(spark: SparkSession, source: Source, top: int = 100) -> DataFrame:
     """The ledger's largest charges. Ties go to the lowest key, so the result is repeatable."""
     charges = open_warehouse(spark, source).charges().where("amount IS NOT NULL")
-    distinct = once(charges, "transaction_key", "encounter_key", "procedure_code", "amount")
-    return distinct.orderBy(F.desc("amount"), "transaction_key").limit(top)
+    listed = charges.select("transaction_key", "encounter_key", "procedure_code", "amount")
+    return first_distinct(listed, [F.desc("amount"), F.asc("transaction_key")], top)
 
 
 def patient_main_account(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
@@ -46,19 +46,13 @@ def ratio(part: str, whole: str) -> Column:
 
 
 def ordered_list(
-    value: Column,
-    order: Sequence[Column],
-    where: Column,
-    separator: str = ", ",
-    over: WindowSpec | None = None,
+    value: Column, order: Sequence[Column], where: Column, separator: str = ", "
 ) -> Column:
     """Aggregate the non-null values that meet a condition into one text; null if there is none.
 
-    Values are listed by ``order`` and then by code point, per group or ``over`` a window. The list
-    is held in memory, so net the rows down to its entries before this aggregate.
+    Values are listed by ``order`` and then by code point. The list is held in memory, so net the
+    rows down to its entries before this aggregate.
     """
     entry = F.struct(*order, value.alias("value"))
     entries = F.collect_list(F.when(where & F.isnotnull(value), entry))
-    if over is not None:
-        entries = entries.over(over)
     return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)["value"], separator))

@@ -25,8 +25,8 @@ def encounter_charge_report(
 ) -> DataFrame:
     """Write the report for a window and service area, split by record type, and return it.
 
-    A rerun replaces everything in ``output``. The job is one plan and stores no stages. A missing
-    column or an ambiguous day stops it before the earlier output is touched.
+    A rerun replaces everything in ``output``. A missing column or an ambiguous day stops the job
+    before the earlier output is touched.
     """
     warehouse = open_warehouse(spark, source)
     rows = report_rows(spark, warehouse, ReportScope(start, end, service_area))

@@ -66,7 +66,7 @@ class StagedRun:
             statuses=self.tables["appointment_statuses"],
             departments=self.tables["service_departments"],
             providers=self.tables["current_providers"],
-            charges=self.tables["charge_detail"],
+            counted=self.tables["charge_summary"],
             summary=self.tables["charge_summary"],
             visits=self.tables["eligible_visits"],
             non_visits=self.tables["non_visit_encounters"],

@@ -1,14 +1,26 @@
 """Repeatable row caps."""
 
+from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.operators.unions import stack
 from wardledger.sources.folders import stage
 
 
+def first_distinct(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` distinct rows, under an order in which only exact copies tie.
+
+    Each input partition is cut down to its own first rows before anything is shuffled.
+    """
+    place = F.dense_rank().over(Window.partitionBy("_origin").orderBy(*order))
+    placed = rows.withColumn("_origin", F.spark_partition_id()).withColumn("_place", place)
+    leading = placed.where(F.col("_place") <= count).select(rows.columns)
+    return leading.distinct().orderBy(*order).limit(count)
+
+
 def cap_row_sets(rows: DataFrame, tag: str, cap: int) -> DataFrame:
     """At most ``cap`` rows for each of the few values of ``tag``; the same ones in any row order.
 

@@ -43,6 +43,12 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the rows stem from a table large enough to repay an extra job that saves work."""
+    least = rows.sparkSession.conf.get(MIN_INPUT_BYTES_SETTING, str(DEFAULT_MIN_INPUT_BYTES))
+    return largest_input_bytes(rows) >= int(least)
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The hot values of some key columns, as the number of slices for each value's fingerprint.
@@ -105,14 +111,12 @@ class SkewProfile:
     shuffle partition. Small inputs are not sampled at all.
 
     Profile the rows as they are stored, before any shuffle: that costs a scan of the key columns in
-    a bounded number of files, and what is hot later on is hot there too. The exception is a key
-    that a later step sets to null for many rows; name it as ``null_prone``.
+    a bounded number of files, and what is hot later on is hot there too.
     """
 
-    def __init__(self, rows: DataFrame, *groupings: Keys, null_prone: str | None = None):
+    def __init__(self, rows: DataFrame, *groupings: Keys):
         self._rows = rows
         self._groupings = [key_list(grouping) for grouping in groupings]
-        self._null_prone = null_prone
 
     def hot(self, keys: Keys) -> HotGroups:
         """The hot groups of the first profiled grouping that lies within the given keys."""
@@ -136,10 +140,9 @@ class SkewProfile:
     def _group_sizes(self) -> list[dict[int, float]]:
         """For each grouping, the estimated number of rows of each hot fingerprint."""
         sizes: list[dict[int, float]] = [{} for _ in self._groupings]
-        input_bytes = largest_input_bytes(self._rows)
-        if input_bytes < self._setting(MIN_INPUT_BYTES_SETTING, DEFAULT_MIN_INPUT_BYTES):
+        if not is_large(self._rows):
             return sizes
-        largest = self._largest_groups(input_bytes)
+        largest = self._largest_groups(largest_input_bytes(self._rows))
         all_rows = max((rows for _, _, rows in largest), default=0)
         partition_rows = all_rows / self._setting("spark.sql.shuffle.partitions", 200)
         for grouping, fingerprint, rows in largest:
@@ -153,8 +156,6 @@ class SkewProfile:
         row_share = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / self._threshold)
         pairs = [f"{_WHOLE_TABLE}, 0L"]
         pairs += [f"{n}, xxhash64({', '.join(keys)})" for n, keys in enumerate(self._groupings)]
-        if self._null_prone is not None:
-            pairs.append(f"{self._groupings.index([self._null_prone])}, xxhash64(NULL)")
         largest = (
             rows.sample(row_share, seed=0)
             .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (n, fingerprint)")

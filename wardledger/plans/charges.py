@@ -66,7 +66,8 @@ def encounter_charge_category(
     """Each charged encounter's number of charges per billing system, and its category."""
     coverage = cover(spark, source, scope)
     charges = covered_charges(coverage)
-    return of_known_encounters(categorise(charges, coverage.rules), coverage, charges)
+    categories = categorise(with_system_counts(charges, coverage.rules))
+    return of_known_encounters(categories, coverage, charges)
 
 
 def covered_charges(coverage: Coverage, ledger: DataFrame | None = None) -> DataFrame:
@@ -133,7 +134,7 @@ def rank_accounts(charges: DataFrame) -> DataFrame:
 
 
 def summarise(detail: DataFrame, rules: Rules, tags: Sequence[str] = ()) -> DataFrame:
-    """Fold netted detail to one row per charge group, with one shuffle and one sort.
+    """Fold netted detail to one row per charge group, with one shuffle.
 
     For each billing system the row has the primary account, the sums over all accounts and the
     procedure codes by falling amount. A group with a null key cannot be billed to anyone and gets
@@ -141,13 +142,10 @@ def summarise(detail: DataFrame, rules: Rules, tags: Sequence[str] = ()) -> Data
 
     The shuffle is on the whole group key, which spreads a hot encounter over its patients and
     days. A single group brings one row per entry of its code lists, however many charges it has.
-    The measures are windows rather than a ``groupBy``, because collecting lists in an aggregate
-    would sort the rows twice more.
     """
     group = [*tags, *GROUP_KEYS]
     by_account = Window.partitionBy(*group).orderBy("billing_system", "account_key")
     same_account = by_account.rangeBetween(Window.currentRow, Window.currentRow)
-    whole_group = by_account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_billable, is_performed = all_present(*GROUP_KEYS), F.expr("quantity != 0")
     candidate = F.struct(account_order())
     code, code_order = F.col("procedure_code"), highest_first("amount")
@@ -156,19 +154,16 @@ def summarise(detail: DataFrame, rules: Rules, tags: Sequence[str] = ()) -> Data
     for prefix, in_system in rules.systems().items():
         billed = in_system & is_billable
         measures |= {
-            f"{prefix}_account_key": F.min(F.when(billed, candidate)).over(whole_group).account_key,
-            f"{prefix}_amount": sum_where("amount", in_system).over(whole_group),
-            f"{prefix}_quantity": sum_where("quantity", in_system).over(whole_group),
-            f"{prefix}_count": sum_where("charge_count", in_system).over(whole_group),
-            f"{prefix}_codes": ordered_list(
-                code, code_order, billed & is_performed, over=whole_group
-            ),
+            f"{prefix}_account_key": F.min(F.when(billed, candidate)).account_key,
+            f"{prefix}_amount": sum_where("amount", in_system),
+            f"{prefix}_quantity": sum_where("quantity", in_system),
+            f"{prefix}_count": sum_where("charge_count", in_system),
+            f"{prefix}_codes": ordered_list(code, code_order, billed & is_performed),
         }
     return (
         detail.withColumn("account_amount", F.sum("amount").over(same_account))
-        .withColumns({**measures, "line": F.row_number().over(by_account)})
-        .where("line = 1")
-        .selectExpr(*group, *measures)
+        .groupBy(group)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
 
 
@@ -184,8 +179,20 @@ def sum_by_system(charges: DataFrame, rules: Rules, keys: Sequence[str]) -> Data
     return charges.groupBy(*keys).agg(*sums)
 
 
-def categorise(charges: DataFrame, rules: Rules, tags: Sequence[str] = ()) -> DataFrame:
-    """Class each encounter of charges or their netted detail. A reversed charge still counts."""
-    keys = [*tags, "encounter_key"]
-    category = charge_category(F.col("pb_count"), F.col("hb_count")).alias("charge_category")
-    return sum_by_system(charges, rules, keys).select(*keys, "pb_count", "hb_count", category)
+def with_system_counts(charges: DataFrame, rules: Rules) -> DataFrame:
+    """Give charges or their netted detail the ``pb_count`` and ``hb_count`` that a summary has."""
+    count = F.col("charge_count")
+    return charges.withColumns(
+        {f"{prefix}_count": F.when(test, count) for prefix, test in rules.systems().items()}
+    )
+
+
+def sum_counts(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``pb_count`` and ``hb_count`` per key, from rows of any finer grain."""
+    return counted.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in ("pb_count", "hb_count")))
+
+
+def categorise(counted: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+    """Class each encounter by the counts of its rows. A reversed charge still counts."""
+    category = charge_category(F.col("pb_count"), F.col("hb_count"))
+    return sum_counts(counted, [*tags, "encounter_key"]).withColumn("charge_category", category)

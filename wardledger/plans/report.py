@@ -22,7 +22,7 @@ from wardledger.functions.measures import add_money
 from wardledger.functions.text import join_strict, remove_token
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import broadcast_if_small
-from wardledger.operators.skew import SLICE, SkewProfile
+from wardledger.operators.skew import NO_SKEW, SLICE, Skew, SkewProfile, hot_groups, is_large
 from wardledger.operators.unions import stack
 from wardledger.operators.windows import totals_over_slices
 from wardledger.plans import layout
@@ -32,7 +32,9 @@ from wardledger.plans.charges import (
     covered_charges,
     net_charges,
     sum_by_system,
+    sum_counts,
     summarise,
+    with_system_counts,
 )
 from wardledger.plans.dimensions import (
     appointment_statuses,
@@ -43,8 +45,10 @@ from wardledger.plans.dimensions import (
 )
 from wardledger.plans.encounters import covered_non_visits, covered_visits, with_status
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope, cover
+from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, open_warehouse
 
+VISITS, NON_VISITS = "visits", "non_visits"
 PROVIDER_ROLES = ("appt", "service", "billing")
 CONTACT_LOOKUP_KEYS = ("encounter_key", "patient_durable_key", "provider_durable_key")
 CHARGE_LOOKUP_KEYS = (
@@ -62,58 +66,61 @@ class Report:
     Every lookup is an inner join unless said otherwise: a miss drops the row and several matches
     multiply it. Besides the report's columns, the assembled rows have ``encounter_key``,
     ``is_visit`` and the coverage's tags.
+
+    ``counted`` holds the charges with ``pb_count`` and ``hb_count`` at the grain that is cheapest
+    to read again: the ledger's while the summary is a lazy plan, and else the stored summary's.
     """
 
     coverage: Coverage
     statuses: DataFrame
     departments: DataFrame
     providers: DataFrame
-    charges: DataFrame
+    counted: DataFrame
     summary: DataFrame
     visits: DataFrame | None
     non_visits: DataFrame | None
+    stored_contacts: DataFrame | None = None
 
     @classmethod
-    def of(cls, coverage: Coverage, itemised: bool = True) -> Report:
-        """The report as one lazy plan over the warehouse.
+    def of(cls, coverage: Coverage, itemised: bool = True, only: str | None = None) -> Report:
+        """The report over the warehouse, or ``only`` its part for ``VISITS`` or ``NON_VISITS``.
 
         Unless it is ``itemised``, its charge rows lack account ids and code lists. Those are the
         costliest columns, and totals of the report need neither.
         """
-        warehouse, tags = coverage.warehouse, coverage.tags
-        charges = covered_charges(coverage)
+        warehouse, rules, tags = coverage.warehouse, coverage.rules, coverage.tags
+        visits = None if only == NON_VISITS else covered_visits(coverage)
+        non_visits = None if only == VISITS else covered_non_visits(coverage)
+        wanted = charges = covered_charges(coverage)
+        if only:
+            keys = (visits if only == VISITS else non_visits).select("encounter_key")
+            wanted = lookup(charges, keys, "encounter_key", "left_semi")
         if itemised:
-            summary = summarise(net_charges(charges, tags), coverage.rules, tags)
+            summary = summarise(net_charges(wanted, tags), rules, tags)
         else:
-            summary = sum_by_system(charges, coverage.rules, [*tags, *GROUP_KEYS])
+            summary = sum_by_system(wanted, rules, [*tags, *GROUP_KEYS])
         return cls(
             coverage,
             statuses=appointment_statuses(warehouse.spark, warehouse),
             departments=labelled_departments(coverage),
             providers=current_providers(warehouse.spark, warehouse),
-            charges=charges,
+            counted=with_system_counts(charges, rules),
             summary=summary,
-            visits=covered_visits(coverage),
-            non_visits=covered_non_visits(coverage),
+            visits=visits,
+            non_visits=non_visits,
         )
 
-    def of_visits(self) -> Report:
-        """The part of the report that stems from booked visits."""
-        return replace(self, non_visits=None)
-
-    def of_non_visits(self) -> Report:
-        """The part of the report that stems from encounters without a visit."""
-        return replace(self, visits=None)
-
     def rows(self) -> DataFrame:
-        """All rows of the report."""
-        return stack([self.appointment_rows(), self.charge_rows()])
+        """All rows of the report. Both kinds draw on one stored copy of any large stage."""
+        report = self._with_stored_summary()
+        if is_large(self.contacts):
+            report = replace(report, stored_contacts=stage(self.contacts, "report-contacts"))
+        return stack([report.appointment_rows(), report.charge_rows()])
 
     def appointment_rows(self) -> DataFrame:
         """A row per contact with a current patient, classed by all the encounter's charges."""
         tags = self.coverage.tags
-        categories = categorise(self.charges, self.coverage.rules, tags)
-        categories = categories.drop("pb_count", "hb_count")
+        categories = categorise(self.counted, tags).drop("pb_count", "hb_count")
         skew = self._contact_skew
         rows = lookup(self.contacts, self.patients, "patient_durable_key", skew=skew)
         rows = lookup(rows, categories, [*tags, "encounter_key"], "left", skew)
@@ -133,7 +140,8 @@ class Report:
         """A row per contact and charge group. Patient and accounts are those of the charges."""
         counters = {name: F.lit(0) for name in layout.COUNTERS}
         labels = [f"{role}_provider" for role in PROVIDER_ROLES]
-        return self._charges_with_contacts().withColumns(
+        joined = self._with_stored_summary()._charges_with_contacts()
+        return joined.withColumns(
             {
                 "record_type": F.lit(layout.CHARGES),
                 "provider_search": join_strict("; ", *labels),
@@ -149,6 +157,8 @@ class Report:
     @cached_property
     def contacts(self) -> DataFrame:
         """Visits and unbooked encounters in one shape, with their provider and department."""
+        if self.stored_contacts is not None:
+            return self.stored_contacts
         rules, area_tags = self.coverage.rules, self.coverage.area_tags
         kinds = []
         if self.visits is not None:
@@ -169,6 +179,13 @@ class Report:
         current = self.coverage.warehouse.current("patients")
         return current.selectExpr("durable_key AS patient_durable_key", "mrn AS patient_mrn")
 
+    def _with_stored_summary(self) -> Report:
+        """Scan a large ledger once: categories, hot keys and counts then come from its summary."""
+        if self.counted is self.summary or not is_large(self.counted):
+            return self
+        summary = stage(self.summary, "report-summary")
+        return replace(self, counted=summary, summary=summary)
+
     def _booked_contacts(self) -> DataFrame:
         classes = self.coverage.warehouse["encounters"].select("encounter_key", "patient_class")
         visits = lookup(self.visits, classes, "encounter_key", skew=self._contact_skew)
@@ -202,7 +219,7 @@ class Report:
         join, and one shuffle by encounter and slice serves both.
         """
         keys = [*self.coverage.tags, "encounter_key"]
-        charged_often = self._charge_skew.hot(keys)
+        charged_often = hot_groups(self.summary, keys, self._charge_skew)
         booked_often = self._contact_skew.hot(keys)
         groups = charged_often.scatter(self._with_parties(self._with_accounts(self.summary)))
         counted = totals_over_slices(
@@ -221,8 +238,7 @@ class Report:
     def _shown_counts(self, wanted: Column) -> DataFrame:
         """The counts of some encounters' shown charges, without the cost of lists and accounts."""
         keys = [*self.coverage.tags, *CHARGE_LOOKUP_KEYS, "service_department_key"]
-        counts = sum_by_system(self.charges.where(wanted), self.coverage.rules, keys)
-        return self._with_parties(counts)
+        return self._with_parties(sum_counts(self.counted.where(wanted), keys))
 
     def _with_accounts(self, groups: DataFrame) -> DataFrame:
         """Add the ids of both primary accounts; null for a placeholder or unknown account."""
@@ -230,9 +246,8 @@ class Report:
             return groups
         accounts = real_accounts(self.coverage.warehouse)
         for prefix in ("pb", "hb"):
-            groups = groups.withColumn("account_key", F.col(f"{prefix}_account_key"))
-            groups = lookup(groups, accounts, "account_key", "left", self._charge_skew)
-            groups = groups.withColumnRenamed("account_id", f"{prefix}_account_id")
+            named = accounts.toDF(f"{prefix}_account_key", f"{prefix}_account_id")
+            groups = lookup(groups, named, f"{prefix}_account_key", "left", self._charge_skew)
         return groups
 
     def _with_parties(self, groups: DataFrame) -> DataFrame:
@@ -250,10 +265,12 @@ class Report:
         return groups.join(broadcast_if_small(department), ["service_department_key", *area_tags])
 
     @cached_property
-    def _charge_skew(self) -> SkewProfile:
-        # Most groups lack one of their two accounts, so null is a hot key of both lookups.
-        account = "account_key"
-        return SkewProfile(self.charges, *CHARGE_LOOKUP_KEYS, account, null_prone=account)
+    def _charge_skew(self) -> Skew:
+        """The hot keys of a stored summary. A lazy one stems from a small ledger and has none."""
+        if self.counted is not self.summary:
+            return NO_SKEW
+        accounts = [name for name in self.summary.columns if name.endswith("_account_key")]
+        return SkewProfile(self.summary, *CHARGE_LOOKUP_KEYS, *accounts)
 
     @cached_property
     def _contact_skew(self) -> SkewProfile:
@@ -267,7 +284,7 @@ class Report:
 def report_rows(
     spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """The whole report in its 51 columns, as a lazy plan that stores nothing."""
+    """The whole report in its 51 columns, without publishing it."""
     return Report.of(cover(spark, source, scope)).rows().selectExpr(layout.REPORT_COLUMNS)
 
 
@@ -285,7 +302,7 @@ def visit_appointment_rows(
     spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The report's ``Appointments`` rows for booked visits."""
-    report = Report.of(cover(spark, source, scope)).of_visits()
+    report = replace(Report.of(cover(spark, source, scope), itemised=False), non_visits=None)
     return report.appointment_rows().selectExpr(layout.VISIT_APPOINTMENT_COLUMNS)
 
 
@@ -293,7 +310,7 @@ def visit_charge_rows(
     spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The report's ``Charges`` rows for booked visits."""
-    report = Report.of(cover(spark, source, scope)).of_visits()
+    report = Report.of(cover(spark, source, scope), only=VISITS)
     return report.charge_rows().selectExpr(layout.VISIT_CHARGE_COLUMNS)
 
 
@@ -301,7 +318,7 @@ def non_visit_appointment_rows(
     spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The report's ``Appointments`` rows for encounters without a visit."""
-    report = Report.of(cover(spark, source, scope)).of_non_visits()
+    report = replace(Report.of(cover(spark, source, scope), itemised=False), visits=None)
     return report.appointment_rows().selectExpr(layout.NON_VISIT_APPOINTMENT_COLUMNS)
 
 
@@ -309,5 +326,5 @@ def non_visit_charge_rows(
     spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The report's ``Charges`` rows for encounters without a visit."""
-    report = Report.of(cover(spark, source, scope)).of_non_visits()
+    report = Report.of(cover(spark, source, scope), only=NON_VISITS)
     return report.charge_rows().selectExpr(layout.NON_VISIT_CHARGE_COLUMNS)
