@@ -76,17 +76,23 @@ def receivables_aging(
 ) -> DataFrame:
     """What each account owes at the end of a day, by the age of the charges that are still unpaid.
 
-    Payments, adjustments and reversals settle the oldest debts first. What remains is therefore
-    the youngest, and no posting has to be matched to another. Undated postings are left out.
+    A credit that names an earlier debt of its account, as a reversal does, is netted against that
+    debt. Other credits, and any excess, settle the oldest debts first, so what remains of them is
+    the youngest. Refunds and reposted charges are new debts. Undated postings are left out.
     """
     ledger = open_warehouse(spark, source)["billing_transactions"]
     age = F.datediff(F.lit(as_of), F.to_date("posted_at"))
-    band = first_match([(age >= days, name) for name, days in reversed(AGE_BANDS.items())])
     is_debt = F.col("amount") > 0
+    item = F.coalesce(F.when(F.col("amount") < 0, F.col("corrects_key")), "transaction_key")
     posted = ledger.where((F.col("account_key") > 0) & (age >= 0))
+    items = (
+        once(posted, "transaction_key", "account_key", "amount", item.alias("item"), "posted_at")
+        .groupBy("account_key", "item")
+        .agg(F.sum("amount").alias("amount"), F.max(F.when(is_debt, age)).alias("age"))
+    )
+    band = first_match([(items.age >= days, name) for name, days in reversed(AGE_BANDS.items())])
     accounts = (
-        once(posted, "transaction_key", "account_key", "amount", "posted_at")
-        .groupBy("account_key")
+        items.groupBy("account_key")
         .agg(
             money_total().alias("balance"),
             *(money_total(where=is_debt & (band == name)).alias(name) for name in AGE_BANDS),
