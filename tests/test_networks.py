@@ -7,10 +7,11 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.support import assert_same_rows, frame, read_table, tuples, write_warehouse
-from wardledger.models.suggestions import missing_procedure_suggestions
+from wardledger.models.suggestions import DOUBT, baskets_with_groups, missing_procedure_suggestions
 from wardledger.networks.procedures import procedure_bundles
 from wardledger.networks.providers import provider_communities, provider_handoff_rank
-from wardledger.operators.graphs import linked_groups, page_rank, tree_roots
+from wardledger.operators.graphs import NotSettledError, linked_groups, page_rank, tree_roots
+from wardledger.sources.warehouse import open_warehouse
 
 
 def is_real(key: int | None) -> bool:
@@ -77,6 +78,24 @@ def test_page_rank_equals_a_loop_on_the_paths_for_large_data(spark, at_scale, we
     assert_same_rows(tuples(page_rank(edges, 6)), looped_page_rank(weights, 6))
 
 
+def contact_warehouse(folder, contacts: list[tuple]) -> str:
+    encounters = [
+        {"encounter_key": n, "patient_durable_key": a, "provider_durable_key": b, "row_count": 1}
+        for n, (a, b) in enumerate(contacts, 1)
+    ]
+    return write_warehouse(folder, {"encounters": encounters})
+
+
+def test_a_pair_and_a_physician_with_assistants_are_teams(spark, tmp_path):
+    pairs = [(1, 2), (3, 4), (5, 6), (10, 11), (10, 12), (10, 13)]
+    contacts = [(100 * pair[1] + n, one) for pair in pairs for n in range(40) for one in pair]
+    folder = contact_warehouse(tmp_path, contacts)
+    teams = {row[0]: row.community_key for row in provider_communities(spark, folder).collect()}
+    assert teams == {provider: pair[0] for pair in pairs for provider in pair}
+    with pytest.raises(NotSettledError):
+        provider_communities(spark, folder, max_steps=1)
+
+
 def test_planted_teams_are_found_despite_a_provider_whom_everyone_sees(spark, tmp_path, at_scale):
     draw, contacts = random.Random(0), []
     teams = [range(first, first + 6) for first in range(10, 90, 10)]
@@ -86,11 +105,7 @@ def test_planted_teams_are_found_despite_a_provider_whom_everyone_sees(spark, tm
         contacts += [(patient, provider) for provider in seen]
     contacts += [(700, provider) for team in teams for provider in team]
     contacts += [(701, 99), (701, 99), (None, 98), (-1, 97), (702, None), (702, -1)]
-    encounters = [
-        {"encounter_key": n, "patient_durable_key": a, "provider_durable_key": b, "row_count": 1}
-        for n, (a, b) in enumerate(contacts, 1)
-    ]
-    found = provider_communities(spark, write_warehouse(tmp_path, {"encounters": encounters}))
+    found = provider_communities(spark, contact_warehouse(tmp_path, contacts))
     rows = {row.provider_durable_key: row for row in found.collect()}
     assert set(rows) == {1, 99, *(provider for team in teams for provider in team)}
     keys = [{rows[provider].community_key for provider in team} for team in teams]
@@ -100,7 +115,9 @@ def test_planted_teams_are_found_despite_a_provider_whom_everyone_sees(spark, tm
 
 
 def test_communities_hold_far_more_shared_patients_than_chance(spark, sample):
-    team = {row[0]: row.community_key for row in provider_communities(spark, sample).collect()}
+    rows = provider_communities(spark, sample).collect()
+    assert all((row.team_patients > 0) == (row.community_size > 1) for row in rows)
+    team = {row[0]: row.community_key for row in rows}
     seen = defaultdict(set)
     for row in read_table(sample, "encounters"):
         if is_real(row["patient_durable_key"]) and row["provider_durable_key"] in team:
@@ -164,6 +181,26 @@ def test_the_missing_member_of_a_bundle_is_suggested_unless_it_was_reversed(spar
     assert row.similar_encounters == 19
 
 
+def test_suggestions_equal_the_means_over_all_of_a_baskets_groups(spark, sample):
+    baskets = baskets_with_groups(open_warehouse(spark, sample)).collect()
+    sizes, counts = Counter(), defaultdict(Counter)
+    for basket in baskets:
+        for group in basket.groups:
+            sizes[group] += 1
+            counts[group].update(basket.codes)
+    expected = {}
+    for basket in baskets:
+        weight = sum((sizes[group] - 1) / (sizes[group] + 1) for group in basket.groups) + DOUBT
+        scores = Counter()
+        for group in basket.groups:
+            scores.update({c: n / (sizes[group] + 1) / weight for c, n in counts[group].items()})
+        for code in set(scores) - {*basket.codes, *basket.withdrawn}:
+            if round(scores[code], 6) >= 0.1:
+                expected[basket.encounter_key, basket.patient_durable_key, code] = scores[code]
+    found = tuples(missing_procedure_suggestions(spark, sample, top=1_000))
+    assert {row[:3]: row[3] for row in found} == pytest.approx(expected, abs=1e-6)
+
+
 def test_suggestions_recover_charges_that_were_held_out(spark, sample, tmp_path):
     charges, codes = distinct_charges(sample), defaultdict(set)
     for row in charges:

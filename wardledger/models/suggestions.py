@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from wardledger.networks.procedures import procedure_baskets
 from wardledger.operators.aggregates import top_few
 from wardledger.operators.joins import lookup
-from wardledger.operators.skew import SkewProfile
+from wardledger.operators.skew import Skew, SkewProfile
 from wardledger.sources.folders import stage
-from wardledger.sources.warehouse import Source, open_warehouse
+from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 SINGLE_CODE_DRAWS = 3
 DOUBLE_CODE_DRAWS = 6
-# A peer group vouches for the codes that at least this share of its members have.
-TYPICAL_SHARE = 0.15
 # The weight of an imagined peer group without any code, which damps scores that rest on little.
 DOUBT = 0.5
+SCORE_DIGITS = 6
+
+_BASKET = ["encounter_key", "patient_durable_key"]
 
 
 def missing_procedure_suggestions(
@@ -24,38 +25,39 @@ def missing_procedure_suggestions(
     """Procedures that were probably performed but not charged, for a coder to check.
 
     Each patient's encounter joins a few peer groups of similar encounters. A procedure that it
-    lacks has as ``score`` its mean share among those peers, and the ``top`` best are suggested.
-    ``similar_encounters`` is the size of the largest peer group that vouches for the procedure.
-    One that was charged and taken back is not suggested.
+    lacks has as ``score`` its mean share among the peers of all these groups, damped where they
+    are small or few. Of those that reach ``min_score``, the ``top`` best are suggested.
+    ``similar_encounters`` is the number of peers in the largest group that has the procedure. One
+    that was charged and taken back is not suggested.
 
     Encounters are compared through their groups and never in pairs, so the work is linear.
     """
-    warehouse = open_warehouse(spark, source)
-    keys = ["encounter_key", "patient_durable_key"]
-    settings = warehouse["encounters"].select("encounter_key", "department_key", "visit_type")
-    skew = SkewProfile(warehouse.charges(), "encounter_key")
-    baskets = lookup(procedure_baskets(warehouse, keys), settings, "encounter_key", skew=skew)
-    baskets = stage(baskets.withColumn("groups", _peer_groups()), "baskets")
-    members = baskets.withColumn("group", F.explode("groups"))
-
-    is_new = "NOT array_contains(codes, vote.code) AND NOT array_contains(withdrawn, vote.code)"
-    candidates = (
-        lookup(members, stage(_typical_codes(members), "typical-codes"), "group")
-        .groupBy(keys)
-        .agg(
-            F.expr("sum((size - 1) / (size + 1)) AS weight"),
-            F.expr(f"flatten(collect_list(filter(votes, vote -> {is_new}))) AS votes"),
-        )
-        .select(*keys, "weight", F.inline("votes"))
-        .groupBy(*keys, F.col("code").alias("suggested_code"))
+    baskets = stage(baskets_with_groups(open_warehouse(spark, source)), "baskets")
+    counts = _code_counts(baskets)
+    skew = SkewProfile(baskets.select(F.explode("groups").alias("group")), "group")
+
+    candidates = _candidates(baskets, counts, min_score - 10**-SCORE_DIGITS, skew)
+    votes = candidates.select(*_BASKET, "weight", "code", F.inline("sizes"))
+    score = F.expr("sum(count / (size + 1))") / (F.max("weight") + DOUBT)
+    scored = (
+        lookup(votes, counts, ["group", "code"], skew=skew)
+        .groupBy(*_BASKET, F.col("code").alias("suggested_code"))
         .agg(
-            F.round(F.sum("share") / (F.max("weight") + DOUBT), 6).alias("score"),
-            F.max("peers").alias("similar_encounters"),
+            F.round(score, SCORE_DIGITS).alias("score"),
+            (F.max("size") - 1).alias("similar_encounters"),
         )
         .where(F.col("score") >= min_score)
     )
     order = [F.desc("score"), F.col("suggested_code")]
-    return top_few(candidates, keys, order, top, "suggestion_rank")
+    return top_few(scored, _BASKET, order, top, "suggestion_rank")
+
+
+def baskets_with_groups(warehouse: Warehouse) -> DataFrame:
+    """The procedures of each patient's encounter, with the peer ``groups`` that it joins."""
+    settings = warehouse["encounters"].select("encounter_key", "department_key", "visit_type")
+    skew = SkewProfile(warehouse.charges(), "encounter_key")
+    baskets = lookup(procedure_baskets(warehouse, _BASKET), settings, "encounter_key", skew=skew)
+    return baskets.withColumn("groups", _peer_groups())
 
 
 def _peer_groups() -> Column:
@@ -75,21 +77,54 @@ def _peer_groups() -> Column:
     return F.array_distinct(F.array([F.expr(f"xxhash64({trait})") for trait in traits]))
 
 
-def _typical_codes(members: DataFrame) -> DataFrame:
-    """Each group of several baskets with its ``size`` and its typical codes as ``votes``."""
-    # Every basket also counts for the null code, which gives the group's size in the same pass.
-    counts = members.selectExpr("group", "explode(array_append(codes, NULL)) AS code")
-    vote = "named_struct('code', held.code, 'share', held.count / (size + 1), 'peers', size - 1)"
-    return (
-        counts.groupBy("group", "code")
-        .count()
-        .groupBy("group")
+def _code_counts(baskets: DataFrame) -> DataFrame:
+    """How many of a ``group``'s baskets have each ``code``. All of them have the null code."""
+    members = baskets.selectExpr("codes", "explode(groups) AS group")
+    held = members.selectExpr("group", "explode(array_append(codes, NULL)) AS code")
+    return stage(held.groupBy("group", "code").count(), "code-counts")
+
+
+def _candidates(baskets: DataFrame, counts: DataFrame, least: float, skew: Skew) -> DataFrame:
+    """Each basket with every new ``code`` that could score ``least``, and its groups' ``sizes``.
+
+    A mean reaches a bound only if one of its terms does, so such a code is *typical* of one of the
+    groups. Any other group gives it no more than its commonest other code. Neither test loses a
+    suggestion, and together they leave few codes to be looked up in all groups.
+    """
+    is_typical = f"held.count >= {least} * (size - 1)"
+    groups = (
+        counts.groupBy("group")
         .agg(
             F.max("count").alias("size"),
             F.expr("collect_list(struct(code, count)) FILTER (WHERE code IS NOT NULL) AS counts"),
         )
         .where("size > 1")
-        .withColumn("votes", F.expr(f"transform(counts, held -> {vote})"))
-        .withColumn("votes", F.expr(f"filter(votes, vote -> vote.share >= {TYPICAL_SHARE})"))
-        .drop("counts")
+        .selectExpr(
+            "group",
+            "size",
+            f"filter(counts, held -> {is_typical}) AS typical",
+            f"coalesce(array_max(filter(counts, held -> NOT {is_typical}).count), 0) AS others",
+        )
+    )
+    is_new = "NOT array_contains(codes, held.code) AND NOT array_contains(withdrawn, held.code)"
+    lead = "named_struct('code', held.code, 'lead', (held.count - others) / (size + 1))"
+    leads = f"transform(filter(typical, held -> {is_new}), held -> {lead})"
+    most = "aggregate(leads, base, (total, one) -> total + if(one.code = code, one.lead, 0))"
+    return (
+        lookup(baskets.withColumn("group", F.explode("groups")), groups, "group", skew=skew)
+        .groupBy(_BASKET)
+        .agg(
+            F.expr("sum((size - 1) / (size + 1)) AS weight"),
+            F.expr("sum(others / (size + 1)) AS base"),
+            F.expr(f"flatten(collect_list({leads})) AS leads"),
+            F.expr("collect_list(struct(group, size)) AS sizes"),
+        )
+        .selectExpr(
+            *_BASKET,
+            "weight",
+            "sizes",
+            f"""explode(filter(
+                array_distinct(leads.code), code -> {most} >= {least} * (weight + {DOUBT})
+            )) AS code""",
+        )
     )

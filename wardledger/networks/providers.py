@@ -34,25 +34,26 @@ def provider_handoff_rank(spark: SparkSession, source: Source, steps: int = 20)
     return page_rank(handoffs, steps).toDF(PROVIDER, "handoffs_in", "handoffs_out", "score")
 
 
-def provider_communities(spark: SparkSession, source: Source, max_steps: int = 7) -> DataFrame:
+def provider_communities(spark: SparkSession, source: Source, max_steps: int = 200) -> DataFrame:
     """Informal care teams: providers who share many patients with each other and few with others.
 
     One row per provider. ``community_key`` is the team's lowest provider key. Of the provider's
     ``patient_count``, ``shared_patients`` also saw another provider and ``team_patients`` another
     member of the team; ``team_share`` is the quotient of these two. A provider who shares no
-    patient is a team of one.
+    patient is a team of one. The job fails if the teams have not settled after ``max_steps``.
     """
     encounters = patient_encounters(open_warehouse(spark, source)).where(F.col(PROVIDER) > 0)
     skew = SkewProfile(encounters, PATIENT, PROVIDER)
     seen = encounters.select(PROVIDER, PATIENT).distinct()
     seen = stage(with_group_totals(seen, PATIENT, {"providers": F.count("*")}, skew), "panels")
-    labels = communities(seen.where("providers > 1").drop("providers"), max_steps)
-    labels = labels.toDF(PROVIDER, "team")
+    labels = communities(seen.where("providers > 1"), max_steps)
+    labels = stage(labels.toDF(PROVIDER, "team"), "teams")
 
     in_teams = lookup(seen, labels, PROVIDER, "left", skew)
+    in_teams = in_teams.withColumn("team", F.coalesce("team", PROVIDER))
     per_provider = (
         with_group_totals(in_teams, [PATIENT, "team"], {"team_providers": F.count("*")}, skew)
-        .groupBy(PROVIDER, F.coalesce("team", PROVIDER).alias("team"))
+        .groupBy(PROVIDER, "team")
         .agg(
             F.count("*").alias("patient_count"),
             F.count_if(F.col("providers") > 1).alias("shared_patients"),

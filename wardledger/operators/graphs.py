@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import or_zero
-from wardledger.operators.aggregates import top_one
+from wardledger.operators.aggregates import top_few
 from wardledger.operators.joins import lookup
 from wardledger.operators.skew import SkewProfile
 from wardledger.operators.unions import stack
@@ -16,11 +16,16 @@ from wardledger.operators.windows import with_group_totals
 from wardledger.sources.folders import stage
 
 RANK_STEPS_PER_STAGE = 5
-SETTLED_SHARE = 0.02
+# A move must gain more than the rounding of a sum could feign.
+LEAST_GAIN = 1e-6
 
 _SINKS = 0
 
 
+class NotSettledError(RuntimeError):
+    """An iteration reached its last step while its result was still changing."""
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Group the nodes of a two-column table of links that are connected over any number of them.
 
@@ -140,39 +145,69 @@ def _flows(edges: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
 
 
 def communities(holdings: DataFrame, max_steps: int) -> DataFrame:
-    """Split the members of distinct ``(member, token)`` rows into groups that share many tokens.
+    """Group the members of distinct ``(member, token, holders)`` rows that share many tokens.
+
+    ``holders`` is the token's number of rows, at least two. Returns ``member`` and ``label`` for
+    the members of groups of two or more, each of which is connected by shared tokens.
 
-    Returns ``member`` and ``label``. This is label propagation with a modularity penalty (Barber
-    and Clark, 2009), run through the tokens so that members are never paired: each token backs its
-    most common label with the number of *other* holders that carry it, and each member takes the
-    label whose backing most exceeds chance. It ends when hardly any member moves.
+    This is label propagation with a modularity penalty (Barber and Clark, 2009), run through the
+    tokens so that members are never paired. A member moves only to a strictly better label. The
+    loop ends when none can, and raises ``NotSettledError`` if that takes over ``max_steps``.
     """
-    holdings = holdings.toDF("member", "token")
+    holdings = holdings.toDF("member", "token", "holders")
     skew = SkewProfile(holdings, "member", "token")
     labels = holdings.groupBy("member").agg(F.count("*").alias("degree"))
     labels = stage(labels.withColumn("label", F.col("member")), "community-labels")
-    members, total = labels.agg(F.count("*"), F.sum("degree")).first()
-    for step in range(max_steps if members else 0):
-        weighed = with_group_totals(labels, "label", {"volume": F.sum("degree")})
-        held = lookup(holdings, weighed, "member", skew=skew)
-        # Ties are drawn anew for every token and step, which lets equally small groups merge.
-        backed = top_one(
-            held.groupBy("token", "label", "volume").count(),
-            "token",
-            [F.negative("count"), F.xxhash64(F.lit(step), "token", "label")],
-        ).toDF("token", "offered", "offered_volume", "holders")
-        own_vote = (F.col("offered") == F.col("label")).cast("int")
-        offers = (
-            lookup(held, backed, "token", skew=skew)
-            .groupBy("member", "degree", "label", "offered", "offered_volume")
-            .agg(F.sum(F.col("holders") - own_vote).alias("backing"))
-        )
-        by_chance = F.col("degree") * (F.col("offered_volume") / total)
-        chosen = top_one(offers, "member", [by_chance - F.col("backing"), F.col("offered")])
-        labels = stage(
-            chosen.selectExpr("member", "degree", "offered AS label", "offered != label AS moved"),
-            "community-labels",
-        )
-        if labels.where("moved").count() <= members * SETTLED_SHARE:
-            break
-    return labels.select("member", "label")
+    total = labels.agg(F.sum("degree")).first()[0] or 1
+    for step in range(max_steps):
+        wishes = stage(_better_labels(holdings, labels, total, skew, step), "community-labels")
+        if wishes.where(F.isnotnull("better")).isEmpty():
+            return _connected_parts(lookup(holdings, labels, "member", skew=skew), skew)
+        # If all moved at once, two sides could swap labels for ever. So a move must lead down a
+        # random order of the labels, or else win a draw.
+        may_move = f"""better IS NOT NULL AND (
+            xxhash64({step}, better) < xxhash64({step}, label) OR pmod(hash({step}, member), 3) = 0
+        )"""
+        labels = wishes.selectExpr("member", "degree", f"if({may_move}, better, label) AS label")
+    raise NotSettledError(f"members were still changing groups after {max_steps} steps")
+
+
+def _better_labels(
+    holdings: DataFrame, labels: DataFrame, total: int, skew: SkewProfile, step: int
+) -> DataFrame:
+    """The labels with a ``better`` one for each member that would raise modularity by moving.
+
+    Each token offers its two commonest labels, so at least one besides a member's own. A label's
+    backing is its share of the token's other holders, summed over the member's tokens.
+    """
+    weighed = with_group_totals(labels, "label", {"volume": F.sum("degree")})
+    held = lookup(holdings, weighed, "member", skew=skew)
+    counts = held.groupBy("token", "label", "volume").count()
+    order = [F.desc("count"), F.xxhash64(F.lit(step), "token", "label")]
+    offers = top_few(counts, "token", order, 2, "place").groupBy("token")
+    offers = offers.agg(F.collect_list(F.struct("label", "volume", "count")).alias("offers"))
+    held = with_group_totals(held, ["token", "label"], {"alike": F.count("*")}, skew)
+    choices = lookup(held, offers, "token", skew=skew).selectExpr(
+        "member",
+        "degree",
+        "label",
+        "holders",
+        """inline(array_append(
+            filter(offers, offer -> offer.label != label),
+            named_struct('label', label, 'volume', volume - degree, 'count', alike - 1)
+        )) AS (choice, others_volume, backers)""",
+    )
+    gain = f"sum(backers / (holders - 1)) - degree * (others_volume / {total})"
+    return (
+        choices.groupBy("member", "degree", "label", "choice", "others_volume")
+        .agg(F.expr(f"{gain} + if(choice = label, {LEAST_GAIN}, 0) AS gain"))
+        .groupBy("member", "degree", "label")
+        .agg(F.expr("nullif(max_by(choice, struct(round(gain, 9), -choice)), label) AS better"))
+    )
+
+
+def _connected_parts(held: DataFrame, skew: SkewProfile) -> DataFrame:
+    """Relabel members by what still connects them, since those who did may have moved on."""
+    linked = with_group_totals(held, ["token", "label"], {"first": F.min("member")}, skew)
+    groups = linked_groups(linked.select("member", "first"))
+    return groups.selectExpr("member", "group_key AS label")
