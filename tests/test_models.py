@@ -9,10 +9,13 @@ import pytest
 
 from tests.messy import calendar, key_of, messy_tables
 from tests.support import assert_same_rows, run_sql, tuples, write_warehouse
+from wardledger.models.collections import collections_forecast
 from wardledger.models.encounter_charges import encounter_amount_model, hospital_charge_model
+from wardledger.models.learning import ConvergenceWarning
 from wardledger.models.no_shows import no_show_model
 from wardledger.models.peer_groups import provider_billing_clusters
 from wardledger.models.volumes import department_volume_forecast
+from wardledger.sources.warehouse import open_warehouse
 
 CUTOFF = date(2019, 3, 1)
 SHARES = ["hospital_share", "away_share", "supervised_share"]
@@ -147,3 +150,28 @@ def test_billing_shares_count_each_transaction_once_and_null_as_no(spark, messy)
     rows = tuples(provider_billing_clusters(spark, messy))
     assert_same_rows([row[:-1] for row in rows], tuples(run_sql(messy, exact)))
     assert {row[-1] for row in rows} <= {0, 1, 2, 3, 4}
+
+
+@pytest.mark.parametrize("model", [no_show_model, provider_billing_clusters])
+def test_a_solver_warns_when_it_is_stopped_early(spark, sample, model):
+    with pytest.warns(ConvergenceWarning):
+        model(spark, sample, max_iterations=1)
+
+
+def test_collections_are_forecast_from_the_history_alone(spark, sample):
+    outcomes = """
+        SELECT account_key, sum(amount) FILTER (posted_at < '2019-04-01') AS balance,
+               -coalesce(sum(amount) FILTER (transaction_type = 'Payment'
+                   AND posted_at >= '2019-04-01' AND posted_at < '2019-05-01'), 0)
+        FROM (SELECT DISTINCT * FROM billing_transactions)
+        WHERE account_key > 0 GROUP BY 1 HAVING balance > 0"""
+    forecast = collections_forecast(spark, sample)
+    assert_same_rows(tuples(forecast.drop("expected_amount")), tuples(run_sql(sample, outcomes)))
+    rows = forecast.toPandas().astype(float)
+    assert rows.expected_amount.sum() == pytest.approx(rows.paid_amount.sum(), rel=0.15)
+    assert area_under_curve(rows.paid_amount > 0, rows.expected_amount / rows.balance) > 0.84
+
+    warehouse = open_warehouse(spark, sample)
+    history = warehouse["billing_transactions"].where("posted_at < '2019-04-01'")
+    blind = collections_forecast(spark, warehouse.with_tables(billing_transactions=history))
+    assert sorted(tuples(blind.drop("paid_amount"))) == sorted(tuples(forecast.drop("paid_amount")))

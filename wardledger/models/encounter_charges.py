@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import money_sum, or_zero
-from wardledger.models.learning import DEFAULT_CUTOFF, with_probability, with_typical_amount
+from wardledger.models.learning import (
+    DEFAULT_CUTOFF,
+    MAX_ITERATIONS,
+    with_probability,
+    with_typical_amount,
+)
 from wardledger.operators.aggregates import once
 from wardledger.operators.joins import flag_known, lookup
 from wardledger.operators.skew import NO_SKEW
@@ -19,7 +24,10 @@ TRAITS = ("encounter_type", "patient_class", "visit_type", "department")
 
 
 def hospital_charge_model(
-    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = DEFAULT_CUTOFF,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn which encounters carry a hospital charge, and score those from ``cutoff`` on.
 
@@ -35,9 +43,8 @@ def hospital_charge_model(
         NO_SKEW,
     )
     examples = stage(flagged.withColumn("has_hb", F.col("has_hb").cast("int")), "hb-examples")
-    scored = with_probability(
-        examples.where("is_past"), examples.where("NOT is_past"), "has_hb", list(TRAITS)
-    )
+    past, coming = examples.where("is_past"), examples.where("NOT is_past")
+    scored = with_probability(past, coming, "has_hb", list(TRAITS), max_iterations)
     return scored.select("encounter_key", "has_hb", "score")
 
 

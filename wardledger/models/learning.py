@@ -1,6 +1,7 @@
 """The learners that the models share."""
 
 import json
+import warnings
 from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
@@ -18,17 +19,33 @@ from wardledger.sources.folders import stage
 # Models learn from the days before this one and predict it and the days after.
 DEFAULT_CUTOFF = date(2019, 3, 1)
 
+MAX_ITERATIONS = 200
 HASHED_FEATURES = 2**13
 # A normal prior on each coefficient, with variance 1 divided by this.
 PRIOR_PRECISION = 2.0
 # Amounts are counted in buckets that are 1% wide.
 BUCKETS_PER_LOG_UNIT = 100
-# A group needs this many examples for its own median to weigh as much as its parent's.
+# A group needs this many examples for its own value to weigh as much as its parent's.
 PARENT_WEIGHT = 8
 
 
+class ConvergenceWarning(UserWarning):
+    """A solver was stopped at its bound, so its model may be poorer than the data allow."""
+
+
+def warn_if_unconverged(model: str, iterations: int, max_iterations: int) -> None:
+    """Warn if a solver used all the iterations that it was allowed."""
+    if iterations >= max_iterations:
+        message = f"the model of {model} had not converged after {max_iterations} iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
+
+
 def with_probability(
-    training: DataFrame, scoring: DataFrame, label: str, features: Sequence[str]
+    training: DataFrame,
+    scoring: DataFrame,
+    label: str,
+    features: Sequence[str],
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Add ``score``, the chance of ``label`` 1 by a logistic regression, to the scoring rows.
 
@@ -46,9 +63,10 @@ def with_probability(
         weightCol="count",
         regParam=PRIOR_PRECISION / (examples + 2),
         standardization=False,
-        maxIter=20,
+        maxIter=max_iterations,
         tol=1e-4,
     ).fit(hasher.transform(stack([cells, both_classes])))
+    warn_if_unconverged(label, model.summary.totalIterations, max_iterations)
     return hasher.transform(scoring).select(*scoring.columns, _probability(model).alias("score"))
 
 
@@ -61,37 +79,52 @@ def with_typical_amount(
     median of the narrower group, the further the more examples that group has. Medians minimise
     the absolute error and are indifferent to extreme totals.
     """
-    levels = [_group_id(hierarchy[:depth]) for depth in range(len(hierarchy) + 1)]
     bucket = F.round(F.log1p(F.greatest(amount, F.lit(0))) * BUCKETS_PER_LOG_UNIT)
     histogram = (
         training.groupBy(*hierarchy, bucket.alias("bucket"))
         .count()
-        .withColumn("group", F.explode(F.array(levels)))
+        .withColumn("group", F.explode(F.array(_levels(hierarchy))))
         .groupBy("group", "bucket")
         .agg(F.sum("count").alias("count"))
     )
     middles = histogram_quantiles(
         histogram, "group", "bucket", "count", {"middle": Fraction(1, 2)}, F.sum("count").alias("n")
     )
-    medians = stage(
-        middles.select(
-            "group",
-            F.expm1(F.col("middle") / BUCKETS_PER_LOG_UNIT).alias("median"),
-            (F.col("n") / (F.col("n") + PARENT_WEIGHT)).alias("trust"),
-        ),
-        "group-medians",
-    )
+    median = F.expm1(F.col("middle") / BUCKETS_PER_LOG_UNIT).alias("own")
+    return _with_shrunken(scoring, middles.select("group", median, "n"), hierarchy, estimate)
+
 
+def with_mean(
+    training: DataFrame, scoring: DataFrame, value: str, hierarchy: Sequence[str], estimate: str
+) -> DataFrame:
+    """``with_typical_amount`` by means, for estimates that must add up to the true total."""
+    groups = training.withColumn("group", F.explode(F.array(_levels(hierarchy)))).groupBy("group")
+    # Decimals add up alike in any order, so the same examples give the very same estimates.
+    mean = F.avg(F.col(value).cast("decimal(28,8)")).cast("double")
+    means = groups.agg(mean.alias("own"), F.count("*").alias("n"))
+    return _with_shrunken(scoring, means, hierarchy, estimate)
+
+
+def _with_shrunken(
+    scoring: DataFrame, groups: DataFrame, hierarchy: Sequence[str], estimate: str
+) -> DataFrame:
+    """Descend the hierarchy, moving towards each group's ``own`` value as far as ``n`` allows."""
+    trust = (F.col("n") / (F.col("n") + PARENT_WEIGHT)).alias("trust")
+    groups, levels = stage(groups.select("group", "own", trust), "group-values"), _levels(hierarchy)
     kinds = scoring.select(*hierarchy).distinct().withColumn(estimate, F.lit(None).cast("double"))
-    moved = F.col(estimate) + F.col("trust") * (F.col("median") - F.col(estimate))
+    moved = F.col(estimate) + F.col("trust") * (F.col("own") - F.col(estimate))
     for level in levels:
-        kinds = kinds.join(medians, level == F.col("group"), "left")
-        kinds = kinds.select(*hierarchy, F.coalesce(moved, "median", estimate).alias(estimate))
+        kinds = kinds.join(groups, level == F.col("group"), "left")
+        kinds = kinds.select(*hierarchy, F.coalesce(moved, "own", estimate).alias(estimate))
     estimates = stage(kinds.select(levels[-1].alias("group"), estimate), "estimates")
     estimated = lookup(scoring.withColumn("group", levels[-1]), estimates, "group")
     return estimated.drop("group").fillna({estimate: 0.0})
 
 
+def _levels(hierarchy: Sequence[str]) -> list[Column]:
+    return [_group_id(hierarchy[:depth]) for depth in range(len(hierarchy) + 1)]
+
+
 def _probability(model: LogisticRegressionModel) -> Column:
     """The model as an expression over sparse ``features``.
 

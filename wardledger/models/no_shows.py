@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import or_zero
-from wardledger.models.learning import DEFAULT_CUTOFF, with_probability
+from wardledger.models.learning import DEFAULT_CUTOFF, MAX_ITERATIONS, with_probability
 from wardledger.operators.aggregates import once
 from wardledger.operators.joins import lookup
 from wardledger.plans.encounters import having_status
@@ -25,7 +25,12 @@ BOOKING_FEATURES = (
 HISTORY_FEATURES = ("times_missed", "times_attended")
 
 
-def no_show_model(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def no_show_model(
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = DEFAULT_CUTOFF,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Learn no-shows from the visits before ``cutoff``, and score the visits from then on.
 
     The features are what is known at booking, and how often the patient came or stayed away before
@@ -69,6 +74,7 @@ def no_show_model(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CU
         examples.where("NOT is_past"),
         "no_show",
         [*BOOKING_FEATURES, *HISTORY_FEATURES],
+        max_iterations,
     )
     return scored.select("visit_key", "no_show", "score")
 

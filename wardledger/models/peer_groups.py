@@ -5,13 +5,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.models.learning import MAX_ITERATIONS, warn_if_unconverged
 from wardledger.operators.aggregates import once
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, open_warehouse
 
 
 def provider_billing_clusters(
-    spark: SparkSession, source: Source, clusters: int = 5, min_charges: int = 10
+    spark: SparkSession,
+    source: Source,
+    clusters: int = 5,
+    min_charges: int = 10,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Sort service providers into peer groups by how their work is billed, with k-means.
 
@@ -39,5 +44,7 @@ def provider_billing_clusters(
     if shares.isEmpty():
         return shares.withColumn("cluster_id", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*traits)))
-    model = KMeans(k=clusters, seed=0, maxIter=50, predictionCol="cluster_id").fit(points)
+    solver = KMeans(k=clusters, seed=0, maxIter=max_iterations, predictionCol="cluster_id")
+    model = solver.fit(points)
+    warn_if_unconverged("peer groups", model.summary.numIter, max_iterations)
     return model.transform(points).drop("features")
