@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
@@ -49,6 +50,18 @@ def write_warehouse(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> st
     return str(folder)
 
 
+def ledger_rows(columns: str, *rows: tuple) -> list[dict]:
+    """Postings with the keys 1, 2, ... that are like charges but for the given leading columns."""
+    references = [name for name in TABLES["billing_transactions"].names[1:-1] if "key" in name]
+    usual = dict.fromkeys([*references, "quantity"], 1)
+    usual |= {"transaction_type": "Charge", "billing_system": "Professional"}
+    postings = [usual | dict(zip(columns.split(), row)) for row in rows]
+    for key, posting in enumerate(postings, 1):
+        amount = posting["amount"]
+        posting |= {"transaction_key": key, "amount": None if amount is None else Decimal(amount)}
+    return postings
+
+
 def read_table(folder: str, name: str) -> list[dict]:
     """The rows of a warehouse table."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

@@ -15,7 +15,7 @@ NEITHER_SYSTEM = "0 - Neither HB nor PB"
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first case whose condition holds. A null condition does not hold."""
-    first, *others = cases
+    first, *others = list(cases) or [(F.lit(False), default)]
     return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(default)
 
 

@@ -1,5 +1,6 @@
 """Column expressions for labels and category text."""
 
+import hashlib
 import re
 from string import ascii_lowercase, ascii_uppercase
 
@@ -59,3 +60,11 @@ def fold_case(text: Column | str) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.upper(trimmed)).otherwise(
         F.translate(trimmed, ascii_lowercase, ascii_uppercase)
     )
+
+
+def hmac_sha256(secret: str, text: Column) -> Column:
+    """The keyed hash of a text (RFC 2104), both taken as UTF-8, in lower-case hexadecimal."""
+    key, block = secret.encode(), hashlib.sha256().block_size
+    key = (hashlib.sha256(key).digest() if len(key) > block else key).ljust(block, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)
