@@ -107,7 +107,7 @@ def test_rows_reach_the_same_tasks_again_after_their_shuffle_output_is_lost(
 
 
 @pytest.mark.parametrize("words, most_let_through", [(2**20, 510), (4, 20_001)])
-def test_sifting_loses_no_match_however_full_its_filter(spark, monkeypatch, words, most_let_through):
+def test_even_a_full_filter_loses_no_match(spark, monkeypatch, words, most_let_through):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
     rows = spark.range(-1, 20_000).selectExpr("nullif(id, -1) AS key")
     wanted = spark.range(0, 20_000, 40).toDF("key")

@@ -12,9 +12,10 @@ from tests.messy import AWKWARD_TEXTS, MISSING_DAY, key_of
 from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
 from wardledger.plans.dimensions import places_of_service, service_departments
 from wardledger.sources import batch_tables
-from wardledger.sources.batch_tables import AppendTable, KeyedTable
+from wardledger.sources.batch_tables import AppendTable, GroupedTable, KeyedTable
 from wardledger.sources.calendar import KeyWindow, key_window
-from wardledger.sources.folders import shared_folder, stage
+from wardledger.sources.folders import exists, scratch_folder, scratch_scope, shared_folder, stage
+from wardledger.sources.key_ranges import MAX_RANGES, KeyRanges
 from wardledger.sources.schemas import LONG, TEXT, schema_of
 from wardledger.sources.sinks import read_text, write_text
 from wardledger.sources.warehouse import MissingColumnError, Warehouse, open_warehouse
@@ -132,14 +133,65 @@ def test_a_deletion_outlives_compaction_and_beats_an_older_version(spark, tmp_pa
     assert tuples(table.read()) == [(2, 5)]
 
 
-def test_many_batches_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 3)
-    table = AppendTable(spark, str(tmp_path), PAIRS)
-    for batch in range(6):
-        table.append(table.next_batch(), frame(spark, PAIRS, [(batch, "a")]))
-    assert_same_rows(tuples(table.read()), [(batch, "a") for batch in range(6)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-    assert table.read(through=1).count() == 2
+def test_only_recent_parts_are_merged_and_superseded_ones_retire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "PARTS_PER_MERGE", 2)
+    monkeypatch.setattr(batch_tables, "TOP_LEVEL", 2)
+    AppendTable(spark, str(tmp_path), PAIRS).append(1, frame(spark, PAIRS, [(1, "a")]))
+    table = AppendTable(spark, str(tmp_path), PAIRS, "key")
+
+    def add(batches: range) -> set[str]:
+        for batch in batches:
+            table.append(table.next_batch(), frame(spark, PAIRS, [(batch, "a")]))
+        return set(table.read().inputFiles())
+
+    oldest = {file for file in add(range(2, 6)) if "level-2" in file}
+    live = add(range(6, 14))
+    assert oldest and oldest < live and len({Path(file).parent for file in live}) == 4
+    assert_same_rows(tuples(table.read()), [(batch, "a") for batch in range(1, 14)])
+    assert table.has_batch(2) and table.read(through=12).count() == 12
+    with pytest.raises(ValueError, match="merged away"):
+        table.read(through=2)
+    # What is left are the inputs of the last merge, and the part that another run wrote.
+    left = [int(Path(folder).name.split("-")[1]) for folder in table.superseded_folders()]
+    assert left == [1, 10, 11, 12, 12] and len(list(tmp_path.iterdir())) == 4 + len(left)
+
+
+def test_a_late_key_does_not_make_a_batch_read_the_parts_between(spark, at_scale, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "100% ü"), PAIRS, "key")
+    for batch in range(4):
+        table.append(batch, frame(spark, PAIRS, [(100 * batch + n, "a") for n in range(100)]))
+    keys = frame(spark, "key long", [(7,), (398,), (399,), (400,), (None,)])
+    assert table.matching(keys).count() == 3
+    for file in tmp_path.glob("*/batch-*[12]/*.parquet"):
+        # Deliberately corrupted, so that opening the file would fail the test.
+        file.write_text("not Parquet")
+    assert sorted(tuples(table.matching(keys))) == [(7, "a"), (398, "a"), (399, "a")]
+
+
+@pytest.mark.parametrize("keys", [[], [-(2**63), 0, 2**63 - 1], [n**3 for n in range(-300, 300)]])
+def test_a_bounded_number_of_ranges_covers_any_keys(spark, keys):
+    rows = frame(spark, "key long", [(key,) for key in [*keys, None]])
+    covering = KeyRanges.covering(rows, "key")
+    assert len(covering.ranges) <= MAX_RANGES
+    assert rows.where(covering.contains("key")).count() == len(keys)
+
+
+def test_a_grouped_table_replaces_and_withdraws_whole_groups(spark, tmp_path):
+    table = GroupedTable(spark, str(tmp_path), PAIRS, "key")
+    first = [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
+    batches = [([1, 2, 3], first), ([1], [(1, "e")] * 2), ([2], [])]
+    for batch, (keys, rows) in enumerate(batches):
+        table.replace(batch, frame(spark, "key long", zip(keys)), frame(spark, PAIRS, rows))
+    for _ in range(2):
+        assert_same_rows(tuples(table.read()), [(1, "e"), (1, "e"), (3, "d")])
+        table.compact()
+
+
+def test_a_scratch_scope_removes_only_the_folders_made_within_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope(spark):
+        within = scratch_folder(spark, "within")
+    assert exists(spark, before) and not exists(spark, within)
 
 
 def test_a_batch_cannot_be_slipped_in_before_a_later_one(spark, tmp_path):

@@ -7,20 +7,24 @@ from pathlib import Path
 
 import pytest
 
-from tests.messy import calendar, key_of
+from tests.messy import calendar, key_of, messy_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     fail_on_call,
     read_table,
+    run_sql,
     tuples,
     write_table,
     write_warehouse,
 )
+from wardledger.crosscheck import statement
+from wardledger.jobs.stored_visits import StoredVisits
 from wardledger.sources.warehouse import MissingColumnError, open_warehouse
 from wardledger.streaming.aggregates import DailyChargeTotals, EncounterCategories, ReversalAlerts
 from wardledger.streaming.billing import LedgerIngest, LiveChargeSummary
 from wardledger.streaming.feeds import Feed, replay
+from wardledger.streaming.report import LiveReport
 from wardledger.streaming.visits import ClosureChargeMatches, OpenEncounters
 
 JOBS = {
@@ -79,6 +83,52 @@ def test_open_encounters_resume_between_storing_visits_and_counts(
     assert_matches_sql(resumed, messy, "stream_open_encounters")
 
 
+def test_charges_that_come_before_their_encounter_reach_the_summary_later(spark, messy, tmp_path):
+    tables, feed = messy_tables(), "billing_transactions"
+    incomplete = tables | {"encounters": tables["encounters"][::2]}
+    warehouse = write_warehouse(tmp_path / "source", incomplete)
+    job = LiveChargeSummary(spark, warehouse, str(tmp_path / "output"))
+    early = job.catch_up(deliver(tmp_path, feed, tables[feed]))
+    shown_at_first = assert_matches_sql(early, warehouse, "charge_summary")
+    write_table(Path(warehouse, "encounters.parquet"), "encounters", tables["encounters"])
+    late = job.catch_up(deliver(tmp_path, feed, []))
+    assert assert_matches_sql(late, messy, "charge_summary") > shown_at_first
+
+
+def report_with_merged_visits(folder: Path, tables: dict) -> list[tuple]:
+    merged = run_sql(write_warehouse(folder, tables), statement("visits_merge_updates"))
+    warehouse = write_warehouse(folder, tables | {"visits": merged.to_pylist()})
+    return tuples(run_sql(warehouse, statement("report_rows")))
+
+
+def test_the_live_report_is_right_after_every_batch_and_a_stop(spark, messy, tmp_path, monkeypatch):
+    tables, output = messy_tables(), str(tmp_path / "output")
+    applied = {name: [] for name in LiveReport.feed_tables}
+    # Half of the encounters come after their charges, and newer updates before older ones.
+    for half in (1, 0):
+        feeds = [deliver(tmp_path, name, tables[name][half::2]) for name in applied]
+        applied = {name: rows + tables[name][half::2] for name, rows in applied.items()}
+        if half == 0:
+            with fail_on_call(monkeypatch, StoredVisits, "of_encounters"):
+                LiveReport(spark, messy, output).catch_up(*feeds)
+        report = LiveReport(spark, messy, output).catch_up(*feeds).drop("encounter_key")
+        expected = report_with_merged_visits(tmp_path / "expected", tables | applied)
+        assert_same_rows(tuples(report), expected)
+
+
+def test_a_first_visit_withdraws_the_rows_that_losing_it_brings_back(spark, messy, tmp_path):
+    tables = messy_tables() | {"visit_updates": []}
+    job = LiveReport(spark, messy, str(tmp_path / "output"))
+    feeds = [deliver(tmp_path, name, tables[name]) for name in job.feed_tables]
+    before = tuples(job.catch_up(*feeds))
+    unbooked = job.table.read().where("appointment_status IS NULL").first().encounter_key
+    update = {"update_key": 1, "visit_key": -99, "operation": "upsert", "encounter_key": unbooked}
+    deliver(tmp_path, "visit_updates", [update])
+    assert_same_rows(tuples(job.catch_up(*feeds)), [row for row in before if row[-1] != unbooked])
+    deliver(tmp_path, "visit_updates", [{"update_key": 2, "visit_key": -99, "operation": "delete"}])
+    assert_same_rows(tuples(job.catch_up(*feeds)), before)
+
+
 def test_late_charges_withdraw_an_alert(spark, empty, tmp_path):
     job = ReversalAlerts(spark, empty, str(tmp_path / "output"))
     reversals = [charge(key, -5, NOON) for key in range(3)]

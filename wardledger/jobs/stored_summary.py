@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.flags import first_match
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import flag_known, lookup
 from wardledger.operators.skew import NO_SKEW
-from wardledger.plans.charges import (
-    GROUP_KEYS,
-    covered_charges,
-    net_charges,
-    of_known_encounters,
-    summarise,
-)
+from wardledger.operators.unions import stack
+from wardledger.plans.charges import GROUP_KEYS, covered_charges, net_charges, summarise
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope, cover
-from wardledger.sources.batch_tables import AppendTable, KeyedTable
+from wardledger.sources.batch_tables import STARTING_STATE, AppendTable, KeyedTable
 from wardledger.sources.folders import partition_folders, scratch_folder
+from wardledger.sources.key_ranges import near_keys_of
 from wardledger.sources.sinks import store_split
 from wardledger.sources.warehouse import Source
 
-FIRST_BATCH = 0
+ENCOUNTER = "encounter_key"
+FIRST_BATCH = STARTING_STATE
 UNDATED_BATCH = 999_999_999
 NOT_SUMMARISED = ("transaction_key", "posted_at", "corrects_key")
 
@@ -31,6 +28,9 @@ class StoredChargeSummary:
 
     A late charge can change a group's primary account and reorder its code lists, so summary rows
     cannot just be added to. Each batch appends its detail and rebuilds only the groups it touches.
+
+    The detail of an encounter that the warehouse does not hold yet is kept too. Every batch looks
+    for such encounters again, and adds the groups of those that have arrived.
     """
 
     def __init__(self, coverage: Coverage, folder: str):
@@ -38,29 +38,44 @@ class StoredChargeSummary:
         detail = net_charges(covered_charges(coverage))
         summary = summarise(detail, coverage.rules)
         self.table = KeyedTable(spark, f"{folder}/summary", summary.schema, GROUP_KEYS)
-        self._detail = AppendTable(spark, f"{folder}/detail", detail.schema)
+        self._detail = AppendTable(spark, f"{folder}/detail", detail.schema, ENCOUNTER)
+        awaited = detail.select(ENCOUNTER).schema
+        self._awaited = KeyedTable(spark, f"{folder}/awaited", awaited, [ENCOUNTER])
         self._coverage = coverage
 
     def apply(self, batch: int, transactions: DataFrame) -> None:
         """Merge ledger rows into the summary. A batch that is already in it changes nothing."""
         if self.table.has_batch(batch):
             return
-        charges = covered_charges(self._coverage, transactions)
-        netted = of_known_encounters(net_charges(charges), self._coverage, charges)
-        detail = self._detail.append(batch, netted)
+        netted = net_charges(covered_charges(self._coverage, transactions))
+        added = self._detail.append(batch, netted)
+        awaited_before = self._awaited.read(through=batch - 1)
+        self._note_arrivals(batch, added, awaited_before)
+        awaited = self._awaited.read()
+        detail = lookup(added, awaited, ENCOUNTER, "left_anti")
         if self.table.next_batch() > 0:
-            detail = net_charges(detail.unionByName(self._earlier_detail(batch, detail)))
+            arrived = awaited_before.join(awaited, ENCOUNTER, "left_anti")
+            detail = self._whole_groups(detail, arrived)
         self.table.merge(batch, summarise(detail, self._coverage.rules))
 
-    def _earlier_detail(self, batch: int, added: DataFrame) -> DataFrame:
-        """The stored detail of the groups that a batch touches.
+    def _note_arrivals(self, batch: int, added: DataFrame, awaited: DataFrame) -> None:
+        """Store which encounters are newly awaited, and which no longer."""
+        marked = stack([added.select(ENCOUNTER), awaited.withColumn("awaited", F.lit(True))])
+        keys = marked.groupBy(ENCOUNTER).agg((F.count("awaited") > 0).alias("awaited"))
+        encounters = self._coverage.warehouse.refreshed()["encounters"].select(ENCOUNTER)
+        known = near_keys_of(encounters, keys, ENCOUNTER)
+        flagged = flag_known(keys, ENCOUNTER, known, "known", NO_SKEW)
+        self._awaited.merge(batch, flagged.where("known = awaited"), delete=F.col("known"))
+
+    def _whole_groups(self, added: DataFrame, arrived: DataFrame) -> DataFrame:
+        """All stored detail of the groups that were added to, and of the encounters that arrived.
 
         Matching on a hash covers null keys. A collision only rebuilds a group that was right.
         """
         group = F.xxhash64(*GROUP_KEYS).alias("group_hash")
-        earlier = self._detail.read(through=batch - 1).select("*", group)
-        touched = lookup(earlier, added.select(group), "group_hash", "left_semi", NO_SKEW)
-        return touched.drop("group_hash")
+        stored = self._detail.matching(stack([added.select(ENCOUNTER), arrived])).select("*", group)
+        touched = stack([added, lookup(stored, arrived, ENCOUNTER, "left_semi")]).select(group)
+        return net_charges(lookup(stored, touched, "group_hash", "left_semi", NO_SKEW))
 
 
 def charge_summary_late_merge(

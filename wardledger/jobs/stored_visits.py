@@ -7,12 +7,10 @@ from pyspark.sql.types import StructType
 from wardledger.functions.ordering import highest_first
 from wardledger.operators.aggregates import once, top_one
 from wardledger.operators.joins import lookup
-from wardledger.operators.skew import NO_SKEW
-from wardledger.sources.batch_tables import KeyedTable
+from wardledger.sources.batch_tables import STARTING_STATE, KeyedTable
 from wardledger.sources.schemas import LONG, VISITS, schema_of
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
-INITIAL_LOAD = 0
 STORED_SCHEMA = StructType([*VISITS, *schema_of(update_key=LONG)])
 
 
@@ -25,13 +23,13 @@ class StoredVisits:
     def __init__(self, warehouse: Warehouse, folder: str):
         self._warehouse = warehouse
         self._table = KeyedTable(
-            warehouse.spark, folder, STORED_SCHEMA, ["visit_key"], version="update_key"
+            warehouse.spark, folder, STORED_SCHEMA, ["visit_key"], "update_key", "visit_key"
         )
 
     def load(self) -> None:
         """Store the warehouse's visits as the starting state, unless that has been done."""
         visits = once(self._warehouse["visits"], "visit_key")
-        self._table.merge(INITIAL_LOAD, visits.withColumn("update_key", F.lit(None)))
+        self._table.merge(STARTING_STATE, visits.withColumn("update_key", F.lit(None)))
 
     def apply(self, updates: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert, replace and delete visits, and return the keys of those that the updates name."""
@@ -41,11 +39,12 @@ class StoredVisits:
 
     def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """All visits, or those with the given keys, now or as they stood after a batch."""
-        if keys is None:
-            return self._table.read(through)
-        return self._table.read(
-            through, lambda versions: lookup(versions, keys, "visit_key", "left_semi", NO_SKEW)
-        )
+        return self._table.read(through) if keys is None else self._table.matching(keys, through)
+
+    def of_encounters(self, keys: DataFrame) -> DataFrame:
+        """The visits that now belong to the encounters with the given keys."""
+        visits = self._table.matching(self._table.keys_ever_matching(keys))
+        return lookup(visits, keys, "encounter_key", "left_semi")
 
 
 def visits_merge_updates(

@@ -79,15 +79,6 @@ def flag_known(
     return lookup(facts, marked, key, "left", skew).withColumn(flag, F.isnotnull(flag))
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows that a batch can match on ``key``: those between its extremes.
-
-    The bounds are literals, so Parquet skips the files outside them.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-
-
 def as_of_join(
     days: DataFrame,
     events: DataFrame,

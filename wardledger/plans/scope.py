@@ -1,5 +1,6 @@
 """Which days and which service area a report covers."""
 
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -55,6 +56,12 @@ class Coverage:
         """The scope's days as date keys."""
         return key_window(self.warehouse["dates"], self.scope.start, self.scope.end)
 
+    def over(self, warehouse: Warehouse) -> "Coverage":
+        """The same coverage of other facts under the same calendar and rules."""
+        moved = copy(self)
+        moved.warehouse = warehouse
+        return moved
+
     def within_window(self, rows: DataFrame, date_key: str) -> DataFrame:
         """The rows that are dated in the window."""
         return rows.where(self.window.contains(date_key))

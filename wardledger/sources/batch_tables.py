@@ -6,7 +6,9 @@ and a batch costs what it changes rather than what the table holds. One writer a
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,93 +16,197 @@ from pyspark.sql.types import BooleanType, StructType
 
 from wardledger.functions.flags import first_match
 from wardledger.operators.aggregates import top_few
-from wardledger.sources.folders import is_complete, no_rows, replacing, subfolders
+from wardledger.operators.joins import lookup
+from wardledger.operators.skew import is_large
+from wardledger.operators.unions import stack
+from wardledger.sources.folders import OwnFolders, is_complete, no_rows, replacing, subfolders
+from wardledger.sources.key_ranges import KeyRanges
 from wardledger.sources.schemas import LONG, schema_of
+from wardledger.sources.sinks import store_clustered
 
-BATCHES_PER_SNAPSHOT = 50
+STARTING_STATE = 0
+PARTS_PER_MERGE = 10
+TOP_LEVEL = 3
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
-_PART_NAME = re.compile(rf"({_BATCH}|{_SNAPSHOT})-(\d+)")
+_PART_NAME = re.compile(r"batch-(?P<last>\d+)(-from-(?P<first>\d+)-level-(?P<level>\d+))?")
 _WRITTEN_IN, _DELETED = "written_in_batch", "is_deleted"
+_BOOKKEEPING = schema_of(**{_WRITTEN_IN: LONG, _DELETED: BooleanType()})
+
+
+class _Part(NamedTuple):
+    """The batches from ``first`` to ``last``, merged ``level`` times."""
+
+    last: int
+    level: int
+    first: int
+
+    @classmethod
+    def named(cls, name: re.Match) -> "_Part":
+        return cls(int(name["last"]), int(name["level"] or 0), int(name["first"] or name["last"]))
+
+    @property
+    def name(self) -> str:
+        origin = f"-from-{self.first:09}-level-{self.level}" if self.level else ""
+        return f"batch-{self.last:09}{origin}"
 
 
 class AppendTable:
     """A table to which each batch adds rows.
 
-    Now and then the batches are folded into a snapshot, which keeps reads short. The folders
-    before a snapshot stay for readers that are still using them, and may be removed later.
+    Every ten recent parts of one level are merged into a part of the next. A row is thus rewritten
+    at most ``TOP_LEVEL`` times, and batch 0, the starting state, never. Merged parts stay until the
+    next merge for readers that are still using them. They are then removed if this object wrote
+    them; ``superseded_folders`` lists what earlier runs have left.
+
+    Files are sorted by ``clustered_by``, a column of whole numbers, so that ``matching`` can skip
+    most of a large table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, clustered_by: str | None = None
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._order = [clustered_by] if clustered_by else []
+        self._own_folders = OwnFolders(spark)
+        self._known_extremes: dict[tuple[_Part, str], list] = {}
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch has been stored completely."""
-        return is_complete(self._spark, self._path(_BATCH, batch))
+        return any(part.first <= batch <= part.last for part in self._live_parts())
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
         live = self._live_parts()
-        return live[-1][1] + 1 if live else 0
+        return live[-1].last + 1 if live else 0
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is stored already, and return its stored rows."""
-        path = self._path(_BATCH, batch)
-        if not self.has_batch(batch):
-            live = self._live_parts()
-            if live and live[-1][1] > batch:
-                raise ValueError(f"batch {batch} comes after batch {live[-1][1]} of {self._folder}")
-            if len(live) >= BATCHES_PER_SNAPSHOT:
-                self.compact()
-            self._write(rows, path)
-        return self._spark.read.schema(self._schema).parquet(path)
+        """Store a batch unless it is stored already, and return the stored part that holds it."""
+        live = self._live_parts()
+        holding = [part for part in live if part.first <= batch <= part.last]
+        if not holding:
+            if live and live[-1].last > batch:
+                raise ValueError(f"batch {batch} comes after {live[-1].last} in {self._folder}")
+            self._merge_recent_parts(live)
+            holding = [_Part(batch, 0, batch)]
+            typed = rows.select([F.col(f.name).cast(f.dataType) for f in self._schema])
+            ordered = typed.sortWithinPartitions(self._order) if self._order else typed
+            replacing(ordered).parquet(self._own_folders.claim(self._path(holding[0])))
+        return self._read_parts(holding)
 
     def read(self, through: int | None = None) -> DataFrame:
-        """The table as it stood after the batch ``through``, or after the last complete one."""
-        return self._read_parts(self._live_parts(through))
+        """The table as it stood after the batch ``through``, or after the last complete one.
+
+        The state before the newest batch can always be read, and so can the starting state.
+        """
+        parts = self._live_parts(through)
+        return self._current(self._read_parts(parts), parts)
+
+    def matching(self, keys: DataFrame, through: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose value of the one column of ``keys`` occurs there."""
+        parts = self._live_parts(through)
+        return self._current(self._read_matching(parts, keys), parts)
 
     def compact(self) -> None:
-        """Fold all complete batches into one snapshot."""
+        """Merge all batches after the starting state into one part."""
+        parts = [part for part in self._live_parts() if part.last != STARTING_STATE]
+        if len(parts) > 1:
+            self._merge(parts)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows a merged part holds as well."""
         live = self._live_parts()
-        if len(live) > 1:
-            folded = self._fold(self._read_parts(live))
-            self._write(folded, self._path(_SNAPSHOT, live[-1][1]))
+        behind = [part for part in self._parts() if live and part < live[-1] and part not in live]
+        return [self._path(part) for part in behind]
+
+    def _current(self, stored: DataFrame, parts: list[_Part]) -> DataFrame:
+        return stored
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _fold(self, stored: DataFrame) -> DataFrame:
+        return stored
 
-    def _live_parts(self, through: int | None = None) -> list[tuple[str, int]]:
-        """The kind and number of the newest snapshot and of the batches after it, in order."""
+    def _merge_recent_parts(self, live: list[_Part]) -> None:
+        live = [part for part in live if part.last != STARTING_STATE]
+        for level in range(TOP_LEVEL):
+            recent = live[-PARTS_PER_MERGE:]
+            if [part.level for part in recent] == [level] * PARTS_PER_MERGE:
+                live[-PARTS_PER_MERGE:] = [self._merge(recent, retire=level == 0)]
+
+    def _merge(self, parts: list[_Part], retire: bool = True) -> _Part:
+        if retire:
+            self._own_folders.remove(self.superseded_folders())
+        merged = _Part(parts[-1].last, max(part.level for part in parts) + 1, parts[0].first)
+        rows = self._fold(self._read_parts(parts)).select(self._schema.names)
+        folder = self._own_folders.claim(self._path(merged))
+        store_clustered(rows, folder, self._order or rows.columns[:1])
+        return merged
+
+    def _parts(self) -> list[_Part]:
         names = map(_PART_NAME.fullmatch, subfolders(self._spark, self._folder))
+        return sorted(_Part.named(name) for name in names if name)
+
+    def _live_parts(self, through: int | None = None) -> list[_Part]:
+        """The most merged complete parts that hold each batch once, oldest first."""
         live = []
-        for number, kind in sorted(((int(n[2]), n[1]) for n in names if n), reverse=True):
-            wanted = through is None or number <= through
-            if wanted and is_complete(self._spark, self._path(kind, number)):
-                live.append((kind, number))
-                if kind == _SNAPSHOT:
-                    break
+        for part in reversed(self._parts()):
+            is_wanted = through is None or part.first <= through
+            is_covered = bool(live) and part.last >= live[-1].first
+            if is_wanted and not is_covered and is_complete(self._spark, self._path(part)):
+                live.append(part)
+        if through is not None and live and live[0].last > through:
+            raise ValueError(f"the state after batch {through} of {self._folder} is merged away")
         return live[::-1]
 
-    def _read_parts(self, parts: list[tuple[str, int]]) -> DataFrame:
-        if not parts:
+    def _read_parts(self, parts: list[_Part]) -> DataFrame:
+        return self._read_paths([self._path(part) for part in parts])
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(self._path(*part) for part in parts))
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in self._schema]
-        replacing(rows.selectExpr(typed)).parquet(path)
+    def _read_matching(self, parts: list[_Part], keys: DataFrame) -> DataFrame:
+        (key,), stored = keys.columns, self._read_parts(parts)
+        if is_large(stored):
+            wanted = KeyRanges.covering(keys, key)
+            files = [file for part in parts for file in self._extremes(part, key)]
+            near = [unquote(path) for path, *extremes in files if wanted.overlaps(*extremes)]
+            stored = self._read_paths(near).where(wanted.contains(key))
+        return lookup(stored, keys, key, "left_semi").select(stored.columns)
 
-    def _path(self, kind: str, number: int) -> str:
-        return f"{self._folder}/{kind}-{number:09}"
+    def _extremes(self, part: _Part, key: str) -> list:
+        """Each file of a part with its lowest and highest key. They are looked up once."""
+        if (part, key) not in self._known_extremes:
+            keys = self._read_parts([part]).select("_metadata.file_path", key).dropna()
+            extremes = keys.groupBy("file_path").agg(F.min(key), F.max(key))
+            self._known_extremes[part, key] = extremes.collect()
+        return self._known_extremes[part, key]
 
+    def _path(self, part: _Part) -> str:
+        return f"{self._folder}/{part.name}"
 
-class KeyedTable(AppendTable):
+
+class _VersionedTable(AppendTable):
+    """A table that stores versions of rows, of which ``_fold`` keeps the valid ones."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, clustered_by: str | None
+    ):
+        super().__init__(spark, folder, StructType([*schema, *_BOOKKEEPING]), clustered_by)
+        self._columns = schema.names
+
+    def _current(self, stored: DataFrame, parts: list[_Part]) -> DataFrame:
+        newest = self._fold(stored) if len(parts) > 1 else stored
+        return newest.where(~F.col(_DELETED)).select(self._columns)
+
+
+class KeyedTable(_VersionedTable):
     """A table with one row per key, in which each batch inserts, replaces and deletes rows.
 
     Null is a key value. Of a key's versions the last written one counts, or, if a ``version``
-    column is named, the one with its highest value, in whichever batch it came.
+    column is named, the one with its highest value, in whichever batch it came. ``matching`` takes
+    one of the key columns.
     """
 
     def __init__(
@@ -110,10 +216,9 @@ class KeyedTable(AppendTable):
         schema: StructType,
         keys: Sequence[str],
         version: str = _WRITTEN_IN,
+        clustered_by: str | None = None,
     ):
-        bookkeeping = schema_of(**{_WRITTEN_IN: LONG, _DELETED: BooleanType()})
-        super().__init__(spark, folder, StructType([*schema, *bookkeeping]))
-        self._columns = schema.names
+        super().__init__(spark, folder, schema, clustered_by)
         self._keys = list(keys)
         self._version = version
 
@@ -123,18 +228,9 @@ class KeyedTable(AppendTable):
         marked = rows.withColumns({_WRITTEN_IN: F.lit(batch), _DELETED: deleted})
         return self.append(batch, marked).select(self._keys)
 
-    def read(
-        self,
-        through: int | None = None,
-        only: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """The table's rows. ``only`` filters by key before versions are compared."""
-        parts = self._live_parts(through)
-        versions = self._read_parts(parts)
-        if only is not None:
-            versions = only(versions)
-        newest = self._fold(versions) if len(parts) > 1 else versions
-        return newest.where(~F.col(_DELETED)).select(self._columns)
+    def keys_ever_matching(self, values: DataFrame) -> DataFrame:
+        """The keys of which any stored version has one of the values in the column so named."""
+        return self._read_matching(self._live_parts(), values).select(self._keys)
 
     def changes_since(self, batch: int, state: str) -> DataFrame:
         """The table's rows, each with a ``state`` of ``new``, ``changed`` or ``same``."""
@@ -152,6 +248,23 @@ class KeyedTable(AppendTable):
             .select(*self._columns, state)
         )
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def _fold(self, stored: DataFrame) -> DataFrame:
         # Deletions are kept, or an older version that arrives late would bring its row back.
-        return top_few(rows, self._keys, [F.desc_nulls_last(self._version)], 1, "newest")
+        return top_few(stored, self._keys, [F.desc_nulls_last(self._version)], 1, "newest")
+
+
+class GroupedTable(_VersionedTable):
+    """A table in which each batch replaces all the rows of some non-null values of a key."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
+        super().__init__(spark, folder, schema, key)
+        self._key = key
+
+    def replace(self, batch: int, keys: DataFrame, rows: DataFrame) -> None:
+        """Withdraw all rows of the keys, and store the given ones in their place."""
+        marked = [keys.withColumn(_DELETED, F.lit(True)), rows.withColumn(_DELETED, F.lit(False))]
+        self.append(batch, stack(marked).withColumn(_WRITTEN_IN, F.lit(batch)))
+
+    def _fold(self, stored: DataFrame) -> DataFrame:
+        latest = stored.where(_DELETED).groupBy(self._key).agg(F.max(_WRITTEN_IN).alias("latest"))
+        return lookup(stored, latest, self._key).where(F.col(_WRITTEN_IN) == F.col("latest"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,27 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
+@dataclass(frozen=True)
+class Naming:
+    """A site's own names for tables and for their columns, where they differ from the declared."""
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def table(self, name: str) -> str:
+        """The name under which a table is stored."""
+        return self.tables.get(name, name)
+
+    def renamed(self, rows: DataFrame, name: str) -> DataFrame:
+        """A stored table with its mapped columns under their declared names."""
+        mapped = self.columns.get(name, {})
+        stored = {column.lower() for column in rows.columns}
+        if missing := ", ".join(own for own in mapped.values() if own.lower() not in stored):
+            raise MissingColumnError(f"table {self.table(name)} lacks the columns {missing}")
+        quoted = {column: F.col(f"`{own.replace('`', '``')}`") for column, own in mapped.items()}
+        return rows.withColumns(quoted) if mapped else rows
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The star schema's tables by name, as in ``warehouse["visits"]``.
@@ -47,21 +67,38 @@ class Warehouse:
     spark: SparkSession
     open_table: Callable[[str], DataFrame]
     rules: Rules = Rules()
-    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict, compare=False)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str | os.PathLike, rules: Rules = Rules()
+        cls,
+        spark: SparkSession,
+        folder: str | os.PathLike,
+        rules: Rules = Rules(),
+        naming: Naming = Naming(),
     ) -> Warehouse:
         """Tables stored as ``NAME.parquet``, each a file or a folder of files."""
         folder = os.fspath(folder).rstrip("/")
-        return cls(spark, partial(_read_parquet, spark, folder), rules, folder)
+        paths = {name: table_path(folder, naming.table(name)) for name in TABLES}
+
+        def read(name: str) -> DataFrame:
+            return naming.renamed(_read_parquet(spark, paths[name], TABLES[name]), name)
+
+        return cls(spark, read, rules, paths)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str, rules: Rules = Rules()) -> Warehouse:
+    def from_catalog(
+        cls, spark: SparkSession, database: str, rules: Rules = Rules(), naming: Naming = Naming()
+    ) -> Warehouse:
         """Tables registered in one database of the session's catalog."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"), rules)
+
+        def read(name: str) -> DataFrame:
+            stored = f"{database}.{naming.table(name)}"
+            spark.catalog.refreshTable(stored)
+            return naming.renamed(spark.table(stored), name)
+
+        return cls(spark, read, rules)
 
     @classmethod
     def from_frames(
@@ -71,10 +108,19 @@ class Warehouse:
         return cls(spark, frames.__getitem__, rules)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = conform(self.open_table(name), TABLES[name], name)
+        self.require(name)
         return self._opened[name]
 
+    def require(self, *names: str) -> None:
+        """Open tables now, so that a missing one or a missing column stops a job at its start."""
+        for name in names:
+            if name not in self._opened:
+                self._opened[name] = conform(self.open_table(name), TABLES[name], name)
+
+    def refreshed(self) -> Warehouse:
+        """The same warehouse with the files that its tables have by now."""
+        return replace(self, _opened={})
+
     def with_rules(self, **changes: object) -> Warehouse:
         """The same tables under changed rules."""
         return replace(self, rules=replace(self.rules, **changes))
@@ -93,8 +139,7 @@ class Warehouse:
         if wanted is None:
             return scratch_folder(self.spark, purpose)
         wanted = os.fspath(wanted)
-        tables = [table_path(self.folder, name) for name in TABLES] if self.folder else []
-        if any(encloses(self.spark, wanted, table) for table in tables):
+        if any(encloses(self.spark, wanted, table) for table in self.paths.values()):
             raise ValueError(f"the output folder {wanted} holds tables of the warehouse")
         return wanted
 
@@ -120,9 +165,8 @@ def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
     return source if isinstance(source, Warehouse) else Warehouse.from_folder(spark, source)
 
 
-def _read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Open a table. A local file whose footer has the declared schema spares Spark a job."""
-    path, declared = table_path(folder, name), TABLES[name]
     if os.path.isfile(path) and pq.read_schema(path).equals(to_arrow_schema(declared)):
         return spark.read.schema(declared).parquet(path)
     return spark.read.parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from wardledger.jobs.stored_summary import StoredChargeSummary
 from wardledger.operators.aggregates import once
-from wardledger.operators.joins import lookup, within_range_of
+from wardledger.operators.joins import lookup
 from wardledger.operators.skew import NO_SKEW
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope
 from wardledger.sources.batch_tables import AppendTable
@@ -21,16 +21,16 @@ class LedgerIngest(StreamJob):
     """Lands each transaction once, however late a copy of it arrives.
 
     The table is its own memory of what has been seen. A batch reads only its key column, and only
-    the files whose keys overlap the batch's.
+    the files and pages that hold keys near the batch's.
     """
 
     def __init__(self, spark: SparkSession, source: Source, folder: str | None = None):
         super().__init__(spark, source, folder)
-        self.table = AppendTable(spark, f"{self.folder}/table", LANDED_SCHEMA)
+        self.table = AppendTable(spark, f"{self.folder}/table", LANDED_SCHEMA, "transaction_key")
 
     def store(self, batch: int, rows: DataFrame) -> None:
         key = "transaction_key"
-        landed = within_range_of(self.table.read().select(key), rows, key)
+        landed = self.table.matching(rows.select(key)).select(key)
         new = lookup(once(rows, key), landed, key, "left_anti", NO_SKEW)
         self.table.append(batch, new.withColumn("posting_date", F.to_date("posted_at")))
 

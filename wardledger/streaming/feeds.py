@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.operators.sizing import file_count
 from wardledger.sources.folders import is_complete, replacing
 from wardledger.sources.schemas import TABLES
-from wardledger.sources.warehouse import Warehouse, conform, table_path
+from wardledger.sources.warehouse import Warehouse, conform
 
 REPLAY_BATCHES = 3
 REPLAY_ROWS_PER_FILE = 250_000
@@ -37,15 +37,14 @@ class Feed:
 def replay(warehouse: Warehouse, table: str, folder: str, batches: int = REPLAY_BATCHES) -> Feed:
     """A feed that delivers a table at rest in about ``batches`` batches, to build up history.
 
-    A table of enough files in the declared types is read where it lies. Any other is first copied
+    A table of enough files in the declared columns is read where it lies. Any other is first copied
     to ``folder`` in its own row order, once.
     """
     spark, rows = warehouse.spark, warehouse[table]
     files = file_count(rows)
-    if warehouse.folder is not None and files >= batches:
-        in_place = table_path(warehouse.folder, table)
-        if spark.read.parquet(in_place).dtypes == rows.dtypes:
-            return Feed(table, in_place, ceil(files / batches))
+    in_place = warehouse.paths.get(table)
+    if in_place and files >= batches and spark.read.parquet(in_place).sameSemantics(rows):
+        return Feed(table, in_place, ceil(files / batches))
     if not is_complete(spark, folder):
         rows_per_file = min(ceil(rows.count() / batches), REPLAY_ROWS_PER_FILE)
         replacing(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger.operators.sizing import largest_input_bytes
 from wardledger.session import session_settings
 from wardledger.sources.batch_tables import AppendTable
+from wardledger.sources.folders import scratch_scope
 from wardledger.sources.warehouse import Source, open_warehouse
 from wardledger.streaming.feeds import REPLAY_BATCHES, Feed, replay
 
@@ -101,4 +102,5 @@ class StreamJob(ABC):
             # Spark saves a batch's aggregation state only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.store(batch, rows)
+            with scratch_scope(self.spark):
+                self.store(batch, rows)

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardledger.jobs.stored_visits import INITIAL_LOAD, StoredVisits
-from wardledger.operators.joins import lookup, within_range_of
+from wardledger.jobs.stored_visits import StoredVisits
+from wardledger.operators.joins import lookup
 from wardledger.operators.unions import stack
 from wardledger.plans.encounters import closeable_visits
-from wardledger.sources.batch_tables import AppendTable, KeyedTable
+from wardledger.sources.batch_tables import STARTING_STATE, AppendTable, KeyedTable
 from wardledger.sources.calendar import with_day
 from wardledger.sources.schemas import AMOUNT, LONG, MOMENT, schema_of
 from wardledger.sources.warehouse import Source
@@ -47,7 +47,7 @@ class OpenEncounters(StreamJob):
 
     def start(self, *feeds: Feed, every: str | None = None) -> StreamingQuery:
         self._visits.load()
-        self._store_counts(INITIAL_LOAD, self._tally(self._visits.read(INITIAL_LOAD), sign=1))
+        self._store_counts(STARTING_STATE, self._tally(self._visits.read(STARTING_STATE), sign=1))
         return super().start(*feeds, every=every)
 
     def store(self, batch: int, rows: DataFrame) -> None:
@@ -84,7 +84,7 @@ class ClosureChargeMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, source: Source, folder: str | None = None):
         super().__init__(spark, source, folder)
-        self._events = AppendTable(spark, f"{self.folder}/events", EVENT_SCHEMA)
+        self._events = AppendTable(spark, f"{self.folder}/events", EVENT_SCHEMA, "slot")
         keys = ["update_key", "transaction_key"]
         self.table = KeyedTable(spark, f"{self.folder}/table", MATCH_SCHEMA, keys)
 
@@ -107,7 +107,7 @@ class ClosureChargeMatches(StreamJob):
 
     def store(self, batch: int, rows: DataFrame) -> None:
         new = self._events.append(batch, rows.distinct())
-        old = within_range_of(self._events.read(through=batch - 1), new, "slot")
+        old = self._events.matching(new.select("slot"), through=batch - 1)
         pairs = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
         # Every pair also withdraws its closure's row without a charge.
         no_charge = {name: F.when(~F.col("withdrawn"), F.col(name)) for name in CHARGE_COLUMNS}
