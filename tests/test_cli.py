@@ -36,7 +36,9 @@ def test_a_query_takes_its_parameters_and_stores_its_result(spark, messy, tmp_pa
     assert pq.read_table(tmp_path).num_rows == 3
 
 
-@pytest.mark.parametrize("options", [["--set", "depth=3"], ["--start", "2019-01-05"]])
+@pytest.mark.parametrize(
+    "options", [["--set", "depth=3"], ["--start", "2019-01-05"], ["--case-blind"]]
+)
 def test_an_option_that_a_query_would_ignore_is_refused(messy, options):
     with pytest.raises(SystemExit, match="largest_charges"):
         main(["run", "largest_charges", messy, *options])

@@ -2,24 +2,29 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from wardledger.catalog import Query, all_queries, purpose
 from wardledger.jobs.backfill import Backfill, ReportSlice
-from wardledger.jobs.publish import encounter_charge_report
-from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope
+from wardledger.jobs.site_report import site_report
+from wardledger.plans.scope import DEFAULT_SCOPE
 from wardledger.session import session_builder
+from wardledger.site import SiteSettings
 from wardledger.sources.folders import store
 from wardledger.sources.warehouse import Warehouse
 from wardledger.streaming.aggregates import DailyChargeTotals, EncounterCategories, ReversalAlerts
 from wardledger.streaming.billing import LedgerIngest, LiveChargeSummary
 from wardledger.streaming.feeds import Feed
+from wardledger.streaming.report import LiveReport
 from wardledger.streaming.visits import ClosureChargeMatches, OpenEncounters
 
 STREAMS = {
+    "report": LiveReport,
     "charge-summary": LiveChargeSummary,
     "ledger-ingest": LedgerIngest,
     "daily-charge-totals": DailyChargeTotals,
@@ -28,6 +33,16 @@ STREAMS = {
     "open-encounters": OpenEncounters,
     "closure-charge-match": ClosureChargeMatches,
 }
+# Where the jobs are that fold case in their groupings as well as in their filters.
+CASE_BLIND = (
+    "wardledger.plans.",
+    "wardledger.jobs.publish.",
+    "wardledger.jobs.staged.",
+    "wardledger.jobs.backfill.",
+    "wardledger.jobs.stored_summary.",
+    "wardledger.streaming.report.",
+    "wardledger.streaming.billing.",
+)
 PARAMETER_PARSERS = {date: date.fromisoformat, int: int, float: float}
 
 
@@ -43,26 +58,23 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _report(args: argparse.Namespace) -> None:
-    warehouse = _warehouse(args)
-    report = encounter_charge_report(
-        warehouse.spark, warehouse, args.output, args.start, args.end, args.service_area
-    )
+    report = site_report(_session(), args.source, _settings(args), args.output, args.catalog)
     print(f"{report.count()} rows in {args.output}")
 
 
 def _run(args: argparse.Namespace) -> None:
-    query = all_queries()[args.query]
+    query, settings = all_queries()[args.query], _settings(args)
     accepted = inspect.signature(query).parameters
     values = dict(_parameter(query, pair) for pair in args.set)
     if "scope" in accepted:
-        values["scope"] = _scope(args)
+        values["scope"] = settings.scope
     elif "service_area" in accepted:
-        values = vars(_scope(args)) | values
-    elif _scope(args) != DEFAULT_SCOPE:
+        values = vars(settings.scope) | values
+    elif _scope_options(args):
         raise SystemExit(f"{args.query} covers all dates and areas and takes no window or area")
     if "output" in accepted:
         values["output"] = args.output
-    warehouse = _warehouse(args)
+    warehouse = _warehouse(args, settings, query)
     result = query(warehouse.spark, warehouse, **values)
     if args.output and "output" not in accepted:
         result = store(result, warehouse.output_folder(args.output, args.query))
@@ -70,7 +82,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    backfill = Backfill(_warehouse(args), args.output)
+    backfill = Backfill(_warehouse(args, _settings(args), Backfill), args.output)
     again = [ReportSlice(area, date.fromisoformat(f"{month}-01")) for area, month in args.again]
     slices = again or backfill.missing_slices()
     backfill.write(slices)
@@ -81,37 +93,50 @@ def _follow(args: argparse.Namespace) -> None:
     stream = STREAMS[args.stream]
     if len(args.feeds) != len(stream.feed_tables):
         raise SystemExit(f"{args.stream} needs a feed for each of: {', '.join(stream.feed_tables)}")
-    warehouse = _warehouse(args)
-    options = {"scope": _scope(args)} if stream is LiveChargeSummary else {}
+    settings = _settings(args)
+    warehouse = _warehouse(args, settings, stream)
+    options = {"scope": settings.scope} if "scope" in inspect.signature(stream).parameters else {}
     job = stream(warehouse.spark, warehouse, args.output, **options)
     job.start(*map(Feed, stream.feed_tables, args.feeds), every=args.every).awaitTermination()
 
 
-def _warehouse(args: argparse.Namespace) -> Warehouse:
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    opener = Warehouse.from_catalog if args.catalog else Warehouse.from_folder
-    return opener(spark, args.source).with_rules(case_blind=args.case_blind)
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()
+
+
+def _settings(args: argparse.Namespace) -> SiteSettings:
+    """The settings file, if any, with the command's own options on top."""
+    settings = SiteSettings.read(_session(), args.settings) if args.settings else SiteSettings()
+    rules = replace(settings.rules, case_blind=True) if args.case_blind else settings.rules
+    return replace(settings, rules=rules, scope=replace(settings.scope, **_scope_options(args)))
+
+
+def _scope_options(args: argparse.Namespace) -> dict[str, object]:
+    given = {name: getattr(args, name, None) for name in vars(DEFAULT_SCOPE)}
+    return {name: value for name, value in given.items() if value is not None}
 
 
-def _scope(args: argparse.Namespace) -> ReportScope:
-    return ReportScope(args.start, args.end, args.service_area)
+def _warehouse(args: argparse.Namespace, settings: SiteSettings, job: Callable) -> Warehouse:
+    if settings.rules.case_blind and not f"{job.__module__}.{job.__name__}".startswith(CASE_BLIND):
+        raise SystemExit(f"{job.__name__} groups by the exact text and cannot be case-blind")
+    return settings.open(_session(), args.source, args.catalog)
 
 
 def _parameter(query: Query, pair: str) -> tuple[str, object]:
-    """Read ``NAME=VALUE`` as the type of that parameter's default."""
+    """Read ``NAME=VALUE`` as the declared type of that parameter."""
     name, _, text = pair.partition("=")
-    defaults = {
-        parameter.name: parameter.default
-        for parameter in inspect.signature(query).parameters.values()
+    kinds = {
+        parameter.name: (get_args(parameter.annotation) or [parameter.annotation])[0]
+        for parameter in inspect.signature(query, eval_str=True).parameters.values()
         if parameter.name not in ("spark", "source", "scope", "output")
     }
-    if name not in defaults:
-        raise SystemExit(f"{query.__name__} has no parameter {name}; it has {list(defaults)}")
-    return name, PARAMETER_PARSERS.get(type(defaults[name]), str)(text)
+    if name not in kinds:
+        raise SystemExit(f"{query.__name__} has no parameter {name}; it has {list(kinds)}")
+    return name, PARAMETER_PARSERS.get(kinds[name], str)(text)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardledger", description=__doc__)
+    parser = argparse.ArgumentParser("wardledger", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     listing = commands.add_parser("list", help="list the queries with their purposes")
@@ -159,11 +184,12 @@ def _parser() -> argparse.ArgumentParser:
 def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", help="folder with the warehouse tables as NAME.parquet")
     parser.add_argument("--catalog", action="store_true", help="the source is a catalog database")
+    parser.add_argument("--settings", metavar="FILE", help="the site's names and values, as TOML")
     parser.add_argument("--case-blind", action="store_true", help="ignore case in category text")
 
 
 def _add_scope(parser: argparse.ArgumentParser) -> None:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    parser.add_argument("--start", default=DEFAULT_SCOPE.start, help="first day", **day)
-    parser.add_argument("--end", default=DEFAULT_SCOPE.end, help="last day, included", **day)
-    parser.add_argument("--service-area", default=DEFAULT_SCOPE.service_area)
+    parser.add_argument("--start", help="first day", **day)
+    parser.add_argument("--end", help="last day, included", **day)
+    parser.add_argument("--service-area")
