@@ -57,7 +57,8 @@ def test_a_large_group_with_outliers_is_split_over_tiles_without_losing_a_link(s
     for n in range(12):
         texts.append(edited(texts[-1], 5, 2_000 + n))
     rows = dict(zip(random.Random(0).sample(range(10_000), len(texts)), texts))
-    found = near_duplicate_groups(documents(spark, rows.items()), Resemblance(2), block_bytes=50_000)
+    given = documents(spark, rows.items())
+    found = near_duplicate_groups(given, Resemblance(2), block_bytes=50_000)
     expected = brute_force_groups(rows, 2)
     assert 20 < sum(kept for *_, kept in expected) < 100
     assert_same_rows(tuples(found), expected)

@@ -50,7 +50,8 @@ def test_pieces_tile_both_their_documents_and_their_sequences(spark):
     assert joined == expected
 
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert (piece.offset, piece.length) == (len(sequences[piece.sequence_id]), len(piece.ids) / 4)
+        assert piece.offset == len(sequences[piece.sequence_id])
+        assert piece.length == len(unpacked(piece.ids))
         sequences[piece.sequence_id] += unpacked(piece.ids)
     assembled = assemble_sequences(packed, pad_id=9, sequence_length=128).collect()
     assert {row.sequence_id: (row.n_tokens, unpacked(row.ids)) for row in assembled} == {
@@ -60,8 +61,8 @@ def test_pieces_tile_both_their_documents_and_their_sequences(spark):
 
 def test_the_packing_does_not_depend_on_the_layout_of_the_input(spark):
     one, other = documents(spark, ROWS), documents(spark, ROWS[::-1]).repartition(7)
-    packings = [sorted(tuples(pack_documents(rows, 1, shard_documents=99))) for rows in (one, other)]
-    assert packings[0] == packings[1]
+    packings = [tuples(pack_documents(rows, 1, shard_documents=99)) for rows in (one, other)]
+    assert sorted(packings[0]) == sorted(packings[1])
 
 
 def test_repeated_rows_are_each_packed_and_those_without_an_id_are_not(spark):

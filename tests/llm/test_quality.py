@@ -1,4 +1,4 @@
-"""The additive model learns shapes and interactions, and tells junk from prose on held-out texts."""
+"""The additive model learns shapes and interactions, and tells unseen junk from prose."""
 
 import numpy as np
 import pyarrow as pa

@@ -108,7 +108,8 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_there_for(spark, folder):
         assert docs.dtypes == raw.dtypes
         planted_left.append({row.doc_id for row in docs.collect()} - set(range(60)))
     assert planted_left == [{100, 101, 102, None}, {100, 101, 102, None}, {102}, set()]
-    expected = {n: prose(n, 200) for n in range(60)} | {0: f"{prose(0, 200)}\nAll about us on page 0"}
+    expected = {n: prose(n, 200) for n in range(60)}
+    expected[0] += "\nAll about us on page 0"
     assert_same_rows(
         tuples(docs.select("doc_id", "text", "n_chars")),
         [(n, text, len(text)) for n, text in expected.items()],
@@ -121,5 +122,6 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_there_for(spark, folder):
 
 def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        queries.corpus_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        no_rows = queries.corpus_table(spark, folder, name).limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -45,8 +45,8 @@ def test_outliers_are_patched_instead_of_widening_the_block():
 
 
 def test_a_range_is_read_from_its_own_blocks_alone():
-    ids, sink = np.random.default_rng(0).integers(0, 50_000, 2_000, np.uint32), pa.BufferOutputStream()
-    parts = np.split(ids, [100, 150])
+    ids = np.random.default_rng(0).integers(0, 50_000, 2_000, np.uint32)
+    parts, sink = np.split(ids, [100, 150]), pa.BufferOutputStream()
     write_token_file(sink, [([n], part, [0, len(part)]) for n, part in enumerate(parts)], 90)
     # The first block is deliberately overwritten, so that decoding it would fail the test.
     damaged = b"\xff" * 100 + sink.getvalue().to_pybytes()[100:]

@@ -20,7 +20,7 @@ def labels(spark, rows):
 
 def test_the_longest_listed_rule_decides(spark):
     cases = {
-        "https://WWW.Example.ORG/es/a?b#c": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "x://WWW.Example.ORG/es/a?b#c": ("www.example.org", "/es/a", "example.org/es/", "block"),
         "x://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "x://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "x://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
@@ -75,13 +75,14 @@ def test_mined_rules_equal_those_of_counting_all_combinations(spark, at_scale):
 def test_a_combination_blocks_unseen_addresses_where_no_listed_rule_fits(spark):
     kinds = {"free-pills": "block", "free-books": "allow", "pills-facts": "allow"}
     names = prose(0, 30).split()
-    learned = [(f"x://{kind}.{name}/", verdict) for kind, verdict in kinds.items() for name in names]
+    learned = [(f"x://{kind}.{name}/", kinds[kind]) for kind in kinds for name in names]
     # Sixty tokens that always occur together would give 2 ** 60 combinations.
     learned += [(f"x:///{prose(1, 60)}#{n}", "block") for n in range(10)]
     urls = ["x://pills.free.net/", "x://pills.free.org/", "x://free.net/", f"x://b/{prose(1, 70)}"]
     judged = judge_urls(pages(spark, enumerate(urls)), URL_RULES, labels(spark, learned))
     verdicts = sorted(tuples(judged.select("page_id", "verdict", "mined_rule")))
-    assert verdicts[:3] == [(0, "block", "host:free host:pills"), (1, "allow", None), (2, "allow", None)]
+    assert verdicts[0] == (0, "block", "host:free host:pills")
+    assert verdicts[1:3] == [(1, "allow", None), (2, "allow", None)]
     assert verdicts[3][1] == "block"
 
 
