@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.aggregates import once
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, sparse_lookup
 from wardledger.operators.skew import NO_SKEW
 from wardledger.sources.folders import stage
 
@@ -154,18 +154,14 @@ def _generalised_forms(lines: DataFrame) -> DataFrame:
     A field's support is the number of the leaf's distinct lines that have it. A line's best
     supported fields, as many as must be constant, set the bar; those with at most half of it vary.
     """
-    leaves = lines.groupBy("leaf").agg((F.min("form") != F.max("form")).alias("is_mixed"))
-    leaves = stage(leaves.where("is_mixed").select("leaf"), "line-leaves")
-    forms = lookup(lines.select("leaf", "form", "needed", "fields"), leaves, "leaf")
-    forms = stage(once(forms, "form"), "line-distinct")
-
+    forms = stage(once(lines, "form", "leaf", "needed", "fields"), "line-distinct")
     fields = forms.select("*", F.posexplode("fields").alias("position", "value")).select(
         "form", "needed", "position", F.xxhash64("leaf", "position", "value").alias("field")
     )
     shared = fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1")
     ranked = F.sort_array(F.collect_list(F.struct("support", "position", "field")), asc=False)
     supported = (
-        lookup(fields, stage(shared, "line-fields"), "field")
+        sparse_lookup(fields, stage(shared, "line-fields"), "field")
         .groupBy("form", "needed")
         .agg(ranked.alias("ranked"))
         .where(F.size("ranked") >= F.col("needed"))
