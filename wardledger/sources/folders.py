@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from wardledger.operators.sizing import largest_input_bytes
 from wardledger.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+BYTES_PER_FILE = 8 * 2**20
 COMPLETION_MARKER = "_SUCCESS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -178,7 +181,17 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
-        return store(rows, scratch_folder(spark, purpose))
+        return store(_in_few_files(rows), scratch_folder(spark, purpose))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a small stage from becoming hundreds of files where Spark may not merge partitions."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in MERGING_SETTINGS):
+        return rows
+    files = max(largest_input_bytes(rows) // BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
+    is_small = 4 * files < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(files) if is_small else rows
 
 
 def _locate(spark: SparkSession, location: str):
