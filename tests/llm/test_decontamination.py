@@ -73,6 +73,14 @@ def test_an_instruction_that_all_items_share_is_no_evidence(spark):
     assert tuples(found.select("doc_id", "item_id")) == [(2, 7)]
 
 
+def test_a_long_line_that_only_one_item_has_gives_it_away(spark):
+    shared, question, middle, short = prose(1, 20), prose(2, 8), prose(3, 30), prose(4, 7)
+    items = [(1, f"{shared}\n{question}\n{middle}\n{short}"), (2, f"{shared}\n{prose(5, 9)}")]
+    rows = [(1, f"before {question}\n{short} after"), (2, shared), (3, short), (4, items[0][1])]
+    found = find_leaks(documents(spark, rows), benchmark(spark, items * 2))
+    assert_same_rows(tuples(found), [(1, 1, 1.0, 1, 8), (4, 1, 1.0, 0, 65)])
+
+
 def test_case_and_punctuation_hide_nothing_and_odd_rows_do_no_harm(spark):
     item, unnamed = prose(1, 30), prose(2, 30)
     items = [(9, item), (8, item.upper()), (None, unnamed), (1, "too short"), (2, None), (3, "")]

@@ -9,6 +9,7 @@ pass. The document's windows skip a few words and the item is indexed at every s
 verbatim copy always contains a window with the very same fingerprint.
 """
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -53,11 +54,15 @@ class Leakage:
     Words are lower-cased and end at ASCII white space or punctuation. A shingle weighs one over the
     number of items that have it, so instructions that many items share are little evidence. An item
     of fewer words than a shingle matches nothing, since such phrases occur by chance.
+
+    A line of at least ``line_words`` words that only one item has gives that item away as well: a
+    document may quote just the question, or have lost other lines to an earlier cleaning step.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 7
+    line_words: int = 8
 
     def __post_init__(self):
         if self.shingle_words < 2:
@@ -72,7 +77,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each ``(doc_id, text)`` document and ``(item_id, text)`` item found in it.
 
-    ``similarity``, ``first_word`` and ``n_words`` describe the best passage, the first of equals.
+    ``similarity``, ``first_word`` and ``n_words`` describe the passage that matches most words.
     Items with the same words are one, under their lowest id, which is null if none has one. Null
     and empty texts match nothing, documents without an id are skipped, a repeated document is
     reported each time, and other columns are ignored.
@@ -115,7 +120,10 @@ def window_shape(features: int) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class _Item:
+    """An item or one of its lines. ``whole`` is a hash of all the item's words."""
+
     item_id: int | None
+    whole: int
     words: np.ndarray
     shingles: np.ndarray
     weights: np.ndarray
@@ -134,8 +142,8 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, leakage: Leakage):
         self._leakage = leakage
         self._items = [
-            _Item(item_id.as_py(), _hashes(words), _hashes(shingles), weights.values.to_numpy())
-            for item_id, words, shingles, weights in zip(*items.columns)
+            _Item(item_id.as_py(), whole.as_py(), *map(_hashes, hashed), weights.values.to_numpy())
+            for item_id, whole, *hashed, weights in zip(*items.columns)
         ]
         by_shape = defaultdict(list)
         for number, item in enumerate(self._items):
@@ -151,18 +159,19 @@ class BenchmarkIndex:
 
     def leaks(self, texts: pa.Array) -> list[tuple[int, int | None, float, int, int]]:
         """Text number, item id, similarity, first word and length of each best passage."""
-        words, best = _words(texts), {}
+        words, best, matched = _words(texts), {}, defaultdict(float)
         for text, number, start in self._candidates(words):
-            so_far = best.get((text, number), (0.0,))[0]
-            if so_far == 1:
-                continue
             item, first = self._items[number], max(start, 0)
+            pair = text, item.whole
+            if matched[pair] >= len(item.words):
+                continue
             passage = words.of_text(text)[first : max(start + len(item.words), 0)]
             shingles = sorted_set(shingle_hashes(passage, self._leakage.shingle_words))
             similarity = item.similarity(shingles)
-            if similarity >= self._leakage.threshold and similarity > so_far:
-                best[text, number] = similarity, first, len(passage)
-        return [(text, self._items[number].item_id, *at) for (text, number), at in best.items()]
+            if similarity >= self._leakage.threshold and similarity * len(passage) > matched[pair]:
+                matched[pair] = similarity * len(passage)
+                best[pair] = text, item.item_id, similarity, first, len(passage)
+        return list(best.values())
 
     def _candidates(self, words: Words) -> list[list[int]]:
         """Text, item and the word at which the item would start, for all near windows, in order."""
@@ -194,36 +203,41 @@ class BenchmarkIndex:
 
 
 def _weighted_items(benchmark: DataFrame, leakage: Leakage) -> DataFrame:
-    """The id, words, shingles and shingle weights of each distinct item that can match."""
-    items = map_batches(
+    """The fields of ``_Item`` for each distinct item that can match, and for its telling lines."""
+    parts = map_batches(
         benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")),
-        partial(_split_items, leakage.shingle_words),
-        "item_id long, words array<long>, shingles array<long>",
+        partial(_split_items, leakage),
+        "item_id long, whole long, is_whole boolean, words array<long>, shingles array<long>",
     )
-    items = items.where(F.size("words") >= leakage.shingle_words).groupBy("words", "shingles")
-    items = items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
-    items = stage(items, "benchmark-items")
-    held = items.select("item", F.explode("shingles").alias("shingle"))
-    weights = held.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    first = F.struct(~F.col("is_whole"), F.isnull("item_id"), "item_id", "whole")
+    is_telling = F.expr("max(is_whole) OR min(whole) = max(whole) AS kept")
+    parts = parts.groupBy("words", "shingles").agg(F.min(first).alias("of"), is_telling)
+    parts = stage(parts.where("kept").withColumn("part", F.xxhash64("words")), "benchmark-parts")
+
+    held = parts.select("part", "of.whole", F.explode("shingles").alias("shingle"))
+    weights = held.groupBy("shingle").agg((1 / F.count_distinct("whole")).alias("weight"))
     listed = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("listed")
-    weighted = items.join(lookup(held, weights, "shingle").groupBy("item").agg(listed), "item")
-    return stage(
-        weighted.select("item_id", "words", "listed.shingle", "listed.weight"), "benchmark-weights"
-    )
+    weighted = parts.join(lookup(held, weights, "shingle").groupBy("part").agg(listed), "part")
+    fields = ["of.item_id", "of.whole", "words", "listed.shingle", "listed.weight"]
+    return stage(weighted.select(fields), "benchmark-weights")
 
 
-def _split_items(shingle_words: int, batches: Batches) -> Batches:
+def _split_items(leakage: Leakage, batches: Batches) -> Batches:
+    hashes = pa.list_(pa.int64())
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), hashes, hashes]
+    schema = pa.schema(zip(["item_id", "whole", "is_whole", "words", "shingles"], kinds))
     for batch in batches:
-        words = _words(batch["text"])
-        lists = {
-            "words": np.split(words.hashes, words.bounds[1:-1]),
-            "shingles": words.shingle_sets(shingle_words),
-        }
-        columns = {
-            name: pa.array([hashes.view(np.int64) for hashes in rows], pa.list_(pa.int64()))
-            for name, rows in lists.items()
-        }
-        yield pa.record_batch({"item_id": batch["item_id"], **columns})
+        rows = [part for item in batch.to_pylist() for part in _parts(leakage, **item)]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def _parts(leakage: Leakage, item_id: int | None, text: str) -> Iterator[tuple]:
+    words = _words(pa.array([text, *text.split("\n")]))
+    whole = int.from_bytes(hashlib.sha256(words.of_text(0)).digest()[:8], signed=True)
+    for number, shingles in enumerate(words.shingle_sets(leakage.shingle_words)):
+        own, is_whole = words.of_text(number), number == 0
+        if len(own) >= leakage.shingle_words and (is_whole or len(own) >= leakage.line_words):
+            yield item_id, whole, is_whole, own.view(np.int64), shingles.view(np.int64)
 
 
 def _scan(index: Broadcast, batches: Batches) -> Batches:
