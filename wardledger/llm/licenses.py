@@ -108,21 +108,26 @@ def _plausible_passages(is_license_file: Column, postings: DataFrame, threshold:
     """The terms of each passage of ``text`` that could reach the threshold.
 
     The squared cosine cannot exceed the share of a passage's terms that occur in any template. This
-    discards nearly all of a corpus where it is read, and loses no match.
+    discards nearly all of a corpus where it is read, and loses no match. Several lines together
+    have that share only if one of them has it, so most files are tokenized just once.
     """
     vocabulary = [row.term for row in postings.select("term").distinct().collect()]
-
-    def passages(text: Column) -> Column:
-        whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
-        parts = [F.split(text, end) for end in ("\n", _LINE_WITHOUT_TERMS, _EMPTY_LINE)]
-        return F.array_distinct(F.concat(*parts, whole))
+    text = F.lower(F.coalesce("text", F.lit("")))
 
     def is_plausible(terms: Column) -> Column:
         known = F.size(F.filter(terms, lambda term: term.isin(vocabulary)))
-        return known >= F.greatest(F.size(terms) * threshold**2, F.lit(MIN_SHARED_TERMS))
+        return known >= F.greatest(F.size(terms) * threshold**2, F.lit(1))
+
+    def plausible(passages: Column) -> Column:
+        return F.filter(F.transform(passages, _terms), is_plausible)
+
+    def with_blocks(lines: Column) -> Column:
+        whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+        blocks = F.array_union(F.split(text, _LINE_WITHOUT_TERMS), F.split(text, _EMPTY_LINE))
+        together = F.array_union(lines, plausible(F.array_union(blocks, whole)))
+        return F.when(F.size(lines) > 0, together).otherwise(lines)
 
-    lowered = F.array(F.lower(F.coalesce("text", F.lit(""))))
-    return F.filter(F.transform(F.transform(lowered, passages)[0], _terms), is_plausible)
+    return F.transform(F.array(plausible(F.split(text, "\n"))), with_blocks)[0]
 
 
 def _best_matches(scanned: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
