@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardledger.functions.flags import first_match
 from wardledger.functions.measures import money_total, or_zero
 from wardledger.operators.sizing import broadcast_if_small
 from wardledger.plans.layout import REPORT_COLUMNS, REPORT_SCHEMA
@@ -49,12 +51,14 @@ class MonthlyCoverage(Coverage):
     def within_window(self, rows: DataFrame, date_key: str) -> DataFrame:
         windows = self._months.values()
         span = KeyWindow(min(w.first for w in windows), max(w.last for w in windows))
-        months = ", ".join(
-            f"if({date_key} BETWEEN {window.first} AND {window.last}, DATE '{month}', NULL)"
-            for month, window in self._months.items()
-        )
-        matching = F.expr(f"array_except(array({months}), array(NULL))")
-        return rows.where(span.contains(date_key)).withColumn("report_month", F.explode(matching))
+        cases = [(window.contains(date_key), month) for month, window in self._months.items()]
+        ordered = sorted(windows, key=lambda window: window.first)
+        if all(earlier.last < later.first for earlier, later in pairwise(ordered)):
+            month = first_match(cases)
+        else:
+            # Keys that do not rise with the day can lie in the windows of several months.
+            month = F.explode(F.array_compact(F.array([F.when(*case) for case in cases])))
+        return rows.where(span.contains(date_key)).withColumn("report_month", month)
 
     def within_area(self, departments: DataFrame) -> DataFrame:
         tagged = departments.withColumn("report_area", self.rules.comparable("service_area_id"))
