@@ -25,7 +25,7 @@ from wardledger.llm.minhash import CirculantMinHash
 from wardledger.llm.tasks import Batches, map_batches
 from wardledger.llm.text import Words, chunks, ids_and_texts
 from wardledger.operators.aggregates import once, top_few, top_one
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, sift
 from wardledger.operators.skew import NO_SKEW
 from wardledger.sources.folders import stage
 
@@ -137,6 +137,7 @@ def _components(
     circles: DataFrame, texts: DataFrame, resemblance: Resemblance, block_bytes: int
 ) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that are linked to a lower one."""
+    texts, _ = sift(texts, circles, "doc_id")
     texts = lookup(texts, circles.select("doc_id"), "doc_id", "left_semi", NO_SKEW)
     texts = stage(top_few(texts, "doc_id", [F.hash("text")], 1, "copy"), "near-texts")
 
