@@ -21,6 +21,16 @@ def first_distinct(rows: DataFrame, order: Sequence[Column], count: int) -> Data
     return leading.distinct().orderBy(*order).limit(count)
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, drawn evenly from the whole table by a hash of their key.
+
+    The table is thinned to a few times that size first, so the one task that takes the final draw
+    does not receive ``size`` rows from every partition.
+    """
+    draw, stride = F.xxhash64(key), max(rows.count() // (2 * size), 1)
+    return rows.where(F.pmod(draw, stride) == 0).orderBy(draw).limit(size)
+
+
 def cap_row_sets(rows: DataFrame, tag: str, cap: int) -> DataFrame:
     """At most ``cap`` rows for each of the few values of ``tag``; the same ones in any row order.
 
