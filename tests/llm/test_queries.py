@@ -11,6 +11,7 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, brute_force_groups, documents, edited, prose, token_ids
 from tests.support import assert_same_rows, frame, read_table, tuples
 from wardledger.llm import queries
+from wardledger.llm.__main__ import main
 from wardledger.sources.folders import stage
 
 
@@ -23,10 +24,12 @@ def checksum(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4"))
 
 
-def test_archived_pages_have_their_sizes_and_digests(spark, sample):
+def test_the_command_line_archives_pages_with_their_sizes_and_digests(spark, sample, tmp_path):
+    main(["archived_pages", sample, f"{tmp_path}/list", "--files", f"{tmp_path}/archives"])
+    assert any(tmp_path.glob("archives/*.warc.zst"))
     payloads = {row["page_id"]: row["html"].encode() for row in read_table(sample, "pages")}
     assert_same_rows(
-        [row[:3] for row in tuples(queries.archived_pages(spark, sample))],
+        [row[:3] for row in tuples(spark.read.parquet(f"{tmp_path}/list"))],
         [(n, len(html), hashlib.sha1(html).hexdigest()) for n, html in payloads.items()],
     )
 

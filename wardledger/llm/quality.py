@@ -19,6 +19,7 @@ from wardledger.llm.text import (
     text_or_empty,
 )
 from wardledger.operators.aggregates import top_one
+from wardledger.operators.limits import hash_sample
 from wardledger.operators.sizing import broadcast_if_small
 from wardledger.sources.folders import stage
 
@@ -55,7 +56,7 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn ``(doc_id, quality)`` labels of 0 and 1 from the texts of ``(doc_id, text)`` rows.
 
-    The sample is the ``max_training_rows`` labelled documents with the lowest hash of their id;
+    The sample is at most ``max_training_rows`` labelled documents, drawn by a hash of their id;
     only their features reach the application. Rows without an id, a usable label or a word teach
     nothing. A repeated document counts once, with its lowest label. Other columns are ignored.
     """
@@ -63,7 +64,7 @@ def fit_quality_model(
     usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     usable = usable.agg(F.min("quality").cast("double").alias("quality"))
     sample = usable.join(texts.select("doc_id"), "doc_id", "left_semi")
-    sample = stage(sample.orderBy(F.xxhash64("doc_id")).limit(max_training_rows), "quality-sample")
+    sample = stage(hash_sample(sample, "doc_id", max_training_rows), "quality-sample")
     examples = map_batches(
         texts.join(broadcast_if_small(sample), "doc_id"),
         _examples,

@@ -30,6 +30,7 @@ from wardledger.llm.tasks import Batches, create_file, map_batches, open_file
 from wardledger.llm.text import chunks
 from wardledger.operators.aggregates import once
 from wardledger.operators.joins import lookup, sparse_lookup
+from wardledger.operators.limits import hash_sample
 from wardledger.sources.folders import COMPLETION_MARKER, new_folder, stage, write_bytes
 
 MIN_REVISIT_BYTES = 1000
@@ -197,10 +198,8 @@ def _with_responses(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _train_dictionary(captures: DataFrame, date: str, sample_records: int) -> bytes:
     """A dictionary from records that a hash of their id draws evenly from the whole table."""
-    draw = F.xxhash64("page_id")
-    drawn = captures.where(F.pmod(draw, max(captures.count() // sample_records, 1)) == 0)
     beginnings = {name: F.substring(name, 1, SAMPLE_RECORD_BYTES) for name in ("url", "payload")}
-    sample = drawn.withColumns(beginnings).orderBy(draw).limit(sample_records).toArrow()
+    sample = hash_sample(captures.withColumns(beginnings), "page_id", sample_records).toArrow()
     records = [_capture_record(date, **page) for page in sample.to_pylist()]
     # Training needs some material; the records of empty pages stand in where a table has little.
     records += [_capture_record(date, number, NO_URL, b"") for number in range(16)]
