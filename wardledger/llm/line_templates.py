@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.aggregates import once
-from wardledger.operators.joins import lookup, sparse_lookup
+from wardledger.operators.joins import lookup, sift, sparse_lookup
 from wardledger.operators.skew import NO_SKEW
+from wardledger.operators.unions import stack
 from wardledger.sources.folders import stage
 
 WILDCARD = "<*>"
@@ -95,7 +96,9 @@ def drop_recurring_lines(
     cuts = stage(repeats.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("cut")), "line-cuts")
 
     rows = documents.select(*_document_key(), F.struct("*").alias("row"))
-    marked = rows.join(cuts, _DOCUMENT, "left").withColumn(
+    # The cuts grow with the corpus, so they are joined by a shuffle whatever its size.
+    affected, untouched = sift(rows, cuts, _DOCUMENT)
+    marked = stack([affected.join(cuts.hint("merge"), _DOCUMENT, "left"), untouched]).withColumn(
         "lines", F.when(F.isnotnull("cut"), F.split("row.text", "\n"))
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
