@@ -100,10 +100,14 @@ def drop_near_duplicates(
     documents: DataFrame, resemblance: Resemblance = Resemblance()
 ) -> DataFrame:
     """The kept document of each group of ``near_duplicate_groups``, once, with all its columns."""
-    groups = near_duplicate_groups(documents, resemblance)
-    dropped = stage(groups.where("NOT kept").select("doc_id"), "near-dropped")
-    rows = documents.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
-    return once(rows, "doc_id").join(dropped, "doc_id", "left_anti").select("row.*")
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    rows = rows.where(F.isnotnull("doc_id"))
+    dropped = near_duplicate_groups(documents, resemblance).where("NOT kept")
+    repeated = rows.groupBy("doc_id").agg((F.count("*") > 1).alias("kept")).where("kept")
+    special = stage(dropped.select("doc_id", "kept").union(repeated), "near-dropped")
+    affected, untouched = sift(rows, special, "doc_id")
+    remaining = once(affected, "doc_id").join(special.where("NOT kept"), "doc_id", "left_anti")
+    return remaining.union(untouched).select("row.*")
 
 
 def _sign(resemblance: Resemblance, minhash: CirculantMinHash, batches: Batches) -> Batches:
