@@ -14,7 +14,14 @@ from wardledger.plans.dimensions import places_of_service, service_departments
 from wardledger.sources import batch_tables
 from wardledger.sources.batch_tables import AppendTable, GroupedTable, KeyedTable
 from wardledger.sources.calendar import KeyWindow, key_window
-from wardledger.sources.folders import exists, scratch_folder, scratch_scope, shared_folder, stage
+from wardledger.sources.folders import (
+    RollingStage,
+    exists,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    stage,
+)
 from wardledger.sources.key_ranges import MAX_RANGES, KeyRanges
 from wardledger.sources.schemas import LONG, TEXT, schema_of
 from wardledger.sources.sinks import read_text, write_text
@@ -187,6 +194,17 @@ def test_a_grouped_table_replaces_and_withdraws_whole_groups(spark, tmp_path):
         table.compact()
 
 
+def test_a_loop_lets_go_of_a_state_only_once_the_next_is_stored(spark):
+    state = RollingStage(spark, "doubling")
+    first = state.advance(spark.range(3))
+    first_files = first.inputFiles()
+    with pytest.raises(Exception, match="simulated stop"):
+        state.advance(first.selectExpr("CAST(raise_error('simulated stop') AS BIGINT) AS id"))
+    second = state.advance(first.selectExpr("2 * id AS id"))
+    assert sorted(row.id for row in second.collect()) == [0, 2, 4]
+    assert first_files and not any(exists(spark, file) for file in first_files)
+
+
 def test_a_scratch_scope_removes_only_the_folders_made_within_it(spark):
     before = scratch_folder(spark, "before")
     with scratch_scope(spark):

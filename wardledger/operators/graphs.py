@@ -13,7 +13,7 @@ from wardledger.operators.joins import lookup
 from wardledger.operators.skew import SkewProfile
 from wardledger.operators.unions import stack
 from wardledger.operators.windows import with_group_totals
-from wardledger.sources.folders import stage
+from wardledger.sources.folders import RollingStage, stage
 
 RANK_STEPS_PER_STAGE = 5
 # A move must gain more than the rounding of a sum could feign.
@@ -117,11 +117,12 @@ def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     even_share = F.when(F.col("target") == _SINKS, sinks / count).otherwise(1 / count)
     received = (1 - damping) * even_share + damping * F.sum(F.col("share") * F.col("score"))
     scores = flows.select("target").distinct().select("target", even_share)
+    state = RollingStage(edges.sparkSession, "rank-scores")
     for step in range(1, steps + 1):
         passed = lookup(flows, scores.toDF("source", "score"), "source", skew=skew)
         scores = passed.groupBy("target").agg(received.alias("score"))
         if step % RANK_STEPS_PER_STAGE == 0 and step < steps:
-            scores = stage(scores, "rank-scores")
+            scores = state.advance(scores)
     return nodes.join(scores.toDF("node", "score"), "node")
 
 
@@ -159,10 +160,12 @@ def communities(holdings: DataFrame, max_steps: int) -> DataFrame:
     labels = holdings.groupBy("member").agg(F.count("*").alias("degree"))
     labels = stage(labels.withColumn("label", F.col("member")), "community-labels")
     total = labels.agg(F.sum("degree")).first()[0] or 1
+    state = RollingStage(holdings.sparkSession, "community-wishes")
     for step in range(max_steps):
-        wishes = stage(_better_labels(holdings, labels, total, skew, step), "community-labels")
+        wishes = state.advance(_better_labels(holdings, labels, total, skew, step))
         if wishes.where(F.isnotnull("better")).isEmpty():
-            return _connected_parts(lookup(holdings, labels, "member", skew=skew), skew)
+            settled = wishes.select("member", "label")
+            return _connected_parts(lookup(holdings, settled, "member", skew=skew), skew)
         # If all moved at once, two sides could swap labels for ever. So a move must lead down a
         # random order of the labels, or else win a draw.
         may_move = f"""better IS NOT NULL AND (

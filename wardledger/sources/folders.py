@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,9 +180,28 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     prune columns and know its true size. Spark is told that it can let go of the shuffle output
     that led to the copy, which would otherwise fill the executors' disks in a job of many steps.
     """
-    spark = rows.sparkSession
-    with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
-        return store(_in_few_files(rows), scratch_folder(spark, purpose))
+    return _stage_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+class RollingStage:
+    """The state of a loop, stored anew in each step. Only the latest copy takes up space."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = scratch_folder(spark, purpose)
+        self._made = OwnFolders(spark)
+        self._steps = count()
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``stage`` the next state. It may be computed from the last one, which is then removed."""
+        earlier = list(self._made)
+        stored = _stage_in(self._made.claim(f"{self._folder}/step-{next(self._steps)}"), rows)
+        self._made.remove(earlier)
+        return stored
+
+
+def _stage_in(folder: str, rows: DataFrame) -> DataFrame:
+    with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return store(_in_few_files(rows), folder)
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:
