@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.messy import key_of
-from wardledger.analytics.accounts import account_running_balance
+from wardledger.analytics.accounts import account_billing_summary, account_running_balance
 from wardledger.audits.charge_entry import charge_audit_sample
 from wardledger.extracts.totals import largest_charges
 from wardledger.operators import sizing, skew
@@ -125,6 +125,12 @@ def test_running_balances_take_one_shuffle_and_one_sort(spark, messy, plan_of):
     assert len(matching(plan, "- Exchange")) == len(matching(plan, r"Sort \[")) == 1
 
 
+def test_account_statements_read_the_ledger_once(spark, messy, plan_of):
+    plan = plan_of(account_billing_summary(spark, messy))
+    assert len(matching(plan, "FileScan.*billing_transactions")) == 1
+    assert len(matching(plan, "- Exchange")) == 3
+
+
 def test_a_sample_is_cut_down_before_it_is_shuffled_by_provider(spark, messy, plan_of):
     assert matching(plan_of(charge_audit_sample(spark, messy)), "WindowGroupLimit.*Partial")
 

@@ -36,10 +36,12 @@ def account_billing_summary(spark: SparkSession, source: Source) -> DataFrame:
     item = ["account_key", "transaction_type", "procedure_code"]
     is_listed = rules.is_charge() & (F.col("quantity") != 0)
     codes = ordered_list(F.col("procedure_code"), highest_first("amount"), is_listed)
-    sums = (
-        once(ledger, "transaction_key", *item, "amount", "quantity")
-        .groupBy(item)
-        .agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"))
+    # One pass gives a row with sums for each item, and a row without any for each encounter.
+    is_item = F.grouping("encounter_key") == 1
+    lines = (
+        once(ledger, "transaction_key", *item, "encounter_key", "amount", "quantity")
+        .groupingSets([item, ["account_key", "encounter_key"]], *item, "encounter_key")
+        .agg(*(F.when(is_item, F.sum(name)).alias(name) for name in ("amount", "quantity")))
         .groupBy("account_key")
         .agg(
             *(
@@ -47,13 +49,10 @@ def account_billing_summary(spark: SparkSession, source: Source) -> DataFrame:
                 for name, kind in kinds.items()
             ),
             money_total().alias("balance"),
+            F.count_if(F.col("encounter_key") > 0).alias("encounter_count"),
             codes.alias("codes"),
         )
     )
-    encounters = ledger.groupBy("account_key").agg(
-        F.expr("count(DISTINCT if(encounter_key > 0, encounter_key, NULL)) AS encounter_count")
-    )
-    lines = sums.join(encounters, "account_key")
     return lookup(lines, warehouse["accounts"], "account_key", "left", NO_SKEW).select(
         "account_key", "account_id", *kinds, "balance", "encounter_count", "codes"
     )
