@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.llm.tasks import task_count
 from wardledger.operators.joins import lookup
-from wardledger.sources.folders import stage
+from wardledger.sources.folders import RollingStage, stage
 
 ARCS_PER_TASK = 2_000_000
 
@@ -17,12 +17,15 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     that arc skips a generation, and any other arc moves to the parents of its ends (Liu and Tarjan,
     2019). Stars take one step and long chains a logarithmic number; the arcs never grow in number.
     """
+    spark = links.sparkSession
     links = stage(links.toDF("node", "lower"), "component-links")
-    tasks = task_count(links.sparkSession, links.count(), ARCS_PER_TASK)
+    tasks = task_count(spark, links.count(), ARCS_PER_TASK)
+    stored_parents = RollingStage(spark, "component-parents")
+    stored_arcs = RollingStage(spark, "component-arcs")
     arcs = _as_arcs(links.withColumn("has_moved", F.lit(True)))
     while True:
         parents = arcs.groupBy("node").agg(F.min("lower").alias("parent"))
-        parents = stage(parents.coalesce(tasks), "component-parents")
+        parents = stored_parents.advance(parents.coalesce(tasks))
         ends = lookup(arcs, parents.toDF("lower", "lower_parent"), "lower", "left")
         moved = lookup(ends, parents, "node").selectExpr(
             "if(lower = parent, node, parent) AS node",
@@ -30,7 +33,7 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
             "lower != parent OR lower_parent IS NOT NULL AS has_moved",
         )
         merged = _as_arcs(moved).groupBy("node", "lower").agg(F.max("has_moved").alias("has_moved"))
-        arcs = stage(merged.coalesce(tasks), "component-arcs")
+        arcs = stored_arcs.advance(merged.coalesce(tasks))
         if not arcs.where("has_moved").count():
             return parents.toDF("doc_id", "component_id")
 
