@@ -21,6 +21,8 @@ from wardledger.sources.folders import stage
 WILDCARD = "<*>"
 
 _DOCUMENT = ["doc_id", "text_hash"]
+# A whole token with a digit.
+_NUMBER = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 @dataclass(frozen=True)
@@ -39,36 +41,37 @@ class TemplateTree:
     fields: int = 16
 
     def with_tokens(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` with its ``tokens``, numbers masked. Blank lines are left out."""
-        line = F.col("line")
-        tidy = F.when(
-            line.contains("  ") | line.rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"\s+", " ")
-        )
-        # A generator splits each line once, where Spark would repeat the work for a filter.
-        tokens = F.filter(F.array(F.split(F.trim(tidy.otherwise(line)), " ")), lambda t: t[0] != "")
-        split = lines.withColumn("has_digit", line.rlike("[0-9]"))
-        split = split.withColumn("tokens", F.explode(tokens))
-        words = F.size(F.filter("tokens", lambda token: ~token.rlike("[0-9]")))
-        masked = F.when(
-            F.col("has_digit") & (words >= F.size("tokens") * self.constant_share),
-            F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), WILDCARD).otherwise(t)),
-        ).otherwise(F.col("tokens"))
-        return split.withColumn("tokens", masked).drop("line", "has_digit")
-
-    def field_width(self) -> Column:
-        """The number of tokens in each of the line's fields."""
+        """Space each ``line`` evenly and mask its numbers. Blank lines are left out.
+
+        Adds the line's ``tokens``, and as ``width`` the number of them in each of its fields.
+        """
+        line, is_irregular, tokens = F.col("line"), F.col("is_irregular"), F.split("line", " ")
+        even = F.when(is_irregular, F.regexp_replace(line, r"\s+", " "))
+        numbers = F.regexp_count(line, F.lit(_NUMBER))
+        has_words = numbers <= F.size(tokens) * (1 - self.constant_share)
+        masked = F.when(is_irregular & has_words, F.regexp_replace(line, _NUMBER, WILDCARD))
         rest = F.size("tokens") - self.leading_tokens
-        return F.greatest(F.ceil(rest / self.fields), F.lit(1)).cast("int")
+        return (
+            lines.where(F.ltrim(line, F.lit(" \t\v\f\r")) != "")
+            .withColumn("is_irregular", line.contains("  ") | line.rlike(r"[0-9\x09-\x0D]"))
+            .withColumn("line", F.trim(even.otherwise(line)))
+            .withColumn("line", masked.otherwise(line))
+            .withColumn("tokens", tokens)
+            .withColumn("width", F.greatest(F.ceil(rest / self.fields), F.lit(1)).cast("int"))
+            .drop("is_irregular")
+        )
 
     def parse(self) -> list[Column]:
         """Hashes of the line's ``leaf``, ``form`` and ``fields``, and how many must be constant."""
-        count, width, leading = F.size("tokens"), self.field_width(), self.leading_tokens
+        count, width, leading = F.size("tokens"), F.col("width"), self.leading_tokens
         constant = F.greatest(F.ceil(count * self.constant_share), F.lit(self.constant_tokens))
-        starts = F.when(count > leading, F.sequence(F.lit(leading + 1), count, width))
+        # Spelled out, because within a lambda Spark would copy all tokens to take each slice.
+        runs = (F.slice("tokens", leading + 1 + n * width, width) for n in range(self.fields))
+        used = F.greatest(F.ceil((count - leading) / width), F.lit(0)).cast("int")
         return [
             F.xxhash64(count, F.slice("tokens", 1, leading)).alias("leaf"),
-            F.xxhash64("tokens").alias("form"),
-            F.transform(starts, lambda at: F.hash(F.slice("tokens", at, width))).alias("fields"),
+            F.xxhash64("line").alias("form"),
+            F.slice(F.array(*map(F.hash, runs)), 1, used).alias("fields"),
             F.greatest(F.ceil((constant - leading) / width), F.lit(1)).cast("int").alias("needed"),
         ]
 
@@ -125,7 +128,7 @@ def recurring_templates(
     lines = lookup(texts, wanted, _DOCUMENT, skew=NO_SKEW).select(F.inline(with_lines[0]))
 
     def shown(token: Column, position: Column) -> Column:
-        field = F.floor((position - tree.leading_tokens) / tree.field_width()).cast("int")
+        field = F.floor((position - tree.leading_tokens) / F.col("width")).cast("int")
         is_variable = (field >= 0) & ~F.array_contains("constant", field)
         return F.when(is_variable, WILDCARD).otherwise(token)
 
