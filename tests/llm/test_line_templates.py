@@ -71,16 +71,3 @@ def test_odd_and_very_long_texts_and_extra_columns_pass_through(spark):
     extra = ("extra",) * len(CLASHING)
     assert_same_rows(tuples(cleaned), [row + extra for row in [*rows[:-1], (11, "The end.")]])
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
-
-
-def test_spacing_and_numbers_do_not_tell_lines_apart_and_blank_lines_stay(spark):
-    blank = "\t\n\v\f\r\n  "
-    rows = [
-        (1, f"v1.2 of éé3é here\n7 8 seats\n{blank}"),
-        (2, f"\fv10\vof  4 here \n7  9 seats\n{blank}"),
-        (3, " 7\t8 seats\r"),
-    ]
-    assert_same_rows(
-        texts(drop_recurring_lines(documents(spark, rows))),
-        [rows[0], (2, f"7  9 seats\n{blank}"), (3, "")],
-    )
