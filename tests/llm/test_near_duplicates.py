@@ -64,6 +64,27 @@ def test_a_large_group_with_outliers_is_split_over_tiles_without_losing_a_link(s
     assert_same_rows(tuples(found), expected)
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, at_scale):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(Resemblance):
+        def links(self, tile):
+            compared.add(len(tile))
+            return super().links(tile)
+
+    template = prose(0, 204)
+    texts = [f"{template} {prose(n, 30 + n % 20)}" for n in range(1, 400)]
+    texts += [edited(text, 1, 1_000 + n) for n, text in enumerate(texts[:5])]
+    # These two share 200 of 250 shingles, so they lie exactly on the bound.
+    texts += [f"{template} {prose(n, 25)}" for n in (500, 501)]
+    rows = dict(zip(random.Random(0).sample(range(10_000), len(texts)), texts))
+    found = near_duplicate_groups(documents(spark, rows.items()), Counting(), block_bytes=50_000)
+    expected = brute_force_groups(rows, 5)
+    assert sum(not kept for *_, kept in expected) == 6
+    assert_same_rows(tuples(found), expected)
+    assert len(rows) < compared.value < 20 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_odd_texts_are_handled(spark):
     a, b, long = prose(1, 101).split(), prose(2, 101).split(), prose(3, 150_000)
     texts = [" ".join(words) for words in (a, a[:81], b, b[:80])]

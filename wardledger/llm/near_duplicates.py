@@ -6,7 +6,9 @@ Every candidate pair lies within a circle, and a document belongs to at most one
 A task compares a *tile*, a circle or a bounded part of one, and returns one link per document.
 
 A circle of many near copies is settled by tiles that each include the leader, in linear time. Only
-members that this leaves outside the circle's largest group are compared with all the others.
+members that this leaves outside the circle's largest group are compared with all the others. Where
+these are many, as among pages of one template, counting their shingles first rules out those that
+have too much text of their own to resemble anything.
 """
 
 import hashlib
@@ -46,14 +48,18 @@ class Resemblance:
     shingle_words: int = 5
     threshold: float = 0.8
 
+    def is_met(self, shared: np.ndarray | Column, union: np.ndarray | Column):
+        """Whether these sizes of intersection and union reach the threshold, without rounding."""
+        least = Fraction(self.threshold).limit_denominator(10_000)
+        return shared * least.denominator >= union * least.numerator
+
     def links(self, tile: pa.Table) -> pa.Table:
         """Link each ``(doc_id, text)`` row to the lowest id that it reaches within the tile."""
         tile = tile.sort_by("doc_id")
         sets = list(Words.of(tile["text"].combine_chunks()).shingle_sets(self.shingle_words))
         sizes = np.array([len(shingles) for shingles in sets])
         shared = _intersection_sizes(sets, sizes)
-        least = Fraction(self.threshold).limit_denominator(10_000)
-        similar = shared * least.denominator >= (sizes[:, None] + sizes - shared) * least.numerator
+        similar = self.is_met(shared, sizes[:, None] + sizes - shared)
         doc_ids = tile["doc_id"].to_numpy()
         lowest = doc_ids[_first_connected(similar)]
         linked = lowest != doc_ids
@@ -129,8 +135,8 @@ def _sign(resemblance: Resemblance, minhash: CirculantMinHash, batches: Batches)
 
 
 def _circles(originals: DataFrame) -> DataFrame:
-    """``leader``, ``doc_id`` and ``load`` for all members of circles, the leaders included."""
-    members = originals.select("doc_id", "load", F.explode("buckets").alias("bucket"))
+    """``leader``, ``doc_id``, ``n_shingles`` and ``load`` of each circle's members and leader."""
+    members = originals.select("doc_id", "n_shingles", "load", F.explode("buckets").alias("bucket"))
     size = F.count("*").alias("size")
     leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), size)
     leaders = stage(leaders.where("size > 1").drop("size"), "near-leaders")
@@ -163,18 +169,21 @@ def _components(
     if not sizes.count():
         return components
     large = lookup(circles, sizes.select("leader"), "leader")
-    return lowest_reachable(components.union(links(_cross_tiles(large, components, block_bytes))))
-
-
-def _cross_tiles(circles: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
-    """The ``tiles`` in which each member outside its circle's largest group meets all others.
-
-    A circle's first blocks hold these outsiders and the rest its largest group. A tile is a block
-    of outsiders together with itself or a later block.
-    """
-    members = lookup(circles, components, "doc_id", "left", NO_SKEW)
+    members = lookup(large, components, "doc_id", "left", NO_SKEW)
     members = members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     members = stage(members, "near-members")
+    layout = _layout(members, block_bytes)
+    # One block of outsiders meets all other members in a single pass, which counting cannot beat.
+    crowded = layout.where(F.col("outer") > 1).select("leader")
+    if crowded.count():
+        loners = _loners(lookup(members, crowded, "leader"), texts, resemblance)
+        members = stage(members.join(loners, ["leader", "doc_id"], "left_anti"), "near-members")
+        layout = _layout(members, block_bytes)
+    return lowest_reachable(components.union(links(_cross_tiles(members, layout))))
+
+
+def _layout(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Each unsettled circle's ``largest`` group, its ``inner`` blocks and the ``outer`` ones."""
     groups = members.groupBy("leader", "component_id").agg(F.sum("load").alias("load"))
     order = [F.negative("load"), F.col("component_id")]
     layout = top_one(groups, "leader", order, F.sum("load").alias("total")).select(
@@ -183,6 +192,47 @@ def _cross_tiles(circles: DataFrame, components: DataFrame, block_bytes: int) ->
         F.ceil((F.col("total") - F.col("load")) / block_bytes).alias("outer"),
         F.ceil(F.col("load") / block_bytes).alias("inner"),
     )
+    return stage(layout.where(F.col("outer") > 0), "near-layout")
+
+
+def _loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """``leader`` and ``doc_id`` of the members that cannot resemble any other of their circle.
+
+    A document's *private* shingles, which no other member has, are in none of its intersections.
+    Each of its unions holds them and a whole other set, which is at least the circle's smallest.
+    """
+    held = map_batches(
+        lookup(texts, members.select("doc_id"), "doc_id", "left_semi", NO_SKEW),
+        partial(_count_holders, resemblance),
+        "shingle long, doc_id long, holders long",
+    )
+    held = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("n"))
+    counts = held.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+    smallest = members.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
+    sized = lookup(members, smallest, "leader")
+    sized = lookup(sized, stage(counts, "near-private"), "doc_id", skew=NO_SKEW)
+    size, private = F.col("n_shingles"), F.col("private")
+    may_link = resemblance.is_met(size - private, F.greatest(size, private + F.col("smallest")))
+    return sized.where(~may_link).select("leader", "doc_id")
+
+
+def _count_holders(resemblance: Resemblance, batches: Batches) -> Batches:
+    """For each run of texts, its distinct shingles, how many texts hold each, and one of these."""
+    for batch in batches:
+        for part in chunks(batch["text"]):
+            sets = list(Words.of(batch["text"][part]).shingle_sets(resemblance.shingle_words))
+            owners = np.repeat(batch["doc_id"][part].to_numpy(), list(map(len, sets)))
+            every = np.concatenate(sets).view(np.int64)
+            shingles, first, counts = np.unique(every, return_index=True, return_counts=True)
+            yield pa.record_batch({"shingle": shingles, "doc_id": owners[first], "holders": counts})
+
+
+def _cross_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """The ``tiles`` in which each member outside its circle's largest group meets all others.
+
+    A circle's first blocks hold these outsiders and the rest its largest group. A tile is a block
+    of outsiders together with itself or a later block.
+    """
     outer, inner = F.col("outer"), F.col("inner")
     is_outsider = F.col("component_id") != F.col("largest")
     own = F.when(is_outsider, _block_among(outer)).otherwise(outer + _block_among(inner))
@@ -190,7 +240,6 @@ def _cross_tiles(circles: DataFrame, components: DataFrame, block_bytes: int) ->
     tiles = F.transform(
         partners, lambda other: F.least(own, other) * (outer + inner) + F.greatest(own, other)
     )
-    layout = stage(layout.where(outer > 0), "near-layout")
     return lookup(members, layout, "leader").withColumn("tiles", tiles)
 
 
