@@ -71,3 +71,19 @@ def test_odd_and_very_long_texts_and_extra_columns_pass_through(spark):
     extra = ("extra",) * len(CLASHING)
     assert_same_rows(tuples(cleaned), [row + extra for row in [*rows[:-1], (11, "The end.")]])
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
+
+
+def test_numbers_are_masked_whatever_the_spacing_while_half_the_tokens_are_words(spark):
+    rows = [
+        (1, "página 1 de 20\nv1 2 3 beta"),
+        (2, "\tpágina  7b de\x0b9 \r\nv4 5 6 beta\n\x0c\r"),
+    ]
+    cleaned = drop_recurring_lines(documents(spark, rows))
+    assert_same_rows(texts(cleaned), [rows[0], (2, "v4 5 6 beta\n\x0c\r")])
+
+
+def test_a_field_varies_even_in_a_line_of_very_many_tokens(spark):
+    long = prose(5, 200_000)
+    rows = [(1, f"{long} one"), (2, f"{long} two\nown"), (3, prose(6, 200_001))]
+    cleaned = drop_recurring_lines(documents(spark, rows))
+    assert_same_rows(texts(cleaned), [rows[0], (2, "own"), rows[2]])

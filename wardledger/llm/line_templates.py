@@ -7,6 +7,7 @@ constant part. Counting takes the place of the usual line-by-line clustering, so
 not depend on the order of lines, and no leaf has to fit into a task.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from wardledger.sources.folders import stage
 WILDCARD = "<*>"
 
 _DOCUMENT = ["doc_id", "text_hash"]
+# A whole token with a digit.
+_NUMBER = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 @dataclass(frozen=True)
@@ -38,37 +41,38 @@ class TemplateTree:
     constant_tokens: int = 4
     fields: int = 16
 
-    def with_tokens(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` with its ``tokens``, numbers masked. Blank lines are left out."""
-        line = F.col("line")
-        tidy = F.when(
-            line.contains("  ") | line.rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"\s+", " ")
+    def normalise(self, lines: DataFrame) -> DataFrame:
+        """Space each ``line`` evenly and mask its numbers. Blank lines are left out.
+
+        Adds ``n_tokens``, and as ``width`` the number of tokens in each of the line's fields.
+        """
+        line, count, is_irregular = F.col("line"), F.col("n_tokens"), F.col("is_irregular")
+        even = F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+        has_words = count - F.regexp_count(line, F.lit(_NUMBER)) >= count * self.constant_share
+        masked = F.when(is_irregular & has_words, F.regexp_replace(line, _NUMBER, WILDCARD))
+        width = F.greatest(F.ceil((count - self.leading_tokens) / self.fields), F.lit(1))
+        return (
+            lines.where(F.ltrim(line, F.lit(string.whitespace)) != "")
+            .withColumn("is_irregular", line.contains("  ") | line.rlike(r"[0-9\x09-\x0D]"))
+            .withColumn("line", F.trim(even))
+            .withColumn("n_tokens", F.size(F.split(line, " ")))
+            .withColumns({"line": masked.otherwise(line), "width": width.cast("int")})
+            .drop("is_irregular")
         )
-        # A generator splits each line once, where Spark would repeat the work for a filter.
-        tokens = F.filter(F.array(F.split(F.trim(tidy.otherwise(line)), " ")), lambda t: t[0] != "")
-        split = lines.withColumn("has_digit", line.rlike("[0-9]"))
-        split = split.withColumn("tokens", F.explode(tokens))
-        words = F.size(F.filter("tokens", lambda token: ~token.rlike("[0-9]")))
-        masked = F.when(
-            F.col("has_digit") & (words >= F.size("tokens") * self.constant_share),
-            F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), WILDCARD).otherwise(t)),
-        ).otherwise(F.col("tokens"))
-        return split.withColumn("tokens", masked).drop("line", "has_digit")
-
-    def field_width(self) -> Column:
-        """The number of tokens in each of the line's fields."""
-        rest = F.size("tokens") - self.leading_tokens
-        return F.greatest(F.ceil(rest / self.fields), F.lit(1)).cast("int")
 
     def parse(self) -> list[Column]:
         """Hashes of the line's ``leaf``, ``form`` and ``fields``, and how many must be constant."""
-        count, width, leading = F.size("tokens"), self.field_width(), self.leading_tokens
+        count, width, leading = F.col("n_tokens"), F.col("width"), self.leading_tokens
         constant = F.greatest(F.ceil(count * self.constant_share), F.lit(self.constant_tokens))
-        starts = F.when(count > leading, F.sequence(F.lit(leading + 1), count, width))
+        start = F.substring_index("line", " ", leading)
+        # Fields are cut from the text, since Spark copies a whole array to take a slice of it. The
+        # repetition is possessive, so that a run of any length needs no stack.
+        run = F.concat(F.lit("(?:[^ ]+ ?){1,"), width.cast("string"), F.lit("}+"))
+        fields = F.regexp_extract_all(F.substr("line", F.length(start) + 1), run, 0)
         return [
-            F.xxhash64(count, F.slice("tokens", 1, leading)).alias("leaf"),
-            F.xxhash64("tokens").alias("form"),
-            F.transform(starts, lambda at: F.hash(F.slice("tokens", at, width))).alias("fields"),
+            F.xxhash64(count, start).alias("leaf"),
+            F.xxhash64("line").alias("form"),
+            F.transform(fields, lambda field: F.hash(field)).alias("fields"),
             F.greatest(F.ceil((constant - leading) / width), F.lit(1)).cast("int").alias("needed"),
         ]
 
@@ -125,13 +129,12 @@ def recurring_templates(
     lines = lookup(texts, wanted, _DOCUMENT, skew=NO_SKEW).select(F.inline(with_lines[0]))
 
     def shown(token: Column, position: Column) -> Column:
-        field = F.floor((position - tree.leading_tokens) / tree.field_width()).cast("int")
+        field = F.floor((position - tree.leading_tokens) / F.col("width")).cast("int")
         is_variable = (field >= 0) & ~F.array_contains("constant", field)
         return F.when(is_variable, WILDCARD).otherwise(token)
 
-    return tree.with_tokens(lines).select(
-        F.array_join(F.transform("tokens", shown), " ").alias("template"), "n_documents"
-    )
+    template = F.array_join(F.transform(F.split("line", " "), shown), " ")
+    return tree.normalise(lines).select(template.alias("template"), "n_documents")
 
 
 def _document_key() -> list[Column]:
@@ -143,7 +146,7 @@ def _templated_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line's place and ``template``, with the ``constant`` fields if any others vary."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = documents.where(F.isnotnull("doc_id")).select(*_document_key(), "text")
-    lines = tree.with_tokens(lines.select(*_DOCUMENT, numbered))
+    lines = tree.normalise(lines.select(*_DOCUMENT, numbered))
     lines = stage(lines.select(*_DOCUMENT, "line_no", *tree.parse()), "line-forms")
     general = stage(_generalised_forms(lines), "line-generalised")
     templated = lookup(lines.select(*_DOCUMENT, "line_no", "form"), general, "form", "left")
