@@ -1,12 +1,15 @@
 """Benchmark items are found wherever they stand, and nothing else is. All items are made up."""
 
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
-from wardledger.llm.decontamination import drop_contaminated, find_leaks, window_shape
-from wardledger.llm.simhash import HammingIndex, WindowVotes
+from wardledger.llm.decontamination import drop_contaminated, find_leaks
+from wardledger.llm.simhash import HammingIndex, WindowVotes, window_shape
 
 
 def benchmark(spark, rows):
@@ -65,6 +68,52 @@ def test_lightly_edited_items_are_found_and_fragments_are_not(spark):
     assert all(leak.doc_id == leak.item_id and 71 / 76 <= leak.similarity < 1 for leak in found)
 
 
+def test_every_edited_item_just_above_the_threshold_is_found(spark):
+    shapes = [(30, 1), (40, 1), (56, 2), (80, 3)] * 50
+    items, rows, expected = [], [], []
+    for n, (size, edits) in enumerate(shapes):
+        words = prose(n, size).split()
+        items.append((n, " ".join(words)))
+        for edit in range(1, edits + 1):
+            words[edit * size // (edits + 1)] = "changed"
+        rows.append((n, " ".join([prose(n + 500, 5 + n % 17), *words, prose(n + 900, 20)])))
+        expected.append((n, n, round(1 - 5 * edits / (size - 4), 9)))
+    found = tuples(find_leaks(documents(spark, rows), benchmark(spark, items)))
+    assert len(found) == len(expected)
+    assert_same_rows([(doc, item, round(value, 9)) for doc, item, value, *_ in found], expected)
+
+
+def test_leaks_equal_those_of_measuring_every_passage(spark):
+    def shingles(words: list[str]) -> set[tuple]:
+        return set(zip(*(words[shift:] for shift in range(5))))
+
+    def some_words(least: int, most: int) -> list[str]:
+        return draw.choice(list("abc"), draw.integers(least, most + 1)).tolist()
+
+    # With three words, shingles recur within items, between them and all over the documents.
+    draw = np.random.default_rng(0)
+    items, texts, expected = [some_words(8, 60) for _ in range(15)], [], {}
+    for item in items * 6:
+        at = draw.integers(len(item))
+        copy = item[:at] + some_words(0, 2) + item[at + 1 :]
+        texts.append(some_words(0, 6) + copy[draw.integers(4) :] + some_words(0, 6))
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        own = shingles(item)
+        weight = sum(1 / holders[shingle] for shingle in own)
+        for start in range(5 - len(item), len(text) - 4):
+            passage = text[max(start, 0) : start + len(item)]
+            held = shingles(passage)
+            shared = sum(1 / holders[shingle] for shingle in own & held)
+            if shared and (value := shared / (weight * (shared + len(held - own))) ** 0.5) >= 0.8:
+                pair = doc_id, item_id
+                expected[pair] = max(expected.get(pair, 0), value * len(passage))
+    rows, listed = (list(enumerate(map(" ".join, table))) for table in (texts, items))
+    found = find_leaks(documents(spark, rows), benchmark(spark, listed)).collect()
+    matched = {(leak.doc_id, leak.item_id): leak.similarity * leak.n_words for leak in found}
+    assert len(expected) > 20 and matched == pytest.approx(expected)
+
+
 def test_an_instruction_that_all_items_share_is_no_evidence(spark):
     instruction = prose(0, 150)
     items = [(n, f"{instruction} {prose(n, 8)}") for n in range(1, 41)]

@@ -1,12 +1,9 @@
 """Finding benchmark items within training documents.
 
-Windows of about an item's size slide over each whole document. A window whose SimHash of word
-pairs lies within a Hamming radius of that of a window of the item is a candidate. The passage
-around it is then compared with the item exactly, by the weighted cosine of their shingle sets.
-
-Window sizes come from a ladder with four steps per doubling, so items of similar length share one
-pass. The document's windows skip a few words and the item is indexed at every shift instead: a
-verbatim copy always contains a window with the very same fingerprint.
+A passage of an item's length, or less at either end of a document, matches the item if the weighted
+cosine of their shingle sets reaches a threshold. That cosine is at most the root of the share of
+the item's weight which the passage holds. An index of the items' shingles thus rules out nearly all
+passages without losing a match, and the others are measured exactly, at every shift.
 """
 
 import hashlib
@@ -22,14 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.simhash import HammingIndex, WindowVotes
 from wardledger.llm.tasks import Batches, map_batches
 from wardledger.llm.text import (
     AT_PUNCTUATION,
     Words,
-    bounds_of,
     chunks,
     ids_and_texts,
+    runs,
     shingle_hashes,
     sorted_set,
     text_or_empty,
@@ -39,10 +35,9 @@ from wardledger.operators.unions import stack
 from wardledger.sources.folders import stage
 
 SHARD_WORDS = 500_000
-WINDOWS_PER_STEP = 2**15
-LONGEST_STRIDE = 16
-# The windows of an edited copy may be nearest to the item's a few words off the true alignment.
-ALIGNMENT_SLACK = 3
+FILTER_SLOTS = 2**23
+# Bounds from running sums give way by this much, so that rounding never decides against a match.
+ROUNDING = 1e-6
 
 _LEAK_COLUMNS = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
@@ -61,12 +56,13 @@ class Leakage:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 7
     line_words: int = 8
 
     def __post_init__(self):
         if self.shingle_words < 2:
             raise ValueError("a shingle must have at least two words")
+        if self.threshold <= 0:
+            raise ValueError("the threshold must be above zero")
 
 
 def find_leaks(
@@ -108,16 +104,6 @@ def drop_contaminated(
     return clean.select("row.*")
 
 
-def window_shape(features: int) -> tuple[int, int]:
-    """The largest size on the ladder, and its stride, of which a window fits at every shift."""
-    for size in range(features, 0, -1):
-        step = 2 ** max(size.bit_length() - 3, 0)
-        stride = min(step, LONGEST_STRIDE)
-        if size % step == 0 and size + stride - 1 <= features:
-            return size, stride
-    raise ValueError("an item needs at least one feature")
-
-
 @dataclass(frozen=True)
 class _Item:
     """An item or one of its lines. ``whole`` is a hash of all the item's words."""
@@ -135,9 +121,50 @@ class _Item:
         passage_weight = shared + (len(passage) - is_shared.sum())
         return float(shared / np.sqrt(self.weights.sum() * passage_weight)) if shared else 0.0
 
+    def best_passage(
+        self, text: np.ndarray, starts: np.ndarray, leakage: Leakage
+    ) -> tuple[float, int, int] | None:
+        """Similarity, first word and length of the best match at some consecutive ``starts``."""
+        firsts, stops = np.maximum(starts, 0), np.minimum(starts + len(self.words), len(text))
+        shingles = shingle_hashes(text[firsts[0] : stops[-1]], leakage.shingle_words)
+        lows, highs = firsts - firsts[0], stops - firsts[0] - leakage.shingle_words + 1
+        estimates = self._similarities(shingles, lows, highs)
+        close = np.flatnonzero(estimates >= leakage.threshold - ROUNDING)
+        matched = np.round(estimates * (stops - firsts) / ROUNDING)
+        for at in close[np.argsort(-matched[close], kind="stable")]:
+            similarity = self.similarity(sorted_set(shingles[lows[at] : highs[at]]))
+            if similarity >= leakage.threshold:
+                return similarity, int(firsts[at]), int(stops[at] - firsts[at])
+        return None
+
+    def _similarities(self, row: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """``similarity`` for each window that slides over a row of shingles, from running sums."""
+        order, positions = np.argsort(row, kind="stable"), np.arange(len(row))
+        previous = np.full(len(row), -1)
+        previous[order[1:]] = np.where(row[order[1:]] == row[order[:-1]], order[:-1], -1)
+        # A shingle counts in the windows that hold it but not its previous occurrence.
+        enters = np.maximum(
+            np.searchsorted(highs, positions, "right"), np.searchsorted(lows, previous, "right")
+        )
+        leaves = np.searchsorted(lows, positions, "right")
+
+        def totals(weights: np.ndarray) -> np.ndarray:
+            gained, lost = (np.bincount(at, weights, len(lows) + 1) for at in (enters, leaves))
+            return np.cumsum(gained - lost)[:-1]
+
+        # The item's shingles were sorted by Spark, as signed numbers.
+        own = np.searchsorted(self.shingles.view(np.int64)[:-1], row.view(np.int64))
+        is_shared = self.shingles[own] == row
+        weights = np.where(is_shared, self.weights[own], 1.0)
+        return totals(weights * is_shared) / np.sqrt(self.weights.sum() * totals(weights))
+
 
 class BenchmarkIndex:
-    """The window fingerprints of some items, by the shape of their windows."""
+    """Some items by their shingles, and how much of their filed weight any match must hold.
+
+    An item's lightest shingles, up to half the weight that a match needs, are taken as present
+    instead of being filed. So an instruction that many items share does not lead to all of them.
+    """
 
     def __init__(self, items: pa.Table, leakage: Leakage):
         self._leakage = leakage
@@ -145,61 +172,68 @@ class BenchmarkIndex:
             _Item(item_id.as_py(), whole.as_py(), *map(_hashes, hashed), weights.values.to_numpy())
             for item_id, whole, *hashed, weights in zip(*items.columns)
         ]
-        by_shape = defaultdict(list)
+        self._needed = np.zeros(len(self._items))
+        self._reach = np.zeros(len(self._items), np.int64)
+        entries = [(np.empty(0, np.uint64), np.empty(0), np.empty(0, np.int64))]
         for number, item in enumerate(self._items):
-            size, stride = window_shape(len(item.words) - 1)
-            prints = WindowVotes(shingle_hashes(item.words, 2), size).fingerprints(size)
-            shifts = np.arange(len(prints))
-            by_shape[size, stride].append((prints, np.full_like(shifts, number), shifts))
-        self._shapes = {}
-        for shape, entries in by_shape.items():
-            prints, numbers, shifts = map(np.concatenate, zip(*entries))
-            self._shapes[shape] = HammingIndex(prints, leakage.radius), numbers, shifts
-        self._widest = max((size for size, _ in by_shape), default=0)
+            needed, order = leakage.threshold**2 * item.weights.sum(), np.argsort(item.weights)
+            is_light = np.cumsum(item.weights[order]) <= needed / 2
+            filed = order[~is_light]
+            self._needed[number] = needed - item.weights[order[is_light]].sum()
+            self._reach[number] = len(item.words) - leakage.shingle_words
+            entries.append((item.shingles[filed], item.weights[filed], np.full_like(filed, number)))
+        columns = list(map(np.concatenate, zip(*entries)))
+        order = np.argsort(columns[0])
+        self._shingles, self._weights, self._numbers = (column[order] for column in columns)
+        self._is_used = np.zeros(FILTER_SLOTS, bool)
+        self._is_used[_slots(self._shingles)] = True
 
     def leaks(self, texts: pa.Array) -> list[tuple[int, int | None, float, int, int]]:
         """Text number, item id, similarity, first word and length of each best passage."""
         words, best, matched = _words(texts), {}, defaultdict(float)
-        for text, number, start in self._candidates(words):
-            item, first = self._items[number], max(start, 0)
+        for text, number, first, last in self._candidates(words):
+            item = self._items[number]
             pair = text, item.whole
             if matched[pair] >= len(item.words):
                 continue
-            passage = words.of_text(text)[first : max(start + len(item.words), 0)]
-            shingles = sorted_set(shingle_hashes(passage, self._leakage.shingle_words))
-            similarity = item.similarity(shingles)
-            if similarity >= self._leakage.threshold and similarity * len(passage) > matched[pair]:
-                matched[pair] = similarity * len(passage)
-                best[pair] = text, item.item_id, similarity, first, len(passage)
+            starts = np.arange(first, last + 1)
+            if passage := item.best_passage(words.of_text(text), starts, self._leakage):
+                similarity, _, length = passage
+                if similarity * length > matched[pair]:
+                    matched[pair] = similarity * length
+                    best[pair] = text, item.item_id, *passage
         return list(best.values())
 
     def _candidates(self, words: Words) -> list[list[int]]:
-        """Text, item and the word at which the item would start, for all near windows, in order."""
-        # Texts start at multiples of every stride, so their windows do not depend on other texts.
-        counts = np.diff(words.bounds)
-        starts = bounds_of(counts + -counts % LONGEST_STRIDE)
-        aligned = np.zeros(starts[-1], np.uint64)
-        moves = np.repeat(starts[:-1] - words.bounds[:-1], counts)
-        aligned[np.arange(len(moves)) + moves] = words.hashes
-
-        found = [np.empty((0, 3), np.int64)]
-        for size, windows, numbers, shifts in self._near_windows(shingle_hashes(aligned, 2)):
-            texts = np.searchsorted(starts, windows, side="right") - 1
-            windows = windows - starts[texts]
-            inside = windows + size < counts[texts]
-            found.append(np.column_stack([texts, numbers, windows - shifts])[inside])
-        slack = [(0, 0, shift) for shift in range(-ALIGNMENT_SLACK, ALIGNMENT_SLACK + 1)]
-        around = np.unique(np.concatenate(found), axis=0)[:, None] + slack
-        return np.unique(around.reshape(-1, 3), axis=0).tolist()
-
-    def _near_windows(self, features: np.ndarray) -> Iterator[tuple]:
-        for first in range(0, len(features), WINDOWS_PER_STEP):
-            stretch = features[first : first + WINDOWS_PER_STEP + self._widest]
-            votes = WindowVotes(stretch, self._widest)
-            for (size, stride), (index, numbers, shifts) in self._shapes.items():
-                windows, entries = index.search(votes.fingerprints(size, stride))
-                if len(windows):
-                    yield size, first + windows * stride, numbers[entries], shifts[entries]
+        """Text, item, and the first and last word of each stretch in which a match may start."""
+        texts, numbers, positions, weights = self._hits(words)
+        if not len(texts):
+            return []
+        reach = self._reach[numbers]
+        # The hits are laid on one line, with those of different texts or items out of reach.
+        is_other = (np.diff(texts, prepend=-1) != 0) | (np.diff(numbers, prepend=-1) != 0)
+        places = np.cumsum(np.where(is_other, reach.max() + 1, np.diff(positions, prepend=0)))
+        running = np.concatenate([[0], np.cumsum(weights)])
+        held = running[np.searchsorted(places, places + reach, "right")] - running[:-1]
+        leading = np.flatnonzero(held >= self._needed[numbers] - ROUNDING)
+        is_first = np.diff(places[leading], prepend=0) > reach[leading]
+        first, last = leading[is_first], leading[np.roll(is_first, -1)]
+        stretches = texts[first], numbers[first], positions[first] - reach[first], positions[last]
+        return np.column_stack(stretches).tolist()
+
+    def _hits(self, words: Words) -> list[np.ndarray]:
+        """Text, item, word and weight wherever a filed shingle occurs, by item, text and word."""
+        size = self._leakage.shingle_words
+        shingles = shingle_hashes(words.hashes, size)
+        at = np.flatnonzero(self._is_used.take(_slots(shingles)))
+        texts = np.searchsorted(words.bounds, at, "right") - 1
+        first = np.searchsorted(self._shingles, shingles[at])
+        counts = np.searchsorted(self._shingles, shingles[at], "right") - first
+        owners, offsets = runs(np.where(at + size <= words.bounds[texts + 1], counts, 0))
+        entries, positions = first[owners] + offsets, at - words.bounds[texts]
+        hits = texts[owners], self._numbers[entries], positions[owners], self._weights[entries]
+        order = np.argsort(hits[1], kind="stable")
+        return [column[order] for column in hits]
 
 
 def _weighted_items(benchmark: DataFrame, leakage: Leakage) -> DataFrame:
@@ -260,5 +294,9 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), AT_PUNCTUATION)
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return shingles.view(np.int64) & (FILTER_SLOTS - 1)
+
+
 def _hashes(values: pa.ListScalar) -> np.ndarray:
     return values.values.to_numpy().view(np.uint64)

@@ -5,6 +5,7 @@ import numpy as np
 from wardledger.llm.text import bounds_of, runs
 
 BLOCKS = 4
+LONGEST_STRIDE = 16
 
 _BLOCK_VALUES = 2**16
 _BLOCK_OFFSETS = np.arange(BLOCKS) * _BLOCK_VALUES
@@ -58,5 +59,15 @@ class HammingIndex:
         return probed[is_near], entries[is_near]
 
 
+def window_shape(features: int) -> tuple[int, int]:
+    """The largest size on the ladder, and its stride, of which a window fits at every shift."""
+    for size in range(features, 0, -1):
+        step = 2 ** max(size.bit_length() - 3, 0)
+        stride = min(step, LONGEST_STRIDE)
+        if size % step == 0 and size + stride - 1 <= features:
+            return size, stride
+    raise ValueError("an item needs at least one feature")
+
+
 def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
     return (fingerprints.view(np.uint16).reshape(-1, BLOCKS) + _BLOCK_OFFSETS).ravel()
