@@ -1,7 +1,10 @@
 """Lines go if their template recurs across documents, and only then. All texts are made up."""
 
+import pytest
+
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, tuples
+from wardledger.llm import line_templates
 from wardledger.llm.line_templates import drop_recurring_lines, recurring_templates
 
 NAMES, TOPICS, PASSAGE = prose(1, 90).split(), prose(2, 3).split(), prose(3, 60)
@@ -31,11 +34,25 @@ def test_variable_fields_are_generalised_even_in_a_leaf_that_all_documents_share
         [
             ("Posted by <*> in <*> with no comments so far", 90),
             ("<*> request took <*>", 90),
-            (" ".join(["Dear reader", *["<*>"] * 4, *PASSAGE.split()[3:]]), 90),
+            (f"Dear reader <*> {PASSAGE}", 90),
         ],
     )
 
 
+@pytest.mark.parametrize("is_large_leaf", [False, True])
+def test_scattered_variable_words_do_not_hide_a_long_line(spark, monkeypatch, is_large_leaf):
+    def line(word: str, every: int = 10) -> str:
+        tokens = prose(7, 204).split()
+        return " ".join(word if n > 1 and n % every == 0 else old for n, old in enumerate(tokens))
+
+    if is_large_leaf:
+        monkeypatch.setattr(line_templates, "GATHERED_FIELDS", 100)
+    rows = [(1, line("one")), (2, f"{line('two')}\nown"), (3, line("three", every=1))]
+    cleaned = drop_recurring_lines(documents(spark, rows))
+    assert_same_rows(texts(cleaned), [rows[0], (2, "own"), rows[2]])
+    assert tuples(recurring_templates(documents(spark, rows))) == [(line("<*>"), 2)]
+
+
 def test_lines_that_only_look_alike_stay(spark):
     alike = [
         ["1 2 3 4", "Chapter one", "of the red door", "the same start and then a few more"],

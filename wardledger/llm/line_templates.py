@@ -20,6 +20,8 @@ from wardledger.operators.unions import stack
 from wardledger.sources.folders import stage
 
 WILDCARD = "<*>"
+# A leaf of more fields is counted by all tasks together. This has no effect on the result.
+GATHERED_FIELDS = 2**20
 
 _DOCUMENT = ["doc_id", "text_hash"]
 # A whole token with a digit.
@@ -32,48 +34,39 @@ class TemplateTree:
 
     A template keeps at least ``constant_share`` of a line's tokens, or the line stands for itself.
     Words are generalised only around at least ``constant_tokens`` constant ones, since fewer agree
-    by chance in prose. Each token is a field, except that a line with more than ``fields`` tokens
-    after the leading ones is divided into that many runs of neighbouring tokens at most.
+    by chance in prose. Each token after the leading ones is a field, however long the line is.
     """
 
     leading_tokens: int = 2
     constant_share: float = 0.5
     constant_tokens: int = 4
-    fields: int = 16
 
     def normalise(self, lines: DataFrame) -> DataFrame:
-        """Space each ``line`` evenly and mask its numbers. Blank lines are left out.
-
-        Adds ``n_tokens``, and as ``width`` the number of tokens in each of the line's fields.
-        """
+        """Space each ``line`` evenly, mask its numbers and add ``n_tokens``. Blank lines go."""
         line, count, is_irregular = F.col("line"), F.col("n_tokens"), F.col("is_irregular")
         even = F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
         has_words = count - F.regexp_count(line, F.lit(_NUMBER)) >= count * self.constant_share
         masked = F.when(is_irregular & has_words, F.regexp_replace(line, _NUMBER, WILDCARD))
-        width = F.greatest(F.ceil((count - self.leading_tokens) / self.fields), F.lit(1))
         return (
             lines.where(F.ltrim(line, F.lit(string.whitespace)) != "")
             .withColumn("is_irregular", line.contains("  ") | line.rlike(r"[0-9\x09-\x0D]"))
             .withColumn("line", F.trim(even))
             .withColumn("n_tokens", F.size(F.split(line, " ")))
-            .withColumns({"line": masked.otherwise(line), "width": width.cast("int")})
+            .withColumn("line", masked.otherwise(line))
             .drop("is_irregular")
         )
 
     def parse(self) -> list[Column]:
         """Hashes of the line's ``leaf``, ``form`` and ``fields``, and how many must be constant."""
-        count, width, leading = F.col("n_tokens"), F.col("width"), self.leading_tokens
+        count, leading = F.col("n_tokens"), self.leading_tokens
         constant = F.greatest(F.ceil(count * self.constant_share), F.lit(self.constant_tokens))
         start = F.substring_index("line", " ", leading)
-        # Fields are cut from the text, since Spark copies a whole array to take a slice of it. The
-        # repetition is possessive, so that a run of any length needs no stack.
-        run = F.concat(F.lit("(?:[^ ]+ ?){1,"), width.cast("string"), F.lit("}+"))
-        fields = F.regexp_extract_all(F.substr("line", F.length(start) + 1), run, 0)
+        fields = F.slice(F.split("line", " "), leading + 1, count)
         return [
             F.xxhash64(count, start).alias("leaf"),
             F.xxhash64("line").alias("form"),
             F.transform(fields, lambda field: F.hash(field)).alias("fields"),
-            F.greatest(F.ceil((constant - leading) / width), F.lit(1)).cast("int").alias("needed"),
+            F.greatest(constant - leading, F.lit(1)).cast("int").alias("needed"),
         ]
 
 
@@ -128,12 +121,20 @@ def recurring_templates(
     )
     lines = lookup(texts, wanted, _DOCUMENT, skew=NO_SKEW).select(F.inline(with_lines[0]))
 
-    def shown(token: Column, position: Column) -> Column:
-        field = F.floor((position - tree.leading_tokens) / F.col("width")).cast("int")
-        is_variable = (field >= 0) & ~F.array_contains("constant", field)
-        return F.when(is_variable, WILDCARD).otherwise(token)
-
-    template = F.array_join(F.transform(F.split("line", " "), shown), " ")
+    # Sorting a mark for each position spares a long line one search of ``constant`` per token.
+    positions = F.sequence(F.lit(-tree.leading_tokens), F.col("n_tokens") - tree.leading_tokens - 1)
+    constant = F.coalesce("constant", positions)
+    known = F.transform(constant, lambda at: F.struct(at.alias("at"), F.lit(True).alias("shown")))
+    others = F.transform(
+        F.array_except(positions, constant),
+        lambda at: F.struct(at.alias("at"), (at < 0).alias("shown")),
+    )
+    tokens = F.zip_with(
+        F.split("line", " "),
+        F.sort_array(F.concat(known, others)),
+        lambda token, mark: F.when(mark.shown, token).otherwise(WILDCARD),
+    )
+    template = F.array_join(tokens, " ")
     return tree.normalise(lines).select(template.alias("template"), "n_documents")
 
 
@@ -161,13 +162,9 @@ def _generalised_forms(lines: DataFrame) -> DataFrame:
     supported fields, as many as must be constant, set the bar; those with at most half of it vary.
     """
     forms = stage(once(lines, "form", "leaf", "needed", "fields"), "line-distinct")
-    fields = forms.select("*", F.posexplode("fields").alias("position", "value")).select(
-        "form", "needed", "position", F.xxhash64("leaf", "position", "value").alias("field")
-    )
-    shared = fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1")
     ranked = F.sort_array(F.collect_list(F.struct("support", "position", "field")), asc=False)
     supported = (
-        sparse_lookup(fields, stage(shared, "line-fields"), "field")
+        sparse_lookup(_field_rows(forms), stage(_shared_fields(forms), "line-fields"), "field")
         .groupBy("form", "needed")
         .agg(ranked.alias("ranked"))
         .where(F.size("ranked") >= F.col("needed"))
@@ -178,6 +175,38 @@ def _generalised_forms(lines: DataFrame) -> DataFrame:
     return supported.select("form", template.alias("template"), constant.position.alias("constant"))
 
 
+def _field_rows(forms: DataFrame) -> DataFrame:
+    return forms.select("*", F.posexplode("fields").alias("position", "value")).select(
+        "form", "needed", "position", _field_key(F.col("value"), F.col("position")).alias("field")
+    )
+
+
+def _field_key(value: Column, position: Column) -> Column:
+    return F.xxhash64("leaf", position, value)
+
+
+def _shared_fields(forms: DataFrame) -> DataFrame:
+    """Each ``field`` that several distinct lines have, with their number as its ``support``.
+
+    Most leaves are small. Sorting finds their repeats without shuffling a row for each token.
+    """
+
+    def repeats(keys: Column) -> Column:
+        return F.filter(keys, lambda key, number: key == F.get(keys, number + 1))
+
+    sizes = forms.groupBy("leaf").agg(F.sum(F.size("fields")).alias("size"))
+    large = stage(sizes.where(F.col("size") > GATHERED_FIELDS).select("leaf"), "line-large-leaves")
+    counted = _field_rows(lookup(forms, large, "leaf", "left_semi")).groupBy("field")
+    counted = counted.agg(F.count("*").alias("support")).where("support > 1")
+
+    gathered = lookup(forms, large, "leaf", "left_anti").groupBy("leaf")
+    gathered = gathered.agg(F.collect_list("fields").alias("lines")).where(F.size("lines") > 1)
+    keys = F.flatten(F.transform("lines", lambda fields: F.transform(fields, _field_key)))
+    repeated = F.explode(F.transform(F.array(F.sort_array(keys)), repeats)[0]).alias("field")
+    found = gathered.select(repeated).groupBy("field").agg((F.count("*") + 1).alias("support"))
+    return stack([counted, found])
+
+
 def _recurring(lines: DataFrame, min_documents: int, *more: Column) -> DataFrame:
     documents = F.count_distinct("doc_id").alias("n_documents")
     counted = lines.groupBy("template").agg(documents, F.min("doc_id").alias("first_doc_id"), *more)
