@@ -86,5 +86,16 @@ def test_a_combination_blocks_unseen_addresses_where_no_listed_rule_fits(spark):
     assert verdicts[3][1] == "block"
 
 
+def test_a_rare_token_decides_among_many_that_a_whole_site_shares(spark):
+    tracking = prose(2, 40).replace(" ", "&")
+    learned = [(f"x://shop/de/?{tracking}#{n}", "block" if n else "allow") for n in range(20)]
+    learned += [(f"x://shop/en/?{tracking}#{n}", "allow") for n in range(30)]
+    mined = mine_rules(labels(spark, learned)).drop("rarest")
+    assert sorted(tuples(mined)) == [
+        (["path:de"], "block", 19 / 20, 19 / 50),
+        (["path:en"], "allow", 1.0, 30 / 50),
+    ]
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(pages(spark, []), URL_RULES).isEmpty()

@@ -1,10 +1,9 @@
 """Allowing or blocking URLs: by a list of rules, and elsewhere by rules learned from labels."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 from wardledger.operators.aggregates import top_few, top_one
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import broadcast_if_small
+from wardledger.operators.unions import stack
 from wardledger.sources.folders import no_rows, stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,15 +43,12 @@ class Mining:
     """Which association rules are learned.
 
     A rule must hold for ``min_support`` of the labelled URLs, for ``min_count`` of them at least,
-    and for ``min_confidence`` of those that have its tokens. The combinations of a URL's tokens
-    double with each one, so an example contributes its ``example_tokens`` most common ones.
-    Matching always uses all tokens.
+    and for ``min_confidence`` of those that have its tokens. All tokens of every URL count.
     """
 
     min_support: float = 0.01
     min_count: int = 5
     min_confidence: float = 0.9
-    example_tokens: int = 12
 
 
 def url_part(name: str, url: Column | str = "url") -> Column:
@@ -105,24 +102,17 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     tokens = examples.select("url", "verdict", F.explode("all").alias("token"))
     frequent = tokens.groupBy("token").count().where(F.col("count") >= support * count)
     frequent = stage(frequent, "url-tokens")
-    commonest = top_few(
-        lookup(tokens, frequent, "token"),
-        ["url", "verdict"],
-        [F.desc("count"), F.asc("token")],
-        mining.example_tokens,
-        "position",
+    baskets = lookup(tokens, frequent, "token").groupBy("url", "verdict")
+    baskets = baskets.agg(F.sort_array(F.collect_set("token")).alias("items"))
+    baskets = stage(baskets.groupBy("items", "verdict").count(), "url-baskets")
+    rules = stack(list(_telling_sets(baskets, support * count))).select(
+        "tokens",
+        "verdict",
+        F.expr("hits / (hits + misses) AS confidence"),
+        (F.col("hits") / count).alias("support"),
     )
-    baskets = commonest.groupBy("url", "verdict").agg(F.collect_list("token").alias("tokens"))
-    items = F.concat(F.coalesce("tokens", F.array()), F.array("verdict")).alias("items")
-    baskets = stage(examples.join(baskets, ["url", "verdict"], "left").select(items), "url-baskets")
-    model = FPGrowth(minSupport=support, minConfidence=mining.min_confidence).fit(baskets)
-    rules = model.associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        "support",
-    )
-    rules = _without_redundant(stage(rules.where(F.col("verdict").isin(ALLOW, BLOCK)), "url-mined"))
+    rules = rules.where(F.col("confidence") >= mining.min_confidence)
+    rules = _without_redundant(stage(rules, "url-mined"))
     by_token = lookup(rules.withColumn("token", F.explode("tokens")), frequent, "token")
     indexed = top_one(by_token, rules.columns, [F.col("count"), F.col("token")])
     return stage(indexed.select(*rules.columns, F.col("token").alias("rarest")), "url-rules")
@@ -167,11 +157,51 @@ def judge_urls(
     )
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
+def _telling_sets(baskets: DataFrame, min_hits: float) -> Iterator[DataFrame]:
+    """Size by size, the frequent ``tokens`` for a ``verdict``, with their ``hits`` and ``misses``.
+
+    Each token of a set must rule out a miss, a URL of the other verdict, that the rest let through.
+    One that does not cannot raise the confidence of this set or of any larger one. So no rule is
+    lost, while tokens that always occur together, or that settle the verdict, are never combined.
+    """
+    held = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    unsettled = None
+    while True:
+        held = held.select("*", F.explode("items").alias("token"))
+        held = held.where("size(tokens) = 0 OR token > try_element_at(tokens, -1)")
+        held = held.withColumn("tokens", F.concat("tokens", F.array("token"))).drop("token")
+        sets = _hits_and_misses(held).where(F.col("hits") >= min_hits)
+        sets = stage(sets, "url-frequent-sets")
+        if unsettled is not None:
+            general = unsettled.selectExpr("tokens AS shorter", "verdict", "misses AS before")
+            compared = lookup(_with_shorter(sets), general, ["shorter", "verdict"])
+            needed = compared.where("misses < before").groupBy(sets.columns).count()
+            sets = stage(needed.where("count = size(tokens)").drop("count"), "url-telling-sets")
+        yield sets
+        unsettled = sets.where("misses > 0")
+        if unsettled.isEmpty():
+            return
+        held = lookup(held, unsettled.select("tokens"), "tokens", "left_semi")
+
+
+def _hits_and_misses(held: DataFrame) -> DataFrame:
+    totals = held.groupBy("tokens").agg(
+        *(F.expr(f"sum(if(verdict = '{name}', count, 0))").alias(name) for name in (ALLOW, BLOCK))
+    )
+    sides = [
+        F.struct(F.lit(own).alias("verdict"), F.col(own).alias("hits"), F.col(rest).alias("misses"))
+        for own, rest in [(ALLOW, BLOCK), (BLOCK, ALLOW)]
+    ]
+    return totals.select("tokens", F.inline(F.array(sides)))
+
+
+def _with_shorter(rules: DataFrame) -> DataFrame:
     shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    return rules.withColumn("shorter", F.explode(shorter))
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
     general = rules.selectExpr("tokens AS shorter", "verdict", "confidence AS general_confidence")
-    compared = lookup(
-        rules.withColumn("shorter", F.explode(shorter)), general, ["shorter", "verdict"], "left"
-    )
+    compared = lookup(_with_shorter(rules), general, ["shorter", "verdict"], "left")
     best = compared.groupBy(rules.columns).agg(F.max("general_confidence").alias("best_general"))
     return best.where("best_general IS NULL OR best_general < confidence").drop("best_general")
