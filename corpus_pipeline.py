@@ -17,7 +17,7 @@ from wardledger.llm.quality import keep_good
 from wardledger.llm.queries import PACKED_END_ID, corpus_table, piece_checksums, quality_model
 from wardledger.sources.folders import stage
 
-# Lines in fewer documents mostly belong to copies, which the next stage can only match while whole.
+# Lines in fewer documents are cut once near copies are merged, since these only match while whole.
 BOILERPLATE_DOCUMENTS = 10
 
 
@@ -27,16 +27,16 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines, update ``n_chars``, and drop the documents left without text."""
-    cleaned = drop_recurring_lines(docs, BOILERPLATE_DOCUMENTS).where(F.col("text").rlike(r"\S"))
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut the lines that many documents have, which would make unrelated ones look alike."""
+    return _cut_lines(docs, BOILERPLATE_DOCUMENTS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that shares four fifths of its five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep the lowest id of each group that shares four fifths of its five-word shingles.
+
+    A line that two or more of the kept documents still share then stays in the lowest one alone.
+    """
+    return _cut_lines(stage(drop_near_duplicates(docs), "corpus-merged"), min_documents=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+def _cut_lines(docs: DataFrame, min_documents: int) -> DataFrame:
+    """Cut recurring lines, update ``n_chars``, and drop the documents left without text."""
+    cleaned = drop_recurring_lines(docs, min_documents).where(F.col("text").rlike(r"\S"))
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -123,6 +123,24 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_there_for(spark, folder):
     )
 
 
+def test_a_line_of_a_few_documents_that_are_no_near_copies_is_kept_once(spark, folder):
+    passage, short, original = prose(1, 121), prose(2, 6), prose(3, 200)
+    rows = [
+        (1, f"{passage}\n{prose(4, 25)}"),
+        (2, f"{passage}\n{prose(5, 25)}\n{short}"),
+        (3, f"{original}\n{short}"),
+        (4, f"{original}\n{short}\n{prose(6, 5)}"),
+    ]
+    docs = documents(spark, rows).selectExpr("*", "0 AS n_chars")
+    for name, apply in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(apply(spark, docs, folder), name)
+    expected = [rows[0], (2, f"{prose(5, 25)}\n{short}"), (3, original)]
+    assert_same_rows(
+        tuples(docs.select("doc_id", "text", "n_chars")),
+        [(n, text, len(text)) for n, text in expected],
+    )
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         no_rows = queries.corpus_table(spark, folder, name).limit(0)
