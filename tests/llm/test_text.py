@@ -59,3 +59,9 @@ def test_ids_stay_right_when_the_memo_overflows(named_encoder, monkeypatch):
     name, encoder = named_encoder
     for text in [prose(1, 300), *ODD_TEXTS[1:], prose(1, 300)]:
         assert encoded(encoder, [text]) == [token_ids(text, 7, name)]
+
+
+def test_white_space_that_ends_a_text_is_encoded_whatever_text_follows(named_encoder):
+    name, encoder = named_encoder
+    some = ["", "\n\n", "a", "b  ", "", "c\n\n", "d", ""]
+    assert encoded(encoder, some) == [token_ids(text, 7, name) for text in some]

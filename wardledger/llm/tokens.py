@@ -93,6 +93,8 @@ class Encoder:
         is_cut = np.zeros(len(content) + 1, bool)
         if self._cuts_between_words and len(content) > 1:
             kinds = _CUTS[np.ndarray(len(content) - 1, "<u2", content, strides=(1,))]
+            # The last byte of one text and the first of the next are not neighbours.
+            kinds[bounds[(bounds > 0) & (bounds < len(content))] - 1] = 0
             is_cut[:-2] = (kinds & 1).view(bool)
             is_cut[1:-1] |= kinds > 1
             for token in self._added_tokens:
