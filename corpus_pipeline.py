@@ -6,6 +6,8 @@ an empty table. Texts without words go in the first stage, and rows without an i
 in the third.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from wardledger.llm.near_duplicates import drop_near_duplicates
 from wardledger.llm.packing import pack_documents
 from wardledger.llm.quality import keep_good
 from wardledger.llm.queries import PACKED_END_ID, corpus_table, piece_checksums, quality_model
-from wardledger.sources.folders import stage
+from wardledger.sources.folders import stage, stage_result
 
 # Lines in fewer documents are cut once near copies are merged, since these only match while whole.
 BOILERPLATE_DOCUMENTS = 10
@@ -62,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), f"corpus-{name}")
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir), f"corpus-{name}")
     return docs
 
 

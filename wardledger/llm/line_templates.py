@@ -9,6 +9,7 @@ not depend on the order of lines, and no leaf has to fit into a task.
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wardledger.operators.aggregates import once
 from wardledger.operators.joins import lookup, sift, sparse_lookup
 from wardledger.operators.skew import NO_SKEW
 from wardledger.operators.unions import stack
-from wardledger.sources.folders import stage
+from wardledger.sources.folders import stage, stage_result
 
 WILDCARD = "<*>"
 # A leaf of more fields is counted by all tasks together. This has no effect on the result.
@@ -85,12 +86,8 @@ def drop_recurring_lines(
     Every row and column is returned. Blank lines, null texts and rows without an id stay as they
     are. Rows that repeat an id count as one document, as do repeats of a line within one.
     """
-    lines = _templated_lines(documents, tree)
-    recurring = stage(_recurring(lines, min_documents), "line-recurring")
-    repeats = lookup(lines, recurring.select("template", "first_doc_id"), "template")
-    if keep_first:
-        repeats = repeats.where("doc_id != first_doc_id")
-    cuts = stage(repeats.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("cut")), "line-cuts")
+    find_cuts = partial(_cuts, documents, min_documents, keep_first, tree)
+    cuts = stage_result(documents.sparkSession, find_cuts, "line-cuts")
 
     rows = documents.select(*_document_key(), F.struct("*").alias("row"))
     # The cuts grow with the corpus, so they are joined by a shuffle whatever its size.
@@ -143,6 +140,18 @@ def _document_key() -> list[Column]:
     return [F.col("doc_id"), F.hash("text").alias("text_hash")]
 
 
+def _cuts(
+    documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree
+) -> DataFrame:
+    """The numbers of the lines to ``cut``, for each document that loses any."""
+    lines = _templated_lines(documents, tree)
+    recurring = stage(_recurring(lines, min_documents), "line-recurring")
+    repeats = lookup(lines, recurring.select("template", "first_doc_id"), "template")
+    if keep_first:
+        repeats = repeats.where("doc_id != first_doc_id")
+    return repeats.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("cut"))
+
+
 def _templated_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line's place and ``template``, with the ``constant`` fields if any others vary."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")

@@ -29,7 +29,7 @@ from wardledger.llm.text import Words, chunks, ids_and_texts
 from wardledger.operators.aggregates import once, top_few, top_one
 from wardledger.operators.joins import lookup, sift
 from wardledger.operators.skew import NO_SKEW
-from wardledger.sources.folders import stage
+from wardledger.sources.folders import stage, stage_result
 
 BLOCK_BYTES = 2 * 2**20
 # Each document counts for this much more than its text, which bounds a tile's similarity matrix.
@@ -108,9 +108,13 @@ def drop_near_duplicates(
     """The kept document of each group of ``near_duplicate_groups``, once, with all its columns."""
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     rows = rows.where(F.isnotnull("doc_id"))
-    dropped = near_duplicate_groups(documents, resemblance).where("NOT kept")
-    repeated = rows.groupBy("doc_id").agg((F.count("*") > 1).alias("kept")).where("kept")
-    special = stage(dropped.select("doc_id", "kept").union(repeated), "near-dropped")
+
+    def dropped_or_repeated() -> DataFrame:
+        dropped = near_duplicate_groups(documents, resemblance).where("NOT kept")
+        repeated = rows.groupBy("doc_id").agg((F.count("*") > 1).alias("kept")).where("kept")
+        return dropped.select("doc_id", "kept").union(repeated)
+
+    special = stage_result(documents.sparkSession, dropped_or_repeated, "near-dropped")
     affected, untouched = sift(rows, special, "doc_id")
     remaining = once(affected, "doc_id").join(special.where("NOT kept"), "doc_id", "left_anti")
     return remaining.union(untouched).select("row.*")

@@ -30,7 +30,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as modules:
         for module in _PACKAGE.rglob("*.py"):
             modules.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    folder = scratch_folder(spark, "code", scoped=False)
+    location = f"{folder}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     write_bytes(spark, location, archive.getvalue())
     context.addPyFile(location)
     _supplied.add(context)
