@@ -1,9 +1,11 @@
 """Helpers to build small warehouses and to compare results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -135,3 +137,12 @@ def fail_on_call(
 
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
+
+
+def shuffles_of(rows: DataFrame) -> list[tuple[list[str], str]]:
+    """The columns and the partitioning of each planned shuffle, from the scans upwards."""
+    with redirect_stdout(StringIO()) as shown:
+        rows.explain("formatted")
+    plan = re.sub(r"#\d+L?", "", shown.getvalue())
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", plan)
+    return [(columns.split(", "), partitioning) for columns, partitioning in found]
