@@ -7,6 +7,7 @@ from wardledger.networks.procedures import procedure_baskets
 from wardledger.operators.aggregates import top_few
 from wardledger.operators.joins import lookup
 from wardledger.operators.skew import Skew, SkewProfile
+from wardledger.operators.unions import stack
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -36,11 +37,15 @@ def missing_procedure_suggestions(
     counts = _code_counts(baskets)
     skew = SkewProfile(baskets.select(F.explode("groups").alias("group")), "group")
 
-    candidates = _candidates(baskets, counts, min_score - 10**-SCORE_DIGITS, skew)
-    votes = candidates.select(*_BASKET, "weight", "code", F.inline("sizes"))
-    score = F.expr("sum(count / (size + 1))") / (F.max("weight") + DOUBT)
+    candidates = _candidates(baskets, counts, min_score - 10**-SCORE_DIGITS, top, skew)
+    candidates = stage(candidates, "candidates")
+    asked = candidates.select(*_BASKET, "code", F.inline("unsure"))
+    votes = lookup(asked, counts, ["group", "code"], skew=skew)
+    votes = votes.selectExpr(*_BASKET, "code", "size", "count / (size + 1) AS share")
+    score = F.sum("share") / (F.max("weight") + DOUBT)
     scored = (
-        lookup(votes, counts, ["group", "code"], skew=skew)
+        stack([candidates.drop("unsure"), votes])
+        .repartition(*_BASKET)
         .groupBy(*_BASKET, F.col("code").alias("suggested_code"))
         .agg(
             F.round(score, SCORE_DIGITS).alias("score"),
@@ -84,12 +89,15 @@ def _code_counts(baskets: DataFrame) -> DataFrame:
     return stage(held.groupBy("group", "code").count(), "code-counts")
 
 
-def _candidates(baskets: DataFrame, counts: DataFrame, least: float, skew: Skew) -> DataFrame:
-    """Each basket with every new ``code`` that could score ``least``, and its groups' ``sizes``.
+def _candidates(
+    baskets: DataFrame, counts: DataFrame, least: float, top: int, skew: Skew
+) -> DataFrame:
+    """Each basket with every new ``code`` that could score ``least`` and be among its ``top``.
 
     A mean reaches a bound only if one of its terms does, so such a code is *typical* of one of the
-    groups. Any other group gives it no more than its commonest other code. Neither test loses a
-    suggestion, and together they leave few codes to be looked up in all groups.
+    groups. Those groups give it a known ``share``, and ``size`` is that of the largest. Any other
+    group gives it no more than its commonest other code, and is listed as ``unsure`` if it has one.
+    These bounds lose no suggestion, and leave few codes to be looked up in few groups.
     """
     is_typical = f"held.count >= {least} * (size - 1)"
     groups = (
@@ -102,29 +110,54 @@ def _candidates(baskets: DataFrame, counts: DataFrame, least: float, skew: Skew)
         .selectExpr(
             "group",
             "size",
-            f"filter(counts, held -> {is_typical}) AS typical",
+            f"map_from_entries(filter(counts, held -> {is_typical})) AS typical",
             f"coalesce(array_max(filter(counts, held -> NOT {is_typical}).count), 0) AS others",
         )
     )
-    is_new = "NOT array_contains(codes, held.code) AND NOT array_contains(withdrawn, held.code)"
-    lead = "named_struct('code', held.code, 'lead', (held.count - others) / (size + 1))"
-    leads = f"transform(filter(typical, held -> {is_new}), held -> {lead})"
-    most = "aggregate(leads, base, (total, one) -> total + if(one.code = code, one.lead, 0))"
-    return (
-        lookup(baskets.withColumn("group", F.explode("groups")), groups, "group", skew=skew)
+    is_new = "NOT array_contains(codes, code) AND NOT array_contains(withdrawn, code)"
+    members = baskets.withColumn("group", F.explode("groups"))
+    peers = (
+        lookup(members, groups, "group", skew=skew)
+        .selectExpr(
+            *_BASKET,
+            "if(others > 0, `group`, NULL) AS group",
+            "size",
+            "others",
+            f"map_filter(typical, (code, held) -> {is_new}) AS typical",
+        )
+        .repartition(*_BASKET)
         .groupBy(_BASKET)
         .agg(
             F.expr("sum((size - 1) / (size + 1)) AS weight"),
-            F.expr("sum(others / (size + 1)) AS base"),
-            F.expr(f"flatten(collect_list({leads})) AS leads"),
-            F.expr("collect_list(struct(group, size)) AS sizes"),
+            F.collect_list(F.struct("group", "size", "others", "typical")).alias("peers"),
         )
+    )
+
+    def share(otherwise: str) -> str:
+        term = f"coalesce(peer.typical[code], {otherwise}) / (peer.size + 1)"
+        return f"aggregate(peers, 0D, (total, peer) -> total + {term})"
+
+    bounds = f"""transform(
+        array_distinct(flatten(transform(peers, peer -> map_keys(peer.typical)))),
+        code -> named_struct('code', code, 'share', {share("0")}, 'most', {share("peer.others")})
+    )"""
+    bar = f"""greatest(
+        {least} * (weight + {DOUBT}),
+        get(sort_array(bounds.share, false), {top - 1}) - 2e-{SCORE_DIGITS} * (weight + {DOUBT})
+    )"""
+    is_known = "peer.typical[code] IS NOT NULL"
+    unsure = f"filter(peers, peer -> peer.others > 0 AND NOT {is_known})"
+    return (
+        peers.withColumn("bounds", F.expr(bounds))
+        .withColumn("bar", F.expr(bar))
+        .selectExpr(*_BASKET, "weight", "peers", "inline(filter(bounds, one -> one.most >= bar))")
         .selectExpr(
             *_BASKET,
             "weight",
-            "sizes",
-            f"""explode(filter(
-                array_distinct(leads.code), code -> {most} >= {least} * (weight + {DOUBT})
-            )) AS code""",
+            "code",
+            "share",
+            f"array_max(filter(peers, peer -> {is_known}).size) AS size",
+            f"transform({unsure}, peer -> named_struct('group', peer.group, 'size', peer.size))"
+            " AS unsure",
         )
     )
