@@ -9,8 +9,8 @@ from wardledger.functions.flags import all_present, charge_category
 from wardledger.functions.measures import money_sum, ordered_list, sum_where
 from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.operators.joins import lookup
-from wardledger.operators.sizing import broadcast_if_small
-from wardledger.operators.skew import SkewProfile
+from wardledger.operators.sizing import broadcast_if_small, fits_broadcast
+from wardledger.operators.skew import Skew, SkewProfile, spread
 from wardledger.operators.windows import over_ordered_groups, rank
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope, cover
 from wardledger.rules import Rules
@@ -105,14 +105,17 @@ def charge_count() -> Column:
 
 def of_known_encounters(rows: DataFrame, coverage: Coverage, charges: DataFrame) -> DataFrame:
     """Keep the rows, derived from ``charges``, whose encounter is in the warehouse."""
-    encounters = coverage.warehouse["encounters"].select("encounter_key")
-    skew = SkewProfile(charges, "encounter_key")
-    return lookup(rows, encounters, "encounter_key", "left_semi", skew).select(rows.columns)
+    encounters, key = coverage.warehouse["encounters"], "encounter_key"
+    skew = SkewProfile(charges, key)
+    # Spark puts a key column at a byte or two a row, and would hand millions of keys to each task.
+    is_small = fits_broadcast(encounters)
+    known = lookup(rows, encounters.select(key), key, "left_semi", skew, may_broadcast=is_small)
+    return known.select(rows.columns)
 
 
-def net_charges(charges: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+def net_charges(charges: DataFrame, tags: Sequence[str] = (), skew: Skew = None) -> DataFrame:
     """Net charges to one row per detail key. Rows that are netted already can be netted again."""
-    return charges.groupBy(*tags, *DETAIL_KEYS).agg(
+    return spread(charges, GROUP_KEYS, skew).groupBy(*tags, *DETAIL_KEYS).agg(
         money_sum().alias("amount"),
         F.sum("quantity").alias("quantity"),
         F.sum("charge_count").alias("charge_count"),

@@ -96,7 +96,8 @@ class Report:
             keys = (visits if only == VISITS else non_visits).select("encounter_key")
             wanted = lookup(charges, keys, "encounter_key", "left_semi")
         if itemised:
-            summary = summarise(net_charges(wanted, tags), rules, tags)
+            detail = net_charges(wanted, tags, SkewProfile(charges, GROUP_KEYS))
+            summary = summarise(detail, rules, tags)
         else:
             summary = sum_by_system(wanted, rules, [*tags, *GROUP_KEYS])
         return cls(
