@@ -45,3 +45,7 @@ def test_the_keys_of_a_large_encounter_table_are_not_broadcast(spark, messy):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(size - 1)}):
         shuffled = [columns for columns, _ in shuffles_of(charge_detail(spark, messy))]
     assert ["encounter_key"] in shuffled
+
+
+def test_the_summary_is_netted_in_tasks_of_bounded_size(spark, messy, at_scale):
+    assert is_dealt_by_size(charge_summary(spark, messy), "service_date_key")
