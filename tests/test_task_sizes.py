@@ -49,3 +49,8 @@ def test_the_keys_of_a_large_encounter_table_are_not_broadcast(spark, messy):
 
 def test_the_summary_is_netted_in_tasks_of_bounded_size(spark, messy, at_scale):
     assert is_dealt_by_size(charge_summary(spark, messy), "service_date_key")
+
+
+def test_the_stored_detail_is_netted_in_tasks_of_bounded_size(spark, messy, at_scale, monkeypatch):
+    detail = first_stage(monkeypatch, tables, lambda: tables.staged_charge_totals(spark, messy))
+    assert is_dealt_by_size(detail, "service_date_key")
