@@ -54,3 +54,7 @@ def test_the_summary_is_netted_in_tasks_of_bounded_size(spark, messy, at_scale):
 def test_the_stored_detail_is_netted_in_tasks_of_bounded_size(spark, messy, at_scale, monkeypatch):
     detail = first_stage(monkeypatch, tables, lambda: tables.staged_charge_totals(spark, messy))
     assert is_dealt_by_size(detail, "service_date_key")
+
+
+def test_account_totals_are_netted_in_tasks_of_bounded_size(spark, messy, at_scale):
+    assert is_dealt_by_size(totals.account_window_totals(spark, messy), "service_date_key")
