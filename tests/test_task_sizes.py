@@ -58,3 +58,9 @@ def test_the_stored_detail_is_netted_in_tasks_of_bounded_size(spark, messy, at_s
 
 def test_account_totals_are_netted_in_tasks_of_bounded_size(spark, messy, at_scale):
     assert is_dealt_by_size(totals.account_window_totals(spark, messy), "service_date_key")
+
+
+def test_the_ranked_detail_is_netted_in_tasks_of_bounded_size(spark, messy, at_scale, monkeypatch):
+    query = lookups.detail_with_primary_account
+    detail = first_stage(monkeypatch, lookups, lambda: query(spark, messy))
+    assert is_dealt_by_size(detail, "service_date_key")
