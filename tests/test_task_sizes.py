@@ -64,3 +64,7 @@ def test_the_ranked_detail_is_netted_in_tasks_of_bounded_size(spark, messy, at_s
     query = lookups.detail_with_primary_account
     detail = first_stage(monkeypatch, lookups, lambda: query(spark, messy))
     assert is_dealt_by_size(detail, "service_date_key")
+
+
+def test_statements_drop_copies_in_tasks_of_bounded_size(spark, messy, at_scale):
+    assert is_dealt_by_size(account_billing_summary(spark, messy), "transaction_key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.flags import first_match
 from wardledger.functions.measures import MONEY, money_sum, money_total, ordered_list
 from wardledger.functions.ordering import highest_first, lowest_first
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import transactions_once
 from wardledger.operators.joins import lookup
 from wardledger.operators.skew import NO_SKEW
 from wardledger.operators.windows import over_ordered_groups, rank, running_sum
@@ -39,7 +39,7 @@ def account_billing_summary(spark: SparkSession, source: Source) -> DataFrame:
     # One pass gives a row with sums for each item, and a row without any for each encounter.
     is_item = F.grouping("encounter_key") == 1
     lines = (
-        once(ledger, "transaction_key", *item, "encounter_key", "amount", "quantity")
+        transactions_once(ledger, *item, "encounter_key", "amount", "quantity")
         .groupingSets([item, ["account_key", "encounter_key"]], *item, "encounter_key")
         .agg(*(F.when(is_item, F.sum(name)).alias(name) for name in ("amount", "quantity")))
         .groupBy("account_key")
@@ -85,7 +85,7 @@ def receivables_aging(
     item = F.coalesce(F.when(F.col("amount") < 0, F.col("corrects_key")), "transaction_key")
     posted = ledger.where((F.col("account_key") > 0) & (age >= 0))
     items = (
-        once(posted, "transaction_key", "account_key", "amount", item.alias("item"), "posted_at")
+        transactions_once(posted, "account_key", "amount", item.alias("item"), "posted_at")
         .groupBy("account_key", "item")
         .agg(F.sum("amount").alias("amount"), F.max(F.when(is_debt, age)).alias("age"))
     )

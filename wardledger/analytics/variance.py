@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import MONEY, money_total, or_zero, sum_where
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import transactions_once
 from wardledger.sources.calendar import with_day
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, open_warehouse
@@ -29,7 +29,7 @@ def charge_variance_bridge(spark: SparkSession, source: Source) -> DataFrame:
     line = [MONTH, *UNIT, "procedure_code"]
     charges = charges.withColumn(MONTH, F.trunc("day", "month"))
     monthly = stage(
-        once(charges, "transaction_key", *line, "amount", "quantity")
+        transactions_once(charges, *line, "amount", "quantity")
         .groupBy(line)
         .agg(money_total().alias("amount"), F.sum(F.col("quantity").cast(_WHOLE)).alias("units")),
         "procedure-months",

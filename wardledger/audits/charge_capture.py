@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import money_sum, nonzero_count, or_zero
-from wardledger.operators.aggregates import once, top_one
+from wardledger.operators.aggregates import once, top_one, transactions_once
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import broadcast_if_small
 from wardledger.operators.skew import SkewProfile
@@ -72,7 +72,7 @@ def visit_account_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     system = F.when(rules.is_professional(), rules.professional).otherwise(rules.hospital)
     charges = charges.withColumn("billing_system", system)
     totals = (
-        once(charges, "transaction_key", *keys, "account_key", "amount")
+        transactions_once(charges, *keys, "account_key", "amount")
         .groupBy(*keys, "account_key")
         .agg(money_sum().alias("account_amount"))
     )
@@ -110,7 +110,7 @@ def visit_account_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 
 def _net_per_encounter(charges: DataFrame) -> DataFrame:
     return (
-        once(charges.where("encounter_key > 0"), "transaction_key", "encounter_key", "amount")
+        transactions_once(charges.where("encounter_key > 0"), "encounter_key", "amount")
         .groupBy("encounter_key")
         .agg(nonzero_count().alias("charge_count"), money_sum().alias("net_amount"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.flags import all_present, first_match
-from wardledger.operators.aggregates import once, top_few
+from wardledger.operators.aggregates import top_few, transactions_once
 from wardledger.operators.joins import lookup
 from wardledger.operators.quantiles import histogram_quantiles
 from wardledger.operators.skew import NO_SKEW, SkewProfile
@@ -37,7 +37,7 @@ def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     charges = charges.where(all_present(*TWIN_COLUMNS))
     corrected = warehouse["billing_transactions"].selectExpr("corrects_key AS transaction_key")
     standing = lookup(
-        once(charges, "transaction_key", *TWIN_COLUMNS),
+        transactions_once(charges, *TWIN_COLUMNS),
         corrected.dropna(),
         "transaction_key",
         "left_anti",
@@ -67,7 +67,7 @@ def unit_price_outliers(
     # Most quantities are 1, and a decimal division is costly.
     unit_price = F.expr("if(quantity = 1, amount, CAST(amount / quantity AS DECIMAL(18, 2)))")
     priced = charges.select("transaction_key", "procedure_code", unit_price.alias("unit_price"))
-    counts = once(priced, "transaction_key").groupBy("procedure_code", "unit_price").count()
+    counts = transactions_once(priced).groupBy("procedure_code", "unit_price").count()
     histogram = stage(counts, "price-histogram")
     usual = histogram_quantiles(
         histogram,

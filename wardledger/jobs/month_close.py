@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.flags import first_match
 from wardledger.functions.measures import MONEY, add_money, money_total
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import once, transactions_once
 from wardledger.operators.unions import stack
 from wardledger.sources.calendar import with_day
 from wardledger.sources.folders import stage, store
@@ -75,7 +75,7 @@ def roll_forward(movements: DataFrame, months: list[date]) -> DataFrame:
 def tie_to_ledger(balances: DataFrame, ledger: DataFrame, months: list[date]) -> None:
     """Check each month's closing balances against totals taken straight from the ledger."""
     dated = ledger.withColumn(MONTH, F.trunc("posted_at", "month")).where(F.isnotnull(MONTH))
-    totals = once(dated, "transaction_key", MONTH, "amount").groupBy(MONTH).agg(money_total())
+    totals = transactions_once(dated, MONTH, "amount").groupBy(MONTH).agg(money_total())
     posted = dict(totals.collect())
     closed = dict(balances.groupBy(MONTH).agg(F.sum("closing_balance")).collect())
     for month in months:
@@ -97,7 +97,7 @@ def _movements(warehouse: Warehouse) -> DataFrame:
         (rules.is_any("transaction_type", rules.refund), "refunds"),
     ]
     movement = first_match(cases, "other_amount").alias("movement")
-    postings = once(dated, "transaction_key", *BOOK, "amount", month.alias(MONTH), movement)
+    postings = transactions_once(dated, *BOOK, "amount", month.alias(MONTH), movement)
     sums = [money_total(where=F.col("movement") == name).alias(name) for name in MOVEMENTS]
     return postings.groupBy(MONTH, *BOOK).agg(*sums)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.measures import money_sum
 from wardledger.functions.text import hmac_sha256
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import transactions_once
 from wardledger.operators.joins import lookup
 from wardledger.operators.skew import NO_SKEW, SkewProfile
 from wardledger.operators.windows import with_group_totals
@@ -67,5 +67,5 @@ def _amounts(warehouse: Warehouse) -> DataFrame:
     rules = warehouse.rules
     charges = warehouse.charges().where(rules.is_reported_system() & (F.col("encounter_key") > 0))
     sums = [money_sum(where=test).alias(f"{name}_amount") for name, test in rules.systems().items()]
-    distinct = once(charges, "transaction_key", "encounter_key", "billing_system", "amount")
+    distinct = transactions_once(charges, "encounter_key", "billing_system", "amount")
     return distinct.groupBy("encounter_key").agg(*sums)

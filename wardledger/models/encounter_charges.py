@@ -12,7 +12,7 @@ from wardledger.models.learning import (
     with_probability,
     with_typical_amount,
 )
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import transactions_once
 from wardledger.operators.joins import flag_known, lookup
 from wardledger.operators.skew import NO_SKEW
 from wardledger.sources.calendar import with_day
@@ -58,7 +58,7 @@ def encounter_amount_model(
     warehouse = open_warehouse(spark, source)
     charges = warehouse.charges().where(warehouse.rules.is_reported_system())
     totals = (
-        once(charges, "transaction_key", "encounter_key", "amount")
+        transactions_once(charges, "encounter_key", "amount")
         .groupBy("encounter_key")
         .agg(money_sum().alias("total_amount"))
     )

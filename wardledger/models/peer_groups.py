@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.models.learning import MAX_ITERATIONS, warn_if_unconverged
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import transactions_once
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, open_warehouse
 
@@ -32,7 +32,7 @@ def provider_billing_clusters(
     }
     charges = warehouse.charges().where(f"amount > 0 AND {provider} > 0").withColumns(traits)
     shares = (
-        once(charges, "transaction_key", provider, *traits)
+        transactions_once(charges, provider, *traits)
         .groupBy(provider)
         .agg(
             F.count("*").alias("charge_count"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import MONEY, or_zero
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import transactions_once
 from wardledger.operators.graphs import linked_groups, tree_roots
 from wardledger.operators.joins import flag_known, lookup
 from wardledger.operators.skew import NO_SKEW, SkewProfile
@@ -40,7 +40,7 @@ def billing_case_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     charges = open_warehouse(spark, source).charges().where("encounter_key > 0 AND account_key > 0")
     billed = (
-        once(charges, "transaction_key", "encounter_key", "account_key", "amount")
+        transactions_once(charges, "encounter_key", "account_key", "amount")
         .groupBy("encounter_key", "account_key")
         .agg(F.sum("amount").alias("amount"))
     )

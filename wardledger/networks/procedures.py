@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.measures import or_zero
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import transactions_once
 from wardledger.operators.itemsets import frequent_sets
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
@@ -42,7 +42,7 @@ def procedure_baskets(warehouse: Warehouse, keys: list[str]) -> DataFrame:
     charges = warehouse.charges().where(" AND ".join(f"{key} > 0" for key in keys))
     code, stands = F.col("procedure_code"), F.col("quantity") > 0
     return (
-        once(charges.where(code.isNotNull()), "transaction_key", *keys, code, "quantity")
+        transactions_once(charges.where(code.isNotNull()), *keys, code, "quantity")
         .groupBy(*keys, code)
         .agg(or_zero(F.sum("quantity")).alias("quantity"))
         .groupBy(keys)
