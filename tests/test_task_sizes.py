@@ -68,3 +68,9 @@ def test_the_ranked_detail_is_netted_in_tasks_of_bounded_size(spark, messy, at_s
 
 def test_statements_drop_copies_in_tasks_of_bounded_size(spark, messy, at_scale):
     assert is_dealt_by_size(account_billing_summary(spark, messy), "transaction_key")
+
+
+def test_the_forecast_drops_copies_in_tasks_of_bounded_size(spark, messy, at_scale, monkeypatch):
+    query = collections.collections_forecast
+    accounts = first_stage(monkeypatch, collections, lambda: query(spark, messy))
+    assert is_dealt_by_size(accounts, "transaction_key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.flags import first_match
 from wardledger.functions.measures import money_total
 from wardledger.models.learning import with_mean
-from wardledger.operators.aggregates import once
+from wardledger.operators.aggregates import transactions_once
 from wardledger.plans.scope import DEFAULT_AS_OF
 from wardledger.rules import Rules
 from wardledger.sources.folders import stage
@@ -35,7 +35,7 @@ def collections_forecast(
     warehouse = open_warehouse(spark, source)
     ledger = warehouse["billing_transactions"].withColumn("day", F.to_date("posted_at"))
     posted = ledger.where((F.col("account_key") > 0) & (F.col("day") <= as_of + timedelta(days)))
-    postings = once(posted, "transaction_key", "account_key", "transaction_type", "amount", "day")
+    postings = transactions_once(posted, "account_key", "transaction_type", "amount", "day")
     both_days = postings.withColumn("as_of", F.explode(F.lit([as_of - timedelta(days), as_of])))
     accounts = stage(_open_accounts(both_days, days, warehouse.rules), "open-accounts")
 
