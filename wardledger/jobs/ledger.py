@@ -89,6 +89,8 @@ def ledger_enriched(spark: SparkSession, source: Source, output: str | None = No
     """Store a readable copy of the ledger with today's names and ids, and return it.
 
     Each dimension is first reduced to one row per key, so no lookup drops or multiplies a row.
+    The growing ones are looked up once for each combination of their keys, which many transactions
+    share, so the ledger itself is shuffled only once and without any of the names.
     """
     warehouse = open_warehouse(spark, source)
     ledger = warehouse["billing_transactions"]
@@ -104,10 +106,15 @@ def ledger_enriched(spark: SparkSession, source: Source, output: str | None = No
             for role in ("service", "billing")
         ),
     ]
-    skew = SkewProfile(ledger, *(dimension.columns[0] for dimension in growing))
-    rows = with_row_position(ledger)
-    for dimension in growing:
-        rows = lookup(rows, dimension, dimension.columns[0], "left", skew)
+    keys = [dimension.columns[0] for dimension in growing]
+    # Inside a struct, null equals null.
+    rows = with_row_position(ledger).withColumn("parties", F.struct(keys))
+    skew = SkewProfile(rows, "parties", *keys)
+    parties = ledger.select(keys).distinct()
+    for key, dimension in zip(keys, growing):
+        parties = lookup(parties, dimension, key, "left", skew)
+    parties = parties.withColumn("parties", F.struct(keys)).drop(*keys)
+    rows = lookup(rows, parties, "parties", "left", skew)
     for role in ("department", "service_department"):
         names = warehouse["departments"].select("department_key", "name")
         names = broadcast_if_small(names.toDF(f"{role}_key", f"{role}_name"))
