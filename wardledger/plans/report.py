@@ -14,14 +14,14 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.flags import NEITHER_SYSTEM, any_flag_yn, charge_category
 from wardledger.functions.measures import add_money
 from wardledger.functions.text import join_strict, remove_token
 from wardledger.operators.joins import lookup
-from wardledger.operators.sizing import broadcast_if_small
+from wardledger.operators.sizing import broadcast_if_small, fits_broadcast
 from wardledger.operators.skew import NO_SKEW, SLICE, Skew, SkewProfile, hot_groups, is_large
 from wardledger.operators.unions import stack
 from wardledger.operators.windows import totals_over_slices
@@ -51,12 +51,8 @@ from wardledger.sources.warehouse import Source, open_warehouse
 VISITS, NON_VISITS = "visits", "non_visits"
 PROVIDER_ROLES = ("appt", "service", "billing")
 CONTACT_LOOKUP_KEYS = ("encounter_key", "patient_durable_key", "provider_durable_key")
-CHARGE_LOOKUP_KEYS = (
-    "encounter_key",
-    "patient_durable_key",
-    "service_provider_durable_key",
-    "billing_provider_durable_key",
-)
+PROVIDER_PAIR = ("service_provider_durable_key", "billing_provider_durable_key")
+CHARGE_LOOKUP_KEYS = ("encounter_key", "patient_durable_key", *PROVIDER_PAIR)
 
 
 @dataclass(frozen=True)
@@ -114,18 +110,15 @@ class Report:
     def rows(self) -> DataFrame:
         """All rows of the report. Both kinds draw on one stored copy of any large stage."""
         report = self._with_stored_summary()
-        if is_large(self.contacts):
-            report = replace(report, stored_contacts=stage(self.contacts, "report-contacts"))
+        if is_large(report.contacts):
+            report = replace(report, stored_contacts=stage(report.contacts, "report-contacts"))
         return stack([report.appointment_rows(), report.charge_rows()])
 
     def appointment_rows(self) -> DataFrame:
         """A row per contact with a current patient, classed by all the encounter's charges."""
-        tags = self.coverage.tags
-        categories = categorise(self.counted, tags).drop("pb_count", "hb_count")
-        skew = self._contact_skew
-        rows = lookup(self.contacts, self.patients, "patient_durable_key", skew=skew)
-        rows = lookup(rows, categories, [*tags, "encounter_key"], "left", skew)
-        category = F.coalesce("charge_category", F.lit(NEITHER_SYSTEM))
+        rows = self._with_department(self.contacts.where(F.isnotnull("patient_version")))
+        category = F.try_element_at("charge_categories", self._scope_key)
+        category = F.coalesce(category, F.lit(NEITHER_SYSTEM))
         return rows.withColumns(
             {
                 "record_type": F.lit(layout.APPOINTMENTS),
@@ -135,7 +128,7 @@ class Report:
                 "appointment_count": F.lit(1),
                 "charge_category": F.when(F.col("encounter_count") == 1, category),
             }
-        )
+        ).drop("patient_version", "charge_categories")
 
     def charge_rows(self) -> DataFrame:
         """A row per contact and charge group. Patient and accounts are those of the charges."""
@@ -157,22 +150,22 @@ class Report:
 
     @cached_property
     def contacts(self) -> DataFrame:
-        """Visits and unbooked encounters in one shape, with their provider and department."""
+        """Visits and unbooked encounters in one shape, with categories, patient and provider.
+
+        A contact has a row per current version of its patient, numbered in ``patient_version``, or
+        one with null there. Every lookup that may cost a shuffle is made here, the widest last.
+        """
         if self.stored_contacts is not None:
             return self.stored_contacts
-        rules, area_tags = self.coverage.rules, self.coverage.area_tags
-        kinds = []
-        if self.visits is not None:
-            kinds.append(self._booked_contacts())
-        if self.non_visits is not None:
-            kinds.append(self._unbooked_contacts())
-        provider = provider_in_role(self.providers, "appt", key="provider_durable_key")
-        department = self.departments.select("department_key", *area_tags, *layout.PLACE_LABELS)
-        return (
-            lookup(stack(kinds), provider, "provider_durable_key", skew=self._contact_skew)
-            .join(broadcast_if_small(department), "department_key")
-            .withColumn("appointment_type", remove_token("id_type", rules.encounter_id_prefix))
+        skew, key = self._contact_skew, "patient_durable_key"
+        # Each kind has just been joined by encounter, so its categories cost it no shuffle.
+        rows = stack(
+            lookup(kind, self._categories, "encounter_key", "left", skew)
+            for kind in self._contact_kinds
         )
+        version = F.row_number().over(Window.partitionBy(key).orderBy("patient_mrn"))
+        patients = self.patients.withColumn("patient_version", version)
+        return self._with_appt_provider(lookup(rows, patients, key, "left", skew))
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -187,9 +180,68 @@ class Report:
         summary = stage(self.summary, "report-summary")
         return replace(self, counted=summary, summary=summary)
 
+    @cached_property
+    def _scope_key(self) -> Column:
+        """One value that tells the covered scopes apart."""
+        return F.struct(*self.coverage.tags) if self.coverage.tags else F.lit(0)
+
+    @cached_property
+    def _categories(self) -> DataFrame:
+        """One row per charged encounter, with a map from ``_scope_key`` to its category there."""
+        entries = F.collect_list(F.struct(self._scope_key, "charge_category"))
+        return (
+            categorise(self.counted, self.coverage.tags)
+            .groupBy("encounter_key")
+            .agg(F.map_from_entries(entries).alias("charge_categories"))
+        )
+
+    @cached_property
+    def _contact_kinds(self) -> list[DataFrame]:
+        kinds = []
+        if self.visits is not None:
+            kinds.append(self._booked_contacts())
+        if self.non_visits is not None:
+            kinds.append(self._unbooked_contacts())
+        return [kind.drop("visit_key", "profile_key", "row_count", "attended") for kind in kinds]
+
+    def _with_appt_provider(self, contacts: DataFrame) -> DataFrame:
+        provider = provider_in_role(self.providers, "appt", key="provider_durable_key")
+        named = lookup(contacts, provider, "provider_durable_key", skew=self._contact_skew)
+        prefix = self.coverage.rules.encounter_id_prefix
+        return named.withColumn("appointment_type", remove_token("id_type", prefix))
+
+    def _chargeable_contacts(self) -> DataFrame:
+        """The contacts whatever their patient, once for each area that shows their department."""
+        if self.stored_contacts is None:
+            contacts = self._with_appt_provider(stack(self._contact_kinds))
+        else:
+            contacts = self.stored_contacts.where("coalesce(patient_version, 1) = 1")
+            contacts = contacts.drop("patient_version", "patient_mrn", "charge_categories")
+        if area_tags := self.coverage.area_tags:
+            areas = self.departments.select("department_key", *area_tags).distinct()
+            contacts = contacts.join(broadcast_if_small(areas), "department_key")
+        return contacts.drop("patient_durable_key", "hb_account_id", "pb_account_id")
+
+    def _in_shown_department(self, rows: DataFrame, key: str = "department_key") -> DataFrame:
+        """The rows that ``_with_department`` will keep, so that no others are shuffled."""
+        tags = [tag for tag in self.coverage.area_tags if tag in rows.columns]
+        shown = self.departments.selectExpr(f"department_key AS {key}", *tags)
+        return rows.join(broadcast_if_small(shown), [key, *tags], "left_semi")
+
+    def _with_department(
+        self, rows: DataFrame, key: str = "department_key", prefix: str = ""
+    ) -> DataFrame:
+        """Add a department's labels, and its area to rows that have none yet."""
+        area_tags = self.coverage.area_tags
+        labels = [f"{name} AS {prefix}{name}" for name in layout.PLACE_LABELS]
+        named = self.departments.selectExpr(f"department_key AS {key}", *area_tags, *labels)
+        tags = [tag for tag in area_tags if tag in rows.columns]
+        return rows.join(broadcast_if_small(named), [key, *tags])
+
     def _booked_contacts(self) -> DataFrame:
         classes = self.coverage.warehouse["encounters"].select("encounter_key", "patient_class")
-        visits = lookup(self.visits, classes, "encounter_key", skew=self._contact_skew)
+        visits = self._in_shown_department(self.visits)
+        visits = lookup(visits, classes, "encounter_key", skew=self._contact_skew)
         renamed = {
             "status": "appointment_status",
             "time_key": "appointment_time_key",
@@ -203,7 +255,7 @@ class Report:
 
     def _unbooked_contacts(self) -> DataFrame:
         """Without an appointment status, an encounter counts as attended and never as open."""
-        return self.non_visits.selectExpr(
+        return self._in_shown_department(self.non_visits).selectExpr(
             "*",
             "false AS is_visit",
             "CAST(NULL AS BIGINT) AS appointment_time_key",
@@ -217,12 +269,14 @@ class Report:
 
         Charge rows are classed by the charges that survive their own lookups. The contact's
         lookups treat all charges of an encounter alike, so the counts can be taken before the
-        join, and one shuffle by encounter and slice serves both.
+        join, and one shuffle by encounter and slice serves both. A category asks only whether a
+        count is above 0, so the departments, which may multiply rows, can be added after that.
         """
         keys = [*self.coverage.tags, "encounter_key"]
         charged_often = hot_groups(self.summary, keys, self._charge_skew)
         booked_often = self._contact_skew.hot(keys)
-        groups = charged_often.scatter(self._with_parties(self._with_accounts(self.summary)))
+        groups = self._in_shown_department(self.summary, "service_department_key")
+        groups = charged_often.scatter(self._with_parties(self._with_accounts(groups)))
         counted = totals_over_slices(
             groups,
             keys,
@@ -230,40 +284,60 @@ class Report:
             charged_often,
             self._shown_counts(charged_often.contains()) if charged_often else groups,
         )
-        contacts = self.contacts.drop("patient_durable_key", "hb_account_id", "pb_account_id")
-        contacts = booked_often.scatter(charged_often.replicate(contacts), "_visit_slice")
-        return booked_often.replicate(counted, "_visit_slice").join(
-            contacts, [*keys, SLICE, "_visit_slice"]
+        contacts = charged_often.replicate(self._chargeable_contacts())
+        joined = booked_often.replicate(counted, "_visit_slice").join(
+            booked_often.scatter(contacts, "_visit_slice"), [*keys, SLICE, "_visit_slice"]
         )
+        joined = self._with_department(joined, "service_department_key", "charge_")
+        return self._with_department(joined)
 
     def _shown_counts(self, wanted: Column) -> DataFrame:
         """The counts of some encounters' shown charges, without the cost of lists and accounts."""
         keys = [*self.coverage.tags, *CHARGE_LOOKUP_KEYS, "service_department_key"]
-        return self._with_parties(sum_counts(self.counted.where(wanted), keys))
+        shown = self._in_shown_department(self.counted.where(wanted), "service_department_key")
+        return self._with_parties(sum_counts(shown, keys))
 
     def _with_accounts(self, groups: DataFrame) -> DataFrame:
         """Add the ids of both primary accounts; null for a placeholder or unknown account."""
         if "pb_account_key" not in groups.columns:
             return groups
         accounts = real_accounts(self.coverage.warehouse)
-        for prefix in ("pb", "hb"):
-            named = accounts.toDF(f"{prefix}_account_key", f"{prefix}_account_id")
-            groups = lookup(groups, named, f"{prefix}_account_key", "left", self._charge_skew)
-        return groups
+
+        def with_ids(rows: DataFrame, *prefixes: str) -> DataFrame:
+            for prefix in prefixes:
+                named = accounts.toDF(f"{prefix}_account_key", f"{prefix}_account_id")
+                rows = lookup(rows, named, f"{prefix}_account_key", "left", self._charge_skew)
+            return rows
+
+        if self.counted is not self.summary or fits_broadcast(accounts):
+            return with_ids(groups, "pb", "hb")
+        # A stored group is shuffled only for the accounts that it has.
+        has_pb, has_hb = F.isnotnull("pb_account_key"), F.isnotnull("hb_account_key")
+        return stack(
+            [
+                with_ids(groups.where(has_pb & has_hb), "pb", "hb"),
+                with_ids(groups.where(has_pb & ~has_hb), "pb"),
+                with_ids(groups.where(~has_pb & has_hb), "hb"),
+                groups.where(~has_pb & ~has_hb),
+            ]
+        )
 
     def _with_parties(self, groups: DataFrame) -> DataFrame:
-        """Add the charges' patient, providers and service department, the widest columns last."""
-        area_tags, skew = self.coverage.area_tags, self._charge_skew
+        """Add the charges' patient and providers, the widest columns last."""
+        skew = self._charge_skew
+
+        def with_providers(rows: DataFrame) -> DataFrame:
+            for role in ("service", "billing"):
+                provider = provider_in_role(self.providers, role)
+                rows = lookup(rows, provider, f"{role}_provider_durable_key", skew=skew)
+            return rows
+
         groups = lookup(groups, self.patients, "patient_durable_key", skew=skew)
-        for role in ("service", "billing"):
-            provider = provider_in_role(self.providers, role)
-            groups = lookup(groups, provider, f"{role}_provider_durable_key", skew=skew)
-        department = self.departments.selectExpr(
-            "department_key AS service_department_key",
-            *area_tags,
-            *(f"{name} AS charge_{name}" for name in layout.PLACE_LABELS),
-        )
-        return groups.join(broadcast_if_small(department), ["service_department_key", *area_tags])
+        if self.counted is not self.summary or fits_broadcast(self.providers):
+            return with_providers(groups)
+        # Naming the distinct pairs first shuffles the stored groups once for both providers.
+        pairs = with_providers(self.summary.select(*PROVIDER_PAIR).distinct())
+        return lookup(groups, pairs, PROVIDER_PAIR, skew=skew)
 
     @cached_property
     def _charge_skew(self) -> Skew:
@@ -271,7 +345,7 @@ class Report:
         if self.counted is not self.summary:
             return NO_SKEW
         accounts = [name for name in self.summary.columns if name.endswith("_account_key")]
-        return SkewProfile(self.summary, *CHARGE_LOOKUP_KEYS, *accounts)
+        return SkewProfile(self.summary, PROVIDER_PAIR, *CHARGE_LOOKUP_KEYS, *accounts)
 
     @cached_property
     def _contact_skew(self) -> SkewProfile:
