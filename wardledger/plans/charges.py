@@ -76,25 +76,27 @@ def covered_charges(coverage: Coverage, ledger: DataFrame | None = None) -> Data
     Whether the encounter exists is left to ``of_known_encounters``, which then has far fewer rows
     to look up. The report needs no such step, because it joins the encounters anyway.
     """
-    warehouse, rules = coverage.warehouse, coverage.rules
-    ledger = warehouse["billing_transactions"] if ledger is None else ledger
-    owners = coverage.within_area(warehouse["departments"])
+    rules = coverage.rules
+    ledger = coverage.warehouse["billing_transactions"] if ledger is None else ledger
+    return charges_in_scope(coverage, ledger).select(
+        *coverage.tags,
+        *GROUP_KEYS,
+        rules.comparable("billing_system").alias("billing_system"),
+        "account_key",
+        rules.comparable("procedure_code").alias("procedure_code"),
+        "amount",
+        "quantity",
+        charge_count(),
+    )
+
+
+def charges_in_scope(coverage: Coverage, ledger: DataFrame) -> DataFrame:
+    """The ledger rows behind ``covered_charges``, with all their columns."""
+    owners = coverage.within_area(coverage.warehouse["departments"])
     owners = broadcast_if_small(owners.selectExpr("department_key AS owner", *coverage.area_tags))
-    is_owner = F.expr("department_key = owner")
-    charges = ledger.where(rules.is_charge() & (F.col("encounter_key") > 0))
-    return (
-        coverage.within_window(charges, "service_date_key")
-        .join(owners, is_owner, "inner" if coverage.area_tags else "left_semi")
-        .select(
-            *coverage.tags,
-            *GROUP_KEYS,
-            rules.comparable("billing_system").alias("billing_system"),
-            "account_key",
-            rules.comparable("procedure_code").alias("procedure_code"),
-            "amount",
-            "quantity",
-            charge_count(),
-        )
+    charges = ledger.where(coverage.rules.is_charge() & (F.col("encounter_key") > 0))
+    return coverage.within_window(charges, "service_date_key").join(
+        owners, F.expr("department_key = owner"), "inner" if coverage.area_tags else "left_semi"
     )
 
 

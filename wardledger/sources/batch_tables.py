@@ -16,8 +16,8 @@ from pyspark.sql.types import BooleanType, StructType
 
 from wardledger.functions.flags import first_match
 from wardledger.operators.aggregates import top_few
-from wardledger.operators.joins import lookup
-from wardledger.operators.skew import is_large
+from wardledger.operators.joins import lookup, sift
+from wardledger.operators.skew import SkewProfile, is_large
 from wardledger.operators.unions import stack
 from wardledger.sources.folders import OwnFolders, is_complete, no_rows, replacing, subfolders
 from wardledger.sources.key_ranges import KeyRanges
@@ -268,3 +268,25 @@ class GroupedTable(_VersionedTable):
     def _fold(self, stored: DataFrame) -> DataFrame:
         latest = stored.where(_DELETED).groupBy(self._key).agg(F.max(_WRITTEN_IN).alias("latest"))
         return lookup(stored, latest, self._key).where(F.col(_WRITTEN_IN) == F.col("latest"))
+
+    def _current(self, stored: DataFrame, parts: list[_Part]) -> DataFrame:
+        """The valid rows. In a large table they are told from the others by their keys alone.
+
+        Each version of a group is either valid or withdrawn, so a row that cannot be the one is the
+        other. Only the few rows that ``sift`` leaves in doubt both times are shuffled.
+        """
+        if len(parts) < 2 or not is_large(stored):
+            return super()._current(stored, parts)
+        version = [self._key, _WRITTEN_IN]
+        latest = F.max(F.when(F.col(_DELETED), F.col(_WRITTEN_IN)))
+        is_latest = latest.over(Window.partitionBy(self._key)).eqNullSafe(F.col(_WRITTEN_IN))
+        stored = stored.where(F.isnotnull(self._key))
+        versions = stored.select(*version, _DELETED).distinct().withColumn("_valid", is_latest)
+        versions = versions.where(~F.col(_DELETED))
+        valid, withdrawn = versions.where("_valid").select(version), versions.where("NOT _valid")
+        rows = stored.where(~F.col(_DELETED))
+        possible, _ = sift(rows, valid, version)
+        doubtful, certain = sift(possible, withdrawn, version)
+        # Spark would move a semi join ahead of the sifting, and shuffle every row for it.
+        confirmed = lookup(doubtful, valid, version, skew=SkewProfile(rows, version))
+        return stack([certain, confirmed]).select(self._columns)

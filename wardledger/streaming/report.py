@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from wardledger.jobs.stored_visits import StoredVisits
 from wardledger.operators.unions import stack, stack_tagged
+from wardledger.plans.charges import charges_in_scope
 from wardledger.plans.layout import REPORT_COLUMNS, REPORT_SCHEMA
 from wardledger.plans.report import Report
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope
@@ -19,6 +20,7 @@ from wardledger.streaming.job import StreamJob
 
 KEY = "encounter_key"
 STORED_SCHEMA = StructType([*REPORT_SCHEMA, *schema_of(encounter_key=LONG)])
+VISIT_DETAILS = [name for name in TABLES["visits"].names if name not in ("visit_key", KEY)]
 
 
 class LiveReport(StreamJob):
@@ -44,7 +46,8 @@ class LiveReport(StreamJob):
         self.folder = scope.subfolder(self.folder)
         self.table = GroupedTable(spark, f"{self.folder}/report", STORED_SCHEMA, KEY)
         self._coverage = Coverage(self.warehouse, scope)
-        self._visits = StoredVisits(self.warehouse, f"{self.folder}/visits")
+        trimmed = self.warehouse.with_tables(visits=self._trimmed(self.warehouse["visits"]))
+        self._visits = StoredVisits(trimmed, f"{self.folder}/visits")
         self._arrived = {
             name: AppendTable(spark, f"{self.folder}/{name}", TABLES[name], KEY)
             for name in ("encounters", "billing_transactions")
@@ -56,8 +59,7 @@ class LiveReport(StreamJob):
 
     def transform(self, encounters: DataFrame, updates: DataFrame, ledger: DataFrame) -> DataFrame:
         """One tagged stream. An encounter of any date may be that of a visit in the window."""
-        charges = ledger.where(self.rules.is_charge() & (F.col(KEY) > 0))
-        charges = self._coverage.within_window(charges, "service_date_key")
+        updates, charges = self._trimmed(updates), charges_in_scope(self._coverage, ledger)
         return stack_tagged("feed", dict(zip(self.feed_tables, (encounters, updates, charges))))
 
     def store(self, batch: int, rows: DataFrame) -> None:
@@ -74,6 +76,11 @@ class LiveReport(StreamJob):
         coverage = self._coverage.over(self.warehouse.with_tables(visits=visits, **facts))
         self.table.replace(batch, touched, Report.of(coverage).rows().select(STORED_SCHEMA.names))
 
+    def _trimmed(self, visits: DataFrame) -> DataFrame:
+        """A visit outside the window only marks its encounter as booked, which its keys can do."""
+        in_window = self._coverage.window.contains("date_key")
+        return visits.withColumns({name: F.when(in_window, F.col(name)) for name in VISIT_DETAILS})
+
 
 def stream_report_upkeep(
     spark: SparkSession,
