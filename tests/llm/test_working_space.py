@@ -6,16 +6,16 @@ from tests.support import frame, tuples
 from wardledger.llm.line_templates import drop_recurring_lines
 from wardledger.llm.near_duplicates import drop_near_duplicates
 from wardledger.llm.tasks import ship_package
-from wardledger.session import session_settings
-from wardledger.sources.folders import SHARED_FOLDER_SETTING, scratch_folder, scratch_scope
+from wardledger.sources import folders
+from wardledger.sources.folders import scratch_folder, scratch_scope
 
 
 @pytest.fixture
-def stored(spark, tmp_path):
+def stored(spark, tmp_path, monkeypatch):
     """The purposes of the scratch folders that a test has left."""
     ship_package(spark)
-    with session_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
-        yield lambda: ["-".join(path.name.split("-")[1:-1]) for path in tmp_path.iterdir()]
+    monkeypatch.setattr(folders, "shared_folder", lambda spark: str(tmp_path))
+    return lambda: ["-".join(path.name.split("-")[1:-1]) for path in tmp_path.iterdir()]
 
 
 def test_cutting_lines_keeps_only_the_cuts(spark, stored):
