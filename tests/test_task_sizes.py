@@ -1,10 +1,13 @@
 """What one task holds of a large ledger does not grow with the ledger."""
 
+import pytest
+
 from tests.support import shuffles_of
 from wardledger.analytics.accounts import account_billing_summary
 from wardledger.extracts import lookups, tables, totals
 from wardledger.models import collections
 from wardledger.operators import skew
+from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import estimated_bytes
 from wardledger.plans.charges import charge_detail, charge_summary
 from wardledger.session import session_settings
@@ -24,6 +27,15 @@ def first_stage(monkeypatch, module, run):
     return staged[0]
 
 
+@pytest.fixture
+def ledger_tasks(spark, messy, at_scale, monkeypatch) -> int:
+    """Make the ledger worth more tasks than Spark would choose, and return how many."""
+    tasks = spark.sparkContext.defaultParallelism + 20
+    size = estimated_bytes(open_warehouse(spark, messy)["billing_transactions"])
+    monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", size // tasks)
+    return tasks
+
+
 def test_tasks_grow_in_number_with_the_table_and_share_a_hot_key(
     spark, at_scale, tmp_path, monkeypatch
 ):
@@ -74,3 +86,25 @@ def test_the_forecast_drops_copies_in_tasks_of_bounded_size(spark, messy, at_sca
     query = collections.collections_forecast
     accounts = first_stage(monkeypatch, collections, lambda: query(spark, messy))
     assert is_dealt_by_size(accounts, "transaction_key")
+
+
+def test_the_summary_meets_its_encounters_in_tasks_of_bounded_size(spark, messy, ledger_tasks):
+    assert charge_summary(spark, messy).rdd.getNumPartitions() >= ledger_tasks
+
+
+def test_encounter_keys_are_dealt_out_before_any_task_gathers_them(spark, messy, at_scale):
+    shuffles = shuffles_of(charge_summary(spark, messy))
+    [dealt] = [how for columns, how in shuffles if set(columns) <= {"encounter_key", skew.SLICE}]
+    assert "REPARTITION_BY_NUM" in dealt
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("known_skew", [None, skew.NO_SKEW], ids=["sliced", "whole"])
+def test_a_lookup_in_many_tasks_equals_the_plain_join(spark, at_scale, how, known_skew):
+    facts = spark.range(600).selectExpr("nullif(if(id % 3 = 0, 1, id % 200), 7) AS key", "id")
+    other = spark.range(150).selectExpr("nullif(id % 100, 9) AS key", "id AS partner")
+    found = lookup(facts, other, "key", how, known_skew, tasks=23)
+    assert found.rdd.getNumPartitions() == 23
+    assert sorted(map(repr, found.collect())) == sorted(
+        map(repr, facts.join(other, "key", how).collect())
+    )

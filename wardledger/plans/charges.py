@@ -10,7 +10,7 @@ from wardledger.functions.measures import money_sum, ordered_list, sum_where
 from wardledger.functions.ordering import highest_first, lowest_first
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import broadcast_if_small, fits_broadcast
-from wardledger.operators.skew import Skew, SkewProfile, spread
+from wardledger.operators.skew import Skew, SkewProfile, spread, task_count
 from wardledger.operators.windows import over_ordered_groups, rank
 from wardledger.plans.scope import DEFAULT_SCOPE, Coverage, ReportScope, cover
 from wardledger.rules import Rules
@@ -111,7 +111,8 @@ def of_known_encounters(rows: DataFrame, coverage: Coverage, charges: DataFrame)
     skew = SkewProfile(charges, key)
     # Spark puts a key column at a byte or two a row, and would hand millions of keys to each task.
     is_small = fits_broadcast(encounters)
-    known = lookup(rows, encounters.select(key), key, "left_semi", skew, may_broadcast=is_small)
+    keys, tasks = encounters.select(key), task_count(charges, encounters)
+    known = lookup(rows, keys, key, "left_semi", skew, may_broadcast=is_small, tasks=tasks)
     return known.select(rows.columns)
 
 
