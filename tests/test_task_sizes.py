@@ -108,3 +108,10 @@ def test_a_lookup_in_many_tasks_equals_the_plain_join(spark, at_scale, how, know
     assert sorted(map(repr, found.collect())) == sorted(
         map(repr, facts.join(other, "key", how).collect())
     )
+
+
+def test_the_stored_detail_is_written_by_tasks_of_bounded_size(
+    spark, messy, ledger_tasks, monkeypatch
+):
+    detail = first_stage(monkeypatch, tables, lambda: tables.staged_charge_totals(spark, messy))
+    assert detail.rdd.getNumPartitions() >= ledger_tasks
