@@ -1,5 +1,7 @@
 """What one task holds of a large ledger does not grow with the ledger."""
 
+import re
+
 import pytest
 
 from tests.support import shuffles_of
@@ -14,12 +16,19 @@ from wardledger.session import session_settings
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import open_warehouse
 
+NO_HOT_GROUPS = {skew.HOT_GROUP_ROWS_SETTING: str(skew.DEFAULT_HOT_GROUP_ROWS)}
+
 
 def is_dealt_by_size(rows, key: str) -> bool:
     """Whether the first shuffle on the key has a number of tasks that Spark will not lower."""
     return "REPARTITION_BY_NUM" in next(how for _, how in shuffles_of(rows) if key in how)
 
 
+def planned_tasks(rows) -> list[int]:
+    """To how many tasks each shuffle deals its rows, from the scans upwards."""
+    return [int(re.search(r"(\d+)\), [A-Z_]+,", how)[1]) for _, how in shuffles_of(rows)]
+
+
 def first_stage(monkeypatch, module, run):
     staged = []
     monkeypatch.setattr(module, "stage", lambda *args: staged.append(args[0]) or stage(*args))
@@ -115,3 +124,9 @@ def test_the_stored_detail_is_written_by_tasks_of_bounded_size(
 ):
     detail = first_stage(monkeypatch, tables, lambda: tables.staged_charge_totals(spark, messy))
     assert detail.rdd.getNumPartitions() >= ledger_tasks
+
+
+def test_accounts_are_totalled_before_spark_may_merge_tasks(spark, messy, ledger_tasks):
+    with session_settings(spark, NO_HOT_GROUPS):
+        *of_detail, _ = planned_tasks(totals.account_window_totals(spark, messy))
+    assert min(of_detail) >= ledger_tasks
