@@ -11,7 +11,7 @@ from wardledger.models import collections
 from wardledger.operators import skew
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import estimated_bytes
-from wardledger.plans.charges import charge_detail, charge_summary
+from wardledger.plans.charges import charge_detail, charge_summary, ranked_accounts
 from wardledger.session import session_settings
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import open_warehouse
@@ -130,3 +130,18 @@ def test_accounts_are_totalled_before_spark_may_merge_tasks(spark, messy, ledger
     with session_settings(spark, NO_HOT_GROUPS):
         *of_detail, _ = planned_tasks(totals.account_window_totals(spark, messy))
     assert min(of_detail) >= ledger_tasks
+
+
+def test_accounts_are_ranked_in_tasks_of_bounded_size(spark, messy, at_scale):
+    with session_settings(spark, NO_HOT_GROUPS):
+        assert is_dealt_by_size(ranked_accounts(spark, messy), "billing_system")
+
+
+def test_primary_accounts_are_joined_in_tasks_of_bounded_size(
+    spark, messy, ledger_tasks, monkeypatch
+):
+    with session_settings(spark, NO_HOT_GROUPS):
+        detail = stage(charge_detail(spark, messy), "charge-detail")
+        monkeypatch.setattr(lookups, "stage", lambda *_: detail)
+        monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", estimated_bytes(detail) // ledger_tasks)
+        assert min(planned_tasks(lookups.detail_with_primary_account(spark, messy))) >= ledger_tasks

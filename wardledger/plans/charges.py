@@ -132,8 +132,9 @@ def account_order() -> list[Column]:
 
 def rank_accounts(charges: DataFrame) -> DataFrame:
     """Total and rank the accounts of charges or of their netted detail."""
-    totals = charges.groupBy(*SYSTEM_KEYS, "account_key").agg(money_sum().alias("account_amount"))
     skew = SkewProfile(charges, SYSTEM_KEYS)
+    by_account = spread(charges, SYSTEM_KEYS, skew).groupBy(*SYSTEM_KEYS, "account_key")
+    totals = by_account.agg(money_sum().alias("account_amount"))
     return over_ordered_groups(
         totals, SYSTEM_KEYS, account_order(), {"account_rank": rank()}, skew
     ).withColumn("account_rank", F.col("account_rank").cast("int"))
