@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import shuffles_of
+from tests.support import assert_same_rows, shuffles_of, tuples
 from wardledger.analytics.accounts import account_billing_summary
 from wardledger.extracts import lookups, tables, totals
+from wardledger.functions.measures import money_sum
 from wardledger.models import collections
-from wardledger.operators import skew
+from wardledger.operators import aggregates, skew
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import estimated_bytes
-from wardledger.plans.charges import charge_detail, charge_summary, ranked_accounts
+from wardledger.plans.charges import GROUP_KEYS, charge_detail, charge_summary, ranked_accounts
+from wardledger.plans.scope import cover
 from wardledger.session import session_settings
 from wardledger.sources.folders import stage
 from wardledger.sources.warehouse import open_warehouse
@@ -145,3 +148,34 @@ def test_primary_accounts_are_joined_in_tasks_of_bounded_size(
         monkeypatch.setattr(lookups, "stage", lambda *_: detail)
         monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", estimated_bytes(detail) // ledger_tasks)
         assert min(planned_tasks(lookups.detail_with_primary_account(spark, messy))) >= ledger_tasks
+
+
+def test_a_hot_charge_group_leaves_the_stored_detail_in_tasks_of_bounded_size(
+    spark, messy, ledger_tasks, monkeypatch
+):
+    warehouse = open_warehouse(spark, messy)
+    group = dict.fromkeys(GROUP_KEYS, 1) | {"service_date_key": cover(spark, messy).window.first}
+    ledger = warehouse["billing_transactions"].withColumns(
+        {key: F.expr(f"if(transaction_key % 2 = 0, {hot}, {key})") for key, hot in group.items()}
+    )
+    crowded = warehouse.with_tables(billing_transactions=ledger)
+    detail = first_stage(monkeypatch, tables, lambda: tables.staged_charge_totals(spark, crowded))
+    netting = [how for _, how in shuffles_of(detail) if "service_date_key" in how]
+    assert [skew.SLICE in how for how in netting] == [True, False]
+    assert min(planned_tasks(detail)) >= ledger_tasks
+
+
+@pytest.mark.parametrize("dealt_by", [(), "key"], ids=["all keys", "one key"])
+@pytest.mark.parametrize("known_skew", [None, skew.NO_SKEW], ids=["sliced", "whole"])
+def test_sums_in_many_tasks_equal_the_plain_grouping(spark, at_scale, known_skew, dealt_by):
+    rows = spark.range(600).selectExpr(
+        "nullif(if(id % 3 = 0, 1, id % 200), 7) AS key",
+        "nullif(id % 4, 2) AS part",
+        "cast(if(id % 4 = 1, NULL, id % 5 / 4) AS decimal(18,2)) AS amount",
+    )
+    keys, sums = ["key", "part"], [money_sum().alias("amount")]
+    found = aggregates.sum_by(rows, keys, sums, known_skew, dealt_by)
+    plain = rows.groupBy(keys).agg(*sums)
+    assert len(shuffles_of(found)) == (2 if known_skew is None else 1)
+    assert found.schema == plain.schema
+    assert_same_rows(tuples(found), tuples(plain))

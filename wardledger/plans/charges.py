@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.flags import all_present, charge_category
 from wardledger.functions.measures import money_sum, ordered_list, sum_where
 from wardledger.functions.ordering import highest_first, lowest_first
+from wardledger.operators.aggregates import sum_by
 from wardledger.operators.joins import lookup
 from wardledger.operators.sizing import broadcast_if_small, fits_broadcast
 from wardledger.operators.skew import Skew, SkewProfile, spread, task_count
@@ -118,11 +119,12 @@ def of_known_encounters(rows: DataFrame, coverage: Coverage, charges: DataFrame)
 
 def net_charges(charges: DataFrame, tags: Sequence[str] = (), skew: Skew = None) -> DataFrame:
     """Net charges to one row per detail key. Rows that are netted already can be netted again."""
-    return spread(charges, GROUP_KEYS, skew).groupBy(*tags, *DETAIL_KEYS).agg(
+    sums = [
         money_sum().alias("amount"),
         F.sum("quantity").alias("quantity"),
         F.sum("charge_count").alias("charge_count"),
-    )
+    ]
+    return sum_by(charges, [*tags, *DETAIL_KEYS], sums, skew, dealt_by=GROUP_KEYS)
 
 
 def account_order() -> list[Column]:
