@@ -179,3 +179,12 @@ def test_sums_in_many_tasks_equal_the_plain_grouping(spark, at_scale, known_skew
     assert len(shuffles_of(found)) == (2 if known_skew is None else 1)
     assert found.schema == plain.schema
     assert_same_rows(tuples(found), tuples(plain))
+
+
+@pytest.mark.parametrize("settings", [{}, NO_HOT_GROUPS], ids=["sliced", "whole"])
+def test_account_totals_are_finished_in_tasks_of_bounded_size(spark, messy, ledger_tasks, settings):
+    with session_settings(spark, settings):
+        accounts = totals.account_window_totals(spark, messy)
+        dealt = next(how for _, how in shuffles_of(accounts) if "(billing_system" in how)
+        assert accounts.rdd.getNumPartitions() >= ledger_tasks
+    assert (skew.SLICE in dealt) == (settings != NO_HOT_GROUPS)

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from wardledger.functions.flags import charge_category
 from wardledger.functions.measures import MONEY, add_money, money_sum, nonzero_count, ordered_list
 from wardledger.functions.ordering import highest_first, lowest_first
-from wardledger.operators.aggregates import top_one
+from wardledger.operators.aggregates import sum_by, top_one
 from wardledger.operators.limits import first_distinct
 from wardledger.operators.skew import SkewProfile
 from wardledger.operators.unions import stack, stack_tagged
 from wardledger.operators.windows import over_ordered_groups, rank, with_group_totals
-from wardledger.plans.charges import account_order, charge_count, charge_detail, sum_by_system
-from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope
+from wardledger.plans.charges import (
+    account_order,
+    charge_count,
+    charge_detail,
+    covered_charges,
+    sum_by_system,
+)
+from wardledger.plans.scope import DEFAULT_SCOPE, ReportScope, cover
 from wardledger.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -59,11 +65,10 @@ def account_window_totals(
     spark: SparkSession, source: Source, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The scope's charge detail summed up to billing system and account."""
-    return (
-        charge_detail(spark, source, scope)
-        .groupBy("billing_system", "account_key")
-        .agg(money_sum().alias("amount"), F.sum("charge_count").alias("charge_count"))
-    )
+    warehouse, keys = open_warehouse(spark, source), ["billing_system", "account_key"]
+    skew = SkewProfile(covered_charges(cover(spark, warehouse, scope)), keys)
+    sums = [money_sum().alias("amount"), F.sum("charge_count").alias("charge_count")]
+    return sum_by(charge_detail(spark, warehouse, scope), keys, sums, skew)
 
 
 def encounter_code_lists(spark: SparkSession, source: Source) -> DataFrame:
